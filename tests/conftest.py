@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_rows
+from tests.support import write_raw_tables
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -38,6 +40,12 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small raw tables full of repeats, ties, nulls and unreadable values."""
+    return write_raw_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

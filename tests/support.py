@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillhouse.quality.entities import ENTITIES
+from tillhouse.sources.warehouse import Warehouse
 
 FIRST_LOAD = datetime(2018, 1, 1, tzinfo=UTC)
 
@@ -64,6 +66,27 @@ def write_raw_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def land(landing: Path, files: dict[str, str]) -> None:
+    """Write files, byte for byte, below a landing folder."""
+    for path, content in files.items():
+        (landing / path).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path).write_bytes(content.encode())
+
+
+@contextmanager
+def crashing_after_append(table: str):
+    """Crash a job right after it has stored a part of the table."""
+    append = Warehouse.append
+
+    def append_then_crash(warehouse, name, rows, label):
+        append(warehouse, name, rows, label)
+        if name == table:
+            raise RuntimeError("simulated crash")
+
+    with mock.patch.object(Warehouse, "append", append_then_crash):
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB with every table of the folder as a view."""
     with duckdb.connect() as connection:

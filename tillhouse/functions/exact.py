@@ -56,21 +56,31 @@ def prorate(value: Column, part: Column, whole_units: Column, places: int) -> Co
     """``value * part / whole`` for two amounts and a sum of units; null if the whole is 0.
 
     This runs once per fact row, so long decimal division is kept for the rows that need it:
-    those whose estimate in doubles is huge or lies close to a rounding boundary.
+    those whose estimate in doubles is large or lies close to a rounding boundary. Absurd amounts,
+    whose product no decimal can hold, get the estimate rather than fail the job.
     """
     scale = 10.0**places
     estimate = F.try_divide(value * part * (scale * UNITS_PER_WHOLE), whole_units.cast("double"))
     nearest = F.rint(estimate)
-    is_safe = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
-    exact = _quotient(units(value) * units(part), whole_units * UNITS_PER_WHOLE, places)
-    return F.when(is_safe, nearest / scale).otherwise(exact)
+    is_certain = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
+    is_absurd = (F.abs(value * part) >= 9.9e21) | (F.abs(estimate) >= 1e17)
+    divisor = whole_units * 10 ** (PLACES - places - 1)
+    exact = _round_spare_digit(units(value) * units(part), divisor, places)
+    return F.when(is_certain | is_absurd, nearest / scale).otherwise(exact)
 
 
 def _quotient(numerator: Column, denominator: Column, places: int) -> Column:
-    # Integer division to one spare digit is exact, and that digit alone decides the rounding.
     scale = 10 ** (places + 1)
-    divisor = F.when(denominator != 0, denominator)
-    return F.round(F.call_function("div", numerator * scale, divisor), -1) / float(scale)
+    estimate = F.try_divide(numerator.cast("double"), denominator)
+    exact = _round_spare_digit(numerator * scale, denominator, places)
+    # A quotient too long for 64 bits has no decimals that a double could show.
+    return F.when(F.abs(estimate) < 1e18 / scale, exact).otherwise(estimate)
+
+
+def _round_spare_digit(numerator: Column, denominator: Column, places: int) -> Column:
+    """Divide to ``places + 1`` decimals, exactly; that last digit alone decides the rounding."""
+    digits = F.call_function("div", numerator, F.when(denominator != 0, denominator))
+    return F.round(digits, -1) / 10.0 ** (places + 1)
 
 
 def _whole(value: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 Each metric is written once against ``StarModel``. Scheduled jobs give it a ``StoredModel``, which
 joins published tables on their surrogate keys. One-off queries give it a ``DerivedModel``, which
-yields the same rows straight from the clean tables without computing any key.
+yields the same rows straight from the raw tables without computing any key.
 """
 
 from abc import ABC, abstractmethod
@@ -24,7 +24,7 @@ from tillhouse.model.dimensions import (
 )
 from tillhouse.operators.joins import skew_join
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
-from tillhouse.quality.rules import EntityTables
+from tillhouse.quality.rules import Entity, EntityTables
 from tillhouse.sources.warehouse import Release
 
 
@@ -98,27 +98,30 @@ class StoredModel(StarModel):
 
 
 class DerivedModel(StarModel):
-    """The model that the given clean tables would be published as."""
+    """The model that the given raw tables would be published as."""
 
-    def __init__(self, clean: EntityTables):
-        self.clean = cache(clean)
+    def __init__(self, raw: EntityTables):
+        self._raw = raw
+        self.clean: EntityTables = cache(lambda entity: entity.clean(raw(entity)))
+        self._returned: EntityTables = cache(self._clean_if_returned)
 
     def members(self, dimension: Dimension) -> DataFrame:
         if dimension is CUSTOMER:
-            return self._customers
+            return current_customers(self.clean(CUSTOMERS))
         return self.clean(PRODUCTS if dimension is PRODUCT else VENDORS)
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        lines = self._look_up(self._lines, dimensions, PRODUCT)
-        return skew_join(lines, self._look_up(self._orders, dimensions, VENDOR, CUSTOMER), "order_id")
+        lines = self._look_up(_lines(self.clean), dimensions, PRODUCT)
+        orders = self._look_up(_orders(self.clean), dimensions, VENDOR, CUSTOMER)
+        return skew_join(lines, orders, "order_id")
 
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
-        totals = sum_lines(self._look_up(self._lines, (), PRODUCT), "order_id")
-        return skew_join(self._look_up(self._orders, dimensions, VENDOR, CUSTOMER), totals, "order_id")
+        totals = sum_lines(self._look_up(_lines(self.clean), (), PRODUCT), "order_id")
+        orders = self._look_up(_orders(self.clean), dimensions, VENDOR, CUSTOMER)
+        return skew_join(orders, totals, "order_id")
 
     def returns(self, *dimensions: Dimension) -> DataFrame:
-        returns = facts.returns_with_parties(self.clean(RETURNS), self._returned_orders)
-        return self._look_up(returns, dimensions, VENDOR, CUSTOMER)
+        return self._look_up(self._returns, dimensions, VENDOR, CUSTOMER)
 
     def allocations(self, *dimensions: Dimension) -> DataFrame:
         # Lines of unknown products take their share of a refund before they are dropped.
@@ -130,8 +133,9 @@ class DerivedModel(StarModel):
         return self._allocate(dim_products(self.clean(PRODUCTS)).select(PRODUCT.key, PRODUCT.id))
 
     def _allocate(self, products: DataFrame) -> DataFrame:
-        lines = skew_join(self._only_returned(self._lines), products, PRODUCT.id, "left")
-        sales = skew_join(lines, self._look_up(self._returned_orders, (), VENDOR), "order_id")
+        lines = skew_join(_lines(self._returned), products, PRODUCT.id, "left")
+        orders = self._look_up(_orders(self._returned), (), VENDOR)
+        sales = skew_join(lines, orders, "order_id")
         return facts.allocate_refunds(self.returns(), sales, *products.columns)
 
     def _look_up(
@@ -147,22 +151,20 @@ class DerivedModel(StarModel):
                 rows = skew_join(rows, ids, dimension.id, "left")
         return rows
 
-    def _only_returned(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self.clean(RETURNS).select("order_id"), "order_id", "left_semi")
+    def _clean_if_returned(self, entity: Entity) -> DataFrame:
+        """Few orders come back, so theirs are picked out before any row is parsed."""
+        returned = self.clean(RETURNS).select("order_id").distinct()
+        return entity.clean(skew_join(self._raw(entity), returned, "order_id", "left_semi"))
 
     @cached_property
-    def _customers(self) -> DataFrame:
-        return current_customers(self.clean(CUSTOMERS))
+    def _returns(self) -> DataFrame:
+        return facts.returns_with_parties(self.clean(RETURNS), self._returned(ORDERS))
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        return self.clean(TRANSACTIONS).select(*facts.LINE_COLUMNS)
 
-    @cached_property
-    def _orders(self) -> DataFrame:
-        day = utc_date("order_purchase_date").alias("order_date_key")
-        return self.clean(ORDERS).select(*facts.ORDER_COLUMNS, day)
+def _lines(clean: EntityTables) -> DataFrame:
+    return clean(TRANSACTIONS).select(*facts.LINE_COLUMNS)
 
-    @cached_property
-    def _returned_orders(self) -> DataFrame:
-        return self._only_returned(self._orders)
+
+def _orders(clean: EntityTables) -> DataFrame:
+    day = utc_date("order_purchase_date").alias("order_date_key")
+    return clean(ORDERS).select(*facts.ORDER_COLUMNS, day)

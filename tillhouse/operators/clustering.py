@@ -55,7 +55,7 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
         anchors, centres = shared.value
         for batch in batches:
             matrix = to_matrix(batch["embedding"])
-            cell = nearest_anchors(matrix, anchors)[:, 0].astype(np.int32)
+            cell = _cells_of(matrix, anchors).astype(np.int32)
             distance = np.square(matrix - centres[cell]).sum(axis=1)
             yield batch.append_column("cell", cell).append_column("distance", distance)
 
@@ -63,18 +63,16 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     return vectors.mapInArrow(assign, schema)
 
 
-def nearest_anchors(matrix: np.ndarray, anchors: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each row, the numbers of its ``count`` nearest anchors, nearest first."""
+def anchor_distances(matrix: np.ndarray, anchors: np.ndarray) -> Iterator[np.ndarray]:
+    """The squared distances from the rows to every anchor, for a bounded slice of rows at a time."""
     # Single precision hides the last bits of a mean, which vary with the order of addition.
     anchors = anchors.astype(np.float32)
-    nearest = []
     for start in range(0, len(matrix), _ROWS_PER_PRODUCT):
-        distances = squared_distances(matrix[start : start + _ROWS_PER_PRODUCT], anchors)
-        if count == 1:
-            nearest.append(distances.argmin(axis=1, keepdims=True))
-        else:
-            nearest.append(distances.argsort(axis=1, kind="stable")[:, :count])
-    return np.concatenate(nearest)
+        yield squared_distances(matrix[start : start + _ROWS_PER_PRODUCT], anchors)
+
+
+def _cells_of(matrix: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.argmin(axis=1) for block in anchor_distances(matrix, anchors)])
 
 
 def _seeds(vectors: DataFrame, k: int) -> np.ndarray:
@@ -105,8 +103,8 @@ def _refine(
         sums = np.zeros((len(current), current.shape[1] + 2))
         for batch in batches:
             matrix = to_matrix(batch["embedding"])
-            cell = nearest_anchors(matrix, current)[:, 0]
-            moved = cell != nearest_anchors(matrix, earlier)[:, 0]
+            cell = _cells_of(matrix, current)
+            moved = cell != _cells_of(matrix, earlier)
             order = cell.argsort(kind="stable")
             used, starts = np.unique(cell[order], return_index=True)
             terms = np.column_stack([np.ones(len(cell)), moved, matrix])

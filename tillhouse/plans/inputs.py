@@ -31,10 +31,9 @@ def raw_tables(spark: SparkSession, data_dir: str) -> EntityTables:
 
 def clean_tables(spark: SparkSession, data_dir: str) -> EntityTables:
     """The harmonised rows that meet every rule."""
-    raw = raw_tables(spark, data_dir)
-    return cache(lambda entity: entity.clean(raw(entity)))
+    return star_model(spark, data_dir).clean
 
 
 def star_model(spark: SparkSession, data_dir: str) -> DerivedModel:
     """The dimensional model."""
-    return DerivedModel(clean_tables(spark, data_dir))
+    return DerivedModel(raw_tables(spark, data_dir))

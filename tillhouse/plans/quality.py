@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.inputs import clean_tables, raw_tables, side_table
-from tillhouse.quality import accounting, profiling
+from tillhouse.quality import accounting, profiling, repairs
 from tillhouse.quality.entities import (
     CUSTOMERS,
     ENTITIES,
@@ -34,6 +34,26 @@ def swapped_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.swapped_place_columns(customers, side_table(spark, data_dir, "known_states"))
 
 
+def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that are ignored because another source column for the same field disagrees."""
+    return repairs.alias_conflicts(raw_tables(spark, data_dir))
+
+
+def date_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date formats that each source system writes, and how many of its dates are unreadable."""
+    return repairs.date_format_usage(raw_tables(spark, data_dir))
+
+
+def lossy_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and refunds in notations that pass the rules but are read as another amount."""
+    return repairs.lossy_amounts(raw_tables(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier file's records under a new name."""
+    return repairs.resent_files(raw_tables(spark, data_dir))
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer rows of all systems in one layout, with an id, name, segment and region."""
     return clean_tables(spark, data_dir)(CUSTOMERS)

@@ -28,9 +28,11 @@ from tillhouse.reports import (
     review,
 )
 from tillhouse.reports.generation import generate
+from tillhouse.reports.narratives import write_narratives
 from tillhouse.reports.text_models import DigestModel, TextModel, offline_model
 from tillhouse.retrieval.encoders import Encoder, HashingEncoder
 from tillhouse.retrieval.search import retrieve
+from tillhouse.settings import configured_encoder, configured_model
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -90,6 +92,15 @@ def render_prompts(
     ])
 
 
+def hosted_model_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every explanation, brief, answer and summary, written by the session's hosted model.
+
+    Without one, the offline stand-in writes them instead. ``model`` says which was used.
+    """
+    requests = render_prompts(spark, data_dir, configured_encoder(spark))
+    return write_narratives(Warehouse.temporary(spark), requests, configured_model(spark))
+
+
 def sql_region_assessment(
     spark: SparkSession, data_dir: str, model: TextModel = offline_model
 ) -> DataFrame:

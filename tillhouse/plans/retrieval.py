@@ -9,10 +9,11 @@ from tillhouse.model.star import DerivedModel, StarModel
 from tillhouse.operators.clustering import assign_cells, fit_cells
 from tillhouse.operators.execution import materialize, run_concurrently
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.inputs import clean_tables, raw_tables, side_table, star_model
+from tillhouse.plans.inputs import raw_tables, side_table, star_model
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS, VENDORS
 from tillhouse.retrieval import documents, index, learned, search, store
 from tillhouse.retrieval.encoders import Encoder, HashingEncoder, embed
+from tillhouse.settings import configured_encoder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -71,22 +72,32 @@ def learned_document_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_documents(texts, side_table(spark, data_dir, "questions"), encoder)
 
 
+def semantic_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest documents of each question, by the session's pretrained sentence model.
+
+    Without one, texts are matched by shared words instead. ``encoder`` says which was used.
+    """
+    encoder, questions = configured_encoder(spark), side_table(spark, data_dir, "questions")
+    hits = search.search_documents(all_documents(spark, data_dir), questions, encoder)
+    return hits.withColumn("encoder", F.lit(type(encoder).__name__))
+
+
 def vector_store_upsert(
     spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
 ) -> DataFrame:
     """Store the product vectors as they were before the newest load, then apply that load."""
-    raw, clean = raw_tables(spark, data_dir), clean_tables(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     sources = (CUSTOMERS, ORDERS, TRANSACTIONS, PRODUCTS, VENDORS)
     stamps = union_all(raw(entity).select("_load_timestamp") for entity in sources)
     newest = stamps.agg(F.unix_micros(F.max("_load_timestamp"))).first()[0]
     is_older = F.col("_load_timestamp") < F.timestamp_micros(F.lit(newest).cast("long"))
-    before = DerivedModel(lambda entity: clean(entity).filter(is_older))
+    before = DerivedModel(lambda entity: raw(entity).filter(is_older))
 
     warehouse = Warehouse.temporary(spark)
     _, current = run_concurrently(
         spark,
         lambda: store.update_product_vectors(warehouse, _product_documents(before), encoder),
-        lambda: materialize(_product_documents(DerivedModel(clean))),
+        lambda: materialize(_product_documents(DerivedModel(raw))),
     )
     return store.update_product_vectors(warehouse, current, encoder)
 

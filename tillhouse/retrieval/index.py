@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import from_matrix, to_matrix
-from tillhouse.operators.clustering import MAX_CELLS, assign_cells, fit_cells, nearest_anchors
+from tillhouse.operators.clustering import MAX_CELLS, anchor_distances, assign_cells, fit_cells
 from tillhouse.operators.execution import materialize
 from tillhouse.operators.neighbors import (
     ITEMS_PER_BLOCK,
@@ -23,6 +23,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 INDEX = "vector_index"
 MIN_PROBES = 8
+REACH = 2.0
 
 _CELLS, _CELL_SCHEMA = "index_cells", "cell int, anchor array<double>, documents long"
 _VECTORS, _VECTOR_SCHEMA = "index_vectors", "doc_id long, embedding array<float>, cell int"
@@ -55,19 +56,24 @@ def search_index(
     queries: DataFrame,
     k: int = HITS,
     *,
-    probes: int | None = None,
+    min_probes: int = MIN_PROBES,
+    reach: float = REACH,
     dimension: int = DIMENSION,
     queries_per_block: int = QUERIES_PER_BLOCK,
     documents_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
     """``(query_id, rank, doc_id, distance)`` for about the ``k`` nearest documents of each query.
 
-    Distances are exact; a hit is missed only if its cell isn't among the ``probes`` nearest, by
-    default the square root of their number. A crowded or popular cell is cut into blocks.
+    Distances are exact; a hit is missed only if its cell isn't probed. A query probes its
+    ``min_probes`` nearest cells, and every cell within ``reach`` times the nearest one's squared
+    distance (Chen et al., "SPANN", 2021). So a query inside a clear topic reads little, and one
+    between topics reads more rather than miss hits. A crowded or popular cell is cut into blocks.
     """
     release = warehouse.latest(INDEX)
     cells = release.read(_CELLS, _CELL_SCHEMA)
-    visits = materialize(_visits(usable_vectors(queries, "query_id", dimension), cells, k, probes))
+    queries = usable_vectors(queries, "query_id", dimension)
+    # No stored cell is empty, so k probes always reach k documents if there are that many.
+    visits = materialize(probed_cells(queries, cells, max(k, min_probes), reach))
     # One row for each visited cell, so at most MAX_CELLS rows.
     blocks = (
         visits.groupBy("cell")
@@ -99,20 +105,23 @@ def search_index(
     )
 
 
-def _visits(queries: DataFrame, cells: DataFrame, k: int, probes: int | None) -> DataFrame:
+def probed_cells(queries: DataFrame, cells: DataFrame, min_probes: int, reach: float) -> DataFrame:
     """Each query once for each ``cell`` that it probes."""
     layout = cells.select("cell", "anchor").toArrow().sort_by("cell")
     if not len(layout):
         return queries.withColumn("cell", F.lit(0)).limit(0)
-    # No stored cell is empty, so k probes always reach k documents if there are that many.
-    count = max(k, probes or max(MIN_PROBES, math.isqrt(len(layout))))
     shared = queries.sparkSession.sparkContext.broadcast(
         (layout["cell"].to_numpy(), to_matrix(layout["anchor"].combine_chunks()))
     )
+    last = min(min_probes, len(layout)) - 1
 
     @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
+    def near_cells(embeddings: pa.Array) -> pa.Array:
         numbers, anchors = shared.value
-        return from_matrix(numbers[nearest_anchors(to_matrix(embeddings), anchors, count)])
+        chosen = []
+        for distances in anchor_distances(to_matrix(embeddings), anchors):
+            limits = np.maximum(distances.min(axis=1) * reach, np.partition(distances, last)[:, last])
+            chosen += [numbers[is_near] for is_near in distances <= limits[:, None]]
+        return pa.array(chosen, pa.list_(pa.int32()))
 
-    return queries.withColumn("cell", F.explode(nearest_cells("embedding")))
+    return queries.withColumn("cell", F.explode(near_cells("embedding")))
