@@ -25,7 +25,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     orders = [f"O{n}" for n in range(150)]
     products = [f"P{n}" for n in range(30)]
     vendors = [f"V{n}" for n in range(6)]
-    amounts = ["0", "0", "0.01", "1.005", "2.675", "10", "33.33", "$1,250.50", "0.125", "99999999.99"]
+    amounts = "0 0 0.01 1.005 2.675 10 33.33 $1,250.50 0.125 99999999.99".split()
     odd_amounts = ("-5", "(12.00)", "1.5E3", "€18,90", "n/a", "4.20.1", "", "?")
     return {
         "customers": rows(60, lambda: {

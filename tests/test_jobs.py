@@ -28,7 +28,7 @@ DELIVERY = {
 
 @pytest.fixture
 def landing(spark, tmp_path, warehouse) -> str:
-    """The delivery, for a warehouse whose history was loaded by a clock that runs a century fast."""
+    """The delivery, for a warehouse whose history was stamped by a clock a century fast."""
     history = write_raw_tables(tmp_path / "history", customers=[{"day": 36_500}], returns=[])
     import_history(warehouse, raw_tables(spark, history))
     land(tmp_path / "landing", DELIVERY)
@@ -68,8 +68,11 @@ def test_a_failed_task_stops_the_run_and_a_repair_starts_there(spark, landing, w
     assert "dq_audit_report" in warehouse.names() and "rag_query_history" not in warehouse.names()
 
     assert run() == bag([
-        ("lakehouse_refresh", 1, 406), ("dq_audit_report", 2, 1), ("flagged_return_customers", 3, 0),
-        ("rag_query_history", 4, 1), ("business_insights", 5, 3),
+        ("lakehouse_refresh", 1, 406),
+        ("dq_audit_report", 2, 1),
+        ("flagged_return_customers", 3, 0),
+        ("rag_query_history", 4, 1),
+        ("business_insights", 5, 3),
     ])
     assert warehouse.superseded() == []
     answers = warehouse.read("rag_query_history").dropna(subset="generated_at")

@@ -85,7 +85,9 @@ def test_each_key_finds_one_member_and_only_unknown_ids_have_none(
         assert business_id not in members.values() if key is None else members[key] == business_id
 
 
-@pytest.mark.parametrize(("table", "key"), [("fact_sales", "sales_sk"), ("fact_returns", "return_sk")])
+@pytest.mark.parametrize(
+    ("table", "key"), [("fact_sales", "sales_sk"), ("fact_returns", "return_sk")]
+)
 def test_fact_keys_are_unique_even_for_repeated_rows(published, table, key):
     assert max(bag(published.read(table).drop(key)).values()) > 1
     assert set(bag(published.read(table).dropna(subset=key), key).values()) == {1}
@@ -110,7 +112,8 @@ def test_publishing_again_leaves_no_stale_rows(spark, tmp_path, warehouse):
 def test_ids_are_chained_by_email_or_by_name_and_town(spark, tmp_path):
     def person(customer_id, name, email=None, city="Ashby", state="Marl"):
         values = (customer_id, name, email, city, state)
-        return dict(zip(("customer_id", "customer_name", "customer_email", "city", "state"), values))
+        names = ("customer_id", "customer_name", "customer_email", "city", "state")
+        return dict(zip(names, values))
 
     customers = [
         person("C3", "Ada", "ada@example.test"),
@@ -121,7 +124,8 @@ def test_ids_are_chained_by_email_or_by_name_and_town(spark, tmp_path):
         person("C6", "Cy", state=None), person("C7", "Cy", state=None),
         person("C8", "Di A", city="shby"), person("C9", "Di", city="Ashby"),
     ]
-    clusters = model.customer_identity_clusters(spark, write_raw_tables(tmp_path, customers=customers))
+    folder = write_raw_tables(tmp_path, customers=customers)
+    clusters = model.customer_identity_clusters(spark, folder)
     alone = [(f"C{n}", f"C{n}", 1) for n in range(4, 10)]
     assert bag(clusters) == bag([("C1", "C1", 3), ("C2", "C1", 3), ("C3", "C1", 3), *alone])
 

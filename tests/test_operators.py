@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, records, settings
-from tillhouse.operators import keys
+from tillhouse.operators import joins, keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.execution import map_concurrently
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import HotKeys, skew_join
 from tillhouse.operators.percentiles import approximate_percentile, exact_percentile
 from tillhouse.operators.ranking import ascending, best_per_key, rank_all, top
 
@@ -30,7 +30,7 @@ def skewed(spark):
     """A third of the rows have key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(0, 150_000, 1, 16).select(key.alias("key"), F.xxhash64("id").alias("value"))
+        yield spark.range(0, 150_000, 1, 16).select(key, F.xxhash64("id")).toDF("key", "value")
 
 
 def largest_task_share(rows) -> float:
@@ -48,6 +48,18 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(skewed, how):
     assert bag(split) == bag(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sampled_hot_key_is_salted_without_adaptive_execution(spark, skewed, how, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 100_000)
+    names = spark.range(4_000).union(spark.range(2)).select(F.col("id").alias("key"), F.lit("name"))
+    hot = HotKeys(skewed)
+    assert hot.of("key") == [0]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = skew_join(skewed, names, "key", how, hot=hot)
+        assert bag(salted) == bag(skewed.join(names, "key", how))
+        assert largest_task_share(salted) < 0.12
+
+
 def test_null_keys_never_match_but_survive_a_left_join(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, left int")
     right = spark.createDataFrame([(None, 3), ("a", 4), ("a", 5)], "key string, right int")

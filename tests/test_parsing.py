@@ -36,7 +36,8 @@ def test_numbers_are_finite_decimals(check):
 
 def test_integers_are_signed_digits_within_32_bits(check):
     readable = {"+2": 2, " 010 ": 10, "-2147483648": -(2**31), "0000000000007": 7}
-    check(parsing.parse_integer, readable | unreadable("2.5", "2.0", "two", "2147483648", "2\n", "\u0663"))
+    others = unreadable("2.5", "2.0", "two", "2147483648", "2\n", "\u0663")
+    check(parsing.parse_integer, readable | others)
 
 
 def test_money_keeps_only_digits_points_and_minus_signs(check):
@@ -65,7 +66,8 @@ def test_timestamps_need_the_exact_shape_and_a_real_date(check):
         "3/4/2018", "02/30/2018", "2018-03-04 10:30:00", "2018-03-04 24:00", "2018-03-04t10:30:00",
         "2018-03-04T10:30:60", " 2018-03-04", "2018-03-04\n", "0000-01-01", "03-04-2018",
     )
-    check(lambda text: parsing.parse_timestamp(text, entities.ORDER_DATE_FORMATS), readable | others)
+    formats = entities.ORDER_DATE_FORMATS
+    check(lambda text: parsing.parse_timestamp(text, formats), readable | others)
 
 
 def test_calendar_views_are_in_utc(check):
@@ -73,7 +75,8 @@ def test_calendar_views_are_in_utc(check):
         return lambda text: view(F.to_timestamp(text))
 
     new_year, before_epoch = "2018-01-01 00:00:00Z", "1969-12-31 23:59:59.5Z"
-    check(of_instant(dates.utc_date), {new_year: date(2018, 1, 1), before_epoch: date(1969, 12, 31)})
+    days = {new_year: date(2018, 1, 1), before_epoch: date(1969, 12, 31)}
+    check(of_instant(dates.utc_date), days)
     check(of_instant(dates.utc_text), {"2018-03-11 02:30:00Z": "2018-03-11 02:30:00", None: None})
 
 

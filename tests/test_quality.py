@@ -99,7 +99,8 @@ def test_swapped_files_are_found_by_their_values(spark):
     }
     rows = [{"file": f, "city": c, "state": s} for f, pairs in places.items() for c, s in pairs]
     states = spark.createDataFrame([("Marl",), ("marl ",), ("Nore",)], "state_name string")
-    found = profiling.swapped_place_columns(spark.createDataFrame(raw_rows(CUSTOMERS, rows)), states)
+    customers = spark.createDataFrame(raw_rows(CUSTOMERS, rows))
+    found = profiling.swapped_place_columns(customers, states)
     assert bag(found) == bag([
         ("Region 1/swapped.csv", 3, 2, True),
         ("Region 4/half.csv", 2, 1, False),

@@ -59,8 +59,16 @@ def test_every_shape_of_reply_becomes_text_and_a_failure_costs_one_row(spark):
 @pytest.mark.parametrize(
     ("report", "text", "facts"),
     [
-        (reports.dq_audit_report, "ai_explanation", ["issue_type", "rejected_count", "sample_records"]),
-        (reports.flagged_return_customers, "investigation_brief", ["customer_id", "rules_violated"]),
+        (
+            reports.dq_audit_report,
+            "ai_explanation",
+            ["issue_type", "rejected_count", "sample_records"],
+        ),
+        (
+            reports.flagged_return_customers,
+            "investigation_brief",
+            ["customer_id", "rules_violated"],
+        ),
         (reports.rag_query_history, "answer", ["question"]),
         (reports.business_insights, "executive_summary", ["kpi_data"]),
         (reports.batch_generate, "completion", []),
@@ -136,7 +144,8 @@ def test_insights_without_sales_have_nulls_and_empty_lists(spark, tmp_path):
 
 
 def test_rendered_prompts_hold_their_subjects_values(spark, data_dir):
-    rendered = {(r["task"], r["subject"]): r for r in records(reports.render_prompts(spark, data_dir))}
+    prompts = records(reports.render_prompts(spark, data_dir))
+    rendered = {(row["task"], row["subject"]): row for row in prompts}
 
     def take(task: str, subject, max_tokens: int, *values) -> None:
         row = rendered.pop((task, str(subject)))
@@ -227,11 +236,13 @@ def script_endpoint(monkeypatch, *statuses: int) -> list[urllib.request.Request]
 def test_a_hosted_model_is_retried_while_it_is_busy(monkeypatch):
     monkeypatch.setenv("TEST_CHAT_KEY", "made-up")
     requests = script_endpoint(monkeypatch, 429, 503, 200)
-    model = ChatEndpoint("https://example.test/v1/", "small", "TEST_CHAT_KEY", first_pause_seconds=0)
+    url = "https://example.test/v1/"
+    model = ChatEndpoint(url, "small", "TEST_CHAT_KEY", first_pause_seconds=0)
     assert model("How is East?", 0.3, 512)[1] == {"type": "text", "text": "Fine."}
     assert requests[-1].full_url == "https://example.test/v1/chat/completions"
     assert requests[-1].get_header("Authorization") == "Bearer made-up"
-    assert json.loads(requests[-1].data)["messages"] == [{"role": "user", "content": "How is East?"}]
+    (message,) = json.loads(requests[-1].data)["messages"]
+    assert message == {"role": "user", "content": "How is East?"}
 
 
 @pytest.mark.parametrize("statuses", [(401,), (503,) * 4])

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_rows
 from tests.support import assert_same_rows, bag, crashing_after_append, raw_rows, run_sql
+from tillhouse.operators.joins import HotKeys
 from tillhouse.plans.statements import statement
 from tillhouse.quality.accounting import outcomes_by_file
 from tillhouse.quality.entities import ENTITIES
@@ -28,7 +29,9 @@ def deliver(warehouse, **rows: list[dict]) -> None:
 
 def shuffled_deliveries(count: int = 3) -> list[dict[str, list[dict]]]:
     """The awkward rows, dealt out with no regard to their load times."""
-    tables = {name: random.Random(1).sample(rows, len(rows)) for name, rows in awkward_rows().items()}
+    tables = awkward_rows()
+    for rows in tables.values():
+        random.Random(1).shuffle(rows)
     return [{name: rows[n::count] for name, rows in tables.items()} for n in range(count)]
 
 
@@ -141,10 +144,23 @@ def test_lines_match_orders_across_batches_and_the_last_ones_are_released(wareho
             for name in ("orders", "transactions")
         })
         update_sales_lines(warehouse)
-    deliver(warehouse, **{name: [r for r in table if r["day"] > 37] for name, table in rows.items()})
+    last = {name: [row for row in table if row["day"] > 37] for name, table in rows.items()}
+    deliver(warehouse, **last)
     assert_same_rows(close_sales_lines(warehouse), expected("sales_lines"))
 
 
+def test_a_hot_orders_lines_are_matched_by_many_tasks(warehouse, monkeypatch):
+    lines = [{"sales": str(n)} for n in range(200)]
+    deliver(warehouse, transactions=lines)
+    with monkeypatch.context() as patch:
+        patch.setattr(HotKeys, "_sample", lambda self, key: ["O1"])
+        update_sales_lines(warehouse)
+    deliver(warehouse, orders=[{"day": 1}], transactions=lines)
+    matches = update_sales_lines(warehouse)
+    assert bag(matches, "sales") == bag([(float(n),) for n in range(200)] * 2)
+    assert max(bag(matches.select("_metadata.file_path")).values()) < 100
+
+
 def test_a_line_stops_waiting_once_the_limit_has_passed(warehouse):
     deliver(warehouse, transactions=[{"order_id": "in time"}, {"order_id": "too late"}])
     assert update_sales_lines(warehouse).isEmpty()

@@ -55,7 +55,8 @@ def test_neighbours_match_brute_force_ties_included(spark, queries_per_block):
 def test_close_neighbours_of_huge_vectors_are_not_lost_to_rounding(spark):
     documents = np.array([[1e12, n / 100] for n in range(50)], np.float32)
     queries = np.array([[1e12, 0.301]], np.float32)
-    hits = nearest_neighbors(frame(spark, "doc_id", documents), frame(spark, "query_id", queries), 3)
+    sides = frame(spark, "doc_id", documents), frame(spark, "query_id", queries)
+    hits = nearest_neighbors(*sides, 3)
     assert bag(hits) == bag(brute_force(documents, queries, 3))
 
 

@@ -51,7 +51,7 @@ def test_a_missing_table_is_an_error_unless_its_schema_is_given(warehouse):
     assert warehouse.read("absent", "id long").isEmpty()
 
 
-def test_a_keyed_table_follows_a_dictionary_through_merges_replays_and_compactions(spark, warehouse):
+def test_a_keyed_table_follows_a_dictionary_through_replays_and_compactions(spark, warehouse):
     table = KeyedTable(warehouse, "stock", ["item"], "item string, units int", 2)
     batches = [{"a": 1, "b": 2}, {"a": None, "c": 3}, {"b": 4}, {}, {"a": 5, "c": None}, {"d": 6}]
     states = [{}]

@@ -52,7 +52,8 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
 
     The text's shape picks the format, so no row pays for a chain of failed parses.
     """
-    zoned = F.concat(text, F.lit("Z"))
+    # Spark would accept the year 0000, which no calendar has.
+    zoned = F.when(~text.contains("0000"), F.concat(text, F.lit("Z")))
     attempts = [
         F.when(has_format(text, layout), F.try_to_timestamp(zoned, F.lit(f"{layout}X")))
         for layout in formats
@@ -62,8 +63,8 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
 
 def has_format(text: Column, layout: str) -> Column:
     """Whether the text has exactly the digits and separators of a numeric date format."""
-    shape = layout.replace("'", "").replace("yyyy", "(?!0000)yyyy")
-    return text.rlike(rf"^{re.sub('[yMdHms]', '[0-9]', shape)}\z")
+    shape = re.sub("[yMdHms]", "[0-9]", layout.replace("'", ""))
+    return text.rlike(rf"^{shape}\z")
 
 
 def _finite_double(text: Column) -> Column:

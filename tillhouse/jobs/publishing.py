@@ -1,7 +1,6 @@
 """Publish the dimensional model, the metric tables and reports, each as one atomic version."""
 
 from collections.abc import Callable, Mapping
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exact
 from tillhouse.metrics import inventory, returns, revenue, vendors
 from tillhouse.model import dimensions, facts
+from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR
 from tillhouse.model.star import StarModel, StoredModel
 from tillhouse.operators.execution import map_concurrently
 from tillhouse.operators.joins import union_all
-from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
-from tillhouse.quality.rules import EntityTables
+from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, VENDORS
 from tillhouse.sources.warehouse import Release, Warehouse
 
 MODEL = "model"
@@ -52,13 +51,11 @@ METRIC_CONTROLS = {
 }
 
 
-def publish_model(warehouse: Warehouse, clean: EntityTables, *, aggregates: bool = True) -> Release:
+def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool = True) -> Release:
     """Replace the dimensions, facts, bridge and their three aggregates, all at once.
 
     Each step reads what the one before has stored, so facts carry the stored dimensions' keys.
     """
-    clean = cache(clean)
-    orders, refunds = clean(ORDERS), clean(RETURNS)
     with warehouse.release(MODEL) as release:
         model = StoredModel(release)
         _write_together(
@@ -66,14 +63,13 @@ def publish_model(warehouse: Warehouse, clean: EntityTables, *, aggregates: bool
             dim_customers=lambda: dimensions.dim_customers(clean(CUSTOMERS)),
             dim_products=lambda: dimensions.dim_products(clean(PRODUCTS)),
             dim_vendors=lambda: dimensions.dim_vendors(clean(VENDORS)),
-            dim_dates=lambda: dimensions.dim_dates(orders, refunds),
+            dim_dates=lambda: dimensions.dim_dates(clean(ORDERS), clean(RETURNS)),
         )
         customers, products, suppliers = map(model.members, (CUSTOMER, PRODUCT, VENDOR))
-        lines = clean(TRANSACTIONS)
         _write_together(
             release,
-            fact_sales=lambda: facts.fact_sales(orders, lines, customers, products, suppliers),
-            fact_returns=lambda: facts.fact_returns(refunds, orders, customers, suppliers),
+            fact_sales=lambda: facts.fact_sales(clean, customers, products, suppliers),
+            fact_returns=lambda: facts.fact_returns(clean, customers, suppliers),
         )
         summaries = {
             "revenue_by_region": lambda: revenue.revenue_by_region(model),
@@ -83,7 +79,7 @@ def publish_model(warehouse: Warehouse, clean: EntityTables, *, aggregates: bool
         _write_together(
             release,
             bridge_return_products=lambda: facts.bridge_return_products(
-                model.returns(), model.sales()
+                model.returns(), model.sales(), model.hot_in_sales
             ),
             **(summaries if aggregates else {}),
         )

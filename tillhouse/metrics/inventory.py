@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
-from tillhouse.model.dimensions import CUSTOMER, PRODUCT
+from tillhouse.model.dimensions import PRODUCT
 from tillhouse.model.star import StarModel
 from tillhouse.operators.execution import materialize
 from tillhouse.operators.joins import skew_join
@@ -17,23 +17,17 @@ _PRODUCT = ("product_id", "product_name", "brand")
 
 
 def product_region_sales(model: StarModel) -> DataFrame:
-    """Sales of each catalog product in each region, counted once for each of its catalog rows.
+    """Sales of each catalog product in each region.
 
-    Lines are aggregated by id first, so long product names never travel with them.
+    Every fact row is paired with every catalog row of its id, so a repeated id, which has already
+    multiplied the facts, multiplies them again. Both factors are applied to the sums, so lines are
+    never joined to the catalog.
     """
-    by_id = (
-        model.sales(CUSTOMER)
-        .groupBy("product_id", "region")
-        .agg(
-            F.sum(exact.units("sales")).alias("sales_units"),
-            F.sum("quantity").alias("quantity"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum(exact.units("profit")).alias("profit_units"),
-        )
-    )
-    catalog = model.members(PRODUCT).groupBy(*_PRODUCT).agg(F.count("*").alias("copies"))
-    copies = F.col("copies")
-    return skew_join(by_id, catalog, "product_id").select(
+    variants = model.members(PRODUCT).groupBy(*_PRODUCT).agg(F.count("*").alias("copies"))
+    ids = variants.groupBy("product_id").agg(F.sum("copies").alias("rows_of_id"))
+    catalog = skew_join(variants, ids, "product_id")
+    copies = F.col("copies") * F.col("rows_of_id")
+    return skew_join(model.regional_sales(PRODUCT), catalog, "product_id").select(
         *_PRODUCT,
         "region",
         exact.amount(F.col("sales_units") * copies).alias("total_sales"),

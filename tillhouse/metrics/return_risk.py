@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exact
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.execution import map_concurrently, materialize
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import HotKeys, skew_join
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "return_risk"
@@ -61,11 +61,12 @@ def score(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Add each order's ``risk`` under the published model. Unseen values have no effect."""
     release = warehouse.latest(MODEL)
     rate = release.read(_BASE_TABLE, _BASE_SCHEMA).first().rate
-    scored = orders.withColumn("_lift", F.lit(0.0))
+    scored, hot = orders.withColumn("_lift", F.lit(0.0)), HotKeys(orders)
     for feature in FEATURES:
         effects = release.read(_effect_table(feature), f"{feature} string, effect double")
         lift = F.col("_lift") + F.coalesce("effect", F.lit(0.0))
-        scored = skew_join(scored, effects, feature, "left").withColumn("_lift", lift).drop("effect")
+        scored = skew_join(scored, effects, feature, "left", hot=hot)
+        scored = scored.withColumn("_lift", lift).drop("effect")
     weight = F.exp("_lift") * rate
     return scored.select(*orders.columns, (weight / (weight + (1 - rate))).alias("risk"))
 

@@ -13,6 +13,7 @@ from tillhouse.operators.ranking import top
 def customer_return_history(model: StarModel) -> DataFrame:
     """The return profile of each known customer who has returned anything."""
     returns, refunded, approved = F.sum("returns"), F.sum("refund_units"), F.sum("approved")
+    reasons = F.sort_array(F.collect_list("return_reason"))
     profiles = (
         _by_customer_and_reason(model)
         .groupBy("customer_id")
@@ -21,7 +22,7 @@ def customer_return_history(model: StarModel) -> DataFrame:
             exact.amount(refunded).alias("total_refund_value"),
             exact.per_item(refunded, returns).alias("avg_refund_per_return"),
             F.count("*").alias("distinct_reason_count"),
-            F.concat_ws(", ", F.sort_array(F.collect_list("return_reason"))).alias("return_reasons"),
+            F.concat_ws(", ", reasons).alias("return_reasons"),
             approved.alias("approved_count"),
             exact.percent(approved, returns).alias("approval_rate_pct"),
             F.min("first_return_date").alias("first_return_date"),
@@ -68,9 +69,9 @@ def _by_customer_and_reason(model: StarModel) -> DataFrame:
 
 def product_return_impact(model: StarModel) -> DataFrame:
     """The refunds allocated to each product in each region."""
-    regions = model.returns(CUSTOMER).select("order_id", "region").distinct()
+    regions = model.returned_orders(CUSTOMER).select("order_id", "region").distinct()
     return (
-        skew_join(model.allocations(PRODUCT), regions, "order_id")
+        skew_join(model.allocations(PRODUCT), regions, "order_id", hot=model.hot_in_sales)
         .groupBy("product_id", "product_name", "brand", "region")
         .agg(
             F.count("*").alias("return_line_count"),

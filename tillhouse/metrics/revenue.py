@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exact
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.sketches import distinct_sketch, merged_estimate
-from tillhouse.model.dimensions import CUSTOMER
+from tillhouse.model.clean_tables import CleanTables
+from tillhouse.model.dimensions import CUSTOMER, current_customers
 from tillhouse.model.star import StarModel
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import top
-from tillhouse.quality.entities import REGIONS
+from tillhouse.quality.entities import CUSTOMERS, ORDERS, REGIONS, TRANSACTIONS
 
 
 def monthly_revenue_by_region(model: StarModel) -> DataFrame:
@@ -82,15 +83,17 @@ def top_customers_by_spend(model: StarModel, k: int) -> DataFrame:
     return top(customers.join(spend, "customer_id"), [F.desc("total_spend"), "customer_id"], k)
 
 
-def unique_customers_rollup(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+def unique_customers_rollup(clean: CleanTables) -> DataFrame:
     """Estimated different customers and orders by region and month, year, all time and overall.
 
     Orders are sketched once, by month; the coarser levels merge those few sketches.
     """
-    sold = skew_join(orders, lines.select("order_id").distinct(), "order_id", "left_semi")
+    with_lines = clean(TRANSACTIONS).select("order_id").distinct()
+    sold = skew_join(clean(ORDERS), with_lines, "order_id", "left_semi", hot=clean.hot(ORDERS))
+    regions = current_customers(clean(CUSTOMERS)).select("customer_id", "region")
     day = utc_date("order_purchase_date")
     return (
-        skew_join(sold, customers.select("customer_id", "region"), "customer_id")
+        skew_join(sold, regions, "customer_id", hot=clean.hot(ORDERS))
         .groupBy("region", F.year(day).alias("year"), F.month(day).alias("month"))
         .agg(
             distinct_sketch(F.col("customer_id")).alias("customers"),

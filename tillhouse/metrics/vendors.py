@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
 from tillhouse.metrics.returns import sales_beside_returns
-from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR
+from tillhouse.model.dimensions import PRODUCT, VENDOR
 from tillhouse.model.star import StarModel
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import rank_all
@@ -33,31 +33,33 @@ def vendor_product_performance(model: StarModel) -> DataFrame:
 
     The return figures aren't split by region: they repeat in full on each region's row.
     """
-    grain = ["vendor_id", "vendor_name", "product_id", "product_name", "brand", "region"]
-    sales = (
-        model.sales(CUSTOMER, PRODUCT, VENDOR)
-        .groupBy(*grain)
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            exact.total("sales").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            exact.total("profit").alias("total_profit"),
-        )
-    )
-    order_vendors = model.returns().select("order_id", "vendor_id").distinct()
+    order_vendors = model.returned_orders().select("order_id", "vendor_id").distinct()
     returns = (
-        skew_join(model.allocations(), order_vendors, "order_id")
+        skew_join(model.allocations(), order_vendors, "order_id", hot=model.hot_in_sales)
         .groupBy("vendor_id", "product_id")
-        .agg(
-            F.count("*").alias("return_count"),
-            exact.total("allocated_refund").alias("total_allocated_refund"),
-        )
+        .agg(F.count("*").alias("returns"), exact.total("allocated_refund").alias("refunded"))
     )
-    return_figures = ["return_count", "total_allocated_refund"]
-    return (
-        skew_join(sales, returns, ["vendor_id", "product_id"], "left")
-        .select(*sales.columns, *return_figures)
-        .fillna(0, return_figures)
+    vendors = (
+        model.members(VENDOR)
+        .groupBy("vendor_id", "vendor_name")
+        .agg(F.count("*").alias("vendor_copies"))
+    )
+    products = (
+        model.members(PRODUCT)
+        .groupBy("product_id", "product_name", "brand")
+        .agg(F.count("*").alias("product_copies"))
+    )
+    # Names are joined last, so they never travel with the lines.
+    figures = model.regional_sales(VENDOR, PRODUCT)
+    figures = skew_join(figures, returns, ["vendor_id", "product_id"], "left")
+    copies = F.col("vendor_copies") * F.col("product_copies")
+    return skew_join(skew_join(figures, vendors, "vendor_id"), products, "product_id").select(
+        "vendor_id", "vendor_name", "product_id", "product_name", "brand", "region", "order_count",
+        exact.amount(F.col("sales_units") * copies).alias("total_sales"),
+        (F.col("quantity") * copies).alias("total_quantity"),
+        exact.amount(F.col("profit_units") * copies).alias("total_profit"),
+        F.coalesce("returns", F.lit(0)).alias("return_count"),
+        F.coalesce("refunded", F.lit(0.0)).alias("total_allocated_refund"),
     )
 
 

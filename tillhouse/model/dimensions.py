@@ -12,8 +12,9 @@ from tillhouse.operators.ranking import ascending, best_per_key
 
 @dataclass(frozen=True)
 class Dimension:
-    """The names of a dimension's business id, surrogate key and attributes."""
+    """The names of a dimension's table, business id, surrogate key and attributes."""
 
+    table: str
     id: str
     key: str
     attributes: tuple[str, ...]
@@ -24,16 +25,19 @@ class Dimension:
 
 
 CUSTOMER = Dimension(
+    "dim_customers",
     "customer_id",
     "customer_sk",
     ("customer_name", "customer_email", "segment", "city", "state", "region"),
 )
-PRODUCT = Dimension("product_id", "product_sk", ("product_name", "brand", "category", "upc"))
-VENDOR = Dimension("vendor_id", "vendor_sk", ("vendor_name",))
+PRODUCT = Dimension(
+    "dim_products", "product_id", "product_sk", ("product_name", "brand", "category", "upc")
+)
+VENDOR = Dimension("dim_vendors", "vendor_id", "vendor_sk", ("vendor_name",))
 
 
 def customer_precedence() -> list[Column]:
-    """Which of a customer's rows wins: the newest load, then one with an email, then a fixed order."""
+    """Which of a customer's rows wins: the newest, then one with an email, then a fixed order."""
     return [
         F.desc("_load_timestamp"),
         F.col("customer_email").isNull(),

@@ -4,16 +4,20 @@ Customer and vendor belong to the order, so they are looked up once per order, b
 multiplies orders by their lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
 from tillhouse.functions.dates import date_sk, utc_date
+from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR, Dimension
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.execution import materialize
+from tillhouse.operators.joins import HotKeys, skew_join
 from tillhouse.operators.keys import with_row_key
 from tillhouse.operators.ranking import ascending, best_per_key
-from tillhouse.quality.entities import ORDERS, PRODUCTS, VENDORS
+from tillhouse.quality.entities import ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
 from tillhouse.quality.rules import Entity
 
 ORDER_COLUMNS = (
@@ -23,24 +27,23 @@ LINE_COLUMNS = ("order_id", "product_id", "sales", "quantity", "discount", "prof
 RETURN_COLUMNS = ("order_id", "refund_amount", "return_reason", "return_status", "return_date")
 
 
-def with_key(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+def with_key(rows: DataFrame, dimension: Dimension, members: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the dimension's key: null for an unknown id, and a row for each row of a repeated id."""
-    return skew_join(rows, members.select(dimension.id, dimension.key), dimension.id, "left")
+    keys = members.select(dimension.id, dimension.key)
+    return skew_join(rows, keys, dimension.id, "left", hot=hot)
 
 
 def fact_sales(
-    orders: DataFrame,
-    lines: DataFrame,
-    dim_customers: DataFrame,
-    dim_products: DataFrame,
-    dim_vendors: DataFrame,
+    clean: CleanTables, dim_customers: DataFrame, dim_products: DataFrame, dim_vendors: DataFrame
 ) -> DataFrame:
     """Each clean line with each clean row of its order, and the keys of all four dimensions."""
-    orders = with_key(orders.select(*ORDER_COLUMNS), VENDOR, dim_vendors)
-    orders = with_key(orders, CUSTOMER, dim_customers)
-    lines = with_key(lines.select(*LINE_COLUMNS), PRODUCT, dim_products)
+    in_orders, in_lines = clean.hot(ORDERS), clean.hot(TRANSACTIONS)
+    orders = with_key(clean(ORDERS).select(*ORDER_COLUMNS), VENDOR, dim_vendors, in_orders)
+    orders = with_key(orders, CUSTOMER, dim_customers, in_orders)
+    lines = with_key(clean(TRANSACTIONS).select(*LINE_COLUMNS), PRODUCT, dim_products, in_lines)
+    rows = skew_join(lines, orders, "order_id", hot=in_lines)
     day = utc_date("order_purchase_date")
-    return with_row_key(skew_join(lines, orders, "order_id"), "sales_sk").select(
+    return with_row_key(rows, "sales_sk").select(
         "sales_sk", "order_id", "customer_sk", "customer_id", "product_sk", "product_id",
         "vendor_sk", "vendor_id", date_sk(day).alias("order_date_sk"), day.alias("order_date_key"),
         "sales", "quantity", "discount", "profit",
@@ -48,18 +51,18 @@ def fact_sales(
     )
 
 
-def returns_with_parties(returns: DataFrame, orders: DataFrame) -> DataFrame:
+def returns_with_parties(clean: CleanTables, orders: DataFrame) -> DataFrame:
     """Each return with the customer and vendor of each row of its order, or with nulls."""
     parties = orders.select("order_id", "customer_id", "vendor_id")
-    return skew_join(returns.select(*RETURN_COLUMNS), parties, "order_id", "left")
+    returns = clean(RETURNS).select(*RETURN_COLUMNS)
+    return skew_join(returns, parties, "order_id", "left", hot=clean.hot(RETURNS))
 
 
-def fact_returns(
-    returns: DataFrame, orders: DataFrame, dim_customers: DataFrame, dim_vendors: DataFrame
-) -> DataFrame:
+def fact_returns(clean: CleanTables, dim_customers: DataFrame, dim_vendors: DataFrame) -> DataFrame:
     """Each clean return with the keys of its order's customer and vendor and of its date."""
-    rows = with_key(returns_with_parties(returns, orders), VENDOR, dim_vendors)
-    rows = with_key(rows, CUSTOMER, dim_customers)
+    rows = returns_with_parties(clean, clean.of_returned_orders(ORDERS))
+    rows = with_key(rows, VENDOR, dim_vendors, clean.hot(ORDERS))
+    rows = with_key(rows, CUSTOMER, dim_customers, clean.hot(ORDERS))
     day = utc_date("return_date")
     return with_row_key(rows, "return_sk").select(
         "return_sk", "order_id", "customer_sk", "customer_id", "vendor_sk", "vendor_id",
@@ -68,7 +71,12 @@ def fact_returns(
     )
 
 
-def allocate_refunds(returns: DataFrame, sales: DataFrame, *product_columns: str) -> DataFrame:
+def allocate_refunds(
+    returns: DataFrame,
+    sales: DataFrame,
+    hot: HotKeys,
+    product_columns: Sequence[str] = (PRODUCT.key, PRODUCT.id),
+) -> DataFrame:
     """Spread each refund over the lines of its order in proportion to their sales.
 
     A return names no product, so this is the only way to cost returns by product. Shares are
@@ -79,7 +87,7 @@ def allocate_refunds(returns: DataFrame, sales: DataFrame, *product_columns: str
     refunds = skew_join(returns.select(*RETURN_COLUMNS), totals, "order_id")
     lines = sales.select("order_id", *product_columns, "sales")
     line, order, day = F.col("sales"), F.col("order_units"), utc_date("return_date")
-    return skew_join(lines, refunds, "order_id").select(
+    return skew_join(lines, refunds, "order_id", hot=hot).select(
         "order_id",
         *product_columns,
         date_sk(day).alias("return_date_sk"),
@@ -94,25 +102,28 @@ def allocate_refunds(returns: DataFrame, sales: DataFrame, *product_columns: str
     )
 
 
-def bridge_return_products(returns: DataFrame, sales: DataFrame) -> DataFrame:
-    """The allocation of every refund, keyed by product."""
-    return allocate_refunds(returns, sales, PRODUCT.key, PRODUCT.id)
+def bridge_return_products(returns: DataFrame, sales: DataFrame, hot: HotKeys) -> DataFrame:
+    """The allocation of every refund of the returns fact over the sales fact."""
+    returned = returns.select("order_id").distinct()
+    lines = sales.select("order_id", PRODUCT.key, PRODUCT.id, "sales")
+    returned_lines = materialize(skew_join(lines, returned, "order_id", "left_semi", hot=hot))
+    return allocate_refunds(returns, returned_lines, hot)
 
 
-def deduplicated_sales(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, vendors: DataFrame
-) -> DataFrame:
+def deduplicated_sales(clean: CleanTables) -> DataFrame:
     """One row for each clean line of a known order, using the latest order, product and vendor."""
-    vendors = _latest(VENDORS, vendors).select("vendor_id", "vendor_name")
-    products = _latest(PRODUCTS, products).select("product_id", "product_name")
-    orders = skew_join(_latest(ORDERS, orders), vendors, "vendor_id", "left")
-    lines = skew_join(lines.select(*LINE_COLUMNS), orders, "order_id")
-    return skew_join(lines, products, "product_id", "left").select(
+    vendors = _latest(clean, VENDORS).select("vendor_id", "vendor_name")
+    products = _latest(clean, PRODUCTS).select("product_id", "product_name")
+    orders = _latest(clean, ORDERS).select(*ORDER_COLUMNS)
+    orders = skew_join(orders, vendors, "vendor_id", "left", hot=clean.hot(ORDERS))
+    lines, in_lines = clean(TRANSACTIONS).select(*LINE_COLUMNS), clean.hot(TRANSACTIONS)
+    lines = skew_join(lines, orders, "order_id", hot=in_lines)
+    return skew_join(lines, products, "product_id", "left", hot=in_lines).select(
         "order_id", "customer_id", "vendor_id", "vendor_name", "product_id", "product_name",
         "order_status", "order_purchase_date", "sales", "quantity",
     )
 
 
-def _latest(entity: Entity, clean: DataFrame) -> DataFrame:
+def _latest(clean: CleanTables, entity: Entity) -> DataFrame:
     order = [F.desc("_load_timestamp"), *ascending("_source_file", *entity.clean_fields)]
-    return best_per_key(clean, [entity.key], order)
+    return best_per_key(clean(entity), [entity.key], order)

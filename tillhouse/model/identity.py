@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.execution import materialize
+from tillhouse.operators.joins import HotKeys, skew_join
 
 
 def identity_clusters(clean_customers: DataFrame) -> DataFrame:
@@ -19,21 +20,22 @@ def identity_clusters(clean_customers: DataFrame) -> DataFrame:
     )
     shortest_part = F.least(*[F.coalesce(F.length(part), F.lit(0)) for part in name_and_town])
     candidates = F.array(
-        F.when(email.contains("@"), F.array(email)),
-        F.when(shortest_part > 0, F.array(*name_and_town)),
+        F.when(email.contains("@"), F.to_json(F.array(email))),
+        F.when(shortest_part > 0, F.to_json(F.array(*name_and_town))),
     )
-    traits = clean_customers.select("customer_id", F.explode(candidates).alias("trait")).dropna()
-    holders = traits.groupBy("trait").agg(F.min("customer_id").alias("first_holder"))
-    links = skew_join(traits, holders, "trait").select("customer_id", "first_holder")
+    trait = F.explode(candidates).alias("trait")
+    traits = materialize(clean_customers.select("customer_id", trait))
+    holders = traits.dropna().groupBy("trait").agg(F.min("customer_id").alias("first_holder"))
+    links = skew_join(traits.dropna(), holders, "trait", hot=HotKeys(traits)).drop("trait")
 
     followers = connected_components(links).toDF("customer_id", "master_id")
     sizes = followers.groupBy("master_id").agg((F.count("*") + 1).alias("cluster_size"))
     members = (
-        clean_customers.select("customer_id")
+        traits.select("customer_id")
         .distinct()
         .join(followers, "customer_id", "left")
         .withColumn("master_id", F.coalesce("master_id", "customer_id"))
     )
-    return skew_join(members, sizes, "master_id", "left").select(
+    return skew_join(members, sizes, "master_id", "left", hot=HotKeys(followers)).select(
         "customer_id", "master_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )

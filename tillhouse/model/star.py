@@ -2,9 +2,10 @@
 
 Each metric is written once against ``StarModel``. Scheduled jobs give it a ``StoredModel``, which
 joins published tables on their surrogate keys. One-off queries give it a ``DerivedModel``, which
-yields the same rows straight from the raw tables without computing any key.
+yields the same rows straight from the clean tables without computing any key.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from functools import cache, cached_property
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exact
 from tillhouse.functions.dates import utc_date
 from tillhouse.model import facts
+from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import (
     CUSTOMER,
     PRODUCT,
@@ -22,14 +24,24 @@ from tillhouse.model.dimensions import (
     current_customers,
     dim_products,
 )
-from tillhouse.operators.joins import skew_join
-from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
-from tillhouse.quality.rules import Entity, EntityTables
+from tillhouse.operators.execution import map_concurrently, materialize
+from tillhouse.operators.joins import HotKeys, is_small, skew_join
+from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS, VENDORS
+from tillhouse.quality.rules import Entity
 from tillhouse.sources.warehouse import Release
 
+Dimensions = tuple[Dimension, ...]
+
+_PARTIES = ("order_id", "customer_id", "vendor_id")
+
 
 class StarModel(ABC):
-    """Views of the facts. Naming a dimension adds its attributes and drops rows without a member."""
+    """Views of the facts. Naming a dimension adds its attributes and drops unknown members."""
+
+    @property
+    @abstractmethod
+    def hot_in_sales(self) -> HotKeys:
+        """The orders and products that dominate the sales fact."""
 
     @abstractmethod
     def members(self, dimension: Dimension) -> DataFrame:
@@ -47,63 +59,93 @@ class StarModel(ABC):
         that was sent twice may have several rows.
         """
 
+    @abstractmethod
+    def regional_sales(self, *dimensions: Dimension) -> DataFrame:
+        """Sales to known customers by ``region`` and the ids of the product and, if named, vendor.
+
+        They are summed as in ``sum_lines``, with an ``order_count``. Here no attributes are added,
+        unknown ids may remain, and an id that has several dimension rows is counted only once.
+        """
+
     @abstractmethod
     def returns(self, *dimensions: Dimension) -> DataFrame:
         """The rows of the returns fact."""
 
+    @abstractmethod
+    def returned_orders(self, *dimensions: Dimension) -> DataFrame:
+        """Every customer and vendor of each order that came back, at least once."""
+
     @abstractmethod
     def allocations(self, *dimensions: Dimension) -> DataFrame:
         """The rows of the refund bridge. Its only dimension is the product."""
 
 
-def sum_lines(lines: DataFrame, *keys: str) -> DataFrame:
+def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataFrame:
     """Additive measures of the lines for each key. Amounts are in exact units."""
     return lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("quantity"),
         *[F.sum(exact.units(n)).alias(f"{n}_units") for n in ("sales", "profit", "discount")],
+        *([F.count_distinct("order_id").alias("order_count")] if count_orders else []),
     )
 
 
 class StoredModel(StarModel):
     """One published version of the model."""
 
-    _TABLES = {CUSTOMER: "dim_customers", PRODUCT: "dim_products", VENDOR: "dim_vendors"}
-
     def __init__(self, release: Release):
-        self.table = cache(release.read)
+        self._table = cache(release.read)
+        self._hot = cache(lambda name: HotKeys(self._table(name)))
+
+    @property
+    def hot_in_sales(self) -> HotKeys:
+        return self._hot("fact_sales")
 
     def members(self, dimension: Dimension) -> DataFrame:
-        return self.table(self._TABLES[dimension])
+        return self._table(dimension.table)
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        return self._describe(self.table("fact_sales"), dimensions)
+        return self._describe(self._table("fact_sales"), dimensions, self.hot_in_sales)
 
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         keys = [dimension.key for dimension in dimensions]
-        grain = ["order_id", "customer_id", "vendor_id", "order_date_key", *keys]
-        return self._describe(sum_lines(self.table("fact_sales"), *grain), dimensions)
+        totals = sum_lines(self.sales(), *_PARTIES, "order_date_key", *keys)
+        return self._describe(totals, dimensions, self.hot_in_sales)
+
+    def regional_sales(self, *dimensions: Dimension) -> DataFrame:
+        ids, keys = [d.id for d in dimensions], [d.key for d in dimensions]
+        totals = sum_lines(self.sales(CUSTOMER), *ids, *keys, "region", count_orders=True)
+        # Every row of a repeated id has the same facts, and so the same totals.
+        return totals.drop(*keys).dropDuplicates([*ids, "region"])
 
     def returns(self, *dimensions: Dimension) -> DataFrame:
-        return self._describe(self.table("fact_returns"), dimensions)
+        return self._describe(self._table("fact_returns"), dimensions, self._hot("fact_returns"))
+
+    def returned_orders(self, *dimensions: Dimension) -> DataFrame:
+        return self.returns(*dimensions)
 
     def allocations(self, *dimensions: Dimension) -> DataFrame:
-        return self._describe(self.table("bridge_return_products"), dimensions)
+        bridge = "bridge_return_products"
+        return self._describe(self._table(bridge), dimensions, self._hot(bridge))
 
-    def _describe(self, rows: DataFrame, dimensions: tuple[Dimension, ...]) -> DataFrame:
+    def _describe(self, rows: DataFrame, dimensions: Dimensions, hot: HotKeys) -> DataFrame:
         for dimension in dimensions:
             members = self.members(dimension).select(dimension.key, *dimension.attributes)
-            rows = skew_join(rows, members, dimension.key)
+            rows = skew_join(rows, members, dimension.key, hot=hot)
         return rows
 
 
 class DerivedModel(StarModel):
-    """The model that the given raw tables would be published as."""
+    """The model that the given clean tables would be published as."""
 
-    def __init__(self, raw: EntityTables):
-        self._raw = raw
-        self.clean: EntityTables = cache(lambda entity: entity.clean(raw(entity)))
-        self._returned: EntityTables = cache(self._clean_if_returned)
+    def __init__(self, clean: CleanTables):
+        self.clean = clean
+        self._repeated_ids = cache(self._find_repeated_ids)
+        self._lock = threading.Lock()
+
+    @property
+    def hot_in_sales(self) -> HotKeys:
+        return self.clean.hot(TRANSACTIONS)
 
     def members(self, dimension: Dimension) -> DataFrame:
         if dimension is CUSTOMER:
@@ -111,17 +153,25 @@ class DerivedModel(StarModel):
         return self.clean(PRODUCTS if dimension is PRODUCT else VENDORS)
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        lines = self._look_up(_lines(self.clean), dimensions, PRODUCT)
-        orders = self._look_up(_orders(self.clean), dimensions, VENDOR, CUSTOMER)
-        return skew_join(lines, orders, "order_id")
+        lines = self._look_up(self.clean(TRANSACTIONS), dimensions, PRODUCT)
+        return skew_join(lines, self._orders(dimensions), "order_id", hot=self.hot_in_sales)
 
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
-        totals = sum_lines(self._look_up(_lines(self.clean), (), PRODUCT), "order_id")
-        orders = self._look_up(_orders(self.clean), dimensions, VENDOR, CUSTOMER)
-        return skew_join(orders, totals, "order_id")
+        totals = sum_lines(self._look_up(self.clean(TRANSACTIONS), (), PRODUCT), "order_id")
+        return skew_join(self._orders(dimensions), totals, "order_id", hot=self.clean.hot(ORDERS))
+
+    def regional_sales(self, *dimensions: Dimension) -> DataFrame:
+        related = [CUSTOMER] if VENDOR in dimensions else [VENDOR, CUSTOMER]
+        orders = self._look_up(self.clean(ORDERS).select(*_PARTIES), (CUSTOMER,), *related)
+        lines = skew_join(self.clean(TRANSACTIONS), orders, "order_id", hot=self.hot_in_sales)
+        return sum_lines(lines, *[d.id for d in dimensions], "region", count_orders=True)
 
     def returns(self, *dimensions: Dimension) -> DataFrame:
-        return self._look_up(self._returns, dimensions, VENDOR, CUSTOMER)
+        returns = facts.returns_with_parties(self.clean, self.clean.of_returned_orders(ORDERS))
+        return self._look_up(returns, dimensions, VENDOR, CUSTOMER)
+
+    def returned_orders(self, *dimensions: Dimension) -> DataFrame:
+        return self._look_up(self._returned(ORDERS), dimensions, *dimensions)
 
     def allocations(self, *dimensions: Dimension) -> DataFrame:
         # Lines of unknown products take their share of a refund before they are dropped.
@@ -132,39 +182,49 @@ class DerivedModel(StarModel):
         """The refund bridge exactly as it is published."""
         return self._allocate(dim_products(self.clean(PRODUCTS)).select(PRODUCT.key, PRODUCT.id))
 
+    def _orders(self, dimensions: Dimensions) -> DataFrame:
+        day = utc_date("order_purchase_date").alias("order_date_key")
+        orders = self.clean(ORDERS).select(*_PARTIES, day)
+        return self._look_up(orders, dimensions, VENDOR, CUSTOMER)
+
     def _allocate(self, products: DataFrame) -> DataFrame:
-        lines = skew_join(_lines(self._returned), products, PRODUCT.id, "left")
-        orders = self._look_up(_orders(self._returned), (), VENDOR)
-        sales = skew_join(lines, orders, "order_id")
-        return facts.allocate_refunds(self.returns(), sales, *products.columns)
-
-    def _look_up(
-        self, rows: DataFrame, wanted: tuple[Dimension, ...], *related: Dimension
-    ) -> DataFrame:
+        hot = self.hot_in_sales
+        orders = self._look_up(self._returned(ORDERS), (), VENDOR)
+        lines = skew_join(self._returned(TRANSACTIONS), products, PRODUCT.id, "left", hot=hot)
+        sales = skew_join(lines, orders, "order_id", hot=hot)
+        returns = facts.returns_with_parties(self.clean, orders)
+        return facts.allocate_refunds(returns, sales, hot, products.columns)
+
+    def _look_up(self, rows: DataFrame, wanted: Dimensions, *related: Dimension) -> DataFrame:
         """Join each related dimension that is wanted, or whose repeated ids multiply facts."""
         for dimension in related:
+            hot = self.clean.hot(TRANSACTIONS if dimension is PRODUCT else ORDERS)
             if dimension in wanted:
                 members = self.members(dimension).select(*dimension.columns)
-                rows = skew_join(rows, members, dimension.id)
+                rows = skew_join(rows, members, dimension.id, hot=hot)
             elif dimension is not CUSTOMER:
-                ids = self.members(dimension).select(dimension.id)
-                rows = skew_join(rows, ids, dimension.id, "left")
+                rows = skew_join(rows, self._repeated_ids(dimension), dimension.id, "left", hot=hot)
         return rows
 
-    def _clean_if_returned(self, entity: Entity) -> DataFrame:
-        """Few orders come back, so theirs are picked out before any row is parsed."""
-        returned = self.clean(RETURNS).select("order_id").distinct()
-        return entity.clean(skew_join(self._raw(entity), returned, "order_id", "left_semi"))
+    def _find_repeated_ids(self, dimension: Dimension) -> DataFrame:
+        """One id for each dimension row, for at least the ids that have several rows."""
+        ids = self.members(dimension).select(dimension.id)
+        if is_small(ids):
+            return ids
+        # These few may well fit a broadcast, and then the facts needn't be shuffled for them.
+        repeated = ids.groupBy(dimension.id).count().filter(F.col("count") > 1)
+        return materialize(skew_join(ids, repeated, dimension.id, "left_semi"))
 
-    @cached_property
-    def _returns(self) -> DataFrame:
-        return facts.returns_with_parties(self.clean(RETURNS), self._returned(ORDERS))
+    def _returned(self, entity: Entity) -> DataFrame:
+        """The few orders or lines that came back, stored because the bridge reads them often."""
+        with self._lock:
+            return self._stored_returned[entity]
 
+    @cached_property
+    def _stored_returned(self) -> dict[Entity, DataFrame]:
+        columns = {ORDERS: _PARTIES, TRANSACTIONS: ("order_id", "product_id", "sales")}
 
-def _lines(clean: EntityTables) -> DataFrame:
-    return clean(TRANSACTIONS).select(*facts.LINE_COLUMNS)
-
+        def store(entity: Entity) -> DataFrame:
+            return materialize(self.clean.of_returned_orders(entity).select(*columns[entity]))
 
-def _orders(clean: EntityTables) -> DataFrame:
-    day = utc_date("order_purchase_date").alias("order_date_key")
-    return clean(ORDERS).select(*facts.ORDER_COLUMNS, day)
+        return dict(zip(columns, map_concurrently(self.clean(ORDERS).sparkSession, store, columns)))

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.vectors import from_matrix, squared_distances, to_matrix
+from tillhouse.operators.execution import materialize
 
 MAX_CELLS = 8_192
 _CANDIDATES_PER_SEED = 4
+_SAMPLE_ROWS_PER_CELL = 40
+_SAMPLE_PASSES = 2
 _ROWS_PER_PRODUCT = 2_048
 
 
@@ -24,18 +27,31 @@ class Cells:
     centres: np.ndarray
 
 
+def rough_anchors(vectors: DataFrame, k: int, row_count: int) -> np.ndarray:
+    """At most ``k`` anchors for the ``embedding`` column, fitted to a sample drawn in one scan."""
+    if not 1 <= k <= MAX_CELLS:
+        raise ValueError(f"k must be from 1 to {MAX_CELLS}, so that anchors can be broadcast")
+    hashed = vectors.select("embedding", F.xxhash64("embedding").alias("hash"))
+    one_in = max(1, row_count // (k * _SAMPLE_ROWS_PER_CELL))
+    sample = materialize(hashed.filter(F.col("hash") % one_in == 0).distinct())
+    anchors = _seeds(sample, k)
+    if len(anchors) < k and one_in > 1:
+        # Most rows are copies, so the different vectors are few enough to take them all.
+        return rough_anchors(vectors, k, row_count=0)
+    for _ in range(_SAMPLE_PASSES if len(anchors) else 0):
+        anchors, _ = _refine(sample, anchors, anchors)
+    return anchors
+
+
 def fit_cells(
     vectors: DataFrame, k: int, *, restless_share: float = 0.01, max_passes: int = 200
 ) -> Cells:
     """Divide the ``embedding`` column into at most ``k`` cells.
 
-    Lloyd's iteration runs until no more than ``restless_share`` of the rows would move to another
-    centre. A pass is one scan that returns a sum and a count for each cell.
+    From rough anchors, Lloyd's iteration runs over all rows until no more than ``restless_share``
+    of them would move. A pass is one scan that returns a sum and a count for each cell.
     """
-    if not 1 <= k <= MAX_CELLS:
-        raise ValueError(f"k must be from 1 to {MAX_CELLS}, so that centres can be broadcast")
-    vectors = vectors.select("embedding")
-    anchors = _seeds(vectors, k)
+    anchors = rough_anchors(vectors, k, vectors.count())
     if not len(anchors):
         return Cells(anchors, anchors)
     centres, _ = _refine(vectors, anchors, anchors)
@@ -64,7 +80,7 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
 
 
 def anchor_distances(matrix: np.ndarray, anchors: np.ndarray) -> Iterator[np.ndarray]:
-    """The squared distances from the rows to every anchor, for a bounded slice of rows at a time."""
+    """The squared distances from the rows to every anchor, a bounded slice of rows at a time."""
     # Single precision hides the last bits of a mean, which vary with the order of addition.
     anchors = anchors.astype(np.float32)
     for start in range(0, len(matrix), _ROWS_PER_PRODUCT):
@@ -75,11 +91,9 @@ def _cells_of(matrix: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.concatenate([block.argmin(axis=1) for block in anchor_distances(matrix, anchors)])
 
 
-def _seeds(vectors: DataFrame, k: int) -> np.ndarray:
+def _seeds(sample: DataFrame, k: int) -> np.ndarray:
     """Up to ``k`` different vectors, spread out by farthest-first choice among a few candidates."""
-    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
-    drawn = hashed.select("hash").distinct().orderBy("hash").limit(k * _CANDIDATES_PER_SEED)
-    candidates = hashed.join(F.broadcast(drawn), "hash").distinct().toArrow().sort_by("hash")
+    candidates = sample.orderBy("hash").limit(k * _CANDIDATES_PER_SEED).toArrow()
     if not len(candidates):
         return np.empty((0, 0))
     matrix = to_matrix(candidates["embedding"].combine_chunks()).astype(np.float64)
@@ -113,7 +127,8 @@ def _refine(
         yield pa.record_batch({"cell": used, "sums": from_matrix(sums[used])})
 
     totals = (
-        vectors.mapInArrow(sum_cells, "cell long, sums array<double>")
+        vectors.select("embedding")
+        .mapInArrow(sum_cells, "cell long, sums array<double>")
         .select("cell", F.posexplode("sums").alias("position", "value"))
         .groupBy("cell", "position")
         .agg(F.sum("value").alias("value"))

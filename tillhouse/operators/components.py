@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.execution import materialize
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import HotKeys, skew_join
 
 EDGES_PER_SHORTCUT = 500_000
 
@@ -44,7 +44,7 @@ def _links(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the smallest neighbour of its root, if that is smaller still."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return skew_join(links, smallest, "root", "left").select(
+    return skew_join(links, smallest, "root", "left", hot=HotKeys(links)).select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
@@ -52,8 +52,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all of its roots, at the smallest of those roots."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = skew_join(links, smallest, "node").select(F.col("root").alias("node"), "smallest")
-    return _links(moved.unionByName(smallest), "node", "smallest")
+    moved = skew_join(links, smallest, "node", hot=HotKeys(links)).select("root", "smallest")
+    return _links(smallest.union(moved), "node", "smallest")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,32 +1,98 @@
-"""Combine tables."""
+"""Combine tables, without leaving a hot key to a single task."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cache, cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_HOT_KEYS = 1_000
+
+# A table below this size has too few rows to hold up any task. Larger ones are sampled down to it.
+SAMPLE_BYTES = 4 * 2**20
+
+
+class HotKeys:
+    """The values that dominate a table's key columns, sampled when a join first needs them.
+
+    Give it a table that is cheap to scan, such as the stored one that a join's input derives from.
+    The sample decides only how work is spread, never a result.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+        self.of = cache(self._sample)
+
+    @cached_property
+    def are_possible(self) -> bool:
+        return _estimated_bytes(self._table) > SAMPLE_BYTES
+
+    def _sample(self, key: str) -> list:
+        """The values that would each fill half a shuffle partition; at most ``MAX_HOT_KEYS``."""
+        if not self.are_possible:
+            return []
+        share = min(SAMPLE_BYTES / _estimated_bytes(self._table), 0.01)
+        counts = self._table.select(key).sample(share, seed=0).groupBy(key).count()
+        parts = min(2 * lane_count(self._table.sparkSession), MAX_HOT_KEYS)
+        hot = counts.filter(F.col("count") * parts >= counts.agg(F.sum("count")).scalar())
+        return [row[key] for row in hot.collect() if row[key] is not None]
+
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join in which adaptive execution can always split a hot key over many tasks.
+    """An inner, left, semi or anti equi-join whose left side may be skewed.
 
-    Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
-    after the join relies on its partitioning. So it leaves the hot key in one task whenever an
-    input was just aggregated by the key, or the output is about to be. Joining on a hash of the
-    key as well gives the join a partitioning of its own, which rules out both cases, and lets it
-    sort by a number instead of by ids with long common prefixes.
+    A right side that Spark measures to be small is broadcast. Otherwise the keys that ``hot`` finds
+    are salted: their left rows are dealt over lanes, and their right rows are copied to each lane.
 
-    A side that Spark measures to be small is still broadcast. For outer, semi and anti joins, put
-    the side that may be skewed on the left.
+    Any other skew is left to adaptive execution. That splits a partition only if both inputs come
+    straight from a shuffle and nothing after the join relies on its partitioning, which fails
+    whenever an input was just aggregated by the key or the output is about to be. So the join is
+    also on a hash of the key, which gives it a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.xxhash64(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    left_hash = right_hash = F.xxhash64(*keys)
+    if hot and hot.are_possible and not is_small(right) and (values := hot.of(keys[0])):
+        lanes = lane_count(left.sparkSession)
+        # Unlike a random salt, a row's input partition is the same when its task is retried.
+        left_hash = F.xxhash64(*keys, one_lane(keys[0], values, lanes, F.spark_partition_id()))
+        right = right.withColumn("_lane", every_lane(keys[0], values, lanes))
+        right_hash = F.xxhash64(*keys, "_lane")
+    left, right = left.withColumn("_key_hash", left_hash), right.withColumn("_key_hash", right_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash", "_lane")
+
+
+def lane_count(spark: SparkSession) -> int:
+    """Enough lanes for a hot key to reach every task of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def one_lane(key: str, hot_values: Sequence, lanes: int, salt: Column) -> Column:
+    """The lane that ``salt`` picks for a row with a hot key, and lane 0 for any other."""
+    return F.when(F.col(key).isin(hot_values), F.pmod(salt, F.lit(lanes))).otherwise(0)
+
+
+def every_lane(key: str, hot_values: Sequence, lanes: int) -> Column:
+    """Repeats a row with a hot key in every lane, and puts any other in lane 0."""
+    last = F.when(F.col(key).isin(hot_values), lanes - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcasting."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.metrics import fraud, inventory, return_risk, returns, revenue, vendors
-from tillhouse.model.dimensions import current_customers
 from tillhouse.operators.execution import materialize
 from tillhouse.plans import metrics
 from tillhouse.plans.inputs import clean_tables, star_model
-from tillhouse.quality.entities import CUSTOMERS, ORDERS, RETURNS, TRANSACTIONS
+from tillhouse.quality.entities import ORDERS, RETURNS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -23,9 +22,7 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def unique_customers_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated different customers and orders by region for each month, year and all time."""
-    clean = clean_tables(spark, data_dir)
-    customers = current_customers(clean(CUSTOMERS))
-    return revenue.unique_customers_rollup(clean(ORDERS), clean(TRANSACTIONS), customers)
+    return revenue.unique_customers_rollup(clean_tables(spark, data_dir))
 
 
 def top_refund_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -102,8 +99,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_region_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who return orders placed through several systems, which no one system can see."""
-    clean = clean_tables(spark, data_dir)
-    return fraud.cross_region_returns(clean(ORDERS), clean(RETURNS))
+    return fraud.cross_region_returns(clean_tables(spark, data_dir))
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.star import DerivedModel
 from tillhouse.quality.rules import EntityTables
 from tillhouse.sources.tables import read_table
@@ -29,11 +30,11 @@ def raw_tables(spark: SparkSession, data_dir: str) -> EntityTables:
     return cache(lambda entity: read_table(spark, data_dir, entity.raw_table, entity.raw_schema))
 
 
-def clean_tables(spark: SparkSession, data_dir: str) -> EntityTables:
+def clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
     """The harmonised rows that meet every rule."""
-    return star_model(spark, data_dir).clean
+    return CleanTables(raw_tables(spark, data_dir))
 
 
 def star_model(spark: SparkSession, data_dir: str) -> DerivedModel:
     """The dimensional model."""
-    return DerivedModel(raw_tables(spark, data_dir))
+    return DerivedModel(clean_tables(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import publishing
 from tillhouse.model import audits, dimensions, facts, identity
 from tillhouse.plans.inputs import clean_tables, star_model
-from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
+from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, VENDORS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -32,16 +32,14 @@ def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their order and the keys of all four dimensions."""
-    clean = clean_tables(spark, data_dir)
     members = (build(spark, data_dir) for build in (dim_customers, dim_products, dim_vendors))
-    return facts.fact_sales(clean(ORDERS), clean(TRANSACTIONS), *members)
+    return facts.fact_sales(clean_tables(spark, data_dir), *members)
 
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns with their order's customer and vendor; returns of unknown orders stay."""
-    clean = clean_tables(spark, data_dir)
     members = (build(spark, data_dir) for build in (dim_customers, dim_vendors))
-    return facts.fact_returns(clean(RETURNS), clean(ORDERS), *members)
+    return facts.fact_returns(clean_tables(spark, data_dir), *members)
 
 
 def bridge_return_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +49,7 @@ def bridge_return_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines that re-sent orders, products and vendors don't multiply."""
-    clean = clean_tables(spark, data_dir)
-    return facts.deduplicated_sales(*map(clean, (ORDERS, TRANSACTIONS, PRODUCTS, VENDORS)))
+    return facts.deduplicated_sales(clean_tables(spark, data_dir))
 
 
 def gold_model_build(spark: SparkSession, data_dir: str) -> DataFrame:

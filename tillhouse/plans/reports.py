@@ -4,14 +4,12 @@ Unless given a model they use an offline stand-in. Reports are published to a sc
 read back, so using a result never repeats a call.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import reporting
 from tillhouse.jobs.publishing import METRIC_TABLES, publish_report
-from tillhouse.operators.execution import map_concurrently, materialize, run_concurrently
+from tillhouse.operators.execution import materialize, run_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import metrics
 from tillhouse.plans.inputs import raw_tables, side_table, star_model
@@ -68,7 +66,7 @@ def business_insights(
     spark: SparkSession, data_dir: str, model: TextModel = offline_model
 ) -> DataFrame:
     """Three executive summaries, each with its figures as nested JSON."""
-    report = insights.business_insights(_insight_inputs(spark, data_dir), model)
+    report = insights.summaries(spark, _insight_inputs(spark, data_dir), model)
     return publish_report(Warehouse.temporary(spark), reporting.EXECUTIVE_REPORT, report)
 
 
@@ -82,7 +80,7 @@ def render_prompts(
         lambda: quality_audit.findings(*_quality_inputs(spark, data_dir)),
         lambda: flagged_customers.suspects(metrics.customer_return_history(spark, data_dir)),
         lambda: retrieve(all_documents(spark, data_dir), questions, encoder),
-        lambda: insights.figures(_insight_inputs(spark, data_dir)),
+        lambda: insights.figures(spark, _insight_inputs(spark, data_dir)),
     )
     return union_all([
         prompts.QUALITY_EXPLANATION.render(findings),
@@ -141,7 +139,11 @@ def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return materialize(quarantine_all(raw)), sizes
 
 
-def _insight_inputs(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
-    model, names = star_model(spark, data_dir), insights.SOURCE_TABLES
-    tables = map_concurrently(spark, lambda name: materialize(METRIC_TABLES[name](model)), names)
-    return dict(zip(names, tables)).__getitem__
+def _insight_inputs(spark: SparkSession, data_dir: str) -> insights.MetricTables:
+    model = star_model(spark, data_dir)
+
+    def metric_table(name: str) -> DataFrame:
+        rows = METRIC_TABLES[name](model)
+        return materialize(rows) if name in insights.READ_TWICE else rows
+
+    return metric_table

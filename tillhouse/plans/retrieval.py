@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.metrics import inventory, vendors
+from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import PRODUCT
 from tillhouse.model.star import DerivedModel, StarModel
 from tillhouse.operators.clustering import assign_cells, fit_cells
@@ -91,13 +92,13 @@ def vector_store_upsert(
     stamps = union_all(raw(entity).select("_load_timestamp") for entity in sources)
     newest = stamps.agg(F.unix_micros(F.max("_load_timestamp"))).first()[0]
     is_older = F.col("_load_timestamp") < F.timestamp_micros(F.lit(newest).cast("long"))
-    before = DerivedModel(lambda entity: raw(entity).filter(is_older))
+    before = DerivedModel(CleanTables(lambda entity: raw(entity).filter(is_older)))
 
     warehouse = Warehouse.temporary(spark)
     _, current = run_concurrently(
         spark,
         lambda: store.update_product_vectors(warehouse, _product_documents(before), encoder),
-        lambda: materialize(_product_documents(DerivedModel(raw))),
+        lambda: materialize(_product_documents(star_model(spark, data_dir))),
     )
     return store.update_product_vectors(warehouse, current, encoder)
 
@@ -122,4 +123,5 @@ def vector_index_cells(spark: SparkSession, data_dir: str, k: int = 16) -> DataF
 
 
 def _product_documents(model: StarModel) -> DataFrame:
-    return documents.product_documents(model.members(PRODUCT), inventory.slow_moving_products(model))
+    slow_moving = inventory.slow_moving_products(model)
+    return documents.product_documents(model.members(PRODUCT), slow_moving)

@@ -11,7 +11,7 @@ from tillhouse.operators.execution import materialize
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.quality import entities
 from tillhouse.quality.entities import CUSTOMERS, ENTITIES, ORDERS, RETURNS, TRANSACTIONS
-from tillhouse.quality.rules import Entity, EntityTables
+from tillhouse.quality.rules import LINEAGE, Entity, EntityTables
 
 # Ways of writing an amount whose meaning is lost when only digits, points and minus signs are kept.
 LOSSY_NOTATIONS = {
@@ -88,7 +88,7 @@ def lossy_amounts(raw: EntityTables) -> DataFrame:
     notation = F.coalesce(*[F.when(text.rlike(p), name) for name, p in LOSSY_NOTATIONS.items()])
     return (
         union_all(
-            raw(entity).select(F.lit(entity.name).alias("entity"), sent.alias("text"), "_source_file")
+            raw(entity).select(F.lit(entity.name).alias("entity"), sent.alias("text"), *LINEAGE)
             for entity, sent in texts.items()
         )
         .filter(notation.isNotNull())

@@ -112,7 +112,9 @@ class Entity:
         failing = self.harmonize(raw).filter(~self.passes)
         types = dict(failing.dtypes)
         evidence = [_as_text(name, types[name]).alias(name) for name in self.evidence_fields]
-        failures = [F.when(~rule.holds, F.lit([rule.field, rule.issue_type])) for rule in self.rules]
+        failures = [
+            F.when(~rule.holds, F.lit([rule.field, rule.issue_type])) for rule in self.rules
+        ]
         return failing.select(
             F.col(self.key).alias("record_key"),
             F.to_json(F.struct(*evidence)).alias("record_data"),

@@ -12,7 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def write_narratives(warehouse: Warehouse, prompts: DataFrame, model: TextModel) -> DataFrame:
-    """``(task, subject, model, narrative, failed)`` for each ``(task, subject, prompt, max_tokens)``.
+    """``(task, subject, model, narrative, failed)`` for each rendered prompt.
 
     Completions are kept in the warehouse. The model is asked only for prompts that it hasn't
     answered yet, so a rerun costs just the subjects whose figures changed and the failed calls.

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import from_matrix, to_matrix
-from tillhouse.operators.clustering import MAX_CELLS, anchor_distances, assign_cells, fit_cells
+from tillhouse.operators.clustering import (
+    MAX_CELLS,
+    Cells,
+    anchor_distances,
+    assign_cells,
+    rough_anchors,
+)
 from tillhouse.operators.execution import materialize
 from tillhouse.operators.neighbors import (
     ITEMS_PER_BLOCK,
@@ -28,27 +34,25 @@ REACH = 2.0
 _CELLS, _CELL_SCHEMA = "index_cells", "cell int, anchor array<double>, documents long"
 _VECTORS, _VECTOR_SCHEMA = "index_vectors", "doc_id long, embedding array<float>, cell int"
 
-# Probing several cells makes up for a rough layout, so the index stops refining early.
-_REFINING_PASSES = 2
-
 
 def build_index(warehouse: Warehouse, documents: DataFrame, dimension: int = DIMENSION) -> None:
     """Publish every usable ``(doc_id, embedding)``, sorted into about sqrt(n) cells."""
-    vectors = usable_vectors(documents, "doc_id", dimension)
-    cell_count = min(max(1, math.isqrt(vectors.count())), MAX_CELLS)
-    cells = fit_cells(vectors, cell_count, max_passes=_REFINING_PASSES)
-    numbers = np.arange(len(cells.anchors), dtype=np.int32)
-    anchors = pa.table({"cell": numbers, "anchor": from_matrix(cells.anchors)})
+    vectors, row_count = usable_vectors(documents, "doc_id", dimension), documents.count()
+    # Probing several cells makes up for a rough layout, so the anchors aren't refined further.
+    anchors = rough_anchors(vectors, min(max(1, math.isqrt(row_count)), MAX_CELLS), row_count)
+    numbers = np.arange(len(anchors), dtype=np.int32)
+    cells = pa.table({"cell": numbers, "anchor": from_matrix(anchors)})
     # Rebalancing splits a crowded cell over several files; sorting lets a search skip row groups.
     laid_out = (
-        assign_cells(vectors, cells)
+        assign_cells(vectors, Cells(anchors, anchors))
         .drop("distance")
         .hint("rebalance", "cell")
         .sortWithinPartitions("cell")
     )
     with warehouse.release(INDEX) as release:
-        sizes = release.write(_VECTORS, laid_out).groupBy("cell").agg(F.count("*").alias("documents"))
-        release.write(_CELLS, warehouse.spark.createDataFrame(anchors).join(sizes, "cell"))
+        stored = release.write(_VECTORS, laid_out)
+        sizes = stored.groupBy("cell").agg(F.count("*").alias("documents"))
+        release.write(_CELLS, warehouse.spark.createDataFrame(cells).join(sizes, "cell"))
 
 
 def search_index(
@@ -79,7 +83,8 @@ def search_index(
         visits.groupBy("cell")
         .agg(F.ceil(F.count("*") / queries_per_block).alias("query_blocks"))
         .join(cells, "cell")
-        .select("cell", "query_blocks", F.ceil(cells.documents / documents_per_block).alias("blocks"))
+        .withColumn("blocks", F.ceil(F.col("documents") / documents_per_block))
+        .select("cell", "query_blocks", "blocks")
         .toArrow()
     )
     visited = blocks["cell"].to_pylist()
@@ -120,7 +125,8 @@ def probed_cells(queries: DataFrame, cells: DataFrame, min_probes: int, reach: f
         numbers, anchors = shared.value
         chosen = []
         for distances in anchor_distances(to_matrix(embeddings), anchors):
-            limits = np.maximum(distances.min(axis=1) * reach, np.partition(distances, last)[:, last])
+            last_probed = np.partition(distances, last)[:, last]
+            limits = np.maximum(distances.min(axis=1) * reach, last_probed)
             chosen += [numbers[is_near] for is_near in distances <= limits[:, None]]
         return pa.array(chosen, pa.list_(pa.int32()))
 

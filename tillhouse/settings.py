@@ -20,7 +20,8 @@ _log = logging.getLogger(__name__)
 def configured_model(spark: SparkSession) -> TextModel:
     """The hosted model that the session names, or else the offline stand-in."""
     if url := spark.conf.get(CHAT_URL, None):
-        return ChatEndpoint(url, spark.conf.get(CHAT_MODEL), spark.conf.get(CHAT_KEY_VARIABLE, None))
+        key_variable = spark.conf.get(CHAT_KEY_VARIABLE, None)
+        return ChatEndpoint(url, spark.conf.get(CHAT_MODEL), key_variable)
     _log.warning("%s is not set, so texts come from the offline stand-in", CHAT_URL)
     return offline_model
 

@@ -32,14 +32,11 @@ class BatchLog:
 
     def extend(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch; return all rows up to it, with ``is_new`` true for the batch's own."""
-        label = batch_label(batch_id)
+        label, rows = batch_label(batch_id), rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
         self._warehouse.append(self._name, rows, label)
-        earlier = [part for part in self._warehouse.parts(self._name) if part < label]
-        old, new = (
-            self._warehouse.read_parts(self._name, labels, rows.schema)
-            for labels in (earlier, [label])
-        )
-        return old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        so_far = [part for part in self._warehouse.parts(self._name) if part <= label]
+        log = self._warehouse.read_parts(self._name, so_far, rows.schema)
+        return log.withColumn("is_new", F.col(BATCH) == batch_id).drop(BATCH)
 
 
 class KeyedTable:
@@ -93,7 +90,8 @@ class KeyedTable:
         if len(self._live_parts(batch_id + 1)) > self._merges_per_compaction:
             values = [name for name in [*self.columns, BATCH] if name not in self._keys]
             current = self.read(before=batch_id + 1, columns=values)
-            self._store(current.withColumn(DELETED, F.lit(False)), batch_label(batch_id) + _COMPACTED)
+            label = batch_label(batch_id) + _COMPACTED
+            self._store(current.withColumn(DELETED, F.lit(False)), label)
 
     def next_batch(self) -> int:
         """The number that follows the last stored batch."""

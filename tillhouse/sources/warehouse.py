@@ -11,7 +11,7 @@ Nothing that was published is ever changed or deleted, so a failed job leaves th
 in place and running readers are never disturbed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,13 @@ class Warehouse:
         """An empty warehouse in shared scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
+    def with_settings(self, settings: Mapping[str, str | int]) -> "Warehouse":
+        """This warehouse through a copy of the session, so that the caller's stays as it is."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return Warehouse(session, self.root.path)
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Given a schema, a table not yet written reads as empty."""
         folder = self.table_folder(name)

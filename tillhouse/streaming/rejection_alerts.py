@@ -31,12 +31,13 @@ def update_rejection_alerts(
     """Count the new raw rows, republishing the monitoring table after each batch, and return it.
 
     There is no watermark, so a late row always corrects its day. State is two counts a day for
-    each entity.
+    each entity, and tasks hand on only their partial counts, so one state store holds it all.
     """
-    rates = rejection_rates(flag_all(raw_streams(warehouse, max_files)), threshold_pct)
+    raw = raw_streams(warehouse.with_settings({"spark.sql.shuffle.partitions": 1}), max_files)
+    rates = rejection_rates(flag_all(raw), threshold_pct)
 
     def publish(all_rates: DataFrame, batch_id: int) -> None:
-        warehouse.replace(ALERTS, all_rates.hint("rebalance"))
+        warehouse.replace(ALERTS, all_rates)
 
     catch_up(warehouse, ALERTS, rates.writeStream.outputMode("complete").foreachBatch(publish))
     return warehouse.read(ALERTS, rates.schema)

@@ -1,7 +1,7 @@
 """Keep each customer's return profile current from streams of returns and orders.
 
 A return names only its order, so it waits in a log until the order arrives, however long that
-takes. It is credited to each of the order's customers in the batch that brings the later of the two.
+takes. It is credited to each of the order's customers as soon as both have come.
 """
 
 from functools import partial
@@ -19,6 +19,8 @@ from tillhouse.streaming.runs import cached, for_each_batch, interleave, raw_str
 
 LIVE_PROFILES = "live_return_profiles"
 
+_OWNER = ("order_id", "customer_id")
+
 
 def live_return_profiles(warehouse: Warehouse) -> KeyedTable:
     """The stored profile of every customer id with a return, known as a customer or not."""
@@ -33,7 +35,7 @@ def update_return_profiles(warehouse: Warehouse, max_files: int | None = None) -
     """Apply the new raw returns and orders, and return the table."""
     raw = raw_streams(warehouse, max_files)
     arrivals = interleave({
-        "owners": ORDERS.clean(raw(ORDERS)).select("order_id", "customer_id"),
+        "owners": ORDERS.clean(raw(ORDERS)).select(*_OWNER),
         "returns": RETURNS.clean(raw(RETURNS)).select(
             "order_id",
             "return_reason",
@@ -54,7 +56,7 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     with cached(batch):
         owners, returns = run_concurrently(
             warehouse.spark,
-            lambda: extend("owners", separate(batch, "owners").distinct()),
+            lambda: extend("owners", separate(batch, "owners").select(*_OWNER).distinct()),
             lambda: extend("returns", _add_up(separate(batch, "returns"), "order_id")),
         )
     credits = extend("credits", _add_up(_new_credits(owners, returns), "customer_id"))
@@ -79,7 +81,7 @@ def _new_credits(owners: DataFrame, returns: DataFrame) -> DataFrame:
     returns = skew_join(returns, touched.distinct(), "order_id", "left_semi")
     owners = (
         skew_join(owners, returns.select("order_id").distinct(), "order_id", "left_semi")
-        .groupBy("order_id", "customer_id")
+        .groupBy(*_OWNER)
         .agg(F.bool_and("is_new").alias("is_new_owner"))
     )
     return skew_join(returns, owners, "order_id").filter("is_new OR is_new_owner")

@@ -15,9 +15,10 @@ from tillhouse.functions import exact
 from tillhouse.functions.dates import utc_date
 from tillhouse.model.dimensions import current_customers, customer_precedence
 from tillhouse.operators.execution import map_concurrently
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import HotKeys, skew_join, union_all
 from tillhouse.operators.ranking import best_per_key
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, TRANSACTIONS
+from tillhouse.quality.rules import LINEAGE
 from tillhouse.sources.keyed import DELETED, BatchLog, KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runs import cached, for_each_batch, interleave, raw_streams, separate
@@ -59,13 +60,15 @@ def _totals(warehouse: Warehouse) -> KeyedTable:
 def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     customers, orders, lines = _extend_logs(warehouse, batch, batch_id)
     totals = _totals(warehouse)
-    with cached(_affected_orders(customers, orders, lines)) as affected:
-        orders, lines = (skew_join(log, affected, "order_id", "left_semi") for log in (orders, lines))
-        difference = _difference(customers, orders, lines).withColumn("is_touched", F.lit(True))
+    hot = HotKeys(orders)
+    affected = _affected_orders(customers, orders, lines, hot)
+    with cached(skew_join(orders, affected, "order_id", "left_semi")) as affected_orders:
+        difference = _difference(customers, affected_orders, lines, hot)
+        sums = [F.sum(measure).alias(measure) for measure in _MEASURES]
         changes = (
-            union_all([totals.read(before=batch_id), difference])
+            union_all([totals.read(before=batch_id), difference.withColumn("is_new", F.lit(True))])
             .groupBy(*_GRAIN)
-            .agg(*[F.sum(m).alias(m) for m in _MEASURES], F.bool_or("is_touched").alias("is_touched"))
+            .agg(*sums, F.bool_or("is_new").alias("is_touched"))
             .filter("is_touched")
         )
         totals.merge(changes.withColumn(DELETED, F.col("order_count") == 0), batch_id)
@@ -74,7 +77,9 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 def _extend_logs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[DataFrame]:
     with cached(batch):
         digests = {
-            "customers": current_customers(separate(batch, "customers")),
+            "customers": current_customers(
+                separate(batch, "customers").select(*CUSTOMERS.clean_fields, *LINEAGE)
+            ),
             "orders": separate(batch, "orders")
             .groupBy("order_id", "customer_id", "year", "month")
             .agg(F.count("*").alias("copies")),
@@ -89,7 +94,9 @@ def _extend_logs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[
         return map_concurrently(warehouse.spark, extend, digests)
 
 
-def _affected_orders(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _affected_orders(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, hot: HotKeys
+) -> DataFrame:
     moved = (
         _regions(customers, customers.filter("is_new"))
         .groupBy("customer_id", "region")
@@ -99,16 +106,19 @@ def _affected_orders(customers: DataFrame, orders: DataFrame, lines: DataFrame)
     touched = [
         orders.filter("is_new"),
         lines.filter("is_new"),
-        skew_join(orders.filter(~F.col("is_new")), moved, "customer_id", "left_semi"),
+        skew_join(orders.filter(~F.col("is_new")), moved, "customer_id", "left_semi", hot=hot),
     ]
     return union_all(rows.select("order_id") for rows in touched).distinct()
 
 
-def _difference(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _difference(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, hot: HotKeys
+) -> DataFrame:
     """What each order adds after the batch, and, negated, what it added before."""
-    sign = F.col("sign")
+    sign, regions = F.col("sign"), _regions(customers, orders)
+    lines = skew_join(lines, orders.select("order_id").distinct(), "order_id", "left_semi")
     placed = (
-        skew_join(_before_and_after(orders), _regions(customers, orders), ["customer_id", "sign"])
+        skew_join(_before_and_after(orders), regions, ["customer_id", "sign"], hot=hot)
         .groupBy("order_id", "sign", *_GRAIN)
         .agg(F.sum("copies").alias("copies"))
     )

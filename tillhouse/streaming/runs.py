@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import union_all
-from tillhouse.quality.rules import Entity, EntityTables
+from tillhouse.quality.rules import EntityTables
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -20,12 +20,12 @@ def raw_streams(warehouse: Warehouse, max_files: int | None = None) -> EntityTab
 
 def interleave(streams: dict[str, DataFrame]) -> DataFrame:
     """Several streams as one, so that a single checkpoint covers them all. See ``separate``."""
-    return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return union_all(rows.withColumn("_stream", F.lit(name)) for name, rows in streams.items())
 
 
 def separate(batch: DataFrame, name: str) -> DataFrame:
-    """The rows that one stream contributed to a batch of interleaved streams."""
-    return batch.filter(F.col(name).isNotNull()).select(f"{name}.*")
+    """One stream's rows in a batch of interleaved streams; the others' columns are null."""
+    return batch.filter(F.col("_stream") == name)
 
 
 def catch_up(warehouse: Warehouse, job: str, writer: DataStreamWriter) -> None:

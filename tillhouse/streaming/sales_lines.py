@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import HotKeys, every_lane, one_lane, union_all
 from tillhouse.quality.entities import ORDERS, TRANSACTIONS
 from tillhouse.sources.keyed import batch_label
 from tillhouse.sources.warehouse import Warehouse
@@ -14,37 +14,36 @@ from tillhouse.streaming.runs import append_stream, raw_streams
 SALES_LINES = "sales_lines"
 MAX_WAIT = timedelta(hours=720)
 MAX_DISORDER = timedelta(days=1)
-LANES = 4
+LANES = 1_024
 
 _CLOCK, _CLOCK_SCHEMA = "sales_lines_clock", "_load_timestamp timestamp"
+_HOT_ORDERS = "sales_lines_hot_orders"
 
 
-def update_sales_lines(
-    warehouse: Warehouse, max_wait: timedelta = MAX_WAIT, lanes: int = LANES
-) -> DataFrame:
+def update_sales_lines(warehouse: Warehouse, max_wait: timedelta = MAX_WAIT) -> DataFrame:
     """Append each new match, and each line that has waited ``max_wait`` in vain; return the table.
 
     Both raw tables must grow in load order, give or take ``MAX_DISORDER``; state is then only the
-    rows of the last ``max_wait``. A streaming join can't split a hot key as it runs, so an order's
-    lines are dealt over ``lanes`` tasks and the order is offered in each. Neither parameter may
-    change once the job has a checkpoint.
+    rows of the last ``max_wait``, which must not change once the job has a checkpoint. A hot
+    order's lines are dealt over many lanes, and the order is offered in each.
     """
-    raw = raw_streams(warehouse)
-    # Clock ticks move both watermarks, in lanes of their own where they match nothing.
-    ticks = warehouse.read_stream(_CLOCK, _CLOCK_SCHEMA).withColumn("order_id", F.lit(""))
+    raw, hot = raw_streams(warehouse), _hot_orders(warehouse)
+    # The closing tick moves both watermarks. It is too late to match any real row, but it does
+    # match itself, so no filter that the optimizer infers from the join can remove it early.
+    ticks = warehouse.read_stream(_CLOCK, _CLOCK_SCHEMA)
+    ticks = ticks.withColumns({"order_id": F.lit(""), "lane": F.lit(0)})
 
-    def timed(rows: DataFrame, tick_lane: int, name: str) -> DataFrame:
-        with_ticks = union_all([rows, ticks.withColumn("lane", F.lit(tick_lane))])
+    def timed(rows: DataFrame, name: str) -> DataFrame:
         delay = f"{int(MAX_DISORDER.total_seconds())} seconds"
-        return with_ticks.withWatermark("_load_timestamp", delay).alias(name)
+        return union_all([rows, ticks]).withWatermark("_load_timestamp", delay).alias(name)
 
-    own_lane = F.pmod(F.hash("product_id", "sales", "_source_file"), F.lit(lanes))
+    own_lane = one_lane("order_id", hot, LANES, F.hash("product_id", "sales", "_source_file"))
     lines = TRANSACTIONS.clean(raw(TRANSACTIONS)).select(
         "order_id", "product_id", "sales", "quantity", "_load_timestamp", own_lane.alias("lane")
     )
     orders = ORDERS.clean(raw(ORDERS)).select(
         "order_id", "customer_id", "vendor_id", "order_purchase_date", "_load_timestamp",
-        F.explode(F.lit(list(range(lanes)))).alias("lane"),
+        every_lane("order_id", hot, LANES).alias("lane"),
     )
     loaded_at = F.col("line._load_timestamp")
     wait = F.expr(f"INTERVAL {int(max_wait.total_seconds())} SECONDS")
@@ -54,11 +53,12 @@ def update_sales_lines(
         & F.col("header._load_timestamp").between(loaded_at - wait, loaded_at + wait)
     )
     matched = F.col("header.order_id").isNotNull()
-    # Because this filter names both sides, it can't be moved ahead of the watermark.
+    # Because this test names both sides, it can't be moved ahead of the watermarks either.
+    is_real = F.coalesce("line.product_id", "header.customer_id").isNotNull()
     results = (
-        timed(lines, -1, "line")
-        .join(timed(orders, -2, "header"), belongs, "left")
-        .filter(matched | (F.col("line.lane") >= 0))
+        timed(lines, "line")
+        .join(timed(orders, "header"), belongs, "left")
+        .filter(is_real)
         .select(
             "line.order_id", "product_id", "sales", "quantity", loaded_at.alias("line_loaded_at"),
             matched.alias("matched"), "customer_id", "vendor_id", "order_purchase_date",
@@ -68,12 +68,19 @@ def update_sales_lines(
     return warehouse.read(SALES_LINES, results.schema)
 
 
-def close_sales_lines(
-    warehouse: Warehouse, max_wait: timedelta = MAX_WAIT, lanes: int = LANES
-) -> DataFrame:
+def close_sales_lines(warehouse: Warehouse, max_wait: timedelta = MAX_WAIT) -> DataFrame:
     """End the stream: handle the last rows, and give up on every line that is still waiting."""
     loads = union_all(warehouse.read(e.raw_table, _CLOCK_SCHEMA) for e in (ORDERS, TRANSACTIONS))
     after_all = F.max("_load_timestamp") + F.lit(max_wait + 2 * MAX_DISORDER)
     tick = loads.agg(after_all.alias("_load_timestamp")).dropna()
     warehouse.append(_CLOCK, tick, batch_label(len(warehouse.parts(_CLOCK))))
-    return update_sales_lines(warehouse, max_wait, lanes)
+    return update_sales_lines(warehouse, max_wait)
+
+
+def _hot_orders(warehouse: Warehouse) -> list[str]:
+    """The orders that were hot when the job first ran; its state is laid out by them for good."""
+    if not warehouse.parts(_HOT_ORDERS):
+        hot = HotKeys(warehouse.read(TRANSACTIONS.raw_table, "order_id string")).of("order_id")
+        row = warehouse.spark.range(1).select(F.lit(hot).cast("array<string>").alias("orders"))
+        warehouse.append(_HOT_ORDERS, row, "first-run")
+    return warehouse.read(_HOT_ORDERS, "orders array<string>").first().orders
