@@ -102,10 +102,10 @@ def test_published_tables_equal_those_derived_on_demand(spark, awkward_dir, publ
 def test_publishing_again_leaves_no_stale_rows(spark, tmp_path, warehouse):
     for region in ("East", "West"):
         folder = write_raw_tables(tmp_path / region, customers=[{"region": region}])
-        release = publishing.publish_model(warehouse, clean_tables(spark, folder))
+        publishing.publish_model(warehouse, clean_tables(spark, folder))
         publishing.publish_metrics(warehouse)
     assert bag(warehouse.read("segment_profitability"), "region") == bag([("West",)])
-    totals = bag(publishing.control_totals(spark, release.read, publishing.MODEL_CONTROLS))
+    totals = bag(publishing.control_totals(warehouse, publishing.MODEL_CONTROLS))
     assert {("dim_dates", 365, None), ("fact_sales", 1, 10.0)} < set(totals)
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, records, settings
+from tests.support import assert_same_rows, bag, final_plan, records, settings
 from tillhouse.operators import joins, keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.execution import map_concurrently
@@ -60,6 +60,16 @@ def test_a_sampled_hot_key_is_salted_without_adaptive_execution(spark, skewed, h
         assert largest_task_share(salted) < 0.12
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_on_the_right_is_salted_too(spark, skewed, how, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 100_000)
+    wanted = spark.range(-5, 4_000).select("id", F.nullif("id", F.lit(7)).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = skew_join(wanted, skewed, "key", how, hot_on_right=HotKeys(skewed))
+        assert_same_rows(salted, wanted.join(skewed, "key", how))
+        assert largest_task_share(salted) < 0.12
+
+
 def test_null_keys_never_match_but_survive_a_left_join(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, left int")
     right = spark.createDataFrame([(None, 3), ("a", 4), ("a", 5)], "key string, right int")

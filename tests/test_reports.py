@@ -7,7 +7,7 @@ import urllib.request
 
 import pytest
 
-from tests.support import bag, records, run_sql, settings, write_raw_tables
+from tests.support import bag, land, records, run_sql, settings, write_raw_tables
 from tillhouse import settings as options
 from tillhouse.plans import reports
 from tillhouse.plans.statements import statement
@@ -15,7 +15,6 @@ from tillhouse.reports import advice, review
 from tillhouse.reports.generation import generate
 from tillhouse.reports.narratives import write_narratives
 from tillhouse.reports.text_models import ChatEndpoint, offline_model
-from tillhouse.retrieval.pretrained import SentenceEncoder
 
 
 @pytest.fixture
@@ -253,13 +252,14 @@ def test_a_hosted_model_that_refuses_or_stays_down_raises(monkeypatch, statuses)
     assert len(requests) == len(statuses)
 
 
-def test_session_settings_choose_the_models(spark):
+def test_narratives_come_from_the_configured_endpoint_and_name_it(spark, tmp_path):
+    folder = write_raw_tables(tmp_path, vendors=[{}, {"vendor_name": None}])
+    questions = spark.createDataFrame([(1, "Teapot?")], ["question_id", "question"])
+    questions.write.parquet(f"{folder}/questions.parquet")
+    # A file URL gives every call the same recorded reply, so no server is needed.
+    land(tmp_path, {"chat/completions": '{"choices": [{"message": {"content": "Fine."}}]}'})
     assert options.configured_model(spark) is offline_model
-    chosen = {
-        options.CHAT_URL: "https://example.test",
-        options.CHAT_MODEL: "small",
-        options.ENCODER_DIR: "sentences",
-    }
-    with settings(spark, chosen):
-        assert options.configured_model(spark) == ChatEndpoint("https://example.test", "small")
-        assert options.configured_encoder(spark) == SentenceEncoder("sentences")
+    with settings(spark, {options.CHAT_URL: tmp_path.as_uri(), options.CHAT_MODEL: "small"}):
+        narratives = reports.hosted_model_narratives(spark, folder).drop("subject")
+    tasks = ["dq_explanation", "product_answer", *["executive_summary"] * 3]
+    assert bag(narratives) == bag([(task, "small", "Fine.", False) for task in tasks])

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -51,7 +51,7 @@ METRIC_CONTROLS = {
 }
 
 
-def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool = True) -> Release:
+def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool = True) -> None:
     """Replace the dimensions, facts, bridge and their three aggregates, all at once.
 
     Each step reads what the one before has stored, so facts carry the stored dimensions' keys.
@@ -83,17 +83,15 @@ def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool
             ),
             **(summaries if aggregates else {}),
         )
-    return warehouse.latest(MODEL)
 
 
-def publish_metrics(warehouse: Warehouse) -> Release:
+def publish_metrics(warehouse: Warehouse) -> None:
     """Replace the six metric tables at once, all from the same version of the stored model."""
     model = StoredModel(warehouse.latest(MODEL))
     with warehouse.release(METRICS) as release:
         map_concurrently(
             warehouse.spark, lambda n: release.write(n, METRIC_TABLES[n](model)), METRIC_TABLES
         )
-    return warehouse.latest(METRICS)
 
 
 def publish_report(warehouse: Warehouse, name: str, report: DataFrame) -> DataFrame:
@@ -102,20 +100,18 @@ def publish_report(warehouse: Warehouse, name: str, report: DataFrame) -> DataFr
     return stored.select(*report.columns)
 
 
-def control_totals(
-    spark: SparkSession, read: Callable[[str], DataFrame], controls: Mapping[str, str | None]
-) -> DataFrame:
-    """Read tables back: each one's ``row_count`` and the exact sum of its control column."""
+def control_totals(warehouse: Warehouse, controls: Mapping[str, str | None]) -> DataFrame:
+    """Read tables back by name: each one's ``row_count`` and the sum of its control column."""
 
     def tally(name: str) -> DataFrame:
         column = F.col(controls[name]) if controls[name] else F.lit(None).cast("double")
-        return read(name).agg(
+        return warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             exact.total(column, exact.PLACES).alias("control_total"),
         )
 
-    return union_all(map_concurrently(spark, tally, controls))
+    return union_all(map_concurrently(warehouse.spark, tally, controls))
 
 
 def _write_together(release: Release, **tables: Callable[[], DataFrame]) -> None:

@@ -18,7 +18,7 @@ class CleanTables:
 
     def __init__(self, raw: EntityTables, stored: EntityTables | None = None):
         self.raw: EntityTables = cache(raw)
-        self.hot = cache(lambda entity: HotKeys(self.raw(entity)))
+        self.hot = cache(self._hot_keys)
         self._is_stored = stored is not None
         self._clean = cache(stored or (lambda entity: entity.clean(self.raw(entity))))
 
@@ -31,3 +31,7 @@ class CleanTables:
         returned = self(RETURNS).select("order_id").distinct()
         rows = skew_join(rows, returned, "order_id", "left_semi", hot=self.hot(entity))
         return rows if self._is_stored else entity.clean(rows)
+
+    def _hot_keys(self, entity: Entity) -> HotKeys:
+        raw, key = self.raw(entity), entity.key
+        return HotKeys(raw.withColumn(key, entity.fields[key]) if key in entity.fields else raw)

@@ -27,21 +27,30 @@ LINE_COLUMNS = ("order_id", "product_id", "sales", "quantity", "discount", "prof
 RETURN_COLUMNS = ("order_id", "refund_amount", "return_reason", "return_status", "return_date")
 
 
-def with_key(rows: DataFrame, dimension: Dimension, members: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add the dimension's key: null for an unknown id, and a row for each row of a repeated id."""
-    keys = members.select(dimension.id, dimension.key)
-    return skew_join(rows, keys, dimension.id, "left", hot=hot)
+def look_up(
+    clean: CleanTables, rows: DataFrame, dimension: Dimension, members: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Join rows that stem from orders or lines to a dimension by id. A repeated id repeats them."""
+    if dimension is PRODUCT:
+        in_lines, in_catalog = clean.hot(TRANSACTIONS), clean.hot(PRODUCTS)
+        return skew_join(rows, members, dimension.id, how, hot=in_lines, hot_on_right=in_catalog)
+    return skew_join(rows, members, dimension.id, how, hot=clean.hot(ORDERS))
+
+
+def lines_with_orders(clean: CleanTables, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line with each row of its order."""
+    in_lines, in_orders = clean.hot(TRANSACTIONS), clean.hot(ORDERS)
+    return skew_join(lines, orders, "order_id", hot=in_lines, hot_on_right=in_orders)
 
 
 def fact_sales(
     clean: CleanTables, dim_customers: DataFrame, dim_products: DataFrame, dim_vendors: DataFrame
 ) -> DataFrame:
     """Each clean line with each clean row of its order, and the keys of all four dimensions."""
-    in_orders, in_lines = clean.hot(ORDERS), clean.hot(TRANSACTIONS)
-    orders = with_key(clean(ORDERS).select(*ORDER_COLUMNS), VENDOR, dim_vendors, in_orders)
-    orders = with_key(orders, CUSTOMER, dim_customers, in_orders)
-    lines = with_key(clean(TRANSACTIONS).select(*LINE_COLUMNS), PRODUCT, dim_products, in_lines)
-    rows = skew_join(lines, orders, "order_id", hot=in_lines)
+    orders = _with_key(clean, clean(ORDERS).select(*ORDER_COLUMNS), VENDOR, dim_vendors)
+    orders = _with_key(clean, orders, CUSTOMER, dim_customers)
+    lines = _with_key(clean, clean(TRANSACTIONS).select(*LINE_COLUMNS), PRODUCT, dim_products)
+    rows = lines_with_orders(clean, lines, orders)
     day = utc_date("order_purchase_date")
     return with_row_key(rows, "sales_sk").select(
         "sales_sk", "order_id", "customer_sk", "customer_id", "product_sk", "product_id",
@@ -55,14 +64,15 @@ def returns_with_parties(clean: CleanTables, orders: DataFrame) -> DataFrame:
     """Each return with the customer and vendor of each row of its order, or with nulls."""
     parties = orders.select("order_id", "customer_id", "vendor_id")
     returns = clean(RETURNS).select(*RETURN_COLUMNS)
-    return skew_join(returns, parties, "order_id", "left", hot=clean.hot(RETURNS))
+    in_returns, in_orders = clean.hot(RETURNS), clean.hot(ORDERS)
+    return skew_join(returns, parties, "order_id", "left", hot=in_returns, hot_on_right=in_orders)
 
 
 def fact_returns(clean: CleanTables, dim_customers: DataFrame, dim_vendors: DataFrame) -> DataFrame:
     """Each clean return with the keys of its order's customer and vendor and of its date."""
     rows = returns_with_parties(clean, clean.of_returned_orders(ORDERS))
-    rows = with_key(rows, VENDOR, dim_vendors, clean.hot(ORDERS))
-    rows = with_key(rows, CUSTOMER, dim_customers, clean.hot(ORDERS))
+    rows = _with_key(clean, rows, VENDOR, dim_vendors)
+    rows = _with_key(clean, rows, CUSTOMER, dim_customers)
     day = utc_date("return_date")
     return with_row_key(rows, "return_sk").select(
         "return_sk", "order_id", "customer_sk", "customer_id", "vendor_sk", "vendor_id",
@@ -124,6 +134,12 @@ def deduplicated_sales(clean: CleanTables) -> DataFrame:
     )
 
 
+def _with_key(
+    clean: CleanTables, rows: DataFrame, dimension: Dimension, members: DataFrame
+) -> DataFrame:
+    return look_up(clean, rows, dimension, members.select(dimension.id, dimension.key))
+
+
 def _latest(clean: CleanTables, entity: Entity) -> DataFrame:
     order = [F.desc("_load_timestamp"), *ascending("_source_file", *entity.clean_fields)]
     return best_per_key(clean(entity), [entity.key], order)

@@ -9,7 +9,7 @@ import threading
 from abc import ABC, abstractmethod
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -56,7 +56,7 @@ class StarModel(ABC):
         """The sales fact without its products, summed as in ``sum_lines``.
 
         Rows have ``order_id``, ``customer_id``, ``vendor_id`` and ``order_date_key``. An order
-        that was sent twice may have several rows.
+        that was sent twice may have several rows. The only dimension is the customer.
         """
 
     @abstractmethod
@@ -81,13 +81,20 @@ class StarModel(ABC):
 
 
 def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataFrame:
-    """Additive measures of the lines for each key. Amounts are in exact units."""
-    return lines.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("quantity"),
-        *[F.sum(exact.units(n)).alias(f"{n}_units") for n in ("sales", "profit", "discount")],
-        *([F.count_distinct("order_id").alias("order_count")] if count_orders else []),
-    )
+    """Additive measures for each key, counting any ``copies``. Amounts are in exact units."""
+    terms = {"line_count": F.lit(1), "quantity": F.col("quantity")}
+    terms |= {f"{name}_units": exact.units(name) for name in ("sales", "profit", "discount")}
+    if "copies" in lines.columns:
+        terms = {name: _times_copies(term) for name, term in terms.items()}
+    measures = [F.sum(term).alias(name) for name, term in terms.items()]
+    if count_orders:
+        measures.append(F.count_distinct("order_id").alias("order_count"))
+    return lines.groupBy(*keys).agg(*measures)
+
+
+def _times_copies(measure: Column) -> Column:
+    """Nearly every row has null ``copies``, meaning one, and skips the decimal multiplication."""
+    return F.when(F.isnull("copies"), measure).otherwise(measure * F.col("copies"))
 
 
 class StoredModel(StarModel):
@@ -140,7 +147,6 @@ class DerivedModel(StarModel):
 
     def __init__(self, clean: CleanTables):
         self.clean = clean
-        self._repeated_ids = cache(self._find_repeated_ids)
         self._lock = threading.Lock()
 
     @property
@@ -153,25 +159,28 @@ class DerivedModel(StarModel):
         return self.clean(PRODUCTS if dimension is PRODUCT else VENDORS)
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        lines = self._look_up(self.clean(TRANSACTIONS), dimensions, PRODUCT)
-        return skew_join(lines, self._orders(dimensions), "order_id", hot=self.hot_in_sales)
+        lines = self._as_facts(self.clean(TRANSACTIONS), dimensions, PRODUCT)
+        orders = self._as_facts(self._orders, dimensions, VENDOR, CUSTOMER)
+        return facts.lines_with_orders(self.clean, lines, orders)
 
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
-        totals = sum_lines(self._look_up(self.clean(TRANSACTIONS), (), PRODUCT), "order_id")
-        return skew_join(self._orders(dimensions), totals, "order_id", hot=self.clean.hot(ORDERS))
+        totals = sum_lines(self._with_copies(self.clean(TRANSACTIONS), PRODUCT), "order_id")
+        orders = self._describe(self._with_copies(self._orders, VENDOR), *dimensions)
+        orders = skew_join(orders, totals, "order_id", hot=self.clean.hot(ORDERS))
+        return orders.withColumns({name: _times_copies(F.col(name)) for name in totals.columns[1:]})
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
-        related = [CUSTOMER] if VENDOR in dimensions else [VENDOR, CUSTOMER]
-        orders = self._look_up(self.clean(ORDERS).select(*_PARTIES), (CUSTOMER,), *related)
-        lines = skew_join(self.clean(TRANSACTIONS), orders, "order_id", hot=self.hot_in_sales)
+        orders = self._orders if VENDOR in dimensions else self._with_copies(self._orders, VENDOR)
+        orders = self._describe(orders, CUSTOMER)
+        lines = facts.lines_with_orders(self.clean, self.clean(TRANSACTIONS), orders)
         return sum_lines(lines, *[d.id for d in dimensions], "region", count_orders=True)
 
     def returns(self, *dimensions: Dimension) -> DataFrame:
         returns = facts.returns_with_parties(self.clean, self.clean.of_returned_orders(ORDERS))
-        return self._look_up(returns, dimensions, VENDOR, CUSTOMER)
+        return self._as_facts(returns, dimensions, VENDOR, CUSTOMER)
 
     def returned_orders(self, *dimensions: Dimension) -> DataFrame:
-        return self._look_up(self._returned(ORDERS), dimensions, *dimensions)
+        return self._describe(self._returned(ORDERS), *dimensions)
 
     def allocations(self, *dimensions: Dimension) -> DataFrame:
         # Lines of unknown products take their share of a refund before they are dropped.
@@ -182,38 +191,43 @@ class DerivedModel(StarModel):
         """The refund bridge exactly as it is published."""
         return self._allocate(dim_products(self.clean(PRODUCTS)).select(PRODUCT.key, PRODUCT.id))
 
-    def _orders(self, dimensions: Dimensions) -> DataFrame:
-        day = utc_date("order_purchase_date").alias("order_date_key")
-        orders = self.clean(ORDERS).select(*_PARTIES, day)
-        return self._look_up(orders, dimensions, VENDOR, CUSTOMER)
-
     def _allocate(self, products: DataFrame) -> DataFrame:
-        hot = self.hot_in_sales
-        orders = self._look_up(self._returned(ORDERS), (), VENDOR)
-        lines = skew_join(self._returned(TRANSACTIONS), products, PRODUCT.id, "left", hot=hot)
-        sales = skew_join(lines, orders, "order_id", hot=hot)
+        orders = self._as_facts(self._returned(ORDERS), (), VENDOR)
+        lines = facts.look_up(self.clean, self._returned(TRANSACTIONS), PRODUCT, products)
+        sales = facts.lines_with_orders(self.clean, lines, orders)
         returns = facts.returns_with_parties(self.clean, orders)
-        return facts.allocate_refunds(returns, sales, hot, products.columns)
+        return facts.allocate_refunds(returns, sales, self.hot_in_sales, products.columns)
+
+    def _describe(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+        for dimension in dimensions:
+            members = self.members(dimension).select(*dimension.columns)
+            rows = facts.look_up(self.clean, rows, dimension, members, "inner")
+        return rows
 
-    def _look_up(self, rows: DataFrame, wanted: Dimensions, *related: Dimension) -> DataFrame:
+    def _as_facts(self, rows: DataFrame, wanted: Dimensions, *related: Dimension) -> DataFrame:
         """Join each related dimension that is wanted, or whose repeated ids multiply facts."""
         for dimension in related:
-            hot = self.clean.hot(TRANSACTIONS if dimension is PRODUCT else ORDERS)
             if dimension in wanted:
-                members = self.members(dimension).select(*dimension.columns)
-                rows = skew_join(rows, members, dimension.id, hot=hot)
+                rows = self._describe(rows, dimension)
             elif dimension is not CUSTOMER:
-                rows = skew_join(rows, self._repeated_ids(dimension), dimension.id, "left", hot=hot)
+                ids = self.members(dimension).select(dimension.id)
+                rows = facts.look_up(self.clean, rows, dimension, ids)
         return rows
 
-    def _find_repeated_ids(self, dimension: Dimension) -> DataFrame:
-        """One id for each dimension row, for at least the ids that have several rows."""
-        ids = self.members(dimension).select(dimension.id)
-        if is_small(ids):
-            return ids
-        # These few may well fit a broadcast, and then the facts needn't be shuffled for them.
-        repeated = ids.groupBy(dimension.id).count().filter(F.col("count") > 1)
-        return materialize(skew_join(ids, repeated, dimension.id, "left_semi"))
+    def _with_copies(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        """For sums, note how many ``copies`` a repeated id would make, instead of making them."""
+        counts = self.members(dimension).groupBy(dimension.id).agg(F.count("*").alias("copies"))
+        repeated = counts.filter(F.col("copies") > 1)
+        if not is_small(repeated):
+            # Once measured, these few may well fit a broadcast, and save shuffling the facts.
+            repeated = materialize(repeated)
+        hot = self.clean.hot(TRANSACTIONS if dimension is PRODUCT else ORDERS)
+        return skew_join(rows, repeated, dimension.id, "left", hot=hot)
+
+    @cached_property
+    def _orders(self) -> DataFrame:
+        day = utc_date("order_purchase_date").alias("order_date_key")
+        return self.clean(ORDERS).select(*_PARTIES, day)
 
     def _returned(self, entity: Entity) -> DataFrame:
         """The few orders or lines that came back, stored because the bridge reads them often."""

@@ -35,7 +35,7 @@ class HotKeys:
         counts = self._table.select(key).sample(share, seed=0).groupBy(key).count()
         parts = min(2 * lane_count(self._table.sparkSession), MAX_HOT_KEYS)
         hot = counts.filter(F.col("count") * parts >= counts.agg(F.sum("count")).scalar())
-        return [row[key] for row in hot.collect() if row[key] is not None]
+        return [row[key] for row in hot.collect()]
 
 
 def skew_join(
@@ -45,11 +45,13 @@ def skew_join(
     how: str = "inner",
     *,
     hot: HotKeys | None = None,
+    hot_on_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join whose left side may be skewed.
+    """An inner, left, semi or anti equi-join whose sides may be skewed.
 
     A right side that Spark measures to be small is broadcast. Otherwise the keys that ``hot`` finds
     are salted: their left rows are dealt over lanes, and their right rows are copied to each lane.
+    ``hot_on_right`` does the reverse for inner and left joins.
 
     Any other skew is left to adaptive execution. That splits a partition only if both inputs come
     straight from a shuffle and nothing after the join relies on its partitioning, which fails
@@ -57,8 +59,18 @@ def skew_join(
     also on a hash of the key, which gives it a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else on
+
+    def to_salt(side: HotKeys | None) -> list:
+        return side.of(keys[0]) if side and side.are_possible and not is_small(right) else []
+
+    if how in ("inner", "left") and to_salt(hot_on_right):
+        parts = [skew_join(right, left, on, hot=hot_on_right)]
+        if how == "left":
+            parts.append(skew_join(left, right.select(*keys).distinct(), on, "left_anti", hot=hot))
+        return union_all(parts).select(*dict.fromkeys([*keys, *left.columns, *right.columns]))
+
     left_hash = right_hash = F.xxhash64(*keys)
-    if hot and hot.are_possible and not is_small(right) and (values := hot.of(keys[0])):
+    if values := to_salt(hot):
         lanes = lane_count(left.sparkSession)
         # Unlike a random salt, a row's input partition is the same when its task is retried.
         left_hash = F.xxhash64(*keys, one_lane(keys[0], values, lanes, F.spark_partition_id()))
@@ -74,8 +86,9 @@ def lane_count(spark: SparkSession) -> int:
 
 
 def one_lane(key: str, hot_values: Sequence, lanes: int, salt: Column) -> Column:
-    """The lane that ``salt`` picks for a row with a hot key, and lane 0 for any other."""
-    return F.when(F.col(key).isin(hot_values), F.pmod(salt, F.lit(lanes))).otherwise(0)
+    """The lane that ``salt`` picks for a row with a hot or null key, and lane 0 for any other."""
+    is_dealt = F.col(key).isNull() | F.col(key).isin(hot_values)
+    return F.when(is_dealt, F.pmod(salt, F.lit(lanes))).otherwise(0)
 
 
 def every_lane(key: str, hot_values: Sequence, lanes: int) -> Column:

@@ -57,8 +57,8 @@ def metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model, publish the six metric tables from it, and give their control totals."""
     warehouse = Warehouse.temporary(spark)
     publishing.publish_model(warehouse, clean_tables(spark, data_dir), aggregates=False)
-    release = publishing.publish_metrics(warehouse)
-    return publishing.control_totals(spark, release.read, publishing.METRIC_CONTROLS)
+    publishing.publish_metrics(warehouse)
+    return publishing.control_totals(warehouse, publishing.METRIC_CONTROLS)
 
 
 def kpi_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,9 @@ def fact_sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten tables of the model to a scratch warehouse, and give their control totals."""
-    release = publishing.publish_model(Warehouse.temporary(spark), clean_tables(spark, data_dir))
-    return publishing.control_totals(spark, release.read, publishing.MODEL_CONTROLS)
+    warehouse = Warehouse.temporary(spark)
+    publishing.publish_model(warehouse, clean_tables(spark, data_dir))
+    return publishing.control_totals(warehouse, publishing.MODEL_CONTROLS)
 
 
 def model_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
