@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import CUSTOMER, current_customers, customer_precedence
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.keys import with_member_key
-from tillhouse.operators.ranking import best_per_key
+from tillhouse.operators.ranking import ascending
 from tillhouse.quality.entities import CUSTOMERS
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
@@ -33,20 +34,17 @@ def update_customers(warehouse: Warehouse, max_files: int | None = None) -> Data
 
 def merge_customers(table: KeyedTable, clean_customers: DataFrame, batch_id: int) -> None:
     """Write only those of the batch's customers that are new or beat their stored row."""
-    with cached(current_customers(clean_customers)) as arrivals:
-        stored = table.read(before=batch_id, matching=arrivals)
-        # Only stored rows have a key yet, and they win a tie, so a repeated row writes nothing.
-        winners = best_per_key(
-            stored.unionByName(arrivals, allowMissingColumns=True),
-            [CUSTOMER.id],
-            [*customer_precedence(), F.asc_nulls_last(CUSTOMER.key)],
-        )
-        changed = winners.filter(F.isnull(CUSTOMER.key)).drop(CUSTOMER.key)
-        updates = changed.join(stored.select(CUSTOMER.id, CUSTOMER.key), CUSTOMER.id)
-        inserts = with_member_key(
-            arrivals.join(stored, CUSTOMER.id, "left_anti"),
-            CUSTOMER.id,
-            CUSTOMER.key,
-            taken=table.history(before=batch_id),
-        )
-        table.merge(updates.unionByName(inserts), batch_id)
+    stored = table.read(before=batch_id, matching=clean_customers)
+    rivals = union_all([stored, current_customers(clean_customers)])
+    # An id has two rivals at most. Only the stored one has a key yet, and it wins a tie.
+    same_id = Window.partitionBy(CUSTOMER.id)
+    place = F.row_number().over(same_id.orderBy(*customer_precedence(), *ascending(CUSTOMER.key)))
+    judged = rivals.withColumns({
+        "is_change": (place == 1) & F.isnull(CUSTOMER.key),
+        CUSTOMER.key: F.max(CUSTOMER.key).over(same_id),
+    })
+    with cached(judged.filter("is_change")) as changes:
+        newcomers = changes.filter(F.isnull(CUSTOMER.key)).drop(CUSTOMER.key)
+        taken = table.history(before=batch_id)
+        inserts = with_member_key(newcomers, CUSTOMER.id, CUSTOMER.key, taken)
+        table.merge(changes.dropna(subset=CUSTOMER.key).unionByName(inserts), batch_id)

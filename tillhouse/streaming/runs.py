@@ -11,6 +11,8 @@ from tillhouse.operators.joins import union_all
 from tillhouse.quality.rules import EntityTables
 from tillhouse.sources.warehouse import Warehouse
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def raw_streams(warehouse: Warehouse, max_files: int | None = None) -> EntityTables:
     """The warehouse's raw tables as streams, in batches of at most ``max_files`` files each."""
@@ -48,7 +50,13 @@ def for_each_batch(
     warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call ``handle(batch, batch_id)`` on a stream's new rows. It must be safe to repeat."""
-    catch_up(warehouse, job, stream.writeStream.foreachBatch(handle))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # In the stream's own session, let a small cached result shrink to few partitions.
+        batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
+        handle(batch, batch_id)
+
+    catch_up(warehouse, job, stream.writeStream.foreachBatch(run))
 
 
 @contextmanager
