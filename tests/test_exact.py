@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import records
@@ -32,7 +33,7 @@ def test_totals_and_means_are_exact_and_round_halves_away_from_zero(spark):
         groups.append([generator.choice([1, -1]) * random_amount(generator) for _ in range(4)])
     rows = [{"group": n, "value": value} for n, values in enumerate(groups) for value in values]
     results = spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(5).groupBy("group").agg(
-        exact.total("value").alias("total"), exact.mean("value").alias("mean")
+        exact.rounded_total("value").alias("total"), exact.mean("value").alias("mean")
     )
     for row in records(results):
         values = [spelled(value) for value in groups[row["group"]] if value is not None]
@@ -40,13 +41,38 @@ def test_totals_and_means_are_exact_and_round_halves_away_from_zero(spark):
         assert row["mean"] == rounded(sum(values) / len(values), 2)
 
 
+def test_multiples_and_differences_are_the_nearest_doubles(spark):
+    generator = random.Random(3)
+    cases = [(0.1, 0.3, 3), (1.005, 1.0, 7), (0.07, 0.01, 0)]
+    cases += [(random_amount(generator), random_amount(generator), n % 50) for n in range(500)]
+    rows = spark.createDataFrame(cases, "one double, other double, count long").withColumns(
+        {"times": exact.times("one", "count"), "less": exact.difference("one", "other")}
+    )
+    for row in records(rows):
+        assert row["times"] == float(spelled(row["one"]) * row["count"])
+        assert row["less"] == float(spelled(row["one"]) - spelled(row["other"]))
+
+
+def test_absurd_amounts_give_double_results_instead_of_failing(spark):
+    huge = F.lit(1e200)
+    row = spark.range(4).agg(
+        exact.rounded_total(huge),
+        exact.mean(huge),
+        exact.times(huge, F.lit(3)),
+        exact.difference(huge, F.lit(0.01)),
+        exact.percent(F.lit(1e14), F.lit(1e-8)),
+        exact.prorate(huge, huge, huge * 4, 2),
+    )
+    assert tuple(row.first()) == pytest.approx((4e200, 1e200, 3e200, 1e200, 1e24, 2.5e199))
+
+
 def test_nothing_to_sum_or_divide_by_gives_null(spark):
     nothing = F.lit(None).cast("double")
     row = spark.range(1).agg(
         exact.total(nothing),
         exact.mean(nothing),
         exact.percent(F.lit(1), F.lit(0)),
-        exact.prorate(F.lit(5.0), F.lit(0.0), exact.units(F.lit(0.0)), 2),
+        exact.prorate(F.lit(5.0), F.lit(0.0), F.lit(0.0), 2),
     )
     assert tuple(row.first()) == (None, None, None, None)
 
@@ -66,7 +92,7 @@ def test_prorating_is_exact_on_and_next_to_rounding_boundaries(spark):
         whole = generator.choice([2, 4, 8]) * part or 1.0
         cases += [(value, part, whole), (value, part, max(random_amount(generator), whole))]
     rows = spark.createDataFrame(cases, "value double, part double, whole double")
-    share = exact.prorate(F.col("value"), F.col("part"), exact.units("whole"), 2)
+    share = exact.prorate(F.col("value"), F.col("part"), F.col("whole"), 2)
     for row in records(rows.withColumn("share", share)):
         value, part, whole = (spelled(row[name]) for name in ("value", "part", "whole"))
         assert row["share"] == rounded(value * part / whole, 2), row

@@ -7,6 +7,7 @@ from tillhouse.jobs import publishing
 from tillhouse.plans import metrics, model
 from tillhouse.plans.inputs import clean_tables
 from tillhouse.plans.statements import statement
+from tillhouse.retrieval.documents import vendor_documents
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -109,6 +110,18 @@ def test_publishing_again_leaves_no_stale_rows(spark, tmp_path, warehouse):
     assert {("dim_dates", 365, None), ("fact_sales", 1, 10.0)} < set(totals)
 
 
+def test_an_absurd_amount_does_not_stop_publishing(spark, tmp_path, warehouse):
+    # Made up: a run of digits pasted into the money columns.
+    digits = "4" + "0" * 40
+    folder = write_raw_tables(
+        tmp_path, transactions=[{}, {"sales": digits}], returns=[{"refund_amount": digits}]
+    )
+    publishing.publish_model(warehouse, clean_tables(spark, folder))
+    publishing.publish_metrics(warehouse)
+    assert warehouse.read("product_return_impact").first().total_return_cost == pytest.approx(4e40)
+    assert f"${digits}.00" in vendor_documents(warehouse.read("return_rate_by_vendor")).first().text
+
+
 def test_ids_are_chained_by_email_or_by_name_and_town(spark, tmp_path):
     def person(customer_id, name, email=None, city="Ashby", state="Marl"):
         values = (customer_id, name, email, city, state)

@@ -1,9 +1,10 @@
 """Exact decimal arithmetic on amounts that tables store as doubles.
 
-Sums of doubles depend on the order of addition, and so on partitioning. Here an amount is first
-turned into a whole number of *units* (hundred-millionths). Units add and multiply exactly, and a
-result is rounded once, halves away from zero, on its way back to a double. Amounts may have up to
-20 digits before the point and 8 after it.
+A double stands for the decimal that it prints as, to 8 places. Plain double arithmetic would drift
+from that, by an error that depends on the order of addition and so on partitioning. Each function
+here computes with the decimals and returns the double nearest to the true result, which loses
+nothing up to 15 significant digits. So results can be fed back in, and ``round`` takes their halves
+away from zero. Amounts too large to have decimals get double arithmetic instead of an overflow.
 """
 
 from decimal import Decimal
@@ -11,80 +12,98 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLACES = 8
-UNITS_PER_WHOLE = 10**PLACES
+_PLACES = 8
+_CENTS_PER_MILLION = 1e8
 
-# Below this size a double times UNITS_PER_WHOLE is within half a unit of the decimal it spells.
-_SMALL_AMOUNT = 1e7
 
+def total(amounts: Column | str) -> Column:
+    """Aggregate: the unrounded sum of the non-null amounts, or null if there are none."""
+    return rounded_total(amounts, _PLACES)
 
-def units(amount: Column | str) -> Column:
-    """An amount as a whole number of units."""
-    amount = _column(amount)
-    small = F.rint(amount * float(UNITS_PER_WHOLE)).cast("long").cast("decimal(28,0)")
-    large = (amount.cast(f"decimal(28,{PLACES})") * UNITS_PER_WHOLE).cast("decimal(28,0)")
-    return F.when(F.abs(amount) < _SMALL_AMOUNT, small).otherwise(large)
 
+def rounded_total(amounts: Column | str, places: int = 2) -> Column:
+    """Aggregate: ``total``, rounded to 2 or more places."""
+    to_the_cent, odd_units = _sum(_column(amounts))
+    value = _decimal(to_the_cent) + odd_units * F.lit(Decimal(1).scaleb(-_PLACES))
+    exact = F.when(odd_units.isNotNull(), F.round(value, places).cast("double"))
+    return F.coalesce(exact, to_the_cent)
 
-def amount(unit_count: Column | str, places: int = 2) -> Column:
-    """Units as a double, rounded to ``places``; pass ``PLACES`` to leave it unrounded."""
-    value = _column(unit_count).cast("decimal(29,0)") * F.lit(Decimal(1).scaleb(-PLACES))
-    return F.round(value, places).cast("double")
 
+def mean(amounts: Column | str, places: int = 2, *, counts: str | None = None) -> Column:
+    """Aggregate: the rounded mean of the non-null amounts, or null if there are none.
 
-def total(amounts: Column | str, places: int = 2) -> Column:
-    """Aggregate: the sum of the non-null amounts, or null if there are none."""
-    return amount(F.sum(units(amounts)), places)
+    If the amounts are subtotals, ``counts`` says how many values each of them covers.
+    """
+    to_the_cent, odd_units = _sum(_column(amounts))
+    count = F.sum(counts) if counts else F.count(amounts)
+    numerator = (_units(to_the_cent) + F.coalesce(odd_units, F.lit(0))) * 10 ** (places + 1)
+    return _divide(numerator, _units(count), places, F.try_divide(to_the_cent, count))
 
 
-def mean(amounts: Column | str, places: int = 2) -> Column:
-    """Aggregate: the mean of the non-null amounts, or null if there are none."""
-    return per_item(F.sum(units(amounts)), F.count(amounts), places)
+def times(amount: Column | str, count: Column | str) -> Column:
+    """An amount taken a whole number of times. A null count means once."""
+    amount, count = _column(amount), _column(count)
+    product = (_decimal(amount) * count.try_cast("decimal(14,0)")).cast("double")
+    return F.when(count != 1, F.coalesce(product, amount * count)).otherwise(amount)
 
 
-def per_item(unit_count: Column | str, items: Column | str, places: int = 2) -> Column:
-    """Units divided by a count, as an amount; null for a count of 0."""
-    return _quotient(_whole(unit_count), _whole(items) * UNITS_PER_WHOLE, places)
+def difference(amount: Column | str, less: Column | str) -> Column:
+    """One amount less another."""
+    amount, less = _column(amount), _column(less)
+    return F.coalesce((_decimal(amount) - _decimal(less)).cast("double"), amount - less)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """``100 * part / whole`` to 2 places, for two counts or two sums of units; null over 0."""
-    return _quotient(_whole(part) * 100, _whole(whole), 2)
+    """``100 * part / whole`` to 2 places, for amounts or counts; null if the whole is 0."""
+    part, whole = _column(part), _column(whole)
+    return _divide(_units(part) * 100_000, _units(whole), 2, F.try_divide(part * 100.0, whole))
 
 
-def prorate(value: Column, part: Column, whole_units: Column, places: int) -> Column:
-    """``value * part / whole`` for two amounts and a sum of units; null if the whole is 0.
+def prorate(amount: Column, part: Column, whole: Column, places: int) -> Column:
+    """``amount * part / whole``, rounded once; null if the whole is 0.
 
-    This runs once per fact row, so long decimal division is kept for the rows that need it:
-    those whose estimate in doubles is large or lies close to a rounding boundary. Absurd amounts,
-    whose product no decimal can hold, get the estimate rather than fail the job.
+    This runs for every fact row, so long division is kept for the rows that need it: those whose
+    estimate in doubles is large or lies close to a rounding boundary.
     """
-    scale = 10.0**places
-    estimate = F.try_divide(value * part * (scale * UNITS_PER_WHOLE), whole_units.cast("double"))
-    nearest = F.rint(estimate)
-    is_certain = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
-    is_absurd = (F.abs(value * part) >= 9.9e21) | (F.abs(estimate) >= 1e17)
-    divisor = whole_units * 10 ** (PLACES - places - 1)
-    exact = _round_spare_digit(units(value) * units(part), divisor, places)
-    return F.when(is_certain | is_absurd, nearest / scale).otherwise(exact)
+    estimate = amount * F.try_divide(part, whole)
+    scaled = estimate * 10.0**places
+    is_certain = (F.abs(scaled - F.rint(scaled)) < 0.499) & (F.abs(scaled) < 1e11)
+    numerator = F.try_multiply(_units(amount), _units(part))
+    divided = _divide(numerator, _units(whole) * 10 ** (_PLACES - places - 1), places, estimate)
+    return F.when(is_certain, F.rint(scaled) / 10.0**places).otherwise(divided)
+
 
+def _sum(amount: Column) -> tuple[Column, Column]:
+    """Aggregates: the sum of the amounts' nearest cents, and of any units left over.
+
+    Summing wide decimals is slow. Whole millions, the cents below them and fractions of a cent
+    each add up exactly as machine numbers.
+    """
+    cents = F.rint(amount * 100.0)
+    small_change = cents % _CENTS_PER_MILLION
+    to_the_cent = (F.sum(cents - small_change) + F.sum(small_change.try_cast("long"))) / 100.0
+    left_over = (_decimal(amount) * 100 - cents.try_cast("long")) * 10 ** (_PLACES - 2)
+    return to_the_cent, F.sum(F.when(cents / 100.0 != amount, left_over.cast("long")))
 
-def _quotient(numerator: Column, denominator: Column, places: int) -> Column:
-    scale = 10 ** (places + 1)
-    estimate = F.try_divide(numerator.cast("double"), denominator)
-    exact = _round_spare_digit(numerator * scale, denominator, places)
-    # A quotient too long for 64 bits has no decimals that a double could show.
-    return F.when(F.abs(estimate) < 1e18 / scale, exact).otherwise(estimate)
+
+def _divide(numerator: Column, denominator: Column, places: int, estimate: Column) -> Column:
+    """Round the quotient of two whole numbers that are scaled to give it one spare digit.
+
+    Integer division is exact, and the spare digit alone decides the rounding.
+    """
+    scale = 10.0 ** (places + 1)
+    digits = F.when(F.abs(estimate) < 1e18 / scale, F.call_function("div", numerator, denominator))
+    return F.coalesce(F.round(digits, -1) / scale, F.round(estimate, places))
 
 
-def _round_spare_digit(numerator: Column, denominator: Column, places: int) -> Column:
-    """Divide to ``places + 1`` decimals, exactly; that last digit alone decides the rounding."""
-    digits = F.call_function("div", numerator, F.when(denominator != 0, denominator))
-    return F.round(digits, -1) / 10.0 ** (places + 1)
+def _decimal(amount: Column) -> Column:
+    """Null if the amount has more than 15 digits before the point."""
+    return amount.try_cast(f"decimal({15 + _PLACES},{_PLACES})")
 
 
-def _whole(value: Column | str) -> Column:
-    return _column(value).cast("decimal(38,0)")
+def _units(amount: Column) -> Column:
+    """The amount as a whole number of hundred-millionths."""
+    return (_decimal(amount) * 10**_PLACES).cast(f"decimal({15 + _PLACES},0)")
 
 
 def _column(value: Column | str) -> Column:

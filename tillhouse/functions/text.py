@@ -18,11 +18,16 @@ def fill(template: str, *, missing: str = "unknown", **values: Column) -> Column
         if name is not None:
             value = values[name] if name in values else F.col(name)
             if decimals:
-                value = value.cast(f"decimal(38,{decimals})")
+                value = _fixed_point(value, decimals)
             pieces.append(F.coalesce(value.cast("string"), F.lit(missing)))
     return F.concat(*pieces)
 
 
+def _fixed_point(number: Column, decimals: str) -> Column:
+    usual = number.try_cast(f"decimal(38,{decimals})").cast("string")
+    return F.coalesce(usual, F.when(number.isNotNull(), F.format_string(f"%.{decimals}f", number)))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character unchanged."""
     by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -108,7 +108,7 @@ def control_totals(warehouse: Warehouse, controls: Mapping[str, str | None]) ->
         return warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            exact.total(column, exact.PLACES).alias("control_total"),
+            exact.total(column).alias("control_total"),
         )
 
     return union_all(map_concurrently(warehouse.spark, tally, controls))

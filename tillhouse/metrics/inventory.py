@@ -30,10 +30,10 @@ def product_region_sales(model: StarModel) -> DataFrame:
     return skew_join(model.regional_sales(PRODUCT), catalog, "product_id").select(
         *_PRODUCT,
         "region",
-        exact.amount(F.col("sales_units") * copies).alias("total_sales"),
+        F.round(exact.times("sales", copies), 2).alias("total_sales"),
         (F.col("quantity") * copies).alias("total_quantity"),
         "order_count",
-        exact.amount(F.col("profit_units") * copies).alias("total_profit"),
+        F.round(exact.times("profit", copies), 2).alias("total_profit"),
     )
 
 

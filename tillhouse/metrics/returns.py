@@ -1,6 +1,6 @@
 """Who returns what, why, and at what cost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -12,15 +12,15 @@ from tillhouse.operators.ranking import top
 
 def customer_return_history(model: StarModel) -> DataFrame:
     """The return profile of each known customer who has returned anything."""
-    returns, refunded, approved = F.sum("returns"), F.sum("refund_units"), F.sum("approved")
+    returns, approved = F.sum("returns"), F.sum("approved")
     reasons = F.sort_array(F.collect_list("return_reason"))
     profiles = (
         _by_customer_and_reason(model)
         .groupBy("customer_id")
         .agg(
             returns.alias("total_returns"),
-            exact.amount(refunded).alias("total_refund_value"),
-            exact.per_item(refunded, returns).alias("avg_refund_per_return"),
+            exact.rounded_total("refunded").alias("total_refund_value"),
+            exact.mean("refunded", counts="returns").alias("avg_refund_per_return"),
             F.count("*").alias("distinct_reason_count"),
             F.concat_ws(", ", reasons).alias("return_reasons"),
             approved.alias("approved_count"),
@@ -41,8 +41,8 @@ def return_reason_analysis(model: StarModel) -> DataFrame:
         .groupBy("return_reason", "region")
         .agg(
             F.sum("returns").alias("return_count"),
-            exact.amount(F.sum("refund_units")).alias("total_refunded"),
-            exact.per_item(F.sum("refund_units"), F.sum("returns")).alias("avg_refund"),
+            exact.rounded_total("refunded").alias("total_refunded"),
+            exact.mean("refunded", counts="returns").alias("avg_refund"),
             F.count("*").alias("unique_customers"),
             F.sum("approved").alias("approved_count"),
             F.sum("rejected").alias("rejected_count"),
@@ -58,7 +58,7 @@ def _by_customer_and_reason(model: StarModel) -> DataFrame:
         .groupBy("customer_id", "return_reason")
         .agg(
             F.count("*").alias("returns"),
-            F.sum(exact.units("refund_amount")).alias("refund_units"),
+            exact.total("refund_amount").alias("refunded"),
             F.count_if(status == "Approved").alias("approved"),
             F.count_if(status == "Rejected").alias("rejected"),
             F.min("return_date").alias("first_return_date"),
@@ -77,24 +77,24 @@ def product_return_impact(model: StarModel) -> DataFrame:
             F.count("*").alias("return_line_count"),
             exact.total("allocated_refund").alias("total_return_cost"),
             exact.mean("allocated_refund").alias("avg_return_cost"),
-            exact.total("allocation_weight", 4).alias("total_allocation_weight"),
+            exact.total("allocation_weight").alias("total_allocation_weight"),
         )
     )
 
 
 def category_return_costs(model: StarModel) -> DataFrame:
     """Each category's allocated refunds against its sales. No category is a category too."""
-    sales = model.sales(PRODUCT).select("category", exact.units("sales").alias("sold"))
-    refund = F.coalesce(exact.units("allocated_refund"), F.lit(0))
+    sales = model.sales(PRODUCT).select("category", F.col("sales").alias("sold"))
+    refund = F.coalesce("allocated_refund", F.lit(0))
     refunds = model.allocations(PRODUCT).select("category", refund.alias("refunded"))
-    sold, refunded = F.sum("sold"), F.coalesce(F.sum("refunded"), F.lit(0))
+    sold, refunded = exact.total("sold"), F.coalesce(exact.total("refunded"), F.lit(0))
     return (
         sales.unionByName(refunds, allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            exact.amount(sold).alias("total_sales"),
+            F.round(sold, 2).alias("total_sales"),
             F.count("refunded").alias("return_line_count"),
-            exact.amount(refunded).alias("total_allocated_refund"),
+            F.round(refunded, 2).alias("total_allocated_refund"),
             exact.percent(refunded, sold).alias("refund_share_pct"),
         )
     )
@@ -106,15 +106,14 @@ def sales_beside_returns(model: StarModel, party: str) -> DataFrame:
     Each fact is aggregated on its own, so returns never multiply sales.
     """
 
-    def totals(rows: DataFrame, units: Column, count_name: str, sum_name: str) -> DataFrame:
+    def totals(rows: DataFrame, amount: str, count_name: str, sum_name: str) -> DataFrame:
         return rows.dropna(subset=party).groupBy(party).agg(
             F.count_distinct("order_id").alias(count_name),
-            exact.amount(F.sum(units)).alias(sum_name),
+            exact.rounded_total(amount).alias(sum_name),
         )
 
-    sold = totals(model.order_sales(), F.col("sales_units"), "order_count", "total_sales")
-    refund = exact.units("refund_amount")
-    returned = totals(model.returns(), refund, "return_order_count", "total_refunded")
+    sold = totals(model.order_sales(), "sales", "order_count", "total_sales")
+    returned = totals(model.returns(), "refund_amount", "return_order_count", "total_refunded")
     both = sold.join(returned, party, "full").fillna(0)
     return both.withColumn("return_rate_pct", exact.percent("return_order_count", "order_count"))
 
@@ -134,7 +133,7 @@ def top_refund_customers(model: StarModel, k: int) -> DataFrame:
     refunds = (
         model.returns(CUSTOMER)
         .groupBy("customer_name", "region")
-        .agg(exact.total("refund_amount", exact.PLACES).alias("total_refunded"))
+        .agg(exact.total("refund_amount").alias("total_refunded"))
     )
     return top(refunds, [F.desc("total_refunded"), "customer_name", "region"], k)
 

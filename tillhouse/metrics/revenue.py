@@ -21,11 +21,11 @@ def monthly_revenue_by_region(model: StarModel) -> DataFrame:
         .groupBy(F.trunc("order_date_key", "month").alias("first_day"), "region")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            exact.amount(F.sum("sales_units")).alias("total_revenue"),
-            exact.amount(F.sum("profit_units")).alias("total_profit"),
+            exact.rounded_total("sales").alias("total_revenue"),
+            exact.rounded_total("profit").alias("total_profit"),
             F.sum("quantity").alias("total_quantity"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            exact.per_item(F.sum("sales_units"), F.sum("line_count")).alias("avg_order_value"),
+            exact.mean("sales", counts="line_count").alias("avg_order_value"),
         )
         .select(
             F.year("first_day").alias("year"),
@@ -45,17 +45,16 @@ def revenue_by_region(model: StarModel) -> DataFrame:
 
 def segment_profitability(model: StarModel) -> DataFrame:
     """Revenue, profit, margin and mean discount of each customer segment in each region."""
-    sales, profit = F.sum("sales_units"), F.sum("profit_units")
     return (
         model.order_sales(CUSTOMER)
         .groupBy("segment", "region")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            exact.amount(sales).alias("total_revenue"),
-            exact.amount(profit).alias("total_profit"),
-            exact.percent(profit, sales).alias("profit_margin_pct"),
-            exact.per_item(F.sum("discount_units"), F.sum("line_count"), 4).alias("avg_discount"),
+            exact.rounded_total("sales").alias("total_revenue"),
+            exact.rounded_total("profit").alias("total_profit"),
+            exact.percent(exact.total("profit"), exact.total("sales")).alias("profit_margin_pct"),
+            exact.mean("discount", 4, counts="line_count").alias("avg_discount"),
         )
     )
 
@@ -66,7 +65,7 @@ def regions_ranked_in_year(model: StarModel, year: int) -> DataFrame:
         model.order_sales(CUSTOMER)
         .filter(F.year("order_date_key") == year)
         .groupBy("region")
-        .agg(exact.amount(F.sum("sales_units"), exact.PLACES).alias("total_revenue"))
+        .agg(exact.total("sales").alias("total_revenue"))
     )
     ranked = top(revenue, [F.desc("total_revenue"), "region"], len(REGIONS))
     return ranked.select("region", "total_revenue", "rank")
@@ -77,7 +76,7 @@ def top_customers_by_spend(model: StarModel, k: int) -> DataFrame:
     spend = (
         model.order_sales()
         .groupBy("customer_id")
-        .agg(exact.amount(F.sum("sales_units"), exact.PLACES).alias("total_spend"))
+        .agg(exact.total("sales").alias("total_spend"))
     )
     customers = model.members(CUSTOMER).select("customer_id", "customer_name", "region")
     return top(customers.join(spend, "customer_id"), [F.desc("total_spend"), "customer_id"], k)

@@ -74,15 +74,17 @@ def revenue_overstatement(model: StarModel, clean_customers: DataFrame) -> DataF
         .groupBy("customer_id", "region")
         .agg(F.count("naive").alias("naive"), F.count("true").alias("true"))
     )
-    spend = model.order_sales().groupBy("customer_id").agg(F.sum("sales_units").alias("spent"))
-    naive, true = (F.sum(F.col("spent") * F.col(count)) for count in ("naive", "true"))
+    spend = model.order_sales().groupBy("customer_id").agg(exact.total("sales").alias("spent"))
+    revenues = [exact.total(exact.times("spent", way)).alias(way) for way in ("naive", "true")]
     return (
         spend.join(copies, "customer_id")
         .groupBy("region")
-        .agg(
-            exact.amount(naive).alias("naive_revenue"),
-            exact.amount(true).alias("true_revenue"),
-            exact.percent(naive - true, true).alias("overstatement_pct"),
+        .agg(*revenues)
+        .select(
+            "region",
+            F.round("naive", 2).alias("naive_revenue"),
+            F.round("true", 2).alias("true_revenue"),
+            exact.percent(exact.difference("naive", "true"), "true").alias("overstatement_pct"),
         )
     )
 
@@ -93,14 +95,14 @@ def refund_reconciliation(model: StarModel) -> DataFrame:
     refunds = (
         model.returns()
         .groupBy("order_id")
-        .agg(F.sum(exact.units("refund_amount")).alias("refunded"))
+        .agg(exact.total("refund_amount").alias("refunded"))
     )
     allocations = (
         model.allocations()
         .groupBy("order_id")
         .agg(
-            exact.units(F.max("total_order_sales")).alias("sold"),
-            F.sum(exact.units("allocated_refund")).alias("allocated"),
+            F.max("total_order_sales").alias("sold"),
+            exact.total("allocated_refund").alias("allocated"),
         )
     )
     outcome = (
@@ -111,9 +113,9 @@ def refund_reconciliation(model: StarModel) -> DataFrame:
     )
     return refunds.join(allocations, "order_id", "left").select(
         "order_id",
-        exact.amount(refunded).alias("refunded"),
-        exact.amount(sold).alias("order_sales"),
-        exact.amount(allocated).alias("allocated"),
-        exact.amount(refunded - allocated).alias("unallocated"),
+        F.round(refunded, 2).alias("refunded"),
+        F.round(sold, 2).alias("order_sales"),
+        F.round(allocated, 2).alias("allocated"),
+        F.round(exact.difference(refunded, allocated), 2).alias("unallocated"),
         outcome.alias("outcome"),
     )

@@ -93,10 +93,10 @@ def allocate_refunds(
     rounded one by one and leftover cents aren't handed out; an order worth nothing gets nulls.
     Order totals are aggregated and joined, where a window would put a huge order in one task.
     """
-    totals = sales.groupBy("order_id").agg(F.sum(exact.units("sales")).alias("order_units"))
+    totals = sales.groupBy("order_id").agg(exact.total("sales").alias("total_order_sales"))
     refunds = skew_join(returns.select(*RETURN_COLUMNS), totals, "order_id")
     lines = sales.select("order_id", *product_columns, "sales")
-    line, order, day = F.col("sales"), F.col("order_units"), utc_date("return_date")
+    line, order, day = F.col("sales"), F.col("total_order_sales"), utc_date("return_date")
     return skew_join(lines, refunds, "order_id", hot=hot).select(
         "order_id",
         *product_columns,
@@ -106,7 +106,7 @@ def allocate_refunds(
         "return_status",
         "refund_amount",
         line.alias("line_sales"),
-        exact.amount(order, exact.PLACES).alias("total_order_sales"),
+        order,
         exact.prorate(F.lit(1.0), line, order, places=4).alias("allocation_weight"),
         exact.prorate(F.col("refund_amount"), line, order, places=2).alias("allocated_refund"),
     )

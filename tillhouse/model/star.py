@@ -9,7 +9,7 @@ import threading
 from abc import ABC, abstractmethod
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -33,6 +33,8 @@ from tillhouse.sources.warehouse import Release
 Dimensions = tuple[Dimension, ...]
 
 _PARTIES = ("order_id", "customer_id", "vendor_id")
+_COUNTS = ("line_count", "quantity")
+_AMOUNTS = ("sales", "profit", "discount")
 
 
 class StarModel(ABC):
@@ -81,20 +83,20 @@ class StarModel(ABC):
 
 
 def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataFrame:
-    """Additive measures for each key, counting any ``copies``. Amounts are in exact units."""
-    terms = {"line_count": F.lit(1), "quantity": F.col("quantity")}
-    terms |= {f"{name}_units": exact.units(name) for name in ("sales", "profit", "discount")}
-    if "copies" in lines.columns:
-        terms = {name: _times_copies(term) for name, term in terms.items()}
-    measures = [F.sum(term).alias(name) for name, term in terms.items()]
+    """For each key, its ``line_count`` and its unrounded quantity, sales, profit and discount."""
+    measures = [F.sum(name).alias(name) for name in _COUNTS]
+    measures += [exact.total(name).alias(name) for name in _AMOUNTS]
     if count_orders:
         measures.append(F.count_distinct("order_id").alias("order_count"))
-    return lines.groupBy(*keys).agg(*measures)
+    return _weigh(lines.withColumn("line_count", F.lit(1))).groupBy(*keys).agg(*measures)
 
 
-def _times_copies(measure: Column) -> Column:
-    """Nearly every row has null ``copies``, meaning one, and skips the decimal multiplication."""
-    return F.when(F.isnull("copies"), measure).otherwise(measure * F.col("copies"))
+def _weigh(rows: DataFrame) -> DataFrame:
+    """Multiply each row's measures by its ``copies``, if it has any."""
+    if "copies" not in rows.columns:
+        return rows
+    counts = {name: F.col(name) * F.coalesce("copies", F.lit(1)) for name in _COUNTS}
+    return rows.withColumns(counts | {name: exact.times(name, "copies") for name in _AMOUNTS})
 
 
 class StoredModel(StarModel):
@@ -166,8 +168,7 @@ class DerivedModel(StarModel):
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         totals = sum_lines(self._with_copies(self.clean(TRANSACTIONS), PRODUCT), "order_id")
         orders = self._describe(self._with_copies(self._orders, VENDOR), *dimensions)
-        orders = skew_join(orders, totals, "order_id", hot=self.clean.hot(ORDERS))
-        return orders.withColumns({name: _times_copies(F.col(name)) for name in totals.columns[1:]})
+        return _weigh(skew_join(orders, totals, "order_id", hot=self.clean.hot(ORDERS)))
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
         orders = self._orders if VENDOR in dimensions else self._with_copies(self._orders, VENDOR)

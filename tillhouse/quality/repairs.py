@@ -92,6 +92,7 @@ def lossy_amounts(raw: EntityTables) -> DataFrame:
             for entity, sent in texts.items()
         )
         .filter(notation.isNotNull())
+        .withColumn("amount", parsing.parse_money(text))
         .groupBy(
             "entity",
             source_system(F.col("_source_file")).alias("source_system"),
@@ -99,7 +100,7 @@ def lossy_amounts(raw: EntityTables) -> DataFrame:
         )
         .agg(
             F.count("*").alias("row_count"),
-            exact.total(parsing.parse_money(text)).alias("amount_as_read"),
+            exact.rounded_total("amount").alias("amount_as_read"),
             F.min(text).alias("example"),
         )
     )

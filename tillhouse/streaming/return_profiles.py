@@ -40,7 +40,7 @@ def update_return_profiles(warehouse: Warehouse, max_files: int | None = None) -
             "order_id",
             "return_reason",
             F.lit(1).alias("returns"),
-            exact.units("refund_amount").alias("refund_units"),
+            F.col("refund_amount").alias("refunded"),
             (F.col("return_status") == "Approved").cast("int").alias("approved"),
             "return_date",
         ),
@@ -66,7 +66,7 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         .groupBy("customer_id")
         .agg(
             F.sum("returns").alias("total_returns"),
-            exact.amount(F.sum("refund_units"), exact.PLACES).alias("total_refund_value"),
+            exact.total("refunded").alias("total_refund_value"),
             F.count("*").alias("distinct_reason_count"),
             F.sum("approved").alias("approved_count"),
             F.max("return_date").alias("last_return_date"),
@@ -89,6 +89,8 @@ def _new_credits(owners: DataFrame, returns: DataFrame) -> DataFrame:
 
 def _add_up(returns: DataFrame, key: str) -> DataFrame:
     return returns.groupBy(key, "return_reason").agg(
-        *[F.sum(name).alias(name) for name in ("returns", "refund_units", "approved")],
+        F.sum("returns").alias("returns"),
+        exact.total("refunded").alias("refunded"),
+        F.sum("approved").alias("approved"),
         F.max("return_date").alias("return_date"),
     )

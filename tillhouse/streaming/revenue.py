@@ -26,12 +26,11 @@ from tillhouse.streaming.runs import cached, for_each_batch, interleave, raw_str
 LIVE_REVENUE = "live_revenue"
 
 _GRAIN = ["year", "month", "region"]
-_MEASURES = ["order_count", "sales_units", "total_quantity"]
 
 
 def live_revenue(warehouse: Warehouse) -> DataFrame:
     """Orders, sales and units for each UTC month and region, as of the last update."""
-    sales = exact.amount("sales_units").alias("total_sales")
+    sales = F.round("sales", 2).alias("total_sales")
     return _totals(warehouse).read().select(*_GRAIN, "order_count", sales, "total_quantity")
 
 
@@ -51,8 +50,7 @@ def update_revenue(warehouse: Warehouse, max_files: int | None = None) -> DataFr
 
 def _totals(warehouse: Warehouse) -> KeyedTable:
     schema = (
-        "year int, month int, region string, "
-        "order_count long, sales_units decimal(38,0), total_quantity long"
+        "year int, month int, region string, order_count long, sales double, total_quantity long"
     )
     return KeyedTable(warehouse, LIVE_REVENUE, _GRAIN, schema)
 
@@ -64,11 +62,15 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     affected = _affected_orders(customers, orders, lines, hot)
     with cached(skew_join(orders, affected, "order_id", "left_semi")) as affected_orders:
         difference = _difference(customers, affected_orders, lines, hot)
-        sums = [F.sum(measure).alias(measure) for measure in _MEASURES]
         changes = (
             union_all([totals.read(before=batch_id), difference.withColumn("is_new", F.lit(True))])
             .groupBy(*_GRAIN)
-            .agg(*sums, F.bool_or("is_new").alias("is_touched"))
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                exact.total("sales").alias("sales"),
+                F.sum("total_quantity").alias("total_quantity"),
+                F.bool_or("is_new").alias("is_touched"),
+            )
             .filter("is_touched")
         )
         totals.merge(changes.withColumn(DELETED, F.col("order_count") == 0), batch_id)
@@ -85,7 +87,7 @@ def _extend_logs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[
             .agg(F.count("*").alias("copies")),
             "lines": separate(batch, "lines")
             .groupBy("order_id")
-            .agg(F.sum(exact.units("sales")).alias("sales"), F.sum("quantity").alias("quantity")),
+            .agg(exact.total("sales").alias("sales"), F.sum("quantity").alias("quantity")),
         }
 
         def extend(name: str) -> DataFrame:
@@ -125,12 +127,12 @@ def _difference(
     sold = (
         _before_and_after(lines)
         .groupBy("order_id", "sign")
-        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+        .agg(exact.total("sales").alias("sales"), F.sum("quantity").alias("quantity"))
     )
     return placed.join(sold, ["order_id", "sign"]).select(
         *_GRAIN,
         sign.alias("order_count"),
-        (sign * F.col("copies") * F.col("sales")).alias("sales_units"),
+        (sign * exact.times("sales", "copies")).alias("sales"),
         (sign * F.col("copies") * F.col("quantity")).alias("total_quantity"),
     )
 
