@@ -6,7 +6,6 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import records
 from tillhouse.functions import exact
@@ -54,25 +53,25 @@ def test_multiples_and_differences_are_the_nearest_doubles(spark):
 
 
 def test_absurd_amounts_give_double_results_instead_of_failing(spark):
-    huge = F.lit(1e200)
+    huge = "1e200"
     row = spark.range(4).agg(
         exact.rounded_total(huge),
         exact.mean(huge),
-        exact.times(huge, F.lit(3)),
-        exact.difference(huge, F.lit(0.01)),
-        exact.percent(F.lit(1e14), F.lit(1e-8)),
-        exact.prorate(huge, huge, huge * 4, 2),
+        exact.times(huge, "3"),
+        exact.difference(huge, "0.01D"),
+        exact.percent("1e14", "1e-8"),
+        exact.prorate(huge, huge, "4e200", 2),
     )
     assert tuple(row.first()) == pytest.approx((4e200, 1e200, 3e200, 1e200, 1e24, 2.5e199))
 
 
 def test_nothing_to_sum_or_divide_by_gives_null(spark):
-    nothing = F.lit(None).cast("double")
+    nothing = "double(NULL)"
     row = spark.range(1).agg(
         exact.total(nothing),
         exact.mean(nothing),
-        exact.percent(F.lit(1), F.lit(0)),
-        exact.prorate(F.lit(5.0), F.lit(0.0), F.lit(0.0), 2),
+        exact.percent("1", "0"),
+        exact.prorate("5D", "0D", "0D", 2),
     )
     assert tuple(row.first()) == (None, None, None, None)
 
@@ -92,7 +91,7 @@ def test_prorating_is_exact_on_and_next_to_rounding_boundaries(spark):
         whole = generator.choice([2, 4, 8]) * part or 1.0
         cases += [(value, part, whole), (value, part, max(random_amount(generator), whole))]
     rows = spark.createDataFrame(cases, "value double, part double, whole double")
-    share = exact.prorate(F.col("value"), F.col("part"), F.col("whole"), 2)
+    share = exact.prorate("value", "part", "whole", 2)
     for row in records(rows.withColumn("share", share)):
         value, part, whole = (spelled(row[name]) for name in ("value", "part", "whole"))
         assert row["share"] == rounded(value * part / whole, 2), row

@@ -5,106 +5,111 @@ from that, by an error that depends on the order of addition and so on partition
 here computes with the decimals and returns the double nearest to the true result, which loses
 nothing up to 15 significant digits. So results can be fed back in, and ``round`` takes their halves
 away from zero. Amounts too large to have decimals get double arithmetic instead of an overflow.
-"""
 
-from decimal import Decimal
+Arguments are column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLACES = 8
-_CENTS_PER_MILLION = 1e8
+_UNIT = "0.00000001"
+_CENTS_PER_MILLION = "1e8"
 
 
-def total(amounts: Column | str) -> Column:
+def total(amounts: str) -> Column:
     """Aggregate: the unrounded sum of the non-null amounts, or null if there are none."""
-    return rounded_total(amounts, _PLACES)
+    return F.expr(_total(amounts, _PLACES))
 
 
-def rounded_total(amounts: Column | str, places: int = 2) -> Column:
-    """Aggregate: ``total``, rounded to 2 or more places."""
-    to_the_cent, odd_units = _sum(_column(amounts))
-    value = _decimal(to_the_cent) + odd_units * F.lit(Decimal(1).scaleb(-_PLACES))
-    exact = F.when(odd_units.isNotNull(), F.round(value, places).cast("double"))
-    return F.coalesce(exact, to_the_cent)
+def rounded_total(amounts: str) -> Column:
+    """Aggregate: ``total``, rounded to the cent."""
+    return F.expr(_total(amounts, 2))
 
 
-def mean(amounts: Column | str, places: int = 2, *, counts: str | None = None) -> Column:
+def mean(amounts: str, places: int = 2, *, counts: str | None = None) -> Column:
     """Aggregate: the rounded mean of the non-null amounts, or null if there are none.
 
     If the amounts are subtotals, ``counts`` says how many values each of them covers.
     """
-    to_the_cent, odd_units = _sum(_column(amounts))
-    count = F.sum(counts) if counts else F.count(amounts)
-    numerator = (_units(to_the_cent) + F.coalesce(odd_units, F.lit(0))) * 10 ** (places + 1)
-    return _divide(numerator, _units(count), places, F.try_divide(to_the_cent, count))
+    to_the_cent, odd_units = _sums(amounts)
+    count = f"sum({counts})" if counts else f"count({amounts})"
+    numerator = f"({_units(to_the_cent)} + coalesce({odd_units}, 0)) * {10 ** (places + 1)}"
+    return F.expr(_divide(numerator, _units(count), places, f"try_divide({to_the_cent}, {count})"))
 
 
-def times(amount: Column | str, count: Column | str) -> Column:
-    """An amount taken a whole number of times. A null count means once."""
-    amount, count = _column(amount), _column(count)
-    product = (_decimal(amount) * count.try_cast("decimal(14,0)")).cast("double")
-    return F.when(count != 1, F.coalesce(product, amount * count)).otherwise(amount)
+def percent(part: str, whole: str) -> Column:
+    """``100 * part / whole`` to 2 places, for amounts or counts; null if the whole is 0."""
+    estimate = f"try_divide(({part}) * 100D, {whole})"
+    return F.expr(_divide(f"{_units(part)} * 100000", _units(whole), 2, estimate))
 
 
-def difference(amount: Column | str, less: Column | str) -> Column:
-    """One amount less another."""
-    amount, less = _column(amount), _column(less)
-    return F.coalesce((_decimal(amount) - _decimal(less)).cast("double"), amount - less)
+def percent_of_totals(parts: str, wholes: str) -> Column:
+    """Aggregate: one unrounded total as a ``percent`` of another."""
+    return percent(_total(parts, _PLACES), _total(wholes, _PLACES))
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
-    """``100 * part / whole`` to 2 places, for amounts or counts; null if the whole is 0."""
-    part, whole = _column(part), _column(whole)
-    return _divide(_units(part) * 100_000, _units(whole), 2, F.try_divide(part * 100.0, whole))
+def times(amount: str, count: str) -> Column:
+    """An amount taken a whole number of times. A null count means once."""
+    product = f"double({_decimal(amount)} * try_cast({count} AS decimal(14, 0)))"
+    return F.expr(f"if({count} != 1, coalesce({product}, ({amount}) * ({count})), {amount})")
 
 
-def prorate(amount: Column, part: Column, whole: Column, places: int) -> Column:
+def difference(amount: str, less: str) -> Column:
+    """One amount less another."""
+    return F.expr(f"coalesce(double({_decimal(amount)} - {_decimal(less)}), {amount} - ({less}))")
+
+
+def prorate(amount: str, part: str, whole: str, places: int) -> Column:
     """``amount * part / whole``, rounded once; null if the whole is 0.
 
     This runs for every fact row, so long division is kept for the rows that need it: those whose
     estimate in doubles is large or lies close to a rounding boundary.
     """
-    estimate = amount * F.try_divide(part, whole)
-    scaled = estimate * 10.0**places
-    is_certain = (F.abs(scaled - F.rint(scaled)) < 0.499) & (F.abs(scaled) < 1e11)
-    numerator = F.try_multiply(_units(amount), _units(part))
-    divided = _divide(numerator, _units(whole) * 10 ** (_PLACES - places - 1), places, estimate)
-    return F.when(is_certain, F.rint(scaled) / 10.0**places).otherwise(divided)
+    estimate = f"({amount}) * try_divide({part}, {whole})"
+    scaled = f"{estimate} * 1e{places}"
+    is_certain = f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1e11"
+    numerator = f"try_multiply({_units(amount)}, {_units(part)})"
+    denominator = f"{_units(whole)} * {10 ** (_PLACES - places - 1)}"
+    divided = _divide(numerator, denominator, places, estimate)
+    return F.expr(f"if({is_certain}, rint({scaled}) / 1e{places}, {divided})")
+
 
+def _total(amounts: str, places: int) -> str:
+    to_the_cent, odd_units = _sums(amounts)
+    exact = f"double(round({odd_units} * {_UNIT} + {_decimal(to_the_cent)}, {places}))"
+    return f"coalesce({exact}, {to_the_cent})"
 
-def _sum(amount: Column) -> tuple[Column, Column]:
-    """Aggregates: the sum of the amounts' nearest cents, and of any units left over.
+
+def _sums(amounts: str) -> tuple[str, str]:
+    """The sum of the amounts' nearest cents, and that of the units left over, usually null.
 
     Summing wide decimals is slow. Whole millions, the cents below them and fractions of a cent
     each add up exactly as machine numbers.
     """
-    cents = F.rint(amount * 100.0)
-    small_change = cents % _CENTS_PER_MILLION
-    to_the_cent = (F.sum(cents - small_change) + F.sum(small_change.try_cast("long"))) / 100.0
-    left_over = (_decimal(amount) * 100 - cents.try_cast("long")) * 10 ** (_PLACES - 2)
-    return to_the_cent, F.sum(F.when(cents / 100.0 != amount, left_over.cast("long")))
+    cents = f"rint(({amounts}) * 100D)"
+    millions = f"rint({cents} / {_CENTS_PER_MILLION}) * {_CENTS_PER_MILLION}"
+    left_over = f"bigint({_units(amounts)} - try_cast({cents} AS bigint) * {10 ** (_PLACES - 2)}BD)"
+    return (
+        f"(sum({millions}) + sum(try_cast({cents} - {millions} AS bigint))) / 100D",
+        f"sum(if({cents} / 100D = {amounts}, NULL, {left_over}))",
+    )
 
 
-def _divide(numerator: Column, denominator: Column, places: int, estimate: Column) -> Column:
+def _divide(numerator: str, denominator: str, places: int, estimate: str) -> str:
     """Round the quotient of two whole numbers that are scaled to give it one spare digit.
 
     Integer division is exact, and the spare digit alone decides the rounding.
     """
-    scale = 10.0 ** (places + 1)
-    digits = F.when(F.abs(estimate) < 1e18 / scale, F.call_function("div", numerator, denominator))
-    return F.coalesce(F.round(digits, -1) / scale, F.round(estimate, places))
+    digits = f"if(abs({estimate}) < 1e{17 - places}, ({numerator}) DIV ({denominator}), NULL)"
+    return f"coalesce(round({digits}, -1) / 1e{places + 1}, round({estimate}, {places}))"
 
 
-def _decimal(amount: Column) -> Column:
+def _decimal(amount: str) -> str:
     """Null if the amount has more than 15 digits before the point."""
-    return amount.try_cast(f"decimal({15 + _PLACES},{_PLACES})")
+    return f"try_cast({amount} AS decimal({15 + _PLACES}, {_PLACES}))"
 
 
-def _units(amount: Column) -> Column:
+def _units(amount: str) -> str:
     """The amount as a whole number of hundred-millionths."""
-    return (_decimal(amount) * 10**_PLACES).cast(f"decimal({15 + _PLACES},0)")
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return f"cast({_decimal(amount)} * {10**_PLACES} AS decimal({15 + _PLACES}, 0))"

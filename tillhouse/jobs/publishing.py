@@ -104,11 +104,10 @@ def control_totals(warehouse: Warehouse, controls: Mapping[str, str | None]) ->
     """Read tables back by name: each one's ``row_count`` and the sum of its control column."""
 
     def tally(name: str) -> DataFrame:
-        column = F.col(controls[name]) if controls[name] else F.lit(None).cast("double")
         return warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            exact.total(column).alias("control_total"),
+            exact.total(controls[name] or "double(NULL)").alias("control_total"),
         )
 
     return union_all(map_concurrently(warehouse.spark, tally, controls))

@@ -25,15 +25,15 @@ def product_region_sales(model: StarModel) -> DataFrame:
     """
     variants = model.members(PRODUCT).groupBy(*_PRODUCT).agg(F.count("*").alias("copies"))
     ids = variants.groupBy("product_id").agg(F.sum("copies").alias("rows_of_id"))
-    catalog = skew_join(variants, ids, "product_id")
-    copies = F.col("copies") * F.col("rows_of_id")
+    copies = F.col("copies")
+    catalog = skew_join(variants, ids, "product_id").withColumn("copies", copies * ids.rows_of_id)
     return skew_join(model.regional_sales(PRODUCT), catalog, "product_id").select(
         *_PRODUCT,
         "region",
-        F.round(exact.times("sales", copies), 2).alias("total_sales"),
+        F.round(exact.times("sales", "copies"), 2).alias("total_sales"),
         (F.col("quantity") * copies).alias("total_quantity"),
         "order_count",
-        F.round(exact.times("profit", copies), 2).alias("total_profit"),
+        F.round(exact.times("profit", "copies"), 2).alias("total_profit"),
     )
 
 

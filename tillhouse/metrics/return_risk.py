@@ -90,8 +90,11 @@ def _correlations(counts: DataFrame, rate: float) -> dict[str, float | None]:
         return {}
     orders = F.col("orders")
     surprise = (F.col("returned") - orders * rate) ** 2 / (orders * (rate * (1 - rate)))
-    excess = exact.total(surprise - 1)
-    estimates = counts.groupBy("feature").agg(F.try_divide(excess, F.sum(orders - 1)))
+    estimates = (
+        counts.withColumn("excess", surprise - 1)
+        .groupBy("feature")
+        .agg(F.try_divide(exact.total("excess"), F.sum(orders - 1)))
+    )
     return dict(estimates.take(len(FEATURES)))
 
 

@@ -12,19 +12,18 @@ from tillhouse.operators.ranking import top
 
 def customer_return_history(model: StarModel) -> DataFrame:
     """The return profile of each known customer who has returned anything."""
-    returns, approved = F.sum("returns"), F.sum("approved")
     reasons = F.sort_array(F.collect_list("return_reason"))
     profiles = (
         _by_customer_and_reason(model)
         .groupBy("customer_id")
         .agg(
-            returns.alias("total_returns"),
+            F.sum("returns").alias("total_returns"),
             exact.rounded_total("refunded").alias("total_refund_value"),
             exact.mean("refunded", counts="returns").alias("avg_refund_per_return"),
             F.count("*").alias("distinct_reason_count"),
             F.concat_ws(", ", reasons).alias("return_reasons"),
-            approved.alias("approved_count"),
-            exact.percent(approved, returns).alias("approval_rate_pct"),
+            F.sum("approved").alias("approved_count"),
+            exact.percent("sum(approved)", "sum(returns)").alias("approval_rate_pct"),
             F.min("first_return_date").alias("first_return_date"),
             F.max("last_return_date").alias("last_return_date"),
         )
@@ -84,18 +83,17 @@ def product_return_impact(model: StarModel) -> DataFrame:
 
 def category_return_costs(model: StarModel) -> DataFrame:
     """Each category's allocated refunds against its sales. No category is a category too."""
-    sales = model.sales(PRODUCT).select("category", F.col("sales").alias("sold"))
-    refund = F.coalesce("allocated_refund", F.lit(0))
-    refunds = model.allocations(PRODUCT).select("category", refund.alias("refunded"))
-    sold, refunded = exact.total("sold"), F.coalesce(exact.total("refunded"), F.lit(0))
+    sales = model.sales(PRODUCT).select("category", "sales")
+    refunds = model.allocations(PRODUCT).select("category", "order_id", "allocated_refund")
     return (
         sales.unionByName(refunds, allowMissingColumns=True)
+        .fillna(0)
         .groupBy("category")
         .agg(
-            F.round(sold, 2).alias("total_sales"),
-            F.count("refunded").alias("return_line_count"),
-            F.round(refunded, 2).alias("total_allocated_refund"),
-            exact.percent(refunded, sold).alias("refund_share_pct"),
+            exact.rounded_total("sales").alias("total_sales"),
+            F.count("order_id").alias("return_line_count"),
+            exact.rounded_total("allocated_refund").alias("total_allocated_refund"),
+            exact.percent_of_totals("allocated_refund", "sales").alias("refund_share_pct"),
         )
     )
 

@@ -53,7 +53,7 @@ def segment_profitability(model: StarModel) -> DataFrame:
             F.count_distinct("customer_id").alias("customer_count"),
             exact.rounded_total("sales").alias("total_revenue"),
             exact.rounded_total("profit").alias("total_profit"),
-            exact.percent(exact.total("profit"), exact.total("sales")).alias("profit_margin_pct"),
+            exact.percent_of_totals("profit", "sales").alias("profit_margin_pct"),
             exact.mean("discount", 4, counts="line_count").alias("avg_discount"),
         )
     )

@@ -53,11 +53,12 @@ def vendor_product_performance(model: StarModel) -> DataFrame:
     figures = model.regional_sales(VENDOR, PRODUCT)
     figures = skew_join(figures, returns, ["vendor_id", "product_id"], "left")
     copies = F.col("vendor_copies") * F.col("product_copies")
-    return skew_join(skew_join(figures, vendors, "vendor_id"), products, "product_id").select(
+    named = skew_join(skew_join(figures, vendors, "vendor_id"), products, "product_id")
+    return named.withColumn("copies", copies).select(
         "vendor_id", "vendor_name", "product_id", "product_name", "brand", "region", "order_count",
-        F.round(exact.times("sales", copies), 2).alias("total_sales"),
+        F.round(exact.times("sales", "copies"), 2).alias("total_sales"),
         (F.col("quantity") * copies).alias("total_quantity"),
-        F.round(exact.times("profit", copies), 2).alias("total_profit"),
+        F.round(exact.times("profit", "copies"), 2).alias("total_profit"),
         F.coalesce("returns", F.lit(0)).alias("return_count"),
         F.coalesce("refunded", F.lit(0.0)).alias("total_allocated_refund"),
     )
@@ -66,7 +67,7 @@ def vendor_product_performance(model: StarModel) -> DataFrame:
 def return_concentration(vendor_products: DataFrame) -> DataFrame:
     """For each vendor, the product with the highest refunds and its share of them all."""
     refund = F.col("total_allocated_refund")
-    refunded = exact.total(refund)
+    refunded = exact.total("total_allocated_refund")
     worst = F.min_by("product_id", F.struct(-refund, "product_id"))
     return (
         vendor_products.select("vendor_id", "product_id", refund)
@@ -75,8 +76,10 @@ def return_concentration(vendor_products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("product_count"),
             F.count_if(refund > 0).alias("refunded_product_count"),
-            F.round(refunded, 2).alias("total_allocated_refund"),
+            refunded.alias("total_allocated_refund"),
             F.when(refunded != 0, worst).alias("top_product_id"),
-            exact.percent(F.max(refund), refunded).alias("top_share_pct"),
+            F.max(refund).alias("top_refund"),
         )
+        .withColumn("top_share_pct", exact.percent("top_refund", "total_allocated_refund"))
+        .drop("top_refund")
     )

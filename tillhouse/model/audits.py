@@ -69,29 +69,31 @@ def revenue_overstatement(model: StarModel, clean_customers: DataFrame) -> DataF
     copies = (
         union_all([
             clean_customers.select("customer_id", "region", F.lit(1).alias("naive")),
-            model.members(CUSTOMER).select("customer_id", "region", F.lit(1).alias("true")),
+            model.members(CUSTOMER).select("customer_id", "region", F.lit(1).alias("actual")),
         ])
         .groupBy("customer_id", "region")
-        .agg(F.count("naive").alias("naive"), F.count("true").alias("true"))
+        .agg(F.count("naive").alias("naive"), F.count("actual").alias("actual"))
     )
     spend = model.order_sales().groupBy("customer_id").agg(exact.total("sales").alias("spent"))
-    revenues = [exact.total(exact.times("spent", way)).alias(way) for way in ("naive", "true")]
+    ways = ("naive", "actual")
     return (
         spend.join(copies, "customer_id")
+        .withColumns({way: exact.times("spent", way) for way in ways})
         .groupBy("region")
-        .agg(*revenues)
+        .agg(*[exact.total(way).alias(way) for way in ways])
+        .withColumn("excess", exact.difference("naive", "actual"))
         .select(
             "region",
             F.round("naive", 2).alias("naive_revenue"),
-            F.round("true", 2).alias("true_revenue"),
-            exact.percent(exact.difference("naive", "true"), "true").alias("overstatement_pct"),
+            F.round("actual", 2).alias("true_revenue"),
+            exact.percent("excess", "actual").alias("overstatement_pct"),
         )
     )
 
 
 def refund_reconciliation(model: StarModel) -> DataFrame:
     """Each returned order's refunds beside what it sold for and what the bridge allocated."""
-    refunded, sold, allocated = F.col("refunded"), F.col("sold"), F.coalesce("allocated", F.lit(0))
+    refunded, sold = F.col("refunded"), F.col("sold")
     refunds = (
         model.returns()
         .groupBy("order_id")
@@ -111,11 +113,11 @@ def refund_reconciliation(model: StarModel) -> DataFrame:
         .when(refunded > sold, "over_refunded")
         .otherwise("allocated")
     )
-    return refunds.join(allocations, "order_id", "left").select(
+    return refunds.join(allocations, "order_id", "left").fillna(0, "allocated").select(
         "order_id",
         F.round(refunded, 2).alias("refunded"),
         F.round(sold, 2).alias("order_sales"),
-        F.round(allocated, 2).alias("allocated"),
-        F.round(exact.difference(refunded, allocated), 2).alias("unallocated"),
+        F.round("allocated", 2).alias("allocated"),
+        F.round(exact.difference("refunded", "allocated"), 2).alias("unallocated"),
         outcome.alias("outcome"),
     )

@@ -96,7 +96,7 @@ def allocate_refunds(
     totals = sales.groupBy("order_id").agg(exact.total("sales").alias("total_order_sales"))
     refunds = skew_join(returns.select(*RETURN_COLUMNS), totals, "order_id")
     lines = sales.select("order_id", *product_columns, "sales")
-    line, order, day = F.col("sales"), F.col("total_order_sales"), utc_date("return_date")
+    day = utc_date("return_date")
     return skew_join(lines, refunds, "order_id", hot=hot).select(
         "order_id",
         *product_columns,
@@ -105,10 +105,10 @@ def allocate_refunds(
         "return_reason",
         "return_status",
         "refund_amount",
-        line.alias("line_sales"),
-        order,
-        exact.prorate(F.lit(1.0), line, order, places=4).alias("allocation_weight"),
-        exact.prorate(F.col("refund_amount"), line, order, places=2).alias("allocated_refund"),
+        F.col("sales").alias("line_sales"),
+        "total_order_sales",
+        exact.prorate("1", "sales", "total_order_sales", 4).alias("allocation_weight"),
+        exact.prorate("refund_amount", "sales", "total_order_sales", 2).alias("allocated_refund"),
     )
 
 

@@ -20,7 +20,7 @@ def rejection_rates(verdicts: DataFrame, threshold_pct: float) -> DataFrame:
     return (
         verdicts.groupBy("entity", utc_date("_load_timestamp").alias("load_date"))
         .agg(F.count("*").alias("raw_rows"), F.count_if("has_any_failure").alias("rejected_rows"))
-        .withColumn("rejection_rate_pct", exact.percent(rejected, rows))
+        .withColumn("rejection_rate_pct", exact.percent("rejected_rows", "raw_rows"))
         .withColumn("is_alert", rejected * 100 > rows * Decimal(str(threshold_pct)))
     )
 
