@@ -39,6 +39,12 @@ def test_vendor_returns_repeat_for_each_region_unless_unrepeated(spark, tmp_path
     assert bag(metrics.kpi_vendor_returns(spark, folder)) == bag(expected)
 
 
+def test_return_costs_of_a_much_repeated_order_are_counted_not_paired(spark, tmp_path):
+    folder = write_raw_tables(tmp_path, orders=[{}] * 100_000, returns=[{"refund_amount": "2000"}])
+    impact = metrics.product_return_impact(spark, folder)
+    assert bag(impact) == bag([("P1", "Teapot", "Elm", "East", 10**10, 2e8, 0.02, 0.0)])
+
+
 def test_fraud_rules_fire_only_above_their_thresholds(spark):
     profiles = spark.createDataFrame(
         [

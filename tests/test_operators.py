@@ -95,12 +95,14 @@ def test_top_puts_nulls_last_and_numbers_ties_apart(spark):
     assert bag(top(rows, ascending("name"), 3)) == bag([(1, "B"), (2, "b"), (3, "b")])
 
 
-def test_copies_of_one_row_get_different_keys_from_many_tasks(skewed):
+def test_copies_of_one_row_get_different_keys_from_many_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(keys, "COPIES_PER_RUN", 100)
     copies = skewed.select("key")
-    keyed = keys.with_row_key(copies, "sk", copies_per_run=100)
+    keyed = keys.with_row_key(copies, "sk")
     assert len(bag(keyed, "sk")) == 150_000
     assert bag(keyed, "key") == bag(copies)
-    assert bag(keyed) == bag(keys.with_row_key(copies.repartition(3), "sk", copies_per_run=100))
+    assert bag(keyed) == bag(keys.with_row_key(copies.repartition(3), "sk"))
+    assert bag(keyed) == bag(keys.with_row_key(copies, "sk", has_hot_rows=False))
     with settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_task_share(keyed) < 0.05
 

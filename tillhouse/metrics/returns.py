@@ -69,13 +69,14 @@ def _by_customer_and_reason(model: StarModel) -> DataFrame:
 def product_return_impact(model: StarModel) -> DataFrame:
     """The refunds allocated to each product in each region."""
     regions = model.returned_orders(CUSTOMER).select("order_id", "region").distinct()
+    costed_lines = "if(allocated_refund IS NULL, 0, line_count)"
     return (
         skew_join(model.allocations(PRODUCT), regions, "order_id", hot=model.hot_in_sales)
         .groupBy("product_id", "product_name", "brand", "region")
         .agg(
-            F.count("*").alias("return_line_count"),
+            F.sum("line_count").alias("return_line_count"),
             exact.total("allocated_refund").alias("total_return_cost"),
-            exact.mean("allocated_refund").alias("avg_return_cost"),
+            exact.mean("allocated_refund", counts=costed_lines).alias("avg_return_cost"),
             exact.total("allocation_weight").alias("total_allocation_weight"),
         )
     )
@@ -84,14 +85,14 @@ def product_return_impact(model: StarModel) -> DataFrame:
 def category_return_costs(model: StarModel) -> DataFrame:
     """Each category's allocated refunds against its sales. No category is a category too."""
     sales = model.sales(PRODUCT).select("category", "sales")
-    refunds = model.allocations(PRODUCT).select("category", "order_id", "allocated_refund")
+    refunds = model.allocations(PRODUCT).select("category", "line_count", "allocated_refund")
     return (
         sales.unionByName(refunds, allowMissingColumns=True)
         .fillna(0)
         .groupBy("category")
         .agg(
             exact.rounded_total("sales").alias("total_sales"),
-            F.count("order_id").alias("return_line_count"),
+            F.sum("line_count").alias("return_line_count"),
             exact.rounded_total("allocated_refund").alias("total_allocated_refund"),
             exact.percent_of_totals("allocated_refund", "sales").alias("refund_share_pct"),
         )

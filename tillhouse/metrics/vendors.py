@@ -37,7 +37,7 @@ def vendor_product_performance(model: StarModel) -> DataFrame:
     returns = (
         skew_join(model.allocations(), order_vendors, "order_id", hot=model.hot_in_sales)
         .groupBy("vendor_id", "product_id")
-        .agg(F.count("*").alias("returns"), exact.total("allocated_refund").alias("refunded"))
+        .agg(F.sum("line_count").alias("lines"), exact.total("allocated_refund").alias("refunded"))
     )
     vendors = (
         model.members(VENDOR)
@@ -59,7 +59,7 @@ def vendor_product_performance(model: StarModel) -> DataFrame:
         F.round(exact.times("sales", "copies"), 2).alias("total_sales"),
         (F.col("quantity") * copies).alias("total_quantity"),
         F.round(exact.times("profit", "copies"), 2).alias("total_profit"),
-        F.coalesce("returns", F.lit(0)).alias("return_count"),
+        F.coalesce("lines", F.lit(0)).alias("return_count"),
         F.coalesce("refunded", F.lit(0.0)).alias("total_allocated_refund"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_sk, utc_date
+from tillhouse.operators.joins import HotKeys
 from tillhouse.operators.keys import with_member_key, with_row_key
 from tillhouse.operators.ranking import ascending, best_per_key
 
@@ -58,12 +59,12 @@ def dim_customers(clean_customers: DataFrame) -> DataFrame:
 
 def dim_products(clean_products: DataFrame) -> DataFrame:
     """Every clean product row with a key of its own. Repeated ids stay repeated."""
-    return with_row_key(clean_products.select(*PRODUCT.columns), PRODUCT.key)
+    return _every_row_keyed(clean_products, PRODUCT)
 
 
 def dim_vendors(clean_vendors: DataFrame) -> DataFrame:
     """Every clean vendor row with a key of its own. Repeated ids stay repeated."""
-    return with_row_key(clean_vendors.select(*VENDOR.columns), VENDOR.key)
+    return _every_row_keyed(clean_vendors, VENDOR)
 
 
 def dim_dates(clean_orders: DataFrame, clean_returns: DataFrame) -> DataFrame:
@@ -86,3 +87,8 @@ def dim_dates(clean_orders: DataFrame, clean_returns: DataFrame) -> DataFrame:
         F.dayofweek(day).alias("day_of_week"),
         (F.weekday(day) >= 5).alias("is_weekend"),
     )
+
+
+def _every_row_keyed(clean: DataFrame, dimension: Dimension) -> DataFrame:
+    has_hot_id = bool(HotKeys(clean).of(dimension.id))
+    return with_row_key(clean.select(*dimension.columns), dimension.key, has_hot_rows=has_hot_id)

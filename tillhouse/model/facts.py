@@ -4,9 +4,7 @@ Customer and vendor belong to the order, so they are looked up once per order, b
 multiplies orders by their lines.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -52,7 +50,7 @@ def fact_sales(
     lines = _with_key(clean, clean(TRANSACTIONS).select(*LINE_COLUMNS), PRODUCT, dim_products)
     rows = lines_with_orders(clean, lines, orders)
     day = utc_date("order_purchase_date")
-    return with_row_key(rows, "sales_sk").select(
+    return _keyed(clean, rows, "sales_sk", TRANSACTIONS, ORDERS, PRODUCTS).select(
         "sales_sk", "order_id", "customer_sk", "customer_id", "product_sk", "product_id",
         "vendor_sk", "vendor_id", date_sk(day).alias("order_date_sk"), day.alias("order_date_key"),
         "sales", "quantity", "discount", "profit",
@@ -74,32 +72,39 @@ def fact_returns(clean: CleanTables, dim_customers: DataFrame, dim_vendors: Data
     rows = _with_key(clean, rows, VENDOR, dim_vendors)
     rows = _with_key(clean, rows, CUSTOMER, dim_customers)
     day = utc_date("return_date")
-    return with_row_key(rows, "return_sk").select(
+    return _keyed(clean, rows, "return_sk", RETURNS, ORDERS).select(
         "return_sk", "order_id", "customer_sk", "customer_id", "vendor_sk", "vendor_id",
         date_sk(day).alias("return_date_sk"), day.alias("return_date_key"),
         "refund_amount", "return_reason", "return_status", "return_date",
     )
 
 
-def allocate_refunds(
-    returns: DataFrame,
-    sales: DataFrame,
-    hot: HotKeys,
-    product_columns: Sequence[str] = (PRODUCT.key, PRODUCT.id),
-) -> DataFrame:
+def refund_shares() -> dict[str, Column]:
+    """A line's share of its order's sales, and of a refund for that order.
+
+    Shares are rounded one by one and leftover cents aren't handed out. An order that is worth
+    nothing gives nulls.
+    """
+    return {
+        "allocation_weight": exact.prorate("1", "sales", "total_order_sales", 4),
+        "allocated_refund": exact.prorate("refund_amount", "sales", "total_order_sales", 2),
+    }
+
+
+def allocate_refunds(returns: DataFrame, sales: DataFrame, hot: HotKeys) -> DataFrame:
     """Spread each refund over the lines of its order in proportion to their sales.
 
-    A return names no product, so this is the only way to cost returns by product. Shares are
-    rounded one by one and leftover cents aren't handed out; an order worth nothing gets nulls.
+    A return names no product, so this is the only way to cost returns by product.
     Order totals are aggregated and joined, where a window would put a huge order in one task.
     """
     totals = sales.groupBy("order_id").agg(exact.total("sales").alias("total_order_sales"))
     refunds = skew_join(returns.select(*RETURN_COLUMNS), totals, "order_id")
-    lines = sales.select("order_id", *product_columns, "sales")
+    lines = sales.select("order_id", PRODUCT.key, PRODUCT.id, "sales")
     day = utc_date("return_date")
     return skew_join(lines, refunds, "order_id", hot=hot).select(
         "order_id",
-        *product_columns,
+        PRODUCT.key,
+        PRODUCT.id,
         date_sk(day).alias("return_date_sk"),
         day.alias("return_date_key"),
         "return_reason",
@@ -107,8 +112,7 @@ def allocate_refunds(
         "refund_amount",
         F.col("sales").alias("line_sales"),
         "total_order_sales",
-        exact.prorate("1", "sales", "total_order_sales", 4).alias("allocation_weight"),
-        exact.prorate("refund_amount", "sales", "total_order_sales", 2).alias("allocated_refund"),
+        *[share.alias(name) for name, share in refund_shares().items()],
     )
 
 
@@ -134,6 +138,12 @@ def deduplicated_sales(clean: CleanTables) -> DataFrame:
     )
 
 
+def _keyed(clean: CleanTables, rows: DataFrame, key: str, *sources: Entity) -> DataFrame:
+    """Give each fact row a key. Facts repeat in bulk only if one of their sources has a hot id."""
+    has_hot_id = any(clean.hot(entity).of(entity.key) for entity in sources)
+    return with_row_key(rows, key, has_hot_rows=has_hot_id)
+
+
 def _with_key(
     clean: CleanTables, rows: DataFrame, dimension: Dimension, members: DataFrame
 ) -> DataFrame:

@@ -7,6 +7,7 @@ yields the same rows straight from the clean tables without computing any key.
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from tillhouse.model.dimensions import (
 )
 from tillhouse.operators.execution import map_concurrently, materialize
 from tillhouse.operators.joins import HotKeys, is_small, skew_join
-from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS, VENDORS
+from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
 from tillhouse.quality.rules import Entity
 from tillhouse.sources.warehouse import Release
 
@@ -35,6 +36,7 @@ Dimensions = tuple[Dimension, ...]
 _PARTIES = ("order_id", "customer_id", "vendor_id")
 _COUNTS = ("line_count", "quantity")
 _AMOUNTS = ("sales", "profit", "discount")
+_SHARES = ("allocation_weight", "allocated_refund")
 
 
 class StarModel(ABC):
@@ -79,7 +81,10 @@ class StarModel(ABC):
 
     @abstractmethod
     def allocations(self, *dimensions: Dimension) -> DataFrame:
-        """The rows of the refund bridge. Its only dimension is the product."""
+        """The refund bridge, whose only dimension is the product.
+
+        A row stands for ``line_count`` equal rows, and holds the sums of their rounded shares.
+        """
 
 
 def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataFrame:
@@ -91,12 +96,14 @@ def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataF
     return _weigh(lines.withColumn("line_count", F.lit(1))).groupBy(*keys).agg(*measures)
 
 
-def _weigh(rows: DataFrame) -> DataFrame:
+def _weigh(
+    rows: DataFrame, counts: Sequence[str] = _COUNTS, amounts: Sequence[str] = _AMOUNTS
+) -> DataFrame:
     """Multiply each row's measures by its ``copies``, if it has any."""
     if "copies" not in rows.columns:
         return rows
-    counts = {name: F.col(name) * F.coalesce("copies", F.lit(1)) for name in _COUNTS}
-    return rows.withColumns(counts | {name: exact.times(name, "copies") for name in _AMOUNTS})
+    weighed = {name: F.expr(f"{name} * coalesce(copies, 1)") for name in counts}
+    return rows.withColumns(weighed | {name: exact.times(name, "copies") for name in amounts})
 
 
 class StoredModel(StarModel):
@@ -135,7 +142,8 @@ class StoredModel(StarModel):
 
     def allocations(self, *dimensions: Dimension) -> DataFrame:
         bridge = "bridge_return_products"
-        return self._describe(self._table(bridge), dimensions, self._hot(bridge))
+        rows = self._table(bridge).withColumn("line_count", F.lit(1))
+        return self._describe(rows, dimensions, self._hot(bridge))
 
     def _describe(self, rows: DataFrame, dimensions: Dimensions, hot: HotKeys) -> DataFrame:
         for dimension in dimensions:
@@ -184,20 +192,43 @@ class DerivedModel(StarModel):
         return self._describe(self._returned(ORDERS), *dimensions)
 
     def allocations(self, *dimensions: Dimension) -> DataFrame:
-        # Lines of unknown products take their share of a refund before they are dropped.
-        bridge = self._allocate(self.members(PRODUCT).select(*PRODUCT.columns))
-        return bridge.filter(F.col("product_name").isNotNull()) if dimensions else bridge
+        lines = self._with_copies(self._returned(TRANSACTIONS), PRODUCT)
+        refunds = self._refunds_to_allocate(lines)
+        if dimensions:
+            lines = self._describe(self._returned(TRANSACTIONS), PRODUCT)
+        pairs = skew_join(lines, refunds, "order_id", hot=self.hot_in_sales)
+        shares = _weigh(pairs, counts=["line_count"], amounts=[]).withColumns(facts.refund_shares())
+        return shares.withColumns({name: exact.times(name, "line_count") for name in _SHARES})
 
     def keyed_bridge(self) -> DataFrame:
         """The refund bridge exactly as it is published."""
-        return self._allocate(dim_products(self.clean(PRODUCTS)).select(PRODUCT.key, PRODUCT.id))
-
-    def _allocate(self, products: DataFrame) -> DataFrame:
+        keys = dim_products(self.clean(PRODUCTS)).select(PRODUCT.key, PRODUCT.id)
+        lines = facts.look_up(self.clean, self._returned(TRANSACTIONS), PRODUCT, keys)
         orders = self._as_facts(self._returned(ORDERS), (), VENDOR)
-        lines = facts.look_up(self.clean, self._returned(TRANSACTIONS), PRODUCT, products)
         sales = facts.lines_with_orders(self.clean, lines, orders)
         returns = facts.returns_with_parties(self.clean, orders)
-        return facts.allocate_refunds(returns, sales, self.hot_in_sales, products.columns)
+        return facts.allocate_refunds(returns, sales, self.hot_in_sales)
+
+    def _refunds_to_allocate(self, lines: DataFrame) -> DataFrame:
+        """Each order's different refunds, with how many bridge rows each makes of a line.
+
+        A repeated order repeats both its returns and its lines, so the bridge grows with the
+        square of its repeats. They are counted here rather than paired.
+        """
+        repeats = (
+            self._with_copies(self._returned(ORDERS), VENDOR)
+            .groupBy("order_id")
+            .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("repeats"))
+        )
+        lines = _weigh(lines, counts=[], amounts=["sales"])
+        sold = lines.groupBy("order_id").agg(exact.total("sales").alias("sold"))
+        refunds = self.clean(RETURNS).groupBy("order_id", "refund_amount").count()
+        return skew_join(refunds, sold.join(repeats, "order_id"), "order_id").select(
+            "order_id",
+            "refund_amount",
+            exact.times("sold", "repeats").alias("total_order_sales"),
+            F.expr("count * repeats * repeats").alias("line_count"),
+        )
 
     def _describe(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
         for dimension in dimensions:

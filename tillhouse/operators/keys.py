@@ -1,7 +1,7 @@
 """Surrogate keys that are unique by construction and the same on every run.
 
-A bare 64-bit hash starts to collide at a few billion rows, and a global row number changes with
-every load. Here a key's high bits are a hash bucket and its low bits count the rows within that
+A bare 64-bit hash starts to collide at a few billion rows, and a global row number takes a
+global sort. Here a key's high bits are a hash bucket and its low bits count the rows within that
 bucket in sorted order, so keys never collide and depend on neither row order nor partitioning.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MEMBER_COUNTER_BITS = 16
-_ROW_COUNTER_BITS = 32
+_ROW_COUNTER_BITS = 42
 COPIES_PER_RUN = 10_000
 
 
@@ -36,32 +36,36 @@ def with_member_key(
     return rows.select((start + position).alias(key), *members.columns)
 
 
-def with_row_key(rows: DataFrame, key: str, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+def with_row_key(rows: DataFrame, key: str, *, has_hot_rows: bool = True) -> DataFrame:
     """Add a leading ``key`` column that differs between any two rows, even identical ones.
 
-    Identical rows are counted before the shuffle and dealt out in runs, each with a bucket of its
-    own, so a row that is repeated billions of times is still numbered by many tasks.
+    Identical rows share a bucket, and so a task. With ``has_hot_rows`` they are counted before the
+    shuffle and dealt out again in runs after it, so that a row may be repeated billions of times.
+    That takes two more shuffles; the keys are the same either way.
     """
     columns = rows.columns
-    run_starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(copies_per_run))
-    runs = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .select("*", F.explode(run_starts).alias("_start"))
-        .select(
-            *columns,
-            F.least(F.col("_copies") - F.col("_start"), F.lit(copies_per_run)).alias("_size"),
-            _bucket(F.xxhash64(*columns, "_start"), _ROW_COUNTER_BITS).alias("_bucket"),
-        )
-    )
+    bucket = _bucket(F.xxhash64(*columns), _ROW_COUNTER_BITS)
     so_far = (
         Window.partitionBy("_bucket")
         .orderBy(*columns)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    numbered = runs.withColumn("_last", F.col("_bucket") + F.sum("_size").over(so_far))
-    keys = F.sequence(F.col("_last") - F.col("_size") + 1, F.col("_last"))
-    return numbered.select(F.explode(keys).alias(key), *columns)
+    if not has_hot_rows:
+        number = F.col("_bucket") + F.count("*").over(so_far)
+        return rows.withColumn("_bucket", bucket).select(number.alias(key), *columns)
+
+    first, last = F.col("_first"), F.col("_last")
+    run_starts = F.sequence(last - F.col("_copies") + 1, last, F.lit(COPIES_PER_RUN))
+    run = F.sequence(first, F.least(first + (COPIES_PER_RUN - 1), last))
+    return (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_bucket", bucket)
+        .withColumn("_last", F.col("_bucket") + F.sum("_copies").over(so_far))
+        .withColumn("_first", F.explode(run_starts))
+        .repartition("_first")
+        .select(F.explode(run).alias(key), *columns)
+    )
 
 
 def _bucket(bits: Column, counter_bits: int) -> Column:
