@@ -10,9 +10,6 @@ from tests.awkward import awkward_rows
 from tests.support import write_raw_tables
 from tillhouse.sources.warehouse import Warehouse
 
-# Tests run thousands of tiny plans, none for long enough to repay an optimizing compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.codegen.cache.maxEntries", "5000")

@@ -161,6 +161,14 @@ def test_a_hot_orders_lines_are_matched_by_many_tasks(warehouse, monkeypatch):
     assert max(bag(matches.select("_metadata.file_path")).values()) < 100
 
 
+def test_a_line_from_before_the_watermark_is_not_lost_silently(warehouse):
+    deliver(warehouse, orders=[{"day": 90}], transactions=[{"day": 90}])
+    update_sales_lines(warehouse)
+    deliver(warehouse, transactions=[{"day": 0}])
+    with pytest.raises(RuntimeError, match="missed 1 rows"):
+        update_sales_lines(warehouse)
+
+
 def test_a_line_stops_waiting_once_the_limit_has_passed(warehouse):
     deliver(warehouse, transactions=[{"order_id": "in time"}, {"order_id": "too late"}])
     assert update_sales_lines(warehouse).isEmpty()

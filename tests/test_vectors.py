@@ -70,7 +70,8 @@ def test_unusable_vectors_are_ignored_and_only_real_hits_returned(spark, warehou
     assert bag(search_index(warehouse, queries, dimension=2)) == expected
 
 
-def test_the_index_is_exact_when_every_cell_is_probed_and_crowded_ones_are_split(spark, warehouse):
+@pytest.mark.parametrize("queries_per_block", [1_000, 16], ids=["broadcast", "in blocks"])
+def test_the_index_is_exact_when_every_cell_is_probed(spark, warehouse, queries_per_block):
     documents, queries = topical_vectors(900, 1), topical_vectors(30, 2)
     build_index(warehouse, frame(spark, "doc_id", documents), dimension=16)
     hits = search_index(
@@ -78,7 +79,7 @@ def test_the_index_is_exact_when_every_cell_is_probed_and_crowded_ones_are_split
         frame(spark, "query_id", queries),
         min_probes=1_000,
         dimension=16,
-        queries_per_block=16,
+        queries_per_block=queries_per_block,
         documents_per_block=50,
     )
     assert bag(hits) == bag(brute_force(documents, queries, 5))

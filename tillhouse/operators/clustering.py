@@ -28,7 +28,10 @@ class Cells:
 
 
 def rough_anchors(vectors: DataFrame, k: int, row_count: int) -> np.ndarray:
-    """At most ``k`` anchors for the ``embedding`` column, fitted to a sample drawn in one scan."""
+    """At most ``k`` anchors for the ``embedding`` column, as a start for placing every row.
+
+    They are fitted to a sample that is drawn by hash, so that it is the same on every run.
+    """
     if not 1 <= k <= MAX_CELLS:
         raise ValueError(f"k must be from 1 to {MAX_CELLS}, so that anchors can be broadcast")
     hashed = vectors.select("embedding", F.xxhash64("embedding").alias("hash"))

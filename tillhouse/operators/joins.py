@@ -59,6 +59,8 @@ def skew_join(
     also on a hash of the key, which gives it a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else on
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
 
     def to_salt(side: HotKeys | None) -> list:
         return side.of(keys[0]) if side and side.are_possible and not is_small(right) else []

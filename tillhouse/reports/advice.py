@@ -9,10 +9,9 @@ from tillhouse.reports.text_models import TextModel
 REGION_ASSESSMENT = """
 WITH replies AS (
     SELECT *, ask_model(format_string(
-        'Judge in one sentence how healthy this region is.%n%nRegion: %s. Revenue: %s. Profit: %s.',
-        region,
-        string(total_revenue::decimal(38, 2)),
-        coalesce(string(total_profit::decimal(38, 2)), 'unknown')
+        'Judge in one sentence how healthy this region is.%n%n'
+        'Region: %s. Revenue: %.2f. Profit: %s.',
+        region, total_revenue, nvl2(total_profit, format_string('%.2f', total_profit), 'unknown')
     )) AS reply
     FROM {figures}
 )
@@ -24,10 +23,8 @@ VENDOR_RECOMMENDATION = """
 WITH replies AS (
     SELECT *, ask_model(format_string(
         'Advise in one sentence: continue with this vendor, renegotiate or drop it?%n%n'
-        'Vendor: %s. Sales: %s. Orders returned: %s%%.',
-        vendor_name,
-        string(total_sales::decimal(38, 2)),
-        string(return_rate_pct::decimal(38, 2))
+        'Vendor: %s. Sales: %.2f. Orders returned: %.2f%%.',
+        vendor_name, total_sales, return_rate_pct
     )) AS reply
     FROM {figures}
 )

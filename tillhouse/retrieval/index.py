@@ -21,6 +21,7 @@ from tillhouse.operators.neighbors import (
     QUERIES_PER_BLOCK,
     block_of,
     every_block,
+    search_in_place,
     search_tiles,
 )
 from tillhouse.retrieval.encoders import DIMENSION
@@ -71,43 +72,22 @@ def search_index(
     Distances are exact; a hit is missed only if its cell isn't probed. A query probes its
     ``min_probes`` nearest cells, and every cell within ``reach`` times the nearest one's squared
     distance (Chen et al., "SPANN", 2021). So a query inside a clear topic reads little, and one
-    between topics reads more rather than miss hits. A crowded or popular cell is cut into blocks.
+    between topics reads more rather than miss hits.
+
+    One block of probes is broadcast to where the cells lie. Beyond that, crowded or popular cells
+    are cut into blocks, and each pair of blocks becomes a bounded task.
     """
     release = warehouse.latest(INDEX)
     cells = release.read(_CELLS, _CELL_SCHEMA)
     queries = usable_vectors(queries, "query_id", dimension)
     # No stored cell is empty, so k probes always reach k documents if there are that many.
-    visits = materialize(probed_cells(queries, cells, max(k, min_probes), reach))
-    # One row for each visited cell, so at most MAX_CELLS rows.
-    blocks = (
-        visits.groupBy("cell")
-        .agg(F.ceil(F.count("*") / queries_per_block).alias("query_blocks"))
-        .join(cells, "cell")
-        .withColumn("blocks", F.ceil(F.col("documents") / documents_per_block))
-        .select("cell", "query_blocks", "blocks")
-        .toArrow()
-    )
-    visited = blocks["cell"].to_pylist()
-    blocks = F.broadcast(warehouse.spark.createDataFrame(blocks))
-    documents = (
-        release.read(_VECTORS, _VECTOR_SCHEMA)
-        .filter(F.col("cell").isin(visited))
-        .join(blocks, "cell")
-        .withColumn("block", block_of("doc_id", F.col("blocks")))
-        .withColumn("query_block", every_block(F.col("query_blocks")))
-    )
-    visits = (
-        visits.join(blocks, "cell")
-        .withColumn("block", every_block(F.col("blocks")))
-        .withColumn("query_block", block_of("query_id", F.col("query_blocks")))
-    )
-    tile = ["cell", "block", "query_block"]
-    return search_tiles(
-        documents.select("doc_id", "embedding", *tile),
-        visits.select("query_id", "embedding", *tile),
-        tile,
-        k,
-    )
+    visits = probed_cells(queries, cells, max(k, min_probes), reach)
+    documents = release.read(_VECTORS, _VECTOR_SCHEMA)
+    block = visits.limit(queries_per_block + 1).toArrow()
+    if len(block) > queries_per_block:
+        return _search_in_tiles(documents, cells, visits, k, queries_per_block, documents_per_block)
+    visited = F.col("cell").isin(block["cell"].unique().to_pylist())
+    return search_in_place(documents.filter(visited), block, "cell", k)
 
 
 def probed_cells(queries: DataFrame, cells: DataFrame, min_probes: int, reach: float) -> DataFrame:
@@ -131,3 +111,36 @@ def probed_cells(queries: DataFrame, cells: DataFrame, min_probes: int, reach: f
         return pa.array(chosen, pa.list_(pa.int32()))
 
     return queries.withColumn("cell", F.explode(near_cells("embedding")))
+
+
+def _search_in_tiles(
+    documents: DataFrame,
+    cells: DataFrame,
+    visits: DataFrame,
+    k: int,
+    queries_per_block: int,
+    documents_per_block: int,
+) -> DataFrame:
+    visits = materialize(visits)
+    # One row for each visited cell, so at most MAX_CELLS rows.
+    blocks = F.broadcast(
+        visits.groupBy("cell")
+        .agg(F.ceil(F.count("*") / queries_per_block).alias("query_blocks"))
+        .join(cells, "cell")
+        .withColumn("blocks", F.ceil(F.col("documents") / documents_per_block))
+        .select("cell", "query_blocks", "blocks")
+    )
+    tile = ["cell", "block", "query_block"]
+    documents = (
+        documents.join(blocks, "cell")
+        .withColumn("block", block_of("doc_id", F.col("blocks")))
+        .withColumn("query_block", every_block(F.col("query_blocks")))
+        .select("doc_id", "embedding", *tile)
+    )
+    visits = (
+        visits.join(blocks, "cell")
+        .withColumn("block", every_block(F.col("blocks")))
+        .withColumn("query_block", block_of("query_id", F.col("query_blocks")))
+        .select("query_id", "embedding", *tile)
+    )
+    return search_tiles(documents, visits, tile, k)

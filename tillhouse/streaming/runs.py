@@ -31,13 +31,19 @@ def separate(batch: DataFrame, name: str) -> DataFrame:
 
 
 def catch_up(warehouse: Warehouse, job: str, writer: DataStreamWriter) -> None:
-    """Process all input that the job's checkpoint doesn't cover yet, then stop."""
+    """Process all input that the job's checkpoint doesn't cover yet, then stop.
+
+    Spark silently drops rows that come behind a watermark. Here that is an error.
+    """
     checkpoint = warehouse.checkpoint(job)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError(f"{job} missed {dropped} rows that came out of order; rebuild it")
 
 
 def append_stream(warehouse: Warehouse, table: str, stream: DataFrame) -> None:

@@ -37,7 +37,8 @@ def update_sales_lines(warehouse: Warehouse, max_wait: timedelta = MAX_WAIT) ->
         delay = f"{int(MAX_DISORDER.total_seconds())} seconds"
         return union_all([rows, ticks]).withWatermark("_load_timestamp", delay).alias(name)
 
-    own_lane = one_lane("order_id", hot, LANES, F.hash("product_id", "sales", "_source_file"))
+    salt = F.hash("product_id", "sales", F.spark_partition_id())
+    own_lane = one_lane("order_id", hot, LANES, salt)
     lines = TRANSACTIONS.clean(raw(TRANSACTIONS)).select(
         "order_id", "product_id", "sales", "quantity", "_load_timestamp", own_lane.alias("lane")
     )
