@@ -51,11 +51,17 @@ def segment_profitability(model: StarModel) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            exact.rounded_total("sales").alias("total_revenue"),
-            exact.rounded_total("profit").alias("total_profit"),
-            exact.percent_of_totals("profit", "sales").alias("profit_margin_pct"),
+            exact.total("sales").alias("sales"),
+            exact.total("profit").alias("profit"),
             exact.mean("discount", 4, counts="line_count").alias("avg_discount"),
         )
+        .select(
+            "segment", "region", "order_count", "customer_count",
+            F.round("sales", 2).alias("total_revenue"),
+            F.round("profit", 2).alias("total_profit"),
+            exact.percent("profit", "sales").alias("profit_margin_pct"),
+            "avg_discount",
+        )
     )
 
 

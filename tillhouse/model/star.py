@@ -176,6 +176,8 @@ class DerivedModel(StarModel):
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         totals = sum_lines(self._with_copies(self.clean(TRANSACTIONS), PRODUCT), "order_id")
         orders = self._describe(self._with_copies(self._orders, VENDOR), *dimensions)
+        # Both sides grow with the orders, so neither is worth waiting for and broadcasting.
+        totals = totals.hint("merge")
         return _weigh(skew_join(orders, totals, "order_id", hot=self.clean.hot(ORDERS)))
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
