@@ -20,7 +20,7 @@ def update_product_vectors(
     """Encode and store the documents whose id is new or whose text has changed.
 
     Returns the whole store, with the ``action`` that this update took on each row: inserted,
-    updated or unchanged.
+    updated or unchanged. Ids that are missing from ``documents`` stay as they are.
     """
     store = product_vectors(warehouse)
     update = store.next_batch()
