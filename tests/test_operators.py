@@ -70,6 +70,31 @@ def test_a_key_that_is_hot_on_the_right_is_salted_too(spark, skewed, how, monkey
         assert largest_task_share(salted) < 0.12
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_each_side_s_hot_keys_are_salted_in_one_join(spark, how, monkeypatch):
+    """Key 0 is hot on the left, 1 on the right, 2 on both, and 3 was filtered from the right."""
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 1)
+    sizes = {0: (30_000, 1), 1: (1, 30_000), 2: (200, 200), 3: (5, 0), None: (50, 50), 9: (2, 2)}
+    left, right = (
+        spark.createDataFrame(
+            [(key, n) for key, counts in sizes.items() for n in range(counts[side])], ["key", name]
+        ).coalesce(1)
+        for side, name in enumerate(["left", "right"])
+    )
+    in_left, in_right = HotKeys(left), HotKeys(right)
+    in_left.of, in_right.of = lambda key: [0, 2], lambda key: [1, 2, 3]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        salted = skew_join(left, right, "key", how, hot=in_left, hot_on_right=in_right)
+        assert_same_rows(salted, left.join(right, "key", how))
+        assert largest_task_share(salted) < 0.08
+        assert final_plan(salted).count("Exchange hashpartitioning") == 2
+
+
+def test_null_is_never_a_hot_key(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 100_000)
+    assert HotKeys(skewed.withColumn("key", F.nullif("key", F.lit(0)))).of("key") == []
+
+
 def test_null_keys_never_match_but_survive_a_left_join(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, left int")
     right = spark.createDataFrame([(None, 3), ("a", 4), ("a", 5)], "key string, right int")
@@ -98,11 +123,11 @@ def test_top_puts_nulls_last_and_numbers_ties_apart(spark):
 def test_copies_of_one_row_get_different_keys_from_many_tasks(skewed, monkeypatch):
     monkeypatch.setattr(keys, "COPIES_PER_RUN", 100)
     copies = skewed.select("key")
-    keyed = keys.with_row_key(copies, "sk")
+    keyed = keys.with_row_key(copies, "sk", is_hot=F.col("key") == 0)
     assert len(bag(keyed, "sk")) == 150_000
     assert bag(keyed, "key") == bag(copies)
     assert bag(keyed) == bag(keys.with_row_key(copies.repartition(3), "sk"))
-    assert bag(keyed) == bag(keys.with_row_key(copies, "sk", has_hot_rows=False))
+    assert bag(keyed) == bag(keys.with_row_key(copies, "sk", is_hot=F.lit(True)))
     with settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_task_share(keyed) < 0.05
 

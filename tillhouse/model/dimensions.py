@@ -90,5 +90,5 @@ def dim_dates(clean_orders: DataFrame, clean_returns: DataFrame) -> DataFrame:
 
 
 def _every_row_keyed(clean: DataFrame, dimension: Dimension) -> DataFrame:
-    has_hot_id = bool(HotKeys(clean).of(dimension.id))
-    return with_row_key(clean.select(*dimension.columns), dimension.key, has_hot_rows=has_hot_id)
+    is_hot = HotKeys(clean).matches(dimension.id)
+    return with_row_key(clean.select(*dimension.columns), dimension.key, is_hot=is_hot)

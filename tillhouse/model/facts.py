@@ -4,6 +4,9 @@ Customer and vendor belong to the order, so they are looked up once per order, b
 multiplies orders by their lines.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,9 +142,9 @@ def deduplicated_sales(clean: CleanTables) -> DataFrame:
 
 
 def _keyed(clean: CleanTables, rows: DataFrame, key: str, *sources: Entity) -> DataFrame:
-    """Give each fact row a key. Facts repeat in bulk only if one of their sources has a hot id."""
-    has_hot_id = any(clean.hot(entity).of(entity.key) for entity in sources)
-    return with_row_key(rows, key, has_hot_rows=has_hot_id)
+    """Give each fact row a key. A fact repeats in bulk only if its id is hot in one of its sources."""
+    tests = [test for each in sources if (test := clean.hot(each).matches(each.key)) is not None]
+    return with_row_key(rows, key, is_hot=reduce(or_, tests) if tests else None)
 
 
 def _with_key(

@@ -26,7 +26,9 @@ def connected_components(
 
     ``edges`` has two columns of the same type, in either direction, with repeats allowed.
     """
-    links = _shortcut(_links(edges, *edges.columns), edges_per_shortcut)
+    links = materialize(_links(edges, *edges.columns))
+    full_slices = links.coalesce(links.count() // edges_per_shortcut + 1)
+    links = _shortcut(full_slices, edges_per_shortcut)
     while not _are_stars(links):
         links = _shortcut(_small_star(materialize(_large_star(links))), edges_per_shortcut)
     return links

@@ -1,16 +1,23 @@
 """Combine tables, without leaving a hot key to a single task."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 MAX_HOT_KEYS = 1_000
 
 # A table below this size has too few rows to hold up any task. Larger ones are sampled down to it.
 SAMPLE_BYTES = 4 * 2**20
 
+# A few columns tell rows apart well enough, and leave the others free to be pruned.
+_SALT_COLUMNS = 4
+_SALT_TYPES = (NumericType, StringType, DateType, TimestampType)
+_MIN_SIGHTINGS = 8
+
 
 class HotKeys:
     """The values that dominate a table's key columns, sampled when a join first needs them.
@@ -25,17 +32,25 @@ class HotKeys:
 
     @cached_property
     def are_possible(self) -> bool:
-        return _estimated_bytes(self._table) > SAMPLE_BYTES
+        return estimated_bytes(self._table) > SAMPLE_BYTES
+
+    def matches(self, key: str) -> Column | None:
+        """Whether a row's ``key`` is hot, or None if no value is."""
+        return F.col(key).isin(self.of(key)) if self.of(key) else None
 
     def _sample(self, key: str) -> list:
-        """The values that would each fill half a shuffle partition; at most ``MAX_HOT_KEYS``."""
+        """The values that would each fill half a shuffle partition; at most ``MAX_HOT_KEYS``.
+
+        Null joins nothing, so it is never among them.
+        """
         if not self.are_possible:
             return []
-        share = min(SAMPLE_BYTES / _estimated_bytes(self._table), 0.01)
+        share = min(SAMPLE_BYTES / estimated_bytes(self._table), 0.01)
         counts = self._table.select(key).sample(share, seed=0).groupBy(key).count()
         parts = min(2 * lane_count(self._table.sparkSession), MAX_HOT_KEYS)
         hot = counts.filter(F.col("count") * parts >= counts.agg(F.sum("count")).scalar())
-        return [row[key] for row in hot.collect()]
+        sure = hot.filter(F.col(key).isNotNull() & (F.col("count") >= _MIN_SIGHTINGS))
+        return [row[key] for row in sure.collect()]
 
 
 def skew_join(
@@ -51,7 +66,8 @@ def skew_join(
 
     A right side that Spark measures to be small is broadcast. Otherwise the keys that ``hot`` finds
     are salted: their left rows are dealt over lanes, and their right rows are copied to each lane.
-    ``hot_on_right`` does the reverse for inner and left joins.
+    ``hot_on_right`` does the reverse for inner and left joins on one key, in the same join. A key
+    that is hot on both sides is spread over a square of lanes.
 
     Any other skew is left to adaptive execution. That splits a partition only if both inputs come
     straight from a shuffle and nothing after the join relies on its partitioning, which fails
@@ -61,25 +77,68 @@ def skew_join(
     keys = [on] if isinstance(on, str) else on
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
+    key = keys[0]
+    hashed, left_lane, right_lane, matched = (
+        free_name(name, left, right) for name in ("key_hash", "left_lane", "right_lane", "matched")
+    )
+
+    def is_shuffled(side: HotKeys | None) -> bool:
+        return bool(side and side.are_possible and not is_small(right))
+
+    can_copy_left = how in ("inner", "left") and len(keys) == 1
+    in_left = hot.of(key) if is_shuffled(hot) else []
+    in_right = hot_on_right.of(key) if can_copy_left and is_shuffled(hot_on_right) else []
+    if in_right and how == "left":
+        # Copies that find no partner in their lane are dropped, so the key must surely have one.
+        present = right.filter(F.col(key).isin(in_right)).select(key).distinct()
+        in_right = [row[0] for row in present.collect()]
+
+    lanes = []
+    if in_left:
+        left, right = _salt(left, right, key, in_left, in_right, left_lane)
+        lanes.append(left_lane)
+    if in_right:
+        right, left = _salt(right, left, key, in_right, in_left, right_lane)
+        right = right.withColumn(matched, F.lit(True))
+        lanes.append(right_lane)
+    left_hash = right_hash = F.xxhash64(*keys, *lanes)
+    if how in ("left", "left_anti") and is_shuffled(hot):
+        left_hash = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(left_hash)
+    left, right = left.withColumn(hashed, left_hash), right.withColumn(hashed, right_hash)
+    joined = left.join(right, [hashed, *keys], how)
+    if in_right and how == "left":
+        joined = joined.filter(F.coalesce(matched, ~F.col(key).isin(in_right), F.lit(True)))
+    return joined.drop(hashed, matched, *lanes)
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, key: str, values: list, hot_in_copied: list, lane: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``dealt`` one lane, and each of ``copied`` all of them.
+
+    Unlike a random salt, a row's values and input partition are the same when a task is retried.
+    """
+    lanes = lane_count(dealt.sparkSession)
+    width = F.when(F.col(key).isin(hot_in_copied), math.isqrt(lanes - 1) + 1).otherwise(lanes)
+    is_hot = F.col(key).isin(values)
+    plain = [field.name for field in dealt.schema if isinstance(field.dataType, _SALT_TYPES)]
+    salt = F.xxhash64(F.spark_partition_id(), *map(_quoted, plain[:_SALT_COLUMNS]))
+    own = F.when(is_hot, F.pmod(salt, width).cast("int")).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
+    return dealt.withColumn(lane, own), copied.withColumn(lane, every)
+
 
-    def to_salt(side: HotKeys | None) -> list:
-        return side.of(keys[0]) if side and side.are_possible and not is_small(right) else []
+def free_name(wish: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{wish}"
+    while name.lower() in taken:
+        name += "_"
+    return name
 
-    if how in ("inner", "left") and to_salt(hot_on_right):
-        parts = [skew_join(right, left, on, hot=hot_on_right)]
-        if how == "left":
-            parts.append(skew_join(left, right.select(*keys).distinct(), on, "left_anti", hot=hot))
-        return union_all(parts).select(*dict.fromkeys([*keys, *left.columns, *right.columns]))
 
-    left_hash = right_hash = F.xxhash64(*keys)
-    if values := to_salt(hot):
-        lanes = lane_count(left.sparkSession)
-        # Unlike a random salt, a row's input partition is the same when its task is retried.
-        left_hash = F.xxhash64(*keys, one_lane(keys[0], values, lanes, F.spark_partition_id()))
-        right = right.withColumn("_lane", every_lane(keys[0], values, lanes))
-        right_hash = F.xxhash64(*keys, "_lane")
-    left, right = left.withColumn("_key_hash", left_hash), right.withColumn("_key_hash", right_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash", "_lane")
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def lane_count(spark: SparkSession) -> int:
@@ -106,8 +165,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcasting."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a stored table is that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -36,12 +36,12 @@ def with_member_key(
     return rows.select((start + position).alias(key), *members.columns)
 
 
-def with_row_key(rows: DataFrame, key: str, *, has_hot_rows: bool = True) -> DataFrame:
+def with_row_key(rows: DataFrame, key: str, *, is_hot: Column | None = None) -> DataFrame:
     """Add a leading ``key`` column that differs between any two rows, even identical ones.
 
-    Identical rows share a bucket, and so a task. With ``has_hot_rows`` they are counted before the
-    shuffle and dealt out again in runs after it, so that a row may be repeated billions of times.
-    That takes two more shuffles; the keys are the same either way.
+    This takes one shuffle, in which identical rows share a bucket and so a task. Rows that match
+    ``is_hot`` are counted before it and dealt out again in runs after it, so that they may be
+    repeated billions of times. The keys are the same either way.
     """
     columns = rows.columns
     bucket = _bucket(F.xxhash64(*columns), _ROW_COUNTER_BITS)
@@ -50,22 +50,27 @@ def with_row_key(rows: DataFrame, key: str, *, has_hot_rows: bool = True) -> Dat
         .orderBy(*columns)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    if not has_hot_rows:
+    if is_hot is None:
         number = F.col("_bucket") + F.count("*").over(so_far)
         return rows.withColumn("_bucket", bucket).select(number.alias(key), *columns)
 
-    first, last = F.col("_first"), F.col("_last")
-    run_starts = F.sequence(last - F.col("_copies") + 1, last, F.lit(COPIES_PER_RUN))
-    run = F.sequence(first, F.least(first + (COPIES_PER_RUN - 1), last))
-    return (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
+    first, last, copies = F.col("_first"), F.col("_last"), F.col("_copies")
+    counted = rows.filter(is_hot).groupBy(*columns).agg(F.count("*").alias("_copies"))
+    numbered = (
+        rows.filter(~is_hot.eqNullSafe(True))
+        .withColumn("_copies", F.lit(1))
+        .unionByName(counted)
         .withColumn("_bucket", bucket)
-        .withColumn("_last", F.col("_bucket") + F.sum("_copies").over(so_far))
-        .withColumn("_first", F.explode(run_starts))
+        .withColumn("_last", F.col("_bucket") + F.sum(copies).over(so_far))
+    )
+    run = F.sequence(first, F.least(first + (COPIES_PER_RUN - 1), last))
+    repeats = (
+        numbered.filter(copies > 1)
+        .withColumn("_first", F.explode(F.sequence(last - copies + 1, last, F.lit(COPIES_PER_RUN))))
         .repartition("_first")
-        .select(F.explode(run).alias(key), *columns)
+        .select(F.explode(run), *columns)
     )
+    return numbered.filter(copies == 1).select(last.alias(key), *columns).union(repeats)
 
 
 def _bucket(bits: Column, counter_bits: int) -> Column:
