@@ -7,8 +7,9 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from tests.support import records
+from tests.support import bag, records, write_raw_tables
 from tillhouse.functions import exact
+from tillhouse.plans import analysis, metrics, model
 
 
 def rounded(value: Fraction, places: int) -> float:
@@ -21,21 +22,25 @@ def spelled(value: float) -> Fraction:
 
 
 def random_amount(generator: random.Random) -> float:
-    places = generator.choice([0, 2, 2, 3, 8])
+    places = generator.choice([0, 2, 2, 3, 8, 9, 12, 15])
     return generator.randrange(10 ** generator.choice([1, 2, 4, 11])) / 10**places
 
 
 def test_totals_and_means_are_exact_and_round_halves_away_from_zero(spark):
     generator = random.Random(1)
     groups = [[1.005], [-1.005], [0.1] * 10, [0.01, 0.02], [1e15, 0.125, -1e15], [2.675, None]]
+    groups += [[10.004999999], [1e6, 0.004999999999999], [0.123456789012345] * 3, [1.5e-40]]
     for _ in range(500):
         groups.append([generator.choice([1, -1]) * random_amount(generator) for _ in range(4)])
     rows = [{"group": n, "value": value} for n, values in enumerate(groups) for value in values]
     results = spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(5).groupBy("group").agg(
-        exact.rounded_total("value").alias("total"), exact.mean("value").alias("mean")
+        exact.total("value").alias("unrounded"),
+        exact.rounded_total("value").alias("total"),
+        exact.mean("value").alias("mean"),
     )
     for row in records(results):
         values = [spelled(value) for value in groups[row["group"]] if value is not None]
+        assert row["unrounded"] == float(sum(values))
         assert row["total"] == rounded(sum(values), 2)
         assert row["mean"] == rounded(sum(values) / len(values), 2)
 
@@ -86,6 +91,7 @@ def test_percentages_round_only_once(spark):
 def test_prorating_is_exact_on_and_next_to_rounding_boundaries(spark):
     generator = random.Random(2)
     cases = [(100.0, 1.0, 3.0), (0.01, 1.0, 2.0), (2.01, 0.35, 0.7), (0.01, 1e6, 2e6 + 1e-8)]
+    cases += [(2.01, 3.5e-40, 7e-40), (2.01, 3.5e40, 7e40)]
     for _ in range(3_000):
         value, part = random_amount(generator), random_amount(generator)
         whole = generator.choice([2, 4, 8]) * part or 1.0
@@ -95,3 +101,20 @@ def test_prorating_is_exact_on_and_next_to_rounding_boundaries(spark):
     for row in records(rows.withColumn("share", share)):
         value, part, whole = (spelled(row[name]) for name in ("value", "part", "whole"))
         assert row["share"] == rounded(value * part / whole, 2), row
+
+
+def test_long_fractions_reach_the_queries_uncut(spark, tmp_path):
+    sales = {"East": "0.123456789", "West": "10.004999999", "North": "0.000000004"}
+    folder = write_raw_tables(
+        tmp_path,
+        customers=[{"customer_id": name, "region": name} for name in sales],
+        orders=[{"order_id": name, "customer_id": name} for name in sales],
+        transactions=[{"order_id": name, "sales": amount} for name, amount in sales.items()],
+        returns=[{"order_id": "North"}],
+    )
+    spend = bag(analysis.top_customers_by_spend(spark, folder), "region", "total_spend")
+    assert spend == bag([(name, float(amount)) for name, amount in sales.items()])
+    assert ("West", 10.0) in bag(metrics.revenue_by_region(spark, folder), "region", "total_sales")
+    shares = ("total_order_sales", "allocation_weight", "allocated_refund")
+    assert bag(model.bridge_return_products(spark, folder), *shares) == bag([(4e-9, 1.0, 10.0)])
+    assert bag(model.refund_reconciliation(spark, folder), "outcome") == bag([("over_refunded",)])

@@ -1,10 +1,13 @@
 """Exact decimal arithmetic on amounts that tables store as doubles.
 
-A double stands for the decimal that it prints as, to 8 places. Plain double arithmetic would drift
-from that, by an error that depends on the order of addition and so on partitioning. Each function
-here computes with the decimals and returns the double nearest to the true result, which loses
-nothing up to 15 significant digits. So results can be fed back in, and ``round`` takes their halves
-away from zero. Amounts too large to have decimals get double arithmetic instead of an overflow.
+A double stands for the decimal that it prints as, with all of its digits. Plain double arithmetic
+would drift from that, by an error that depends on the order of addition and so on partitioning.
+Each function here computes with the decimals and returns the double nearest to the true result,
+which loses nothing up to 15 significant digits. So results can be fed back in, and ``round`` takes
+their halves away from zero.
+
+Products and quotients are exact at any magnitude. Sums and differences are exact across the 37
+digits from 1e14 down to 1e-22; digits beyond those are added as doubles, and never cut off.
 
 Arguments are column names or SQL expressions.
 """
@@ -12,19 +15,21 @@ Arguments are column names or SQL expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLACES = 8
-_UNIT = "0.00000001"
+_DECIMAL = "decimal(37, 22)"
 _CENTS_PER_MILLION = "1e8"
 
 
 def total(amounts: str) -> Column:
     """Aggregate: the unrounded sum of the non-null amounts, or null if there are none."""
-    return F.expr(_total(amounts, _PLACES))
+    exact, estimate = _sums(amounts)
+    dust = f"sum(if({_is_whole_cents(amounts)}, 0D, {_dust(amounts)}))"
+    return F.expr(f"coalesce(double({exact}) + {dust}, {estimate})")
 
 
 def rounded_total(amounts: str) -> Column:
     """Aggregate: ``total``, rounded to the cent."""
-    return F.expr(_total(amounts, 2))
+    exact, estimate = _sums(amounts)
+    return F.expr(f"coalesce(double(round({exact}, 2)), {estimate})")
 
 
 def mean(amounts: str, places: int = 2, *, counts: str | None = None) -> Column:
@@ -32,32 +37,32 @@ def mean(amounts: str, places: int = 2, *, counts: str | None = None) -> Column:
 
     If the amounts are subtotals, ``counts`` says how many values each of them covers.
     """
-    to_the_cent, odd_units = _sums(amounts)
+    exact, estimate = _sums(amounts)
     count = f"sum({counts})" if counts else f"count({amounts})"
-    numerator = f"({_units(to_the_cent)} + coalesce({odd_units}, 0)) * {10 ** (places + 1)}"
-    return F.expr(_divide(numerator, _units(count), places, f"try_divide({to_the_cent}, {count})"))
+    denominator = f"{count} * 1e-{places + 1}BD"
+    return F.expr(_divide(exact, denominator, places, f"try_divide({estimate}, {count})"))
 
 
 def percent(part: str, whole: str) -> Column:
     """``100 * part / whole`` to 2 places, for amounts or counts; null if the whole is 0."""
-    estimate = f"try_divide(({part}) * 100D, {whole})"
-    return F.expr(_divide(f"{_units(part)} * 100000", _units(whole), 2, estimate))
-
-
-def percent_of_totals(parts: str, wholes: str) -> Column:
-    """Aggregate: one unrounded total as a ``percent`` of another."""
-    return percent(_total(parts, _PLACES), _total(wholes, _PLACES))
+    return prorate("100", part, whole, 2)
 
 
 def times(amount: str, count: str) -> Column:
     """An amount taken a whole number of times. A null count means once."""
-    product = f"double({_decimal(amount)} * try_cast({count} AS decimal(14, 0)))"
-    return F.expr(f"if({count} != 1, coalesce({product}, ({amount}) * ({count})), {amount})")
+    cents = f"rint(({amount}) * 100D) * ({count})"
+    product = f"try_cast(concat({_digits(amount)} * ({count}), 'e', {_power(amount)}) AS double)"
+    return F.expr(
+        f"CASE WHEN coalesce({count}, 1) = 1 THEN {amount}"
+        f" WHEN {_is_whole_cents(amount)} AND abs({cents}) < 1e15 THEN {cents} / 100D"
+        f" ELSE coalesce({product}, ({amount}) * ({count})) END"
+    )
 
 
 def difference(amount: str, less: str) -> Column:
     """One amount less another."""
-    return F.expr(f"coalesce(double({_decimal(amount)} - {_decimal(less)}), {amount} - ({less}))")
+    exact = f"double({_decimal(amount)} - {_decimal(less)}) + ({_dust(amount)} - {_dust(less)})"
+    return F.expr(f"coalesce({exact}, {amount} - ({less}))")
 
 
 def prorate(amount: str, part: str, whole: str, places: int) -> Column:
@@ -66,38 +71,33 @@ def prorate(amount: str, part: str, whole: str, places: int) -> Column:
     This runs for every fact row, so long division is kept for the rows that need it: those whose
     estimate in doubles is large or lies close to a rounding boundary.
     """
-    estimate = f"({amount}) * try_divide({part}, {whole})"
+    estimate = f"({amount}) * try_divide(double({part}), {whole})"
     scaled = f"{estimate} * 1e{places}"
     is_certain = f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1e11"
-    numerator = f"try_multiply({_units(amount)}, {_units(part)})"
-    denominator = f"{_units(whole)} * {10 ** (_PLACES - places - 1)}"
-    divided = _divide(numerator, denominator, places, estimate)
-    return F.expr(f"if({is_certain}, rint({scaled}) / 1e{places}, {divided})")
-
-
-def _total(amounts: str, places: int) -> str:
-    to_the_cent, odd_units = _sums(amounts)
-    exact = f"double(round({odd_units} * {_UNIT} + {_decimal(to_the_cent)}, {places}))"
-    return f"coalesce({exact}, {to_the_cent})"
+    numerator = f"{_digits(amount)} * {_digits(part)} * 1000"
+    shift = f"{_power(whole)} - {_power(amount)} - {_power(part)} + {2 - places}"
+    scale = f"try_cast(concat('1', repeat('0', least({shift}, 38))) AS decimal(38, 0))"
+    divided = _divide(numerator, f"try_multiply({_digits(whole)}, {scale})", places, estimate)
+    return F.expr(f"if({is_certain}, rint({scaled}) / 1e{places} + 0D, {divided})")
 
 
 def _sums(amounts: str) -> tuple[str, str]:
-    """The sum of the amounts' nearest cents, and that of the units left over, usually null.
+    """The sum as a decimal, which is null if it is too large for one, and as a double.
 
-    Summing wide decimals is slow. Whole millions, the cents below them and fractions of a cent
-    each add up exactly as machine numbers.
+    Summing wide decimals is slow. Whole millions and the cents below them add up exactly as machine
+    numbers, which leaves decimals to the few amounts that have a fraction of a cent.
     """
     cents = f"rint(({amounts}) * 100D)"
     millions = f"rint({cents} / {_CENTS_PER_MILLION}) * {_CENTS_PER_MILLION}"
-    left_over = f"bigint({_units(amounts)} - try_cast({cents} AS bigint) * {10 ** (_PLACES - 2)}BD)"
-    return (
-        f"(sum({millions}) + sum(try_cast({cents} - {millions} AS bigint))) / 100D",
-        f"sum(if({cents} / 100D = {amounts}, NULL, {left_over}))",
-    )
+    to_the_cent = f"(sum({millions}) + sum(try_cast({cents} - {millions} AS bigint))) / 100D"
+    fraction = f"{_decimal(amounts)} - {_decimal(f'{cents} / 100D')}"
+    left_over = f"coalesce(sum(if({_is_whole_cents(amounts)}, NULL, {fraction})), 0BD)"
+    exact = f"{_decimal(to_the_cent)} + {_decimal(left_over)}"
+    return exact, f"{to_the_cent} + double({left_over})"
 
 
 def _divide(numerator: str, denominator: str, places: int, estimate: str) -> str:
-    """Round the quotient of two whole numbers that are scaled to give it one spare digit.
+    """Round the quotient of two decimals that are scaled to give it one spare digit.
 
     Integer division is exact, and the spare digit alone decides the rounding.
     """
@@ -105,11 +105,28 @@ def _divide(numerator: str, denominator: str, places: int, estimate: str) -> str
     return f"coalesce(round({digits}, -1) / 1e{places + 1}, round({estimate}, {places}))"
 
 
+def _is_whole_cents(amount: str) -> str:
+    return f"rint(({amount}) * 100D) / 100D = {amount}"
+
+
 def _decimal(amount: str) -> str:
     """Null if the amount has more than 15 digits before the point."""
-    return f"try_cast({amount} AS decimal({15 + _PLACES}, {_PLACES}))"
+    return f"try_cast({amount} AS {_DECIMAL})"
+
+
+def _dust(amount: str) -> str:
+    """What a tiny amount has beyond the places of a decimal."""
+    return f"if(abs({amount}) < 1e-5, ({amount}) - double({_decimal(amount)}), 0D)"
+
+
+def _digits(amount: str) -> str:
+    """The amount's digits as a whole number of 17; times ten to ``_power`` it is the amount."""
+    return f"try_cast(replace(split_part({_scientific(amount)}, 'e', 1), '.') AS decimal(17, 0))"
+
+
+def _power(amount: str) -> str:
+    return f"(try_cast(split_part({_scientific(amount)}, 'e', 2) AS int) - 16)"
 
 
-def _units(amount: str) -> str:
-    """The amount as a whole number of hundred-millionths."""
-    return f"cast({_decimal(amount)} * {10**_PLACES} AS decimal({15 + _PLACES}, 0))"
+def _scientific(amount: str) -> str:
+    return f"format_string('%.16e', double({amount}))"

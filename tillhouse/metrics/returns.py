@@ -94,8 +94,10 @@ def category_return_costs(model: StarModel) -> DataFrame:
             exact.rounded_total("sales").alias("total_sales"),
             F.sum("line_count").alias("return_line_count"),
             exact.rounded_total("allocated_refund").alias("total_allocated_refund"),
-            exact.percent_of_totals("allocated_refund", "sales").alias("refund_share_pct"),
+            exact.total("sales").alias("sold"),
         )
+        .withColumn("refund_share_pct", exact.percent("total_allocated_refund", "sold"))
+        .drop("sold")
     )
 
 
