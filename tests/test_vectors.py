@@ -109,6 +109,25 @@ def test_the_index_finds_nine_in_ten_neighbours_of_vectors_without_topics(spark,
     assert (bag(hits, "query_id", "doc_id") & wanted).total() >= 0.9 * wanted.total()
 
 
+@pytest.mark.parametrize("cells_per_fit", [8_192, 128], ids=["one level", "two levels"])
+def test_a_large_index_holds_every_vector_and_finds_nine_in_ten(spark, warehouse, cells_per_fit):
+    documents, queries = topical_vectors(30_000, 1), topical_vectors(60, 2)
+    build_index(warehouse, frame(spark, "doc_id", documents), 16, cells_per_fit)
+    cells, asked = warehouse.read("index_cells"), frame(spark, "query_id", queries)
+    assert warehouse.read("index_vectors").count() == 30_000 and cells.count() > 128
+    hits = bag(search_index(warehouse, asked, dimension=16), "query_id", "doc_id")
+    wanted = bag([(hit[0], hit[2]) for hit in brute_force(documents, queries, 5)])
+    assert (hits & wanted).total() >= 0.9 * wanted.total()
+    whole, in_blocks = (probed_cells(asked, cells, MIN_PROBES, REACH, size) for size in (999, 100))
+    assert bag(whole, "query_id", "cell") == bag(in_blocks, "query_id", "cell")
+
+
+def test_cells_that_are_not_stable_in_time_are_an_error(spark):
+    vectors = frame(spark, "doc_id", np.random.default_rng(1).normal(size=(500, 2)).astype("f4"))
+    with pytest.raises(RuntimeError, match="not stable"):
+        fit_cells(vectors, 8, restless_share=0, max_passes=1)
+
+
 def test_cells_are_stable_and_distances_are_to_their_means(spark, data_dir):
     vectors = side_table(spark, data_dir, "doc_vectors")
     rows = retrieval.vector_index_cells(spark, data_dir).join(vectors, "doc_id").toArrow()

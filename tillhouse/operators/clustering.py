@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.vectors import from_matrix, squared_distances, to_matrix
-from tillhouse.operators.execution import materialize
 
-MAX_CELLS = 8_192
+# The anchors of one fit are broadcast. More cells take a second level.
+CELLS_PER_FIT = 8_192
 _CANDIDATES_PER_SEED = 4
-_SAMPLE_ROWS_PER_CELL = 40
-_SAMPLE_PASSES = 2
 _ROWS_PER_PRODUCT = 2_048
 
 
@@ -27,43 +25,27 @@ class Cells:
     centres: np.ndarray
 
 
-def rough_anchors(vectors: DataFrame, k: int, row_count: int) -> np.ndarray:
-    """At most ``k`` anchors for the ``embedding`` column, as a start for placing every row.
-
-    They are fitted to a sample that is drawn by hash, so that it is the same on every run.
-    """
-    if not 1 <= k <= MAX_CELLS:
-        raise ValueError(f"k must be from 1 to {MAX_CELLS}, so that anchors can be broadcast")
-    hashed = vectors.select("embedding", F.xxhash64("embedding").alias("hash"))
-    one_in = max(1, row_count // (k * _SAMPLE_ROWS_PER_CELL))
-    sample = materialize(hashed.filter(F.col("hash") % one_in == 0).distinct())
-    anchors = _seeds(sample, k)
-    if len(anchors) < k and one_in > 1:
-        # Most rows are copies, so the different vectors are few enough to take them all.
-        return rough_anchors(vectors, k, row_count=0)
-    for _ in range(_SAMPLE_PASSES if len(anchors) else 0):
-        anchors, _ = _refine(sample, anchors, anchors)
-    return anchors
-
-
 def fit_cells(
-    vectors: DataFrame, k: int, *, restless_share: float = 0.01, max_passes: int = 200
+    vectors: DataFrame, k: int, *, restless_share: float = 0.01, max_passes: int = 1_000
 ) -> Cells:
     """Divide the ``embedding`` column into at most ``k`` cells.
 
-    From rough anchors, Lloyd's iteration runs over all rows until no more than ``restless_share``
-    of them would move. A pass is one scan that returns a sum and a count for each cell.
+    Lloyd's iteration runs over all rows until no more than ``restless_share`` of them would move,
+    and it is an error if that takes over ``max_passes``. A pass is one scan that returns a sum and
+    a count for each cell.
     """
-    anchors = rough_anchors(vectors, k, vectors.count())
+    if not 1 <= k <= CELLS_PER_FIT:
+        raise ValueError(f"k must be from 1 to {CELLS_PER_FIT}, so that anchors can be broadcast")
+    anchors = _seeds(vectors, k)
     if not len(anchors):
         return Cells(anchors, anchors)
     centres, _ = _refine(vectors, anchors, anchors)
     for _ in range(max_passes):
         next_centres, moved_share = _refine(vectors, centres, anchors)
         if moved_share <= restless_share:
-            break
+            return Cells(anchors, centres)
         anchors, centres = centres, next_centres
-    return Cells(anchors, centres)
+    raise RuntimeError(f"The cells were not stable after {max_passes} passes")
 
 
 def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
@@ -94,9 +76,11 @@ def _cells_of(matrix: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.concatenate([block.argmin(axis=1) for block in anchor_distances(matrix, anchors)])
 
 
-def _seeds(sample: DataFrame, k: int) -> np.ndarray:
-    """Up to ``k`` different vectors, spread out by farthest-first choice among a few candidates."""
-    candidates = sample.orderBy("hash").limit(k * _CANDIDATES_PER_SEED).toArrow()
+def _seeds(vectors: DataFrame, k: int) -> np.ndarray:
+    """Up to ``k`` different vectors to start from: the farthest apart of those that hash lowest."""
+    hashed = vectors.select("embedding", F.xxhash64("embedding").alias("hash"))
+    lowest = hashed.select("hash").distinct().orderBy("hash").limit(k * _CANDIDATES_PER_SEED)
+    candidates = hashed.join(F.broadcast(lowest), "hash").distinct().toArrow().sort_by("hash")
     if not len(candidates):
         return np.empty((0, 0))
     matrix = to_matrix(candidates["embedding"].combine_chunks()).astype(np.float64)

@@ -1,21 +1,17 @@
 """A stored inverted-file index: a query is compared only with the cells nearest to it."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import from_matrix, to_matrix
-from tillhouse.operators.clustering import (
-    MAX_CELLS,
-    Cells,
-    anchor_distances,
-    assign_cells,
-    rough_anchors,
-)
+from tillhouse.operators.clustering import CELLS_PER_FIT, anchor_distances, assign_cells, fit_cells
 from tillhouse.operators.execution import materialize
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.neighbors import (
     ITEMS_PER_BLOCK,
     QUERIES_PER_BLOCK,
@@ -32,28 +28,62 @@ INDEX = "vector_index"
 MIN_PROBES = 8
 REACH = 2.0
 
+# Probing several cells makes up for the vectors that one more pass would still move.
+_RESTLESS_SHARE = 0.05
+
 _CELLS, _CELL_SCHEMA = "index_cells", "cell int, anchor array<double>, documents long"
 _VECTORS, _VECTOR_SCHEMA = "index_vectors", "doc_id long, embedding array<float>, cell int"
 
 
-def build_index(warehouse: Warehouse, documents: DataFrame, dimension: int = DIMENSION) -> None:
-    """Publish every usable ``(doc_id, embedding)``, sorted into about sqrt(n) cells."""
-    vectors, row_count = usable_vectors(documents, "doc_id", dimension), documents.count()
-    # Probing several cells makes up for a rough layout, so the anchors aren't refined further.
-    anchors = rough_anchors(vectors, min(max(1, math.isqrt(row_count)), MAX_CELLS), row_count)
-    numbers = np.arange(len(anchors), dtype=np.int32)
-    cells = pa.table({"cell": numbers, "anchor": from_matrix(anchors)})
-    # Rebalancing splits a crowded cell over several files; sorting lets a search skip row groups.
-    laid_out = (
-        assign_cells(vectors, Cells(anchors, anchors))
-        .drop("distance")
-        .hint("rebalance", "cell")
-        .sortWithinPartitions("cell")
-    )
+def build_index(
+    warehouse: Warehouse,
+    documents: DataFrame,
+    dimension: int = DIMENSION,
+    cells_per_fit: int = CELLS_PER_FIT,
+) -> None:
+    """Publish every usable ``(doc_id, embedding)``, sorted into about sqrt(n) cells at any n."""
+    vectors = usable_vectors(documents, "doc_id", dimension)
+    placed, layouts, first = [], [], 0
+    for rows, anchors in _divide(vectors, max(1, math.isqrt(documents.count())), cells_per_fit):
+        numbers = np.arange(first, first + len(anchors), dtype=np.int32)
+        layout = pa.table({"cell": numbers, "anchor": from_matrix(anchors)})
+        layouts.append(materialize(warehouse.spark.createDataFrame(layout)))
+        placed.append(rows.withColumn("cell", F.col("cell") + first))
+        first += len(anchors)
     with warehouse.release(INDEX) as release:
-        stored = release.write(_VECTORS, laid_out)
+        stored = release.write(_VECTORS, _by_cell(union_all(placed)))
         sizes = stored.groupBy("cell").agg(F.count("*").alias("documents"))
-        release.write(_CELLS, warehouse.spark.createDataFrame(cells).join(sizes, "cell"))
+        release.write(_CELLS, union_all(layouts).join(sizes, "cell"))
+
+
+def _divide(
+    vectors: DataFrame, k: int, cells_per_fit: int
+) -> Iterator[tuple[DataFrame, np.ndarray]]:
+    """Regions of the vectors, with about ``k`` cells in all: each one's rows by cell, and anchors.
+
+    If one fit can't give so many cells, the vectors are first divided coarsely, and each region is
+    divided in turn. Every fit is refined on all of its vectors.
+    """
+    is_coarse = k > cells_per_fit
+    count = min(math.ceil(2 * k / cells_per_fit), cells_per_fit) if is_coarse else k
+    cells = fit_cells(vectors, count, restless_share=_RESTLESS_SHARE)
+    placed = assign_cells(vectors, cells).drop("distance")
+    sizes = []
+    if is_coarse:
+        placed = materialize(_by_cell(placed))
+        sizes = sorted(placed.groupBy("cell").count().collect())
+    if len(sizes) < 2:
+        yield placed, cells.anchors
+        return
+    total = sum(size for _, size in sizes)
+    for region, size in sizes:
+        members = placed.filter(F.col("cell") == region).drop("cell")
+        yield from _divide(members, max(1, k * size // total), cells_per_fit)
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    """Rebalancing splits a crowded cell over several files; sorting lets a reader skip the rest."""
+    return rows.hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
 def search_index(
@@ -90,27 +120,51 @@ def search_index(
     return search_in_place(documents.filter(visited), block, "cell", k)
 
 
-def probed_cells(queries: DataFrame, cells: DataFrame, min_probes: int, reach: float) -> DataFrame:
-    """Each query once for each ``cell`` that it probes."""
+def probed_cells(
+    queries: DataFrame,
+    cells: DataFrame,
+    min_probes: int,
+    reach: float,
+    anchors_per_block: int = CELLS_PER_FIT,
+) -> DataFrame:
+    """Each query once for each ``cell`` that it probes. Anchors are broadcast a block at a time."""
+    blocks = math.ceil(cells.count() / anchors_per_block)
+    if blocks <= 1:
+        return _near_anchors(queries, cells, min_probes, reach).drop("gap")
+    parts = (cells.filter(F.col("cell") % blocks == block) for block in range(blocks))
+    near = union_all(
+        materialize(_near_anchors(queries, part, min_probes, reach).drop("embedding"))
+        for part in parts
+    )
+    by_gap, gap = Window.partitionBy("query_id").orderBy("gap"), F.col("gap")
+    is_probed = (F.rank().over(by_gap) <= min_probes) | (gap <= F.min(gap).over(by_gap) * reach)
+    probes = near.withColumn("is_probed", is_probed).filter("is_probed").select("query_id", "cell")
+    return queries.join(probes, "query_id")
+
+
+def _near_anchors(queries: DataFrame, cells: DataFrame, min_probes: int, reach: float) -> DataFrame:
+    """Each query with each ``cell`` that it would probe among these, and the ``gap`` to it."""
     layout = cells.select("cell", "anchor").toArrow().sort_by("cell")
     if not len(layout):
-        return queries.withColumn("cell", F.lit(0)).limit(0)
+        return queries.withColumns({"cell": F.lit(0), "gap": F.lit(0.0)}).limit(0)
     shared = queries.sparkSession.sparkContext.broadcast(
         (layout["cell"].to_numpy(), to_matrix(layout["anchor"].combine_chunks()))
     )
     last = min(min_probes, len(layout)) - 1
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<cell: int, gap: double>>")
     def near_cells(embeddings: pa.Array) -> pa.Array:
         numbers, anchors = shared.value
         chosen = []
-        for distances in anchor_distances(to_matrix(embeddings), anchors):
-            last_probed = np.partition(distances, last)[:, last]
-            limits = np.maximum(distances.min(axis=1) * reach, last_probed)
-            chosen += [numbers[is_near] for is_near in distances <= limits[:, None]]
-        return pa.array(chosen, pa.list_(pa.int32()))
+        for gaps in anchor_distances(to_matrix(embeddings), anchors):
+            limits = np.maximum(gaps.min(axis=1) * reach, np.partition(gaps, last)[:, last])
+            query, cell = np.nonzero(gaps <= limits[:, None])
+            probes = pa.StructArray.from_arrays([numbers[cell], gaps[query, cell]], ["cell", "gap"])
+            offsets = np.searchsorted(query, np.arange(len(gaps) + 1)).astype(np.int32)
+            chosen.append(pa.ListArray.from_arrays(offsets, probes))
+        return pa.concat_arrays(chosen)
 
-    return queries.withColumn("cell", F.explode(near_cells("embedding")))
+    return queries.select("*", F.inline(near_cells("embedding")))
 
 
 def _search_in_tiles(
@@ -122,7 +176,7 @@ def _search_in_tiles(
     documents_per_block: int,
 ) -> DataFrame:
     visits = materialize(visits)
-    # One row for each visited cell, so at most MAX_CELLS rows.
+    # Three numbers for each visited cell, of which a trillion vectors have a million.
     blocks = F.broadcast(
         visits.groupBy("cell")
         .agg(F.ceil(F.count("*") / queries_per_block).alias("query_blocks"))
