@@ -78,8 +78,8 @@ def crashing_after_append(table: str):
     """Crash a job right after it has stored a part of the table."""
     append = Warehouse.append
 
-    def append_then_crash(warehouse, name, rows, label):
-        append(warehouse, name, rows, label)
+    def append_then_crash(warehouse, name, rows, label, **options):
+        append(warehouse, name, rows, label, **options)
         if name == table:
             raise RuntimeError("simulated crash")
 
@@ -87,6 +87,20 @@ def crashing_after_append(table: str):
         yield
 
 
+def rows_read_by(spark, job) -> int:
+    """How many rows the tasks of a job read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    job()
+    stages = range(first, next_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB with every table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -134,7 +134,7 @@ def test_copies_of_one_row_get_different_keys_from_many_tasks(skewed, monkeypatc
 
 def test_keys_stay_unique_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(keys, "_ROW_COUNTER_BITS", 61)
-    monkeypatch.setattr(keys, "_MEMBER_COUNTER_BITS", 61)
+    monkeypatch.setattr(keys, "member_hash", lambda name: 2**63 - 1 - F.col(name) % 5 * 2**15)
     assert len(bag(keys.with_row_key(spark.range(500).union(spark.range(9)), "sk"), "sk")) == 509
     first = keys.with_member_key(spark.range(300), "id", "sk")
     later = keys.with_member_key(spark.range(300, 500), "id", "sk", taken=first)

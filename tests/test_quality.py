@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, raw_rows, records, write_raw_tables
 from tillhouse.plans import quality
 from tillhouse.quality import profiling
-from tillhouse.quality.entities import CUSTOMERS, ENTITIES, RETURNS
+from tillhouse.quality.entities import CUSTOMERS, ENTITIES, RETURNS, VENDORS
 
 # For each checked field, a made-up value that breaks its rule.
 BREAKING_VALUES = {
@@ -112,7 +112,7 @@ def test_lossy_notations_are_told_from_harmless_ones(spark, tmp_path):
     sales = ["$1,250.50", "USD 3", "(12.00)", "($3.00)", "2.4E3", "€18,90", None]
     folder = write_raw_tables(
         tmp_path,
-        transactions=[{"sales": text} for text in sales],
+        transactions=[{"sales": text} for text in sales] + [{"sales": "(9.00)", "quantity": "0"}],
         returns=[{"refund_amount": None, "amount": "1,5", "file": "returns_1.json"}],
     )
     assert bag(quality.lossy_amounts(spark, folder)) == bag([
@@ -137,3 +137,11 @@ def test_a_resent_file_has_the_same_records_in_any_order(spark, tmp_path):
     ]
     found = quality.resent_files(spark, write_raw_tables(tmp_path, vendors=vendors))
     assert bag(found) == bag([("vendors", "copy", "z", 2)])
+
+
+def test_files_that_differ_only_in_a_later_column_are_no_resend(spark, tmp_path):
+    folder = write_raw_tables(tmp_path)
+    vendors = raw_rows(VENDORS, [{"file": name, "day": day} for day, name in enumerate("abc")])
+    with_terms = vendors.append_column("terms", [["30", "60", "30"]])
+    pq.write_table(with_terms, tmp_path / "raw_vendors.parquet")
+    assert bag(quality.resent_files(spark, folder)) == bag([("vendors", "c", "a", 1)])

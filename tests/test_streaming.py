@@ -4,13 +4,25 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_rows
-from tests.support import assert_same_rows, bag, crashing_after_append, raw_rows, run_sql
+from tests.support import (
+    assert_same_rows,
+    bag,
+    crashing_after_append,
+    raw_rows,
+    rows_read_by,
+    run_sql,
+    settings,
+)
+from tillhouse.operators import joins
 from tillhouse.operators.joins import HotKeys
 from tillhouse.plans.statements import statement
 from tillhouse.quality.accounting import outcomes_by_file
-from tillhouse.quality.entities import ENTITIES
+from tillhouse.quality.additions import Additions
+from tillhouse.quality.entities import ENTITIES, RETURNS
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import harmonization
 from tillhouse.streaming.customers import live_customers, update_customers
 from tillhouse.streaming.rejection_alerts import update_rejection_alerts
@@ -57,6 +69,39 @@ def test_every_raw_row_ends_in_a_clean_table_or_the_quarantine(warehouse, expect
     assert_same_rows(outcomes_by_file(clean, quarantine), expected("outcomes_by_file"))
     log = warehouse.read("reconciliation_audit_log").dropna().drop("audit_timestamp")
     assert_same_rows(log, expected("reconciliation_audit_log"))
+    assert_same_rows(harmonization.expectation_history(warehouse), expected("expectation_history"))
+
+
+def test_a_replay_ends_like_a_fresh_run_with_the_additions_despite_a_crash(spark, warehouse):
+    additions = Additions(
+        codes={"region": {"E": "East"}, "order_status": {"cancelled": "canceled"}},
+        date_formats={"order_purchase_date": ["yyyy-MM-dd HH:mm:ss"]},
+        aliases={"refund_amount": ["RefundAmount"]},
+    )
+    order = {"order_status": " Cancelled", "order_purchase_date": "2018-03-01 10:20:30"}
+    customers = [{}, {"region": " e"}, {"region": " e"}, {"region": "E", "segment": "?"}]
+    deliver(warehouse, customers=customers, orders=[order])
+    renamed = spark.createDataFrame(raw_rows(RETURNS, [{"refund_amount": None}]))
+    warehouse.append("raw_returns", renamed.withColumn("refundamount", F.lit("$7")), "0")
+    with crashing_after_append("replayed_records"), pytest.raises(RuntimeError, match="crash"):
+        harmonization.replay_quarantine(warehouse, additions)
+    deliver(warehouse, customers=[{"region": "E", "day": 9}])
+    with pytest.raises(RuntimeError, match="interrupted"):
+        harmonization.harmonize(warehouse)
+
+    outcomes = harmonization.replay_quarantine(warehouse, additions)
+    assert bag(outcomes, "entity", "failed_before", "failed_after", "recovered") == bag([
+        ("customers", "region", "", True), ("customers", "region", "", True),
+        ("customers", "region,segment", "segment", False),
+        ("orders", "order_purchase_date,order_status", "", True),
+        ("returns", "refund_amount", "", True),
+    ])
+    again = harmonization.replay_quarantine(warehouse, additions)
+    assert bag(again, "recovered") == bag([(False,)])
+    assert bag(warehouse.read("clean_customers"), "region") == bag([("East",)] * 4)
+    assert bag(warehouse.read("clean_returns"), "refund_amount") == bag([(7.0,)])
+    assert bag(warehouse.read("rejected_records"), "affected_field") == bag([("segment",)])
+    assert bag(warehouse.read("reconciliation_audit_log"), "reconciliation_diff") == bag([(0,)] * 6)
 
 
 def test_a_batch_that_was_written_but_not_committed_is_not_appended_twice(warehouse, tmp_path):
@@ -66,6 +111,7 @@ def test_a_batch_that_was_written_but_not_committed_is_not_appended_twice(wareho
         record.unlink()
     harmonization.update_quarantine(warehouse)
     assert warehouse.read("rejected_records").count() == 1
+    assert bag(harmonization.expectation_history(warehouse), "failed_count") == bag([(0,), (1,)])
 
 
 @pytest.mark.parametrize(
@@ -118,6 +164,32 @@ def test_a_customer_keeps_their_key_and_only_better_rows_are_written(warehouse):
     assert live_customers(warehouse).history().count() == 3
 
 
+def test_ids_whose_hashes_nearly_collide_get_the_same_keys_in_either_order(spark):
+    ids, keys = ["KW-001162771", "KW-018662483"], []
+    for arrivals in (ids, reversed(ids)):
+        warehouse = Warehouse.temporary(spark)
+        for customer_id in arrivals:
+            deliver(warehouse, customers=[{"customer_id": customer_id}])
+            customers = update_customers(warehouse)
+        keys.append(bag(customers, "customer_id", "customer_sk"))
+    assert keys[0] == keys[1]
+
+
+def test_a_one_row_batch_reads_little_of_the_stored_history(spark, warehouse):
+    size, number = 100_000, F.col("id").cast("string")
+    for entity in ENTITIES[:3]:
+        (row,) = raw_rows(entity, [{}]).to_pylist()
+        values = {name: F.lit(value).cast("string") for name, value in row.items()}
+        values |= {name: number for name in ("order_id", "customer_id") if name in row}
+        values["_load_timestamp"] = F.lit(row["_load_timestamp"])
+        warehouse.append(entity.raw_table, spark.range(size).withColumns(values).drop("id"), "0")
+    update_revenue(warehouse)
+    deliver(warehouse, customers=[{"customer_id": "77", "region": "West", "day": 1}])
+    assert 0 < rows_read_by(spark, lambda: update_revenue(warehouse)) < 0.1 * 3 * size
+    counts = bag(update_revenue(warehouse), "region", "order_count")
+    assert counts == bag([("East", size - 1), ("West", 1)])
+
+
 def test_revenue_waits_for_its_customer_and_follows_them_to_a_new_region(warehouse):
     deliver(warehouse, orders=[{}], transactions=[{}, {}])
     assert update_revenue(warehouse).isEmpty()
@@ -149,24 +221,28 @@ def test_lines_match_orders_across_batches_and_the_last_ones_are_released(wareho
     assert_same_rows(close_sales_lines(warehouse), expected("sales_lines"))
 
 
-def test_a_hot_orders_lines_are_matched_by_many_tasks(warehouse, monkeypatch):
-    lines = [{"sales": str(n)} for n in range(200)]
-    deliver(warehouse, transactions=lines)
-    with monkeypatch.context() as patch:
-        patch.setattr(HotKeys, "_sample", lambda self, key: ["O1"])
-        update_sales_lines(warehouse)
-    deliver(warehouse, orders=[{"day": 1}], transactions=lines)
-    matches = update_sales_lines(warehouse)
-    assert bag(matches, "sales") == bag([(float(n),) for n in range(200)] * 2)
-    assert max(bag(matches.select("_metadata.file_path")).values()) < 100
-
-
-def test_a_line_from_before_the_watermark_is_not_lost_silently(warehouse):
-    deliver(warehouse, orders=[{"day": 90}], transactions=[{"day": 90}])
+def test_an_order_that_turns_hot_later_is_matched_by_many_tasks(spark, warehouse, monkeypatch):
+    deliver(warehouse, orders=[{}], transactions=[{"sales": "0"}])
     update_sales_lines(warehouse)
-    deliver(warehouse, transactions=[{"day": 0}])
-    with pytest.raises(RuntimeError, match="missed 1 rows"):
-        update_sales_lines(warehouse)
+    deliver(warehouse, transactions=[{"sales": str(n), "day": 1} for n in range(1, 400)])
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 0)
+    monkeypatch.setattr(HotKeys, "_sample", lambda self, key: ["O1"])
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        matches = update_sales_lines(warehouse)
+    assert bag(matches, "sales") == bag([(float(n),) for n in range(400)])
+    assert max(bag(matches.select("_metadata.file_path")).values()) < 200
+
+
+def test_rows_that_come_far_out_of_order_are_still_matched(warehouse):
+    deliver(warehouse, orders=[{"day": 10}, {"day": 90}], transactions=[{"order_id": "O2"}])
+    assert bag(update_sales_lines(warehouse), "order_id", "matched") == bag([("O2", False)])
+    deliver(warehouse, orders=[{"order_id": "O2", "day": 3}], transactions=[{}, {"order_id": "O3"}])
+    lines = bag(update_sales_lines(warehouse), "order_id", "matched")
+    assert lines == bag([("O1", True), ("O2", True), ("O3", False)])
 
 
 def test_a_line_stops_waiting_once_the_limit_has_passed(warehouse):

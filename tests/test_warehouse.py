@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag
 from tillhouse.operators.execution import materialize
 from tillhouse.sources.folders import scratch_folder
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.keyed import BatchLog, KeyedTable
 
 
 def test_appending_a_part_again_adds_nothing_and_new_columns_widen_the_table(spark, warehouse):
@@ -68,6 +68,15 @@ def test_a_keyed_table_follows_a_dictionary_through_replays_and_compactions(spar
     assert table.history().count() == len(states[-1])
 
 
+def test_a_log_is_found_by_key_from_few_parts_however_many_batches_it_has(spark, warehouse):
+    log, wanted = BatchLog(warehouse, "visits", "id", fan_in=2), spark.range(2, 3)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5]:
+        view = log.extend(spark.range(batch_id).withColumn("batch", F.lit(batch_id)), batch_id)
+    found = view.matching(wanted)
+    assert bag(found) == bag([(2, 3, False), (2, 4, False), (2, 5, True)])
+    assert sum("visits" in file for file in found.inputFiles()) == 2
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     (file,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

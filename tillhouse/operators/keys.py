@@ -1,8 +1,8 @@
 """Surrogate keys that are unique by construction and the same on every run.
 
-A bare 64-bit hash starts to collide at a few billion rows, and a global row number takes a
-global sort. Here a key's high bits are a hash bucket and its low bits count the rows within that
-bucket in sorted order, so keys never collide and depend on neither row order nor partitioning.
+A bare 64-bit hash starts to collide at a few billion rows, and a global row number takes a global
+sort. Here a key's high bits are a hash bucket, and its low bits are settled among the few rows of
+that bucket, so keys never collide and depend on neither row order nor partitioning.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,27 +13,42 @@ _ROW_COUNTER_BITS = 42
 COPIES_PER_RUN = 10_000
 
 
+def member_hash(*ids: str) -> Column:
+    """63 bits that follow from a member's id."""
+    return F.xxhash64(*ids).bitwiseAND(2**63 - 1)
+
+
 def with_member_key(
     members: DataFrame, member_id: str, key: str, taken: DataFrame | None = None
 ) -> DataFrame:
     """Add a leading ``key`` column to rows that are unique by ``member_id``.
 
-    The key follows from the id, so it outlives changes to the other columns. ``taken`` holds
-    keys that earlier members were given; they aren't handed out again.
+    The key is the id's ``member_hash``, so it outlives changes to the other columns. Only if
+    another member has that very key does it move on to the next free one. ``taken`` holds keys that
+    earlier members were given.
     """
-    rows = members.withColumn("_bucket", _bucket(F.xxhash64(member_id), _MEMBER_COUNTER_BITS))
-    start = F.col("_bucket")
+    rows = members.withColumn("_bucket", _bucket(member_hash(member_id), _MEMBER_COUNTER_BITS))
+    in_use = F.array().cast("array<long>")
     if taken is not None:
-        last_taken = (
+        neighbours = (
             taken.select(key, _bucket(F.col(key), _MEMBER_COUNTER_BITS).alias("_bucket"))
             .join(rows, "_bucket", "left_semi")
             .groupBy("_bucket")
-            .agg(F.max(key).alias("_last_taken"))
+            .agg(F.collect_set(key).alias("_taken"))
         )
-        rows = rows.join(last_taken, "_bucket", "left")
-        start = F.coalesce("_last_taken", "_bucket")
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(member_id))
-    return rows.select((start + position).alias(key), *members.columns)
+        rows, in_use = rows.join(neighbours, "_bucket", "left"), F.coalesce("_taken", in_use)
+
+    def claim(used: Column, wish: Column) -> Column:
+        start, size = F.col("_bucket"), F.lit(2**_MEMBER_COUNTER_BITS)
+        steps = F.sequence(F.lit(0), F.size(used))
+        probes = F.transform(steps, lambda step: start + F.pmod(wish - start + step, size))
+        return F.array_append(used, F.array_except(probes, used)[0])
+
+    in_turn = Window.partitionBy("_bucket").orderBy(member_id)
+    claimed = F.aggregate("_wishes", in_use, claim)
+    return rows.withColumn("_wishes", F.collect_list(member_hash(member_id)).over(in_turn)).select(
+        F.element_at(claimed, -1).alias(key), *members.columns
+    )
 
 
 def with_row_key(rows: DataFrame, key: str, *, is_hot: Column | None = None) -> DataFrame:

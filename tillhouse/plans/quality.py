@@ -1,5 +1,7 @@
 """Queries that review, clean and quarantine the raw tables."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.inputs import clean_tables, raw_tables, side_table
@@ -51,7 +53,7 @@ def lossy_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier file's records under a new name."""
-    return repairs.resent_files(raw_tables(spark, data_dir))
+    return repairs.resent_files(cache(lambda entity: read_table(spark, data_dir, entity.raw_table)))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.quality.entities import (
     RETURN_ALIASES,
     RETURNS,
 )
-from tillhouse.quality.rules import LINEAGE, Entity, EntityTables
+from tillhouse.quality.rules import LINEAGE, SURPLUS, Entity, EntityTables
 
 # The coded fields of each entity, with the source columns that they are read from.
 _CODED_FIELDS = {
@@ -43,7 +43,7 @@ def _profile(entity: str, raw: DataFrame) -> DataFrame:
             F.theta_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
         )
 
-    profile = raw.agg(F.array(*map(measures, _data_columns(raw))).alias("columns"))
+    profile = raw.agg(F.array(*map(measures, data_columns(raw))).alias("columns"))
     return profile.select(F.lit(entity).alias("entity"), F.inline("columns"))
 
 
@@ -54,31 +54,39 @@ def schema_drift(tables: Mapping[str, DataFrame], arrivals: DataFrame) -> DataFr
     ``modified_at``. Rows are reduced to counts per file before anything is shuffled.
     """
     arrivals = arrivals.select(F.col("path").alias("_source_file"), "modified_at")
-    per_file = union_all(
-        raw.groupBy("_source_file").agg(
-            F.lit(entity).alias("entity"),
-            F.count("*").alias("records"),
-            F.map_from_arrays(
-                F.lit(_data_columns(raw)),
-                F.array(*[F.count(quoted(name)) for name in _data_columns(raw)]),
-            ).alias("filled"),
-        )
+    counts = union_all(_value_counts(entity, raw) for entity, raw in tables.items())
+    sizes = union_all(
+        raw.agg(F.lit(entity).alias("entity"), F.count("*").alias("records"))
         for entity, raw in tables.items()
     )
-    has_values = F.col("values") > 0
-    first = F.min(F.when(has_values, F.struct("modified_at", "_source_file")))
     return (
-        per_file.join(arrivals, "_source_file")
-        .select("*", F.explode("filled").alias("column_name", "values"))
+        counts.filter(F.col("count") > 0)
+        .join(arrivals, "_source_file")
         .groupBy("entity", "column_name")
         .agg(
-            F.sum("values").alias("value_count"),
-            F.sum(F.col("records") - F.col("values")).alias("null_count"),
-            F.count_if(has_values).alias("file_count"),
-            first["_source_file"].alias("first_file"),
+            F.sum("count").alias("value_count"),
+            F.count("*").alias("file_count"),
+            F.min(F.struct("modified_at", "_source_file"))["_source_file"].alias("first_file"),
         )
-        .filter(F.col("value_count") > 0)
+        .join(sizes, "entity")
+        .withColumn("null_count", F.col("records") - F.col("value_count"))
+        .select("entity", "column_name", "value_count", "null_count", "file_count", "first_file")
+    )
+
+
+def _value_counts(entity: str, raw: DataFrame) -> DataFrame:
+    """The ``count`` of values by file and ``column_name``, in columns and the surplus map alike."""
+    names = data_columns(raw)
+    filled = F.map_from_arrays(F.lit(names), F.array(*[F.count(quoted(name)) for name in names]))
+    counts = (
+        raw.groupBy("_source_file")
+        .agg(filled.cast("map<string,long>").alias("filled"))
+        .select("_source_file", F.explode("filled").alias("column_name", "count"))
     )
+    if SURPLUS in raw.columns:
+        keys = raw.select("_source_file", F.explode(F.map_keys(SURPLUS)).alias("column_name"))
+        counts = counts.union(keys.groupBy(*keys.columns).count())
+    return counts.withColumn("entity", F.lit(entity))
 
 
 def code_mapping_coverage(raw: EntityTables) -> DataFrame:
@@ -131,5 +139,6 @@ def swapped_place_columns(raw_customers: DataFrame, known_states: DataFrame) ->
     )
 
 
-def _data_columns(raw: DataFrame) -> list[str]:
-    return [name for name in raw.columns if name not in LINEAGE]
+def data_columns(raw: DataFrame) -> list[str]:
+    """The columns of a raw table that each hold a sent field."""
+    return [name for name in raw.columns if name not in (*LINEAGE, SURPLUS)]

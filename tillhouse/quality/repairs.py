@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, parsing
 from tillhouse.functions.codes import source_system
+from tillhouse.functions.text import quoted
 from tillhouse.operators.execution import materialize
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.quality import entities
 from tillhouse.quality.entities import CUSTOMERS, ENTITIES, ORDERS, RETURNS, TRANSACTIONS
-from tillhouse.quality.rules import LINEAGE, Entity, EntityTables
+from tillhouse.quality.profiling import data_columns
+from tillhouse.quality.rules import LINEAGE, SURPLUS, Entity, EntityTables
 
 # Ways of writing an amount whose meaning is lost when only digits, points and minus signs are kept.
 LOSSY_NOTATIONS = {
@@ -81,17 +83,19 @@ def _format_counts(
 def lossy_amounts(raw: EntityTables) -> DataFrame:
     """Sales and refunds written like ``(12.00)``, ``2.4E3`` or ``18,90``, and what they're read as.
 
-    They break no rule, yet are read as 12, 2.43 and 1890.
+    They break no rule, yet are read as 12, 2.43 and 1890. Rows that are quarantined don't count.
     """
     texts = {TRANSACTIONS: F.col("sales"), RETURNS: RETURNS.fields["_raw_refund_amount"]}
     text = F.col("text")
     notation = F.coalesce(*[F.when(text.rlike(p), name) for name, p in LOSSY_NOTATIONS.items()])
+    is_lossy = notation.isNotNull()
     return (
         union_all(
-            raw(entity).select(F.lit(entity.name).alias("entity"), sent.alias("text"), *LINEAGE)
+            entity.harmonize(raw(entity).withColumn("text", sent).filter(is_lossy), "text")
+            .filter(entity.passes)
+            .select(F.lit(entity.name).alias("entity"), "text", *LINEAGE)
             for entity, sent in texts.items()
         )
-        .filter(notation.isNotNull())
         .withColumn("amount", parsing.parse_money(text))
         .groupBy(
             "entity",
@@ -117,7 +121,7 @@ def resent_files(raw: EntityTables) -> DataFrame:
         raw(entity).groupBy("_source_file").agg(
             F.lit(entity.name).alias("entity"),
             F.count("*").alias("record_count"),
-            F.sum(_record_hash(entity).cast("decimal(28,0)")).alias("hash_sum"),
+            F.sum(_record_hash(raw(entity)).cast("decimal(28,0)")).alias("hash_sum"),
             F.min("_load_timestamp").alias("loaded_at"),
         )
         for entity in ENTITIES
@@ -132,6 +136,9 @@ def resent_files(raw: EntityTables) -> DataFrame:
     )
 
 
-def _record_hash(entity: Entity) -> Column:
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*entity.source_columns, *map(F.isnull, entity.source_columns))
+def _record_hash(raw: DataFrame) -> Column:
+    """Of every stored value. The hash skips nulls, so it is also told where they are."""
+    values = [quoted(name) for name in data_columns(raw)]
+    if SURPLUS in raw.columns:
+        values.append(F.sort_array(F.map_entries(SURPLUS)))
+    return F.xxhash64(*values, *map(F.isnull, values))

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_text
+from tillhouse.functions.text import quoted
 
 LINEAGE = ("_source_file", "_load_timestamp")
 
+# A raw table's map of the sent values that have no column of their own.
+SURPLUS = "_surplus"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -48,7 +52,8 @@ class Entity:
     """One kind of record: how its raw columns become fields, and which rules those must meet.
 
     ``derive`` gives the fields that are computed; other source columns pass through unchanged.
-    ``clean_fields`` are kept for passing rows, ``evidence_fields`` for failing ones.
+    ``clean_fields`` are kept for passing rows, ``evidence_fields`` for failing ones. Each of the
+    ``fallbacks`` names a source column and then others that stand in where it is null.
     """
 
     name: str
@@ -58,6 +63,7 @@ class Entity:
     rules: tuple[Rule, ...]
     clean_fields: tuple[str, ...]
     evidence_fields: tuple[str, ...]
+    fallbacks: tuple[tuple[str, ...], ...] = ()
 
     @property
     def raw_table(self) -> str:
@@ -69,7 +75,7 @@ class Entity:
 
     @property
     def raw_schema(self) -> str:
-        columns = [f"{name} string" for name in self.source_columns]
+        columns = [f"`{name.replace('`', '``')}` string" for name in self.source_columns]
         return ", ".join([*columns, "_source_file string", "_load_timestamp timestamp"])
 
     @cached_property
@@ -81,27 +87,33 @@ class Entity:
         """Whether a harmonised row meets every rule; never null."""
         return reduce(operator.and_, (rule.holds for rule in self.rules))
 
-    def harmonize(self, raw: DataFrame) -> DataFrame:
-        """Every raw row with its fields unified, parsed and mapped. Absent columns are null."""
+    def harmonize(self, raw: DataFrame, *kept: str) -> DataFrame:
+        """Every raw row with its fields unified, parsed and mapped, and any ``kept`` columns.
+
+        Absent source columns are null.
+        """
         given = {name.lower() for name in raw.columns}
         if absent := [name for name in self.source_columns if name not in given]:
             raw = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-        return raw.select(*self._projection)
+        if self.fallbacks:
+            raw = raw.withColumns({n[0]: F.coalesce(*map(quoted, n)) for n in self.fallbacks})
+        return raw.select(*self._projection, *kept)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The harmonised rows that meet every rule, repeats included."""
         return self.harmonize(raw).filter(self.passes).select(*self.clean_fields, *LINEAGE)
 
-    def flag(self, raw: DataFrame) -> DataFrame:
+    def flag(self, raw: DataFrame, *kept: str) -> DataFrame:
         """A verdict for every raw row, naming each field whose rule it breaks."""
         by_field = sorted(self.rules, key=lambda rule: rule.field)
         failed = [F.when(~rule.holds, rule.field) for rule in by_field]
-        return self.harmonize(raw).select(
+        return self.harmonize(raw, *kept).select(
             F.lit(self.name).alias("entity"),
             F.col(self.key).alias("record_key"),
             F.concat_ws(",", *failed).alias("failed_fields"),
             (~self.passes).alias("has_any_failure"),
             *LINEAGE,
+            *kept,
         )
 
     def quarantine(self, raw: DataFrame) -> DataFrame:
@@ -109,17 +121,24 @@ class Entity:
 
         ``is_first_failure`` marks one of each raw row's failures, so rows can be counted later.
         """
-        failing = self.harmonize(raw).filter(~self.passes)
-        types = dict(failing.dtypes)
+        return self._by_failure(self.harmonize(raw).filter(~self.passes)).drop("_load_timestamp")
+
+    def verdicts(self, raw: DataFrame) -> DataFrame:
+        """The ``quarantine`` with load times, and a row without a field for each that passes."""
+        return self._by_failure(self.harmonize(raw))
+
+    def _by_failure(self, rows: DataFrame) -> DataFrame:
+        types, fails = dict(rows.dtypes), ~self.passes
         evidence = [_as_text(name, types[name]).alias(name) for name in self.evidence_fields]
         failures = [
             F.when(~rule.holds, F.lit([rule.field, rule.issue_type])) for rule in self.rules
         ]
-        return failing.select(
-            F.col(self.key).alias("record_key"),
-            F.to_json(F.struct(*evidence)).alias("record_data"),
-            "_source_file",
-            F.posexplode(F.array_compact(F.array(*failures))).alias("position", "failure"),
+        broken = F.when(fails, F.array_compact(F.array(*failures)))
+        return rows.select(
+            F.when(fails, F.col(self.key)).alias("record_key"),
+            F.when(fails, F.to_json(F.struct(*evidence))).alias("record_data"),
+            *LINEAGE,
+            F.posexplode_outer(broken).alias("position", "failure"),
         ).select(
             F.lit(self.clean_table).alias("source_table"),
             "record_key",
@@ -127,7 +146,8 @@ class Entity:
             F.col("failure")[1].alias("issue_type"),
             "record_data",
             "_source_file",
-            (F.col("position") == 0).alias("is_first_failure"),
+            F.coalesce(F.col("position") == 0, F.lit(True)).alias("is_first_failure"),
+            "_load_timestamp",
         )
 
     @cached_property

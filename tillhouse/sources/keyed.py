@@ -2,21 +2,34 @@
 
 A batch that is already stored is never written again, and a job can read a table as it was before
 a given batch. Together these make a replayed batch harmless, wherever it was interrupted.
+
+Rows are stored sorted by a hash bucket of their key. A lookup names the buckets of its keys, so
+Parquet skips nearly everything else and a small batch costs little however long the history is.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.execution import materialize
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.keys import member_hash
 from tillhouse.operators.ranking import best_per_key
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import RESTATED, Warehouse, live_parts
 
 BATCH = "_batch"
 DELETED = "_deleted"
-_COMPACTED = "-compacted"
+
+_BUCKET = "_bucket"
+_BUCKET_BITS = 20
+_MAX_NAMED_BUCKETS = 1_024
+_BUCKETS_PER_TEST = 8
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 
 def batch_label(batch_id: int) -> str:
@@ -25,18 +38,65 @@ def batch_label(batch_id: int) -> str:
 
 
 class BatchLog:
-    """An append-only table with one part for each batch."""
+    """An append-only table that is looked up by ``key``, as of the batch that ``extend`` stored.
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._warehouse, self._name = warehouse, name
+    Whenever ``fan_in`` parts of one size have gathered they are merged, so the parts to open grow
+    with the logarithm of the number of batches and are known without listing any folder.
+    """
 
-    def extend(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch; return all rows up to it, with ``is_new`` true for the batch's own."""
-        label, rows = batch_label(batch_id), rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self._warehouse.append(self._name, rows, label)
-        so_far = [part for part in self._warehouse.parts(self._name) if part <= label]
-        log = self._warehouse.read_parts(self._name, so_far, rows.schema)
-        return log.withColumn("is_new", F.col(BATCH) == batch_id).drop(BATCH)
+    def __init__(self, warehouse: Warehouse, name: str, key: str, fan_in: int = 8):
+        self._warehouse, self._name, self._key, self._fan_in = warehouse, name, key, fan_in
+
+    def extend(self, rows: DataFrame, batch_id: int) -> "LogView":
+        """Store a batch. Every batch from 0 on must be stored, even if it is empty."""
+        rows = _laid_out(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), [self._key])
+
+        def read(spans: list[range]) -> DataFrame:
+            paths = [self._warehouse.part_path(*self._place(span)) for span in spans]
+            return self._warehouse.spark.read.schema(rows.schema).parquet(*paths)
+
+        end, size = batch_id + 1, 1
+        self._warehouse.append(self._name, rows, batch_label(batch_id), **_SMALL_PAGES)
+        while end % (size * self._fan_in) == 0:
+            whole = range(end - size * self._fan_in, end)
+            merged = read([range(start, start + size) for start in whole[::size]])
+            name, label = self._place(whole)
+            self._warehouse.append(name, _laid_out(merged, [self._key]), label, **_SMALL_PAGES)
+            size = len(whole)
+        return LogView(read([range(batch_id, end)]), read(self._cover(end)), self._key, batch_id)
+
+    def _cover(self, end: int) -> list[range]:
+        """The fewest stored parts that hold the batches before ``end``."""
+        spans, size = [], 1
+        while end:
+            while end % (size * self._fan_in):
+                spans.append(range(end - size, end))
+                end -= size
+            size *= self._fan_in
+        return spans
+
+    def _place(self, span: range) -> tuple[str, str]:
+        """The table and label of the part that holds these batches."""
+        if len(span) == 1:
+            return self._name, batch_label(span.start)
+        return f"{self._name}_by_{len(span)}", batch_label(span.start)
+
+
+class LogView:
+    """A log up to some batch. Its rows have ``is_new``, which is true for that batch's own."""
+
+    def __init__(self, new: DataFrame, so_far: DataFrame, key: str, batch_id: int):
+        self._so_far, self._key, self._batch_id = so_far, key, batch_id
+        self.new = self._flagged(new)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key is in ``wanted``."""
+        if not self._batch_id:
+            return skew_join(self.new, wanted.select(self._key).distinct(), self._key, "left_semi")
+        return self._flagged(_look_up(self._so_far, wanted.select(self._key)))
+
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("is_new", F.col(BATCH) == self._batch_id).drop(BATCH, _BUCKET)
 
 
 class KeyedTable:
@@ -71,16 +131,23 @@ class KeyedTable:
         ``matching`` limits them to its keys, and ``columns`` to the keys and those columns.
         """
         rows = self.history(before=before)
-        if matching is not None:
-            rows = skew_join(rows, matching.select(*self._keys).distinct(), self._keys, "left_semi")
+        if matching is not None and self._live_parts(before):
+            rows = _look_up(rows, matching.select(*self._keys))
         if len(self._live_parts(before)) > 1:
             rows = best_per_key(rows, self._keys, [F.desc(BATCH)])
         wanted = self.columns if columns is None else [*self._keys, *columns]
         return rows.filter(~F.col(DELETED)).select(*wanted)
 
-    def history(self, *, before: int | None = None) -> DataFrame:
-        """The current rows along with any not yet compacted away; reading it needs no shuffle."""
-        return self._warehouse.read_parts(self._name, self._live_parts(before), self._schema)
+    def history(self, *, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows along with any not yet compacted away; reading it needs no shuffle.
+
+        With ``near``, rows may be left out unless they share a bucket with one of its keys.
+        """
+        labels, schema = self._live_parts(before), StructType([*self._schema]).add(_BUCKET, "long")
+        rows = self._warehouse.read_parts(self._name, labels, schema)
+        if near is None or not labels:
+            return rows
+        return _in_buckets_of(rows, near.select(*self._keys))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert at most one row for each key; a row with a true ``_deleted`` removes its key."""
@@ -90,21 +157,49 @@ class KeyedTable:
         if len(self._live_parts(batch_id + 1)) > self._merges_per_compaction:
             values = [name for name in [*self.columns, BATCH] if name not in self._keys]
             current = self.read(before=batch_id + 1, columns=values)
-            label = batch_label(batch_id) + _COMPACTED
+            label = batch_label(batch_id) + RESTATED
             self._store(current.withColumn(DELETED, F.lit(False)), label)
 
     def next_batch(self) -> int:
         """The number that follows the last stored batch."""
         labels = self._warehouse.parts(self._name)
-        return int(labels[-1].removesuffix(_COMPACTED)) + 1 if labels else 0
+        return int(labels[-1].removesuffix(RESTATED)) + 1 if labels else 0
 
     def _store(self, rows: DataFrame, label: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        self._warehouse.append(self._name, rows.select(*columns), label)
+        rows = _laid_out(rows.select(*columns), self._keys)
+        self._warehouse.append(self._name, rows, label, **_SMALL_PAGES)
 
     def _live_parts(self, before: int | None) -> list[str]:
         labels = self._warehouse.parts(self._name)
         if before is not None:
             labels = [label for label in labels if label < batch_label(before)]
-        base = max((label for label in labels if label.endswith(_COMPACTED)), default="")
-        return [label for label in labels if label >= base]
+        return live_parts(labels)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.shiftright(member_hash(*keys), 63 - _BUCKET_BITS)
+
+
+def _laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rebalancing splits a hot bucket over several files and merges small ones."""
+    bucketed = rows.withColumn(_BUCKET, _bucket(keys))
+    return bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+
+
+def _look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    keys = materialize(keys.distinct())
+    return skew_join(_in_buckets_of(stored, keys), keys, keys.columns, "left_semi")
+
+
+def _in_buckets_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows in the keys' buckets, or all of them if those are too many to name."""
+    found = keys.select(_bucket(keys.columns)).distinct().take(_MAX_NAMED_BUCKETS + 1)
+    if len(found) > _MAX_NAMED_BUCKETS:
+        return stored
+    # Parquet checks each value of a short list against its pages, but only the range of a long one.
+    lists = batched(sorted(str(row[0]) for row in found), _BUCKETS_PER_TEST)
+    tests = [F.expr(f"{_BUCKET} IN ({', '.join(values)})") for values in lists] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return stored.filter(tests[0])

@@ -3,7 +3,6 @@
 ::
 
     tables/<name>/part-<label>/                 append-only, one folder for each write
-    tables/<name>/                              append-only, written by a streaming file sink
     releases/<group>/version-<number>/<name>/   tables that are replaced together
     checkpoints/<job>/                          progress of streaming jobs
 
@@ -15,14 +14,24 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import Folder, scratch_folder
 from tillhouse.sources.tables import read_parquet
 
+# A part whose label ends like this holds the whole table, and hides the parts that sort before it.
+RESTATED = "-restated"
+
 _PART = "part-"
 _VERSION = "version-"
-_SINK_LOG = "_spark_metadata"
+_YEAR = "_year"
+
+
+def live_parts(labels: list[str]) -> list[str]:
+    """Those of a table's parts that no restated one hides."""
+    base = max((label for label in labels if label.endswith(RESTATED)), default="")
+    return [label for label in labels if label >= base]
 
 
 class Release:
@@ -31,13 +40,29 @@ class Release:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table and return it as stored, so that later steps don't compute it again."""
-        rows.write.parquet(f"{self.folder.path}/{name}")
+    def write(self, name: str, rows: DataFrame, by_year_of: str | None = None) -> DataFrame:
+        """Store a table and return it as stored, so that later steps don't compute it again.
+
+        ``by_year_of`` names a date column, each year of which gets a folder of its own.
+        """
+        folder = self.folder / name
+        if by_year_of:
+            rows.withColumn(_YEAR, F.year(by_year_of)).write.partitionBy(_YEAR).parquet(folder.path)
+            if not folder.names(_YEAR):
+                # Without any file, the empty table would have no columns.
+                rows.limit(0).write.mode("append").parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
         return self.read(name, rows.schema)
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        return read_parquet(self.folder.spark, [f"{self.folder.path}/{name}"], schema)
+    def read(
+        self, name: str, schema: StructType | str | None = None, year: int | None = None
+    ) -> DataFrame:
+        """A table; if it is stored by year and one is given, only the files of that ``year``."""
+        rows = read_parquet(self.folder.spark, [f"{self.folder.path}/{name}"], schema)
+        if _YEAR not in rows.columns:
+            return rows
+        return (rows if year is None else rows.filter(F.col(_YEAR) == year)).drop(_YEAR)
 
     def names(self) -> list[str]:
         return self.folder.names()
@@ -64,11 +89,8 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Given a schema, a table not yet written reads as empty."""
-        folder = self.table_folder(name)
-        if (folder / _SINK_LOG).exists():
-            return read_parquet(self.spark, [folder.path], schema)
         if labels := self.parts(name):
-            return self.read_parts(name, labels, schema)
+            return self.read_parts(name, live_parts(labels), schema)
         for release in self._current_releases():
             if name in release.names():
                 return release.read(name, schema)
@@ -86,12 +108,12 @@ class Warehouse:
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
-    def append(self, name: str, rows: DataFrame, label: str) -> None:
+    def append(self, name: str, rows: DataFrame, label: str, **options: object) -> None:
         """Add rows as the part ``label``. A part that exists is kept, so retries add nothing."""
         folder = self.table_folder(name)
         if not (folder / f"{_PART}{label}").exists():
             with folder.creating(f"{_PART}{label}") as draft:
-                rows.write.parquet(draft.path)
+                rows.write.options(**options).parquet(draft.path)
 
     def parts(self, name: str) -> list[str]:
         """The sorted labels of the parts of an append-only table."""
@@ -100,8 +122,10 @@ class Warehouse:
     def read_parts(
         self, name: str, labels: list[str], schema: StructType | str | None = None
     ) -> DataFrame:
-        path = self.table_folder(name).path
-        return read_parquet(self.spark, [f"{path}/{_PART}{label}" for label in labels], schema)
+        return read_parquet(self.spark, [self.part_path(name, label) for label in labels], schema)
+
+    def part_path(self, name: str, label: str) -> str:
+        return f"{self.root.path}/tables/{name}/{_PART}{label}"
 
     def ensure_table(self, name: str, schema: StructType | str) -> None:
         """Create an append-only table without rows unless it exists."""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import CUSTOMER, current_customers, customer_precedence
+from tillhouse.operators.execution import cached
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.keys import with_member_key
 from tillhouse.operators.ranking import ascending
 from tillhouse.quality.entities import CUSTOMERS
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runs import cached, for_each_batch, raw_streams
+from tillhouse.streaming.runs import for_each_batch, raw_streams
 
 LIVE_CUSTOMERS = "live_customers"
 
@@ -45,6 +46,7 @@ def merge_customers(table: KeyedTable, clean_customers: DataFrame, batch_id: int
     })
     with cached(judged.filter("is_change")) as changes:
         newcomers = changes.filter(F.isnull(CUSTOMER.key)).drop(CUSTOMER.key)
-        taken = table.history(before=batch_id)
+        # Keys and storage buckets come from the same hash, so rivals for a key lie side by side.
+        taken = table.history(before=batch_id, near=newcomers)
         inserts = with_member_key(newcomers, CUSTOMER.id, CUSTOMER.key, taken)
         table.merge(changes.dropna(subset=CUSTOMER.key).unionByName(inserts), batch_id)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
-from tillhouse.operators.execution import run_concurrently
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.execution import cached, materialize, run_concurrently
+from tillhouse.operators.joins import HotKeys, skew_join, union_all
 from tillhouse.quality.entities import ORDERS, RETURNS
-from tillhouse.sources.keyed import BatchLog, KeyedTable
+from tillhouse.sources.keyed import BatchLog, KeyedTable, LogView
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runs import cached, for_each_batch, interleave, raw_streams, separate
+from tillhouse.streaming.runs import for_each_batch, interleave, raw_streams, separate
 
 LIVE_PROFILES = "live_return_profiles"
 
@@ -50,8 +50,9 @@ def update_return_profiles(warehouse: Warehouse, max_files: int | None = None) -
 
 
 def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    def extend(name: str, rows: DataFrame) -> DataFrame:
-        return BatchLog(warehouse, f"{LIVE_PROFILES}_{name}").extend(rows, batch_id)
+    def extend(name: str, rows: DataFrame) -> LogView:
+        log = BatchLog(warehouse, f"{LIVE_PROFILES}_{name}", key=rows.columns[0])
+        return log.extend(rows, batch_id)
 
     with cached(batch):
         owners, returns = run_concurrently(
@@ -60,9 +61,8 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
             lambda: extend("returns", _add_up(separate(batch, "returns"), "order_id")),
         )
     credits = extend("credits", _add_up(_new_credits(owners, returns), "customer_id"))
-    changed = credits.filter("is_new").select("customer_id").distinct()
     profiles = (
-        _add_up(skew_join(credits, changed, "customer_id", "left_semi"), "customer_id")
+        _add_up(credits.matching(credits.new), "customer_id")
         .groupBy("customer_id")
         .agg(
             F.sum("returns").alias("total_returns"),
@@ -75,16 +75,14 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     live_return_profiles(warehouse).merge(profiles, batch_id)
 
 
-def _new_credits(owners: DataFrame, returns: DataFrame) -> DataFrame:
+def _new_credits(owners: LogView, returns: LogView) -> DataFrame:
     """The pairs of a return and a customer that this batch is the first to know of."""
-    touched = union_all(log.filter("is_new").select("order_id") for log in (owners, returns))
-    returns = skew_join(returns, touched.distinct(), "order_id", "left_semi")
-    owners = (
-        skew_join(owners, returns.select("order_id").distinct(), "order_id", "left_semi")
-        .groupBy(*_OWNER)
-        .agg(F.bool_and("is_new").alias("is_new_owner"))
-    )
-    return skew_join(returns, owners, "order_id").filter("is_new OR is_new_owner")
+    touched = union_all(log.new.select("order_id") for log in (owners, returns))
+    waiting = materialize(returns.matching(touched))
+    is_new_owner = F.bool_and("is_new").alias("is_new_owner")
+    known = owners.matching(waiting).groupBy(*_OWNER).agg(is_new_owner)
+    pairs = skew_join(waiting, known, "order_id", hot=HotKeys(waiting))
+    return pairs.filter("is_new OR is_new_owner")
 
 
 def _add_up(returns: DataFrame, key: str) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exact
 from tillhouse.functions.dates import utc_date
 from tillhouse.model.dimensions import current_customers, customer_precedence
-from tillhouse.operators.execution import map_concurrently
+from tillhouse.operators.execution import cached, map_concurrently, materialize, run_concurrently
 from tillhouse.operators.joins import HotKeys, skew_join, union_all
 from tillhouse.operators.ranking import best_per_key
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, TRANSACTIONS
 from tillhouse.quality.rules import LINEAGE
-from tillhouse.sources.keyed import DELETED, BatchLog, KeyedTable
+from tillhouse.sources.keyed import DELETED, BatchLog, KeyedTable, LogView
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runs import cached, for_each_batch, interleave, raw_streams, separate
+from tillhouse.streaming.runs import for_each_batch, interleave, raw_streams, separate
 
 LIVE_REVENUE = "live_revenue"
 
@@ -56,69 +56,65 @@ def _totals(warehouse: Warehouse) -> KeyedTable:
 
 
 def _apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    customers, orders, lines = _extend_logs(warehouse, batch, batch_id)
-    totals = _totals(warehouse)
-    hot = HotKeys(orders)
-    affected = _affected_orders(customers, orders, lines, hot)
-    with cached(skew_join(orders, affected, "order_id", "left_semi")) as affected_orders:
-        difference = _difference(customers, affected_orders, lines, hot)
-        changes = (
-            union_all([totals.read(before=batch_id), difference.withColumn("is_new", F.lit(True))])
-            .groupBy(*_GRAIN)
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                exact.total("sales").alias("sales"),
-                F.sum("total_quantity").alias("total_quantity"),
-                F.bool_or("is_new").alias("is_touched"),
-            )
-            .filter("is_touched")
+    customers, orders, purchases, lines = _extend_logs(warehouse, batch, batch_id)
+    affected = orders.new
+    if batch_id:
+        touched = [orders.new, lines.new, purchases.matching(_moved(customers))]
+        affected = materialize(orders.matching(union_all(r.select("order_id") for r in touched)))
+    totals, difference = _totals(warehouse), _difference(customers, affected, lines)
+    changes = (
+        union_all([totals.read(before=batch_id), difference.withColumn("is_new", F.lit(True))])
+        .groupBy(*_GRAIN)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            exact.total("sales").alias("sales"),
+            F.sum("total_quantity").alias("total_quantity"),
+            F.bool_or("is_new").alias("is_touched"),
         )
-        totals.merge(changes.withColumn(DELETED, F.col("order_count") == 0), batch_id)
+        .filter("is_touched")
+    )
+    totals.merge(changes.withColumn(DELETED, F.col("order_count") == 0), batch_id)
 
 
-def _extend_logs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[DataFrame]:
+def _extend_logs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[LogView]:
+    """Each log is looked up by its first column; ``purchases`` finds the orders of a customer."""
     with cached(batch):
+        orders = separate(batch, "orders")
         digests = {
             "customers": current_customers(
                 separate(batch, "customers").select(*CUSTOMERS.clean_fields, *LINEAGE)
             ),
-            "orders": separate(batch, "orders")
-            .groupBy("order_id", "customer_id", "year", "month")
+            "orders": orders.groupBy("order_id", "customer_id", "year", "month")
             .agg(F.count("*").alias("copies")),
+            "purchases": orders.select("customer_id", "order_id"),
             "lines": separate(batch, "lines")
             .groupBy("order_id")
             .agg(exact.total("sales").alias("sales"), F.sum("quantity").alias("quantity")),
         }
 
-        def extend(name: str) -> DataFrame:
-            return BatchLog(warehouse, f"{LIVE_REVENUE}_{name}").extend(digests[name], batch_id)
+        def extend(name: str) -> LogView:
+            log = BatchLog(warehouse, f"{LIVE_REVENUE}_{name}", digests[name].columns[0])
+            return log.extend(digests[name], batch_id)
 
         return map_concurrently(warehouse.spark, extend, digests)
 
 
-def _affected_orders(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, hot: HotKeys
-) -> DataFrame:
-    moved = (
-        _regions(customers, customers.filter("is_new"))
+def _moved(customers: LogView) -> DataFrame:
+    """The customers whose region the batch changes, or is the first to name."""
+    return (
+        _regions(customers, customers.new)
         .groupBy("customer_id", "region")
         .agg(F.sum("sign").alias("change"))
         .filter(F.col("change") != 0)
     )
-    touched = [
-        orders.filter("is_new"),
-        lines.filter("is_new"),
-        skew_join(orders.filter(~F.col("is_new")), moved, "customer_id", "left_semi", hot=hot),
-    ]
-    return union_all(rows.select("order_id") for rows in touched).distinct()
 
 
-def _difference(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, hot: HotKeys
-) -> DataFrame:
+def _difference(customers: LogView, orders: DataFrame, line_log: LogView) -> DataFrame:
     """What each order adds after the batch, and, negated, what it added before."""
-    sign, regions = F.col("sign"), _regions(customers, orders)
-    lines = skew_join(lines, orders.select("order_id").distinct(), "order_id", "left_semi")
+    sign, hot = F.col("sign"), HotKeys(orders)
+    regions, lines = run_concurrently(
+        orders.sparkSession, lambda: _regions(customers, orders), lambda: line_log.matching(orders)
+    )
     placed = (
         skew_join(_before_and_after(orders), regions, ["customer_id", "sign"], hot=hot)
         .groupBy("order_id", "sign", *_GRAIN)
@@ -137,10 +133,10 @@ def _difference(
     )
 
 
-def _regions(customers: DataFrame, wanted: DataFrame) -> DataFrame:
+def _regions(customers: LogView, wanted: DataFrame) -> DataFrame:
     """The region of each wanted customer before and after the batch."""
-    rows = skew_join(customers, wanted.select("customer_id").distinct(), "customer_id", "left_semi")
-    winners = best_per_key(_before_and_after(rows), ["customer_id", "sign"], customer_precedence())
+    rows = _before_and_after(customers.matching(wanted))
+    winners = best_per_key(rows, ["customer_id", "sign"], customer_precedence())
     return winners.select("customer_id", "sign", "region")
 
 

@@ -1,87 +1,163 @@
-"""Match order lines to orders that are loaded up to a month before or after them."""
+"""Match order lines to orders that are loaded up to a month before or after them.
+
+Both sides are kept in logs, and a batch reads just the stretch of load times that its rows can
+reach. There is no watermark, so a row is matched however far out of order it comes, and hot orders
+are looked for anew in every batch.
+"""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import HotKeys, every_lane, one_lane, union_all
+from tillhouse.operators.execution import cached, map_concurrently
+from tillhouse.operators.joins import HotKeys, skew_join, union_all
 from tillhouse.quality.entities import ORDERS, TRANSACTIONS
-from tillhouse.sources.keyed import batch_label
+from tillhouse.sources.keyed import BATCH, batch_label
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runs import append_stream, raw_streams
+from tillhouse.streaming.runs import for_each_batch, interleave, raw_streams, separate
 
 SALES_LINES = "sales_lines"
+WITHDRAWN = "sales_lines_withdrawn"
 MAX_WAIT = timedelta(hours=720)
-MAX_DISORDER = timedelta(days=1)
-LANES = 1_024
+GRACE = timedelta(days=1)
 
+_LINE = "order_id string, product_id string, sales double, quantity int, line_loaded_at timestamp"
+_ORDER = "customer_id string, vendor_id string, order_purchase_date timestamp"
+_ARRIVAL = ["order_id", "line_loaded_at"]
 _CLOCK, _CLOCK_SCHEMA = "sales_lines_clock", "_load_timestamp timestamp"
-_HOT_ORDERS = "sales_lines_hot_orders"
+_HORIZONS = "sales_lines_horizons"
+_MICROSECOND = timedelta(microseconds=1)
+_LONG_AGO = -(2**62)
+
 
+def sales_lines(warehouse: Warehouse) -> DataFrame:
+    """Every match so far, and every line that was given up on and hasn't been matched since."""
+    rows = warehouse.read(SALES_LINES, f"{_LINE}, matched boolean, {_ORDER}")
+    if not warehouse.parts(WITHDRAWN):
+        return rows
+    withdrawn = warehouse.read(WITHDRAWN)
+    unmatched = skew_join(rows.filter("NOT matched"), withdrawn, _ARRIVAL, "left_anti")
+    return rows.filter("matched").unionByName(unmatched)
 
-def update_sales_lines(warehouse: Warehouse, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+
+def update_sales_lines(
+    warehouse: Warehouse, max_wait: timedelta = MAX_WAIT, grace: timedelta = GRACE
+) -> DataFrame:
     """Append each new match, and each line that has waited ``max_wait`` in vain; return the table.
 
-    Both raw tables must grow in load order, give or take ``MAX_DISORDER``; state is then only the
-    rows of the last ``max_wait``, which must not change once the job has a checkpoint. A hot
-    order's lines are dealt over many lanes, and the order is offered in each.
+    A line is given up on once loads have gone ``grace`` past its limit. If its order turns up even
+    later, the match is appended and the line's unmatched row is withdrawn. ``max_wait`` must not
+    change once the job has run.
     """
-    raw, hot = raw_streams(warehouse), _hot_orders(warehouse)
-    # The closing tick moves both watermarks. It is too late to match any real row, but it does
-    # match itself, so no filter that the optimizer infers from the join can remove it early.
-    ticks = warehouse.read_stream(_CLOCK, _CLOCK_SCHEMA)
-    ticks = ticks.withColumns({"order_id": F.lit(""), "lane": F.lit(0)})
-
-    def timed(rows: DataFrame, name: str) -> DataFrame:
-        delay = f"{int(MAX_DISORDER.total_seconds())} seconds"
-        return union_all([rows, ticks]).withWatermark("_load_timestamp", delay).alias(name)
-
-    salt = F.hash("product_id", "sales", F.spark_partition_id())
-    own_lane = one_lane("order_id", hot, LANES, salt)
-    lines = TRANSACTIONS.clean(raw(TRANSACTIONS)).select(
-        "order_id", "product_id", "sales", "quantity", "_load_timestamp", own_lane.alias("lane")
-    )
-    orders = ORDERS.clean(raw(ORDERS)).select(
-        "order_id", "customer_id", "vendor_id", "order_purchase_date", "_load_timestamp",
-        every_lane("order_id", hot, LANES).alias("lane"),
-    )
-    loaded_at = F.col("line._load_timestamp")
-    wait = F.expr(f"INTERVAL {int(max_wait.total_seconds())} SECONDS")
-    belongs = (
-        (F.col("line.order_id") == F.col("header.order_id"))
-        & (F.col("line.lane") == F.col("header.lane"))
-        & F.col("header._load_timestamp").between(loaded_at - wait, loaded_at + wait)
-    )
-    matched = F.col("header.order_id").isNotNull()
-    # Because this test names both sides, it can't be moved ahead of the watermarks either.
-    is_real = F.coalesce("line.product_id", "header.customer_id").isNotNull()
-    results = (
-        timed(lines, "line")
-        .join(timed(orders, "header"), belongs, "left")
-        .filter(is_real)
-        .select(
-            "line.order_id", "product_id", "sales", "quantity", loaded_at.alias("line_loaded_at"),
-            matched.alias("matched"), "customer_id", "vendor_id", "order_purchase_date",
-        )
-    )
-    append_stream(warehouse, SALES_LINES, results)
-    return warehouse.read(SALES_LINES, results.schema)
+    raw = raw_streams(warehouse)
+    arrivals = interleave({
+        "lines": TRANSACTIONS.clean(raw(TRANSACTIONS)).select(
+            "order_id", "product_id", "sales", "quantity", "_load_timestamp"
+        ),
+        "orders": ORDERS.clean(raw(ORDERS)).select(
+            "order_id", "customer_id", "vendor_id", "order_purchase_date", "_load_timestamp"
+        ),
+        "ticks": warehouse.read_stream(_CLOCK, _CLOCK_SCHEMA),
+    })
+    handle = partial(_apply_batch, warehouse, max_wait // _MICROSECOND, grace // _MICROSECOND)
+    for_each_batch(warehouse, SALES_LINES, arrivals, handle)
+    return sales_lines(warehouse)
 
 
-def close_sales_lines(warehouse: Warehouse, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+def close_sales_lines(
+    warehouse: Warehouse, max_wait: timedelta = MAX_WAIT, grace: timedelta = GRACE
+) -> DataFrame:
     """End the stream: handle the last rows, and give up on every line that is still waiting."""
     loads = union_all(warehouse.read(e.raw_table, _CLOCK_SCHEMA) for e in (ORDERS, TRANSACTIONS))
-    after_all = F.max("_load_timestamp") + F.lit(max_wait + 2 * MAX_DISORDER)
-    tick = loads.agg(after_all.alias("_load_timestamp")).dropna()
+    after_all = F.unix_micros(F.max("_load_timestamp")) + (max_wait + grace) // _MICROSECOND + 1
+    tick = loads.agg(F.timestamp_micros(after_all).alias("_load_timestamp")).dropna()
     warehouse.append(_CLOCK, tick, batch_label(len(warehouse.parts(_CLOCK))))
-    return update_sales_lines(warehouse, max_wait)
+    return update_sales_lines(warehouse, max_wait, grace)
+
+
+def _apply_batch(
+    warehouse: Warehouse, wait: int, grace: int, batch: DataFrame, batch_id: int
+) -> None:
+    """Times are in microseconds. Lines from before the horizon are the ones given up on."""
+    loaded, label = F.unix_micros("_load_timestamp"), batch_label(batch_id)
+    with cached(batch):
+        first, last = batch.agg(F.min(loaded), F.max(loaded)).first()
+        if first is None:
+            return
+        all_lines, all_orders = _extend_logs(warehouse, batch, batch_id)
+    old_horizon, horizon = _advance_horizon(warehouse, label, last - wait - grace)
+
+    is_new, line_time = F.col(BATCH) == batch_id, F.col("line_loaded_at")
+    lines = all_lines.filter(_between(line_time, first - wait, last + wait))
+    orders = all_orders.filter(_between(F.col("order_loaded_at"), first - wait, last + wait))
+    sides = (lines.filter(is_new), orders), (lines.filter(~is_new), orders.filter(is_new))
+    hot = {"hot": HotKeys(lines), "hot_on_right": HotKeys(orders)}
+    of_new_lines, of_old_lines = (
+        skew_join(left.drop(BATCH), right.drop(BATCH), "order_id", **hot).filter(_in_time(wait))
+        for left, right in sides
+    )
+
+    since = min(first, old_horizon)
+    due = all_lines.filter(_between(line_time, since, horizon - 1))
+    due = due.filter(is_new | (line_time >= _instant(old_horizon)))
+    rivals = all_orders.filter(_between(F.col("order_loaded_at"), since - wait, horizon + wait))
+    results = union_all([of_new_lines, of_old_lines, _without_order(due, rivals, wait)])
+    results = results.select(
+        "order_id", "product_id", "sales", "quantity", "line_loaded_at",
+        F.isnotnull("order_loaded_at").alias("matched"),
+        "customer_id", "vendor_id", "order_purchase_date",
+    )
+    warehouse.append(SALES_LINES, results, label)
+    if first - wait < old_horizon:
+        too_soon = of_old_lines.filter(line_time < _instant(old_horizon))
+        warehouse.append(WITHDRAWN, too_soon.select(*_ARRIVAL).distinct(), label)
+
+
+def _extend_logs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[DataFrame]:
+    """Store the batch, and return all lines and all orders so far."""
+    loaded = F.col("_load_timestamp")
+    columns = {
+        "lines": ["product_id", "sales", "quantity", loaded.alias("line_loaded_at")],
+        "orders": [
+            "customer_id", "vendor_id", "order_purchase_date", loaded.alias("order_loaded_at"),
+        ],
+    }
+
+    def extend(name: str) -> DataFrame:
+        number = F.lit(batch_id).cast("long").alias(BATCH)
+        rows = separate(batch, name).select("order_id", *columns[name], number)
+        warehouse.append(f"{SALES_LINES}_{name}", rows, batch_label(batch_id))
+        return warehouse.read(f"{SALES_LINES}_{name}", rows.schema)
+
+    return map_concurrently(warehouse.spark, extend, columns)
+
+
+def _advance_horizon(warehouse: Warehouse, label: str, reached: int) -> tuple[int, int]:
+    """The horizon before the batch and after it. It never moves back."""
+    earlier = [part for part in warehouse.parts(_HORIZONS) if part < label][-1:]
+    stored = warehouse.read_parts(_HORIZONS, earlier, "micros long").first()
+    before = stored.micros if stored else _LONG_AGO
+    after = F.lit(max(before, reached)).cast("long").alias("micros")
+    warehouse.append(_HORIZONS, warehouse.spark.range(0, 1, 1, 1).select(after), label)
+    return before, warehouse.read_parts(_HORIZONS, [label], "micros long").first()[0]
+
+
+def _without_order(lines: DataFrame, orders: DataFrame, wait: int) -> DataFrame:
+    """Only distinct load times of an order are paired, so its copies and lines don't multiply."""
+    offers = orders.select("order_id", "order_loaded_at").distinct()
+    met = skew_join(lines.select(*_ARRIVAL).distinct(), offers, "order_id").filter(_in_time(wait))
+    return skew_join(lines, met.select(*_ARRIVAL), _ARRIVAL, "left_anti", hot=HotKeys(lines))
+
+
+def _in_time(wait: int) -> Column:
+    return F.abs(F.unix_micros("line_loaded_at") - F.unix_micros("order_loaded_at")) <= wait
+
+
+def _between(instant: Column, first: int, last: int) -> Column:
+    return instant.between(_instant(first), _instant(last))
 
 
-def _hot_orders(warehouse: Warehouse) -> list[str]:
-    """The orders that were hot when the job first ran; its state is laid out by them for good."""
-    if not warehouse.parts(_HOT_ORDERS):
-        hot = HotKeys(warehouse.read(TRANSACTIONS.raw_table, "order_id string")).of("order_id")
-        row = warehouse.spark.range(1).select(F.lit(hot).cast("array<string>").alias("orders"))
-        warehouse.append(_HOT_ORDERS, row, "first-run")
-    return warehouse.read(_HOT_ORDERS, "orders array<string>").first().orders
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
