@@ -77,6 +77,25 @@ def test_estimates_are_exact_while_their_sketches_are_not_full(spark, data_dir):
     assert_same_rows(slow, expected("slow_moving_products").select(slow.columns))
 
 
+def test_estimates_keep_their_error_bounds_once_their_sketches_are_full(spark, tmp_path):
+    size = 40_000
+    ids = [(str(n), str(n * 7_919 % size + 1)) for n in range(size)]
+    folder = write_raw_tables(
+        tmp_path,
+        customers=[{"customer_id": name} for name, _ in ids],
+        orders=[{"order_id": name, "customer_id": name} for name, _ in ids],
+        transactions=[{"order_id": name, "product_id": name, "quantity": n} for name, n in ids],
+        returns=[{"order_id": name, "refund_amount": n} for name, n in ids],
+        products=[{"product_id": name} for name, _ in ids],
+    )
+    for row in records(analysis.unique_customers_rollup_approx(spark, folder)):
+        assert size != row["unique_customers"] == pytest.approx(size, rel=0.05)
+        assert row["order_count"] == pytest.approx(size, rel=0.05)
+    p75 = analysis.anomaly_thresholds_approx(spark, folder).first().p75_refund
+    p25 = analysis.slow_moving_approx(spark, folder).first().threshold
+    assert (p25, p75) == pytest.approx((0.25 * size, 0.75 * size), abs=0.001 * size + 1)
+
+
 def area_under_roc(outcomes, scores) -> float:
     hits, misses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)

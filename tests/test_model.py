@@ -1,9 +1,14 @@
 """Dimensions, facts and the bridge on worked examples, and the published model's laws."""
 
+import re
+from decimal import Decimal
+
 import pytest
 
-from tests.support import assert_same_rows, bag, records, run_sql, write_raw_tables
+from tests.support import assert_same_rows, bag, final_plan, records, run_sql, write_raw_tables
 from tillhouse.jobs import publishing
+from tillhouse.metrics.revenue import regions_ranked_in_year
+from tillhouse.model.star import StoredModel
 from tillhouse.plans import metrics, model
 from tillhouse.plans.inputs import clean_tables
 from tillhouse.plans.statements import statement
@@ -100,6 +105,23 @@ def test_published_tables_equal_those_derived_on_demand(spark, awkward_dir, publ
     assert_same_rows(published.read(name), derive(spark, awkward_dir))
 
 
+def test_every_control_total_is_the_exact_sum_of_its_stored_column(published):
+    controls = publishing.MODEL_CONTROLS | publishing.METRIC_CONTROLS
+    expected = []
+    for name, column in controls.items():
+        rows = records(published.read(name))
+        amounts = [Decimal(repr(row[column])) for row in rows if row.get(column) is not None]
+        expected.append((name, len(rows), float(sum(amounts)) if column else None))
+    assert len(expected) == 16 and sum(bool(total) for *_, total in expected) == 12
+    assert bag(publishing.control_totals(published, controls)) == bag(expected)
+
+
+def test_one_year_of_the_stored_facts_is_read_from_its_own_folder(spark, awkward_dir, published):
+    ranked = regions_ranked_in_year(StoredModel(published.latest(publishing.MODEL)), 2018)
+    assert re.search(r"PartitionFilters: \[[^\]]*2018", final_plan(ranked))
+    assert_same_rows(ranked, run_sql(awkward_dir, statement("revenue_by_region_for_year")))
+
+
 def test_publishing_again_leaves_no_stale_rows(spark, tmp_path, warehouse):
     for region in ("East", "West"):
         folder = write_raw_tables(tmp_path / region, customers=[{"region": region}])

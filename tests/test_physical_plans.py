@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
 from tillhouse.cli import ready_made_queries
-from tillhouse.plans import metrics, quality
+from tillhouse.model import facts
+from tillhouse.model.dimensions import PRODUCT
+from tillhouse.operators import joins
+from tillhouse.plans import metrics, model, quality
+from tillhouse.plans.inputs import clean_tables, star_model
+from tillhouse.quality.entities import PRODUCTS, TRANSACTIONS
 
 
 @pytest.mark.parametrize(
@@ -34,3 +40,28 @@ def test_revenue_scans_each_table_once_and_only_the_columns_it_needs(spark, awkw
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert len(scans) == 5
     assert not re.search("payment_type|postal_code|upc|brand", "".join(scans))
+
+
+def test_order_totals_are_shuffled_once(spark, awkward_dir):
+    plan = final_plan(star_model(spark, awkward_dir).order_sales())
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_id", plan)) == 2
+
+
+def test_the_hot_product_is_spread_at_cluster_settings(spark, data_root, monkeypatch):
+    """Some raw ids are null. The lines are scanned once, and keying shuffles the facts once."""
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 100_000)
+    folder = str(data_root / "sf0.1")
+    cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, cluster):
+        plan = model.fact_sales(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        clean = clean_tables(spark, folder)
+        catalog = clean(PRODUCTS).select(PRODUCT.id)
+        lines = facts.look_up(clean, clean(TRANSACTIONS), PRODUCT, catalog)
+        sizes = lines.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*payment_type", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan.split("SortMergeJoin")[0])) == 1
+    assert max(sizes) < 0.02 * sum(sizes)

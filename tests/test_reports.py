@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import bag, land, records, run_sql, settings, write_raw_tables
 from tillhouse import settings as options
@@ -164,6 +165,14 @@ def test_rendered_prompts_hold_their_subjects_values(spark, data_dir):
     assert sorted(task for task, _ in rendered) == ["executive_summary"] * 3
 
 
+def test_calls_to_a_plain_function_are_spread_over_many_tasks(spark, data_dir):
+    def name_the_task(prompt, temperature, max_tokens):
+        return str(TaskContext.get().partitionId())
+
+    calls = bag(reports.batch_generate(spark, data_dir, name_the_task), "completion")
+    assert len(calls) >= max(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_sql_calls_the_model_once_for_each_row(spark, echo):
     totals = spark.createDataFrame(
         [("East", 12_345_678.9, None), ("North", 1.0, 1.0)],

@@ -28,6 +28,9 @@ METRIC_TABLES: dict[str, Callable[[StarModel], DataFrame]] = {
     "product_return_impact": returns.product_return_impact,
 }
 
+# The facts are stored by the year of these dates.
+FACT_DATES = {"fact_sales": "order_date_key", "fact_returns": "return_date_key"}
+
 # Every published table, with the column whose sum serves as its control total.
 MODEL_CONTROLS = {
     "dim_customers": None,
@@ -114,4 +117,7 @@ def control_totals(warehouse: Warehouse, controls: Mapping[str, str | None]) ->
 
 
 def _write_together(release: Release, **tables: Callable[[], DataFrame]) -> None:
-    map_concurrently(release.folder.spark, lambda name: release.write(name, tables[name]()), tables)
+    def write(name: str) -> None:
+        release.write(name, tables[name](), FACT_DATES.get(name))
+
+    map_concurrently(release.folder.spark, write, tables)

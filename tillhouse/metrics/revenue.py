@@ -8,10 +8,10 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.sketches import distinct_sketch, merged_estimate
 from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import CUSTOMER, current_customers
-from tillhouse.model.star import StarModel
-from tillhouse.operators.joins import skew_join
+from tillhouse.model.star import DerivedModel, StarModel
+from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.operators.ranking import top
-from tillhouse.quality.entities import CUSTOMERS, ORDERS, REGIONS, TRANSACTIONS
+from tillhouse.quality.entities import CUSTOMERS, ORDERS, REGIONS, RETURNS, TRANSACTIONS
 
 
 def monthly_revenue_by_region(model: StarModel) -> DataFrame:
@@ -43,6 +43,34 @@ def revenue_by_region(model: StarModel) -> DataFrame:
     return monthly.withColumnRenamed("total_revenue", "total_sales").drop("avg_order_value")
 
 
+def net_revenue_by_region(clean: CleanTables) -> DataFrame:
+    """Each region's monthly sales, less canceled orders and the approved refunds of the others.
+
+    A refund counts in the month of its return, even if its order has no lines.
+    """
+    is_canceled = F.col("order_status") == "canceled"
+    sales = DerivedModel(clean).order_sales(CUSTOMER).select(
+        F.col("order_date_key").alias("day"),
+        "region",
+        F.col("sales").alias("gross_revenue"),
+        F.when(is_canceled, F.col("sales")).alias("canceled_revenue"),
+        F.when(~is_canceled, F.col("sales")).alias("net_revenue"),
+    )
+    owed = clean.where(ORDERS, ~is_canceled).where(RETURNS, F.col("return_status") == "Approved")
+    refunds = DerivedModel(owed).returns(CUSTOMER).select(
+        utc_date("return_date").alias("day"),
+        "region",
+        F.col("refund_amount").alias("approved_refunds"),
+        (-F.col("refund_amount")).alias("net_revenue"),
+    )
+    measures = ("gross_revenue", "canceled_revenue", "approved_refunds", "net_revenue")
+    return (
+        union_all([sales, refunds])
+        .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "region")
+        .agg(*[F.coalesce(exact.rounded_total(name), F.lit(0.0)).alias(name) for name in measures])
+    )
+
+
 def segment_profitability(model: StarModel) -> DataFrame:
     """Revenue, profit, margin and mean discount of each customer segment in each region."""
     return (
@@ -67,12 +95,8 @@ def segment_profitability(model: StarModel) -> DataFrame:
 
 def regions_ranked_in_year(model: StarModel, year: int) -> DataFrame:
     """The regions by their revenue in one calendar year."""
-    revenue = (
-        model.order_sales(CUSTOMER)
-        .filter(F.year("order_date_key") == year)
-        .groupBy("region")
-        .agg(exact.total("sales").alias("total_revenue"))
-    )
+    total = exact.total("sales").alias("total_revenue")
+    revenue = model.sales_of_year(year).groupBy("region").agg(total)
     ranked = top(revenue, [F.desc("total_revenue"), "region"], len(REGIONS))
     return ranked.select("region", "total_revenue", "rank")
 

@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillhouse.operators.joins import HotKeys, skew_join
 from tillhouse.quality.entities import RETURNS
@@ -32,6 +32,11 @@ class CleanTables:
         rows = skew_join(rows, returned, "order_id", "left_semi", hot=self.hot(entity))
         return rows if self._is_stored else entity.clean(rows)
 
+    def where(self, entity: Entity, condition: Column) -> "CleanTables":
+        """These tables with only those of one entity's clean rows that meet the condition."""
+        rows = self(entity).filter(condition)
+        return CleanTables(self.raw, lambda wanted: rows if wanted is entity else self(wanted))
+
     def _hot_keys(self, entity: Entity) -> HotKeys:
         raw, key = self.raw(entity), entity.key
         return HotKeys(raw.withColumn(key, entity.fields[key]) if key in entity.fields else raw)

@@ -142,7 +142,7 @@ def deduplicated_sales(clean: CleanTables) -> DataFrame:
 
 
 def _keyed(clean: CleanTables, rows: DataFrame, key: str, *sources: Entity) -> DataFrame:
-    """Give each fact row a key. A fact repeats in bulk only if its id is hot in one of its sources."""
+    """Give each fact row a key. A fact repeats in bulk only if its id is hot in a source."""
     tests = [test for each in sources if (test := clean.hot(each).matches(each.key)) is not None]
     return with_row_key(rows, key, is_hot=reduce(or_, tests) if tests else None)
 

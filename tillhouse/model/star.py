@@ -55,12 +55,16 @@ class StarModel(ABC):
     def sales(self, *dimensions: Dimension) -> DataFrame:
         """The rows of the sales fact."""
 
+    @abstractmethod
+    def sales_of_year(self, year: int) -> DataFrame:
+        """The ``region`` and ``sales`` of known customers' facts that were ordered in one year."""
+
     @abstractmethod
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         """The sales fact without its products, summed as in ``sum_lines``.
 
-        Rows have ``order_id``, ``customer_id``, ``vendor_id`` and ``order_date_key``. An order
-        that was sent twice may have several rows. The only dimension is the customer.
+        Rows have the ids of order, customer and vendor, ``order_status`` and ``order_date_key``. An
+        order that was sent twice may have several rows. The only dimension is the customer.
         """
 
     @abstractmethod
@@ -123,9 +127,12 @@ class StoredModel(StarModel):
     def sales(self, *dimensions: Dimension) -> DataFrame:
         return self._describe(self._table("fact_sales"), dimensions, self.hot_in_sales)
 
+    def sales_of_year(self, year: int) -> DataFrame:
+        return self._describe(self._table("fact_sales", year=year), (CUSTOMER,), self.hot_in_sales)
+
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         keys = [dimension.key for dimension in dimensions]
-        totals = sum_lines(self.sales(), *_PARTIES, "order_date_key", *keys)
+        totals = sum_lines(self.sales(), *_PARTIES, "order_status", "order_date_key", *keys)
         return self._describe(totals, dimensions, self.hot_in_sales)
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
@@ -173,12 +180,22 @@ class DerivedModel(StarModel):
         orders = self._as_facts(self._orders, dimensions, VENDOR, CUSTOMER)
         return facts.lines_with_orders(self.clean, lines, orders)
 
+    def sales_of_year(self, year: int) -> DataFrame:
+        orders = self._with_copies(self._orders.filter(F.year("order_date_key") == year), VENDOR)
+        lines = self._with_copies(self.clean(TRANSACTIONS), PRODUCT)
+        lines = _weigh(lines, counts=[], amounts=["sales"]).select("order_id", "sales")
+        sold = facts.lines_with_orders(self.clean, lines, self._describe(orders, CUSTOMER))
+        return _weigh(sold, counts=[], amounts=["sales"])
+
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         totals = sum_lines(self._with_copies(self.clean(TRANSACTIONS), PRODUCT), "order_id")
         orders = self._describe(self._with_copies(self._orders, VENDOR), *dimensions)
         # Both sides grow with the orders, so neither is worth waiting for and broadcasting.
-        totals = totals.hint("merge")
-        return _weigh(skew_join(orders, totals, "order_id", hot=self.clean.hot(ORDERS)))
+        totals, hot = totals.hint("merge"), self.clean.hot(ORDERS)
+        if hot.of("order_id"):
+            return _weigh(skew_join(orders, totals, "order_id", hot=hot))
+        # On the plain key, the totals are joined in the tasks that summed them.
+        return _weigh(orders.join(totals, "order_id"))
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
         orders = self._orders if VENDOR in dimensions else self._with_copies(self._orders, VENDOR)
@@ -261,7 +278,7 @@ class DerivedModel(StarModel):
     @cached_property
     def _orders(self) -> DataFrame:
         day = utc_date("order_purchase_date").alias("order_date_key")
-        return self.clean(ORDERS).select(*_PARTIES, day)
+        return self.clean(ORDERS).select(*_PARTIES, "order_status", day)
 
     def _returned(self, entity: Entity) -> DataFrame:
         """The few orders or lines that came back, stored because the bridge reads them often."""
@@ -276,3 +293,16 @@ class DerivedModel(StarModel):
             return materialize(self.clean.of_returned_orders(entity).select(*columns[entity]))
 
         return dict(zip(columns, map_concurrently(self.clean(ORDERS).sparkSession, store, columns)))
+
+
+class SharedModel(DerivedModel):
+    """A derived model for several metrics at once, which sums the lines of each order only once."""
+
+    def __init__(self, clean: CleanTables):
+        super().__init__(clean)
+        self._order_sales: dict[Dimensions, DataFrame] = {}
+
+    def order_sales(self, *dimensions: Dimension) -> DataFrame:
+        if dimensions not in self._order_sales:
+            self._order_sales[dimensions] = materialize(super().order_sales(*dimensions))
+        return self._order_sales[dimensions]

@@ -15,6 +15,11 @@ def revenue_by_region_for_year(spark: SparkSession, data_dir: str, year: int = 2
     return revenue.regions_ranked_in_year(star_model(spark, data_dir), year)
 
 
+def net_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by region without canceled orders and approved refunds, beside the gross."""
+    return revenue.net_revenue_by_region(clean_tables(spark, data_dir))
+
+
 def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The customers with the highest sales."""
     return revenue.top_customers_by_spend(star_model(spark, data_dir), k)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publishing
-from tillhouse.model import audits, dimensions, facts, identity
+from tillhouse.model import audits, dimensions, facts, history, identity
 from tillhouse.plans.inputs import clean_tables, star_model
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, VENDORS
 from tillhouse.sources.warehouse import Warehouse
@@ -14,6 +14,16 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_customers(clean_tables(spark, data_dir)(CUSTOMERS))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer, with the load times between which it was current."""
+    return history.customer_history(clean_tables(spark, data_dir)(CUSTOMERS))
+
+
+def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales line with the region and segment that its customer had when it was ordered."""
+    return history.point_in_time_sales(clean_tables(spark, data_dir))
+
+
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean product row with a surrogate key."""
     return dimensions.dim_products(clean_tables(spark, data_dir)(PRODUCTS))

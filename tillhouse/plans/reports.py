@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import reporting
 from tillhouse.jobs.publishing import METRIC_TABLES, publish_report
+from tillhouse.model.star import SharedModel
 from tillhouse.operators.execution import materialize, run_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import metrics
-from tillhouse.plans.inputs import raw_tables, side_table, star_model
+from tillhouse.plans.inputs import clean_tables, raw_tables, side_table
 from tillhouse.plans.retrieval import all_documents
 from tillhouse.quality.accounting import quarantine_all
 from tillhouse.quality.entities import ENTITIES
@@ -117,7 +118,8 @@ def batch_generate(
     spark: SparkSession, data_dir: str, model: TextModel = DigestModel()
 ) -> DataFrame:
     """One stored completion for each row of ``documents``; a failed call costs only its row."""
-    completions = generate(side_table(spark, data_dir, "documents"), "text", model).drop("text")
+    documents = spread_calls(side_table(spark, data_dir, "documents"))
+    completions = generate(documents, "text", model).drop("text")
     return publish_report(Warehouse.temporary(spark), "completions", completions)
 
 
@@ -140,7 +142,7 @@ def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def _insight_inputs(spark: SparkSession, data_dir: str) -> insights.MetricTables:
-    model = star_model(spark, data_dir)
+    model = SharedModel(clean_tables(spark, data_dir))
 
     def metric_table(name: str) -> DataFrame:
         rows = METRIC_TABLES[name](model)

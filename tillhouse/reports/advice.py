@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.execution import materialize
-from tillhouse.reports.generation import register_model
+from tillhouse.reports.generation import register_model, spread_calls
 from tillhouse.reports.text_models import TextModel
 
 REGION_ASSESSMENT = """
@@ -47,4 +47,5 @@ def recommend_vendors(return_rates: DataFrame, model: TextModel) -> DataFrame:
 def _ask(statement: str, figures: DataFrame, model: TextModel) -> DataFrame:
     """Run the statement once and store its result, so that reading it repeats no call."""
     register_model(figures.sparkSession, model)
-    return materialize(figures.sparkSession.sql(statement, figures=figures))
+    dealt = spread_calls(materialize(figures))
+    return materialize(figures.sparkSession.sql(statement, figures=dealt))

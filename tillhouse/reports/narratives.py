@@ -28,7 +28,7 @@ def write_narratives(warehouse: Warehouse, prompts: DataFrame, model: TextModel)
         .distinct()
         .join(completions.read(columns=["failed"]).filter("NOT failed"), "request", "left_anti")
     )
-    answers = generate(spread_calls(unanswered, model), "prompt", model, F.col("max_tokens"))
+    answers = generate(spread_calls(materialize(unanswered)), "prompt", model, F.col("max_tokens"))
     completions.merge(answers, completions.next_batch())
     return skew_join(requests, completions.read(), "request").select(
         "task", "subject", "model", F.col("completion").alias("narrative"), "failed"
