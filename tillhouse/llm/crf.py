@@ -16,7 +16,7 @@ _MAX_LOG_ODDS = 30.0
 
 @dataclass(frozen=True)
 class Chain:
-    """``features[k, i]`` is token i's hashed feature k; ``opens[i]`` is whether it starts a sequence."""
+    """``features[k, i]`` is feature k of token i, and ``opens[i]`` whether it starts a sequence."""
 
     features: np.ndarray
     opens: np.ndarray
@@ -45,7 +45,7 @@ class ChainModel:
 
 
 def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The odds of tag 1 in the forward message into each step and the backward message out of it."""
+    """The odds of tag 1 in the forward message into each step and the backward one out of it."""
     count = steps.shape[2]
     if count <= 1:
         return np.ones(count), np.ones(count)
@@ -66,7 +66,7 @@ def fit_chain_model(
     min_steps: int = 200,
     learning_rate: float = 0.5,
 ) -> ChainModel:
-    """Maximise the conditional likelihood of each chain's 0/1 tags, with one AdaGrad step a batch."""
+    """Maximise the likelihood of each chain's 0/1 tags, with one AdaGrad step for each batch."""
     model = ChainModel(np.zeros(2**FEATURE_BITS, np.float32), np.zeros((2, 2)))
     summed = np.zeros_like(model.weights)
     weight_scale, transition_scale = np.full_like(model.weights, 0.1), np.full((2, 2), 0.1)

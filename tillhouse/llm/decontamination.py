@@ -31,7 +31,8 @@ TERM_WORDS = 2
 FULL_SCORE = 2**30
 
 _LEAKS = (
-    "array<struct<item_id: string, score: double, question_overlap: double, answer_overlap: double>>"
+    "array<struct<item_id: string, score: double,"
+    " question_overlap: double, answer_overlap: double>>"
 )
 _ANALYSIS = (
     "struct<words: array<long>, question_words: int,"
@@ -45,7 +46,7 @@ class LeakRules:
 
     Attributes:
         min_score: the share of an entry's BM25 score against itself that retrieves it.
-        run_words: an item's word overlaps if it lies in so many running words that the text has too.
+        run_words: a word overlaps if it lies in so many running words that the text has too.
         min_overlap: the share of the question's words, or of the whole item's, that must overlap.
         min_words: the fewest overlapping words that rule out chance. Shorter items never match.
         piece_words: the longest entry, and the step from one passage to the next.
@@ -65,7 +66,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
     A text of one sentence is all question.
     """
-    sentences = F.split(F.regexp_replace(text_or_empty(), r"(?<!\s)\s+\z", ""), r"(?<=[.!?:])\s+|\n")
+    trimmed = F.regexp_replace(text_or_empty(), r"(?<!\s)\s+\z", "")
+    sentences = F.split(trimmed, r"(?<=[.!?:])\s+|\n")
     asked = F.greatest(F.size(sentences) - 1, F.lit(1))
     return benchmark.select(
         "item_id",
@@ -79,9 +81,9 @@ def with_leaks(
 ) -> DataFrame:
     """Every row with an array ``into`` of the ``(item_id, question, answer)`` items that it leaks.
 
-    A leak has the item's id as text, its best relative BM25 ``score``, and the shares of the question
-    and the answer that overlap (null for an empty part). Case, punctuation and spacing are ignored.
-    Null and empty texts leak nothing, repeated items count once, and ids play no part.
+    A leak has the item's id as text, its best relative BM25 ``score``, and the shares of the
+    question and the answer that overlap (null for an empty part). Case, punctuation and spacing are
+    ignored. Null and empty texts leak nothing, repeated items count once, and ids play no part.
     """
     analysed = materialize(_analyse(items, rules))
     shards = math.ceil((analysed.agg(F.sum(F.size("words"))).first()[0] or 0) / rules.shard_words)
@@ -114,7 +116,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRule
 
 
 def bm25_postings(analysed: DataFrame) -> DataFrame:
-    """``(item, entry, term, impact)``, where an entry's BM25 impacts are scaled to ``FULL_SCORE``."""
+    """``(item, entry, term, impact)``; each entry's BM25 impacts add up to ``FULL_SCORE``."""
     entries = analysed.select("item", F.posexplode("entries").alias("place", "piece")).select(
         "item", F.xxhash64("item", "place").alias("entry"), "piece.*"
     )
@@ -132,7 +134,7 @@ def bm25_postings(analysed: DataFrame) -> DataFrame:
 
 
 def _analyse(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each distinct item that is long enough, with its hashed words and the terms of its entries."""
+    """Each distinct item that is long enough, with its hashed words and its entries' terms."""
 
     def entries(words: np.ndarray) -> Iterator[dict]:
         for piece in np.array_split(words, math.ceil(len(words) / rules.piece_words)):
@@ -145,7 +147,8 @@ def _analyse(items: DataFrame, rules: LeakRules) -> DataFrame:
         for question, answer in zip(*(np.split(part.hashes, part.bounds[1:-1]) for part in parts)):
             words = np.append(question, answer)
             views = [words, question] if len(answer) else [words]
-            pieces = [one for view in views if len(view) >= rules.min_words for one in entries(view)]
+            views = [view for view in views if len(view) >= rules.min_words]
+            pieces = [piece for view in views for piece in entries(view)]
             results.append((words.view(np.int64), len(question), pieces))
         return results
 
@@ -189,8 +192,8 @@ class _LeakFinder:
                 leaks[text][item] = max(leaks[text].get(item, ()), (*overlap, score))
         return [
             [
-                (self.items["item_id"][item].as_py(), round(score / FULL_SCORE, 6), question, answer)
-                for item, (_, question, answer, score) in sorted(found.items())
+                (self.items["item_id"][item].as_py(), round(score / FULL_SCORE, 6), *shares)
+                for item, (_, *shares, score) in sorted(found.items())
             ]
             for found in leaks
         ]
@@ -203,7 +206,8 @@ class _LeakFinder:
         text_start = words.bounds[words.text_of[first[places]]]
         later = first[places] - (first[places] - text_start) % step
         passages = np.stack([later, np.maximum(later - step, text_start)])
-        queries, terms = np.divmod(sorted_distinct((passages * vocabulary + terms).ravel()), vocabulary)
+        asked = sorted_distinct((passages * vocabulary + terms).ravel())
+        queries, terms = np.divmod(asked, vocabulary)
         return self.index.search(queries, terms, max(int(self.rules.min_score * FULL_SCORE), 1))
 
     def _verify(self, item: np.ndarray, asked: int, text: np.ndarray) -> tuple | None:

@@ -1,4 +1,4 @@
-"""Bring findings back to the rows they concern, moving the texts only when there is no other way."""
+"""Bring findings back to the rows they concern, moving texts only when there is no other way."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +13,25 @@ BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_CORE = 4 * 2**20
 
 
-def with_lookup(rows: DataFrame, key: Column, table: DataFrame, into: str) -> DataFrame:
+def with_lookup(
+    rows: DataFrame, key: Column, table: DataFrame, into: str, *, is_even: bool = False
+) -> DataFrame:
     """The rows with a column ``into``: the value that ``table`` has for ``key``, or null.
 
     ``table`` has two columns, a unique key and a value. It is stored and measured, and broadcast if
     it is within ``BROADCAST_BYTES`` and the row limit. Otherwise both sides are shuffled, with the
-    keys that dominate ``rows`` salted.
+    keys that dominate ``rows`` salted. If the key ``is_even``, the rows stay partitioned by it.
     """
     key_name, value_name = free_name(f"{into}_key", rows), free_name(f"{into}_value", rows)
     stored = materialize(table.toDF(key_name, value_name))
     keyed = rows.withColumn(key_name, key)
     row_limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    if estimated_bytes(stored) <= BROADCAST_BYTES and stored.count() <= row_limit:
+    size = estimated_bytes(stored)
+    # A unique key takes a byte at least, so a table of few bytes needn't be counted.
+    if size <= BROADCAST_BYTES and (size <= row_limit or stored.count() <= row_limit):
         joined = keyed.join(F.broadcast(stored), key_name, "left")
+    elif is_even:
+        joined = rows.join(stored, key == F.col(key_name), "left")
     else:
         joined = skew_join(keyed, stored, key_name, "left", hot=HotKeys(keyed))
     return joined.withColumn(into, F.col(value_name)).drop(key_name, value_name)

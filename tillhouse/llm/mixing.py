@@ -58,8 +58,8 @@ def mix_sources(
       interleaves the sources at their weights throughout.
 
     A document is drawn while its source's quota isn't used up, so a source overshoots by less than
-    one document. Null is a source like any other. A source without tokens gets no weight and no
-    rows. Repeated rows are separate documents, though they share a block.
+    one document. Null is a source like any other. Documents and sources without tokens are never
+    drawn. Repeated rows are separate documents, though they share a block.
     """
     size = word_count(text_or_empty()) if tokens is None else tokens
     own = free_name("mix", docs)
@@ -79,9 +79,9 @@ def mix_sources(
     planned = with_lookup(narrow, F.col("source"), plans, "plan").filter("plan IS NOT NULL")
     rows = with_lookup(rows, F.col(own).source, plans, plan).filter(F.col(plan).isNotNull())
     block, n_tokens = _block(F.col(plan), F.col(own).draw), F.col(own).tokens
-    rows = with_lookup(rows, block, _block_visits(planned, target.seed), visits)
+    rows = with_lookup(rows, block, _block_visits(planned, target.seed), visits, is_even=True)
 
-    # Only blocks that are visited are shuffled, once, however many epochs read them.
+    # A block is shuffled once, however many epochs read them.
     in_block = _sum_before(n_tokens, [block], [F.col(own).draw, n_tokens])
     offset = F.col(visits).offset + F.col(own).before
     added = {
@@ -94,14 +94,14 @@ def mix_sources(
         rows.filter(F.col(visits).isNotNull())
         .withColumn(own, F.col(own).withField("before", in_block))
         .withColumn(visits, F.explode(visits))
-        .filter(offset + F.least(n_tokens, F.lit(1)) <= F.col(plan).quota)
+        .filter((offset < F.col(plan).quota) & (n_tokens > 0))
         .withColumns(added)
         .drop(own, plan, visits)
     )
 
 
 def source_quotas(sources: DataFrame, target: MixTarget) -> DataFrame:
-    """The sources that have ``tokens``, with the ``exponent``, their ``weight`` and their ``quota``."""
+    """The sources that have ``tokens``, with the ``exponent``, a ``weight`` and a ``quota``."""
     sources = sources.filter(F.col("tokens") > 0)
     count, total = sources.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(1))).first()
     budget = total if target.budget is None else target.budget
@@ -112,9 +112,8 @@ def source_quotas(sources: DataFrame, target: MixTarget) -> DataFrame:
     mass = sources.agg(F.sum(share**exponent)).first()[0] or 1.0
     # Twelve digits hide the order in which the tasks' sums were added.
     weight = share**exponent / float(f"{mass:.12g}")
-    return sources.withColumns(
-        {"exponent": F.lit(exponent), "weight": weight, "quota": F.round(weight * budget).cast("long")}
-    )
+    quota = F.round(weight * budget).cast("long")
+    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
 
 
 def _bisect(shares: DataFrame, count: int, mean_epochs: float, target: MixTarget) -> float:
@@ -127,13 +126,14 @@ def _bisect(shares: DataFrame, count: int, mean_epochs: float, target: MixTarget
     low, high = 0.0, 1.0
     share, exponent = F.col("share"), F.col("exponent")
     mass = F.sum(share**exponent)
-    entropy = (F.log(mass) - F.sum(share**exponent * exponent * F.log(share)) / mass) / math.log(count)
+    nats = F.log(mass) - F.sum(share**exponent * exponent * F.log(share)) / mass
+    entropy = nats / math.log(count)
     epochs = F.max(share ** (exponent - 1)) / mass * mean_epochs
     is_allowed = (entropy <= target.entropy + 1e-12) & (epochs <= target.max_epochs)
     for _ in range(_BISECTION_JOBS):
         step = (high - low) / _MIDPOINTS
         allowed = (
-            shares.select("share", F.explode(F.sequence(F.lit(0), F.lit(_MIDPOINTS))).alias("point"))
+            shares.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(_MIDPOINTS))))
             .withColumn("exponent", low + F.col("point") * step)
             .groupBy("point")
             .agg(is_allowed.alias("is_allowed"))
@@ -176,7 +176,7 @@ def _block_visits(planned: DataFrame, seed: int) -> DataFrame:
     return (
         visits.join(band_offsets, band)
         .withColumn("offset", F.col("epoch") * plan.tokens + F.col("band_offset") + in_band)
-        .filter(F.col("offset") <= plan.quota)
+        .filter(F.col("offset") < plan.quota)
         .groupBy("block")
         .agg(F.collect_list(F.struct("epoch", "offset")))
     )

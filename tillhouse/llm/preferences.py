@@ -1,4 +1,4 @@
-"""Format preference pairs: the turns that both conversations share once, and two masked completions.
+"""Format preference pairs: the turns that both sides share once, then two masked completions.
 
 A turn is rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. The two markers take the first ids
 after the vocabulary, and no text encodes to them, so a message can't forge a turn in the ids. Turns
@@ -33,12 +33,12 @@ _EXAMPLE = (
 def format_preferences(
     turns: DataFrame, tokenizer: Tokenizer, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``pair_id``, ``part`` and the fields of ``preference_example`` for each pair of conversations.
+    """``pair_id``, ``part`` and the fields of ``preference_example`` for each pair.
 
-    ``turns`` has a row of ``(pair_id, side, turn, role, text)`` for each turn of each side. A pair is
-    one row, with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it continues in
-    further parts, whose prompts and completions are to be concatenated, so no task ever gathers an
-    endless conversation; parts are compared by turn number.
+    ``turns`` has a row of ``(pair_id, side, turn, role, text)`` for each turn of each side. A pair
+    is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it continues
+    in further parts, whose prompts and completions are to be concatenated, so no task ever gathers
+    an endless conversation; parts are compared by turn number.
 
     Repeated rows count once. Turns are ordered by number, nulls first, and then by role and text.
     A row with a null ``pair_id``, or a ``side`` other than chosen or rejected, is in no pair.
@@ -92,7 +92,8 @@ def preference_example(
 
     @F.arrow_udf(spark_type)
     def render(liked: pa.Array, disliked: pa.Array, forked: pa.Array) -> pa.Array:
-        steps = (slice(at, at + _PAIRS_PER_STEP) for at in range(0, len(liked) or 1, _PAIRS_PER_STEP))
+        starts = range(0, len(liked) or 1, _PAIRS_PER_STEP)
+        steps = (slice(start, start + _PAIRS_PER_STEP) for start in starts)
         done = [pa.array(examples(liked[at], disliked[at], forked[at]), arrow_type) for at in steps]
         return pa.concat_arrays(done)
 

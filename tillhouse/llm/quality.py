@@ -86,7 +86,7 @@ def fit_quality_model(
 
 
 def ngram_indicators(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, as ascending text numbers and the features beside them."""
+    """The distinct features of each text, as ascending text numbers and features beside them."""
     words = Words(texts)
     shapes = _shapes(words)
     ngrams = [words.ngrams(1), words.ngrams(2), *(words.ngrams(size, shapes) for size in (1, 3))]
@@ -99,7 +99,7 @@ def ngram_indicators(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shapes(words: Words) -> np.ndarray:
-    """Each word's case, rough length and following punctuation, and whether its phrase is a repeat."""
+    """Each word's case, rough length and following punctuation, and whether its phrase repeats."""
     first, phrases = words.ngrams(3)
     is_repeat = np.zeros(len(words), int)
     is_repeat[first] = ~first_occurrences(words.text_of[first], phrases)

@@ -101,10 +101,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the probability that it is toxic and the offsets of the offending words."""
+    """For each document, the probability that it is toxic and where the offending words are."""
     docs = _documents(spark, data_dir)
     model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
-    found = spread(docs).withColumn("found", model.assess(text_or_empty())).select("doc_id", "found.*")
+    assessed = spread(docs).withColumn("found", model.assess(text_or_empty()))
+    found = assessed.select("doc_id", "found.*")
     spans = _listed(F.col("spans"), "start", "end").alias("spans")
     return found.select(*_verdict(MIN_TOXICITY), "toxic_words", spans)
 

@@ -98,7 +98,7 @@ def _fingerprint(text: str, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
 
 
-def near_links(nodes: DataFrame, max_distance: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+def near_links(nodes: DataFrame, max_distance: int, rows_per_tile: int) -> DataFrame:
     """Links that connect the distinct fingerprints in ``node`` just as all near pairs would."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
@@ -128,7 +128,7 @@ def band_masks(count: int, radius: int, rows_per_bucket: int) -> list[int]:
 def _grouped(
     docs: DataFrame, identity: list[Column], shingle_words: int, radius: int, rows_per_tile: int
 ) -> DataFrame:
-    """The identity and fingerprint of each row, and in groups of several the ``keeper``'s identity."""
+    """Each row's identity and fingerprint, and in groups of several that of the ``keeper``."""
     printed = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
     prints = materialize(spread(docs).select(*identity, printed))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *prints.columns[:-1])

@@ -37,7 +37,8 @@ def embedding_groups(
 
     Vectors link when their cosine, in double precision, is at least ``min_cosine``. No pair below
     it links. A pair right at it is found with probability ``recall`` and closer ones more surely,
-    at any table size. ``component_id`` is the smallest id that links reach; that vector is ``kept``.
+    at any table size. ``component_id`` is the smallest id that links reach; that vector is
+    ``kept``.
 
     Only vectors of one length are compared. A row links with nothing if its id is null or its
     vector is null, empty or zero or has a null or non-finite value. Repeated rows link each other.
@@ -114,7 +115,7 @@ def _verify(cells: Cells, hasher: CrossPolytopeHash, min_cosine: float) -> pa.Re
 
 
 def _close_pairs(cells: Cells, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """In bounded steps: rows that have a close partner, those partners, and which pairs are close."""
+    """In bounded steps: rows with a close partner, those partners, and which pairs are close."""
     for start in cells.starts:
         end = cells.cell_end[start]
         for rows, vectors in _by_length(cells.rows["embedding"][start:end]):

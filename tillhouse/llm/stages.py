@@ -50,7 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mix_sources(docs)
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in shared scratch space."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in stages:

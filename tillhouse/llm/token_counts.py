@@ -31,7 +31,7 @@ _COUNTS = (
 def count_tokens(
     text: Column, sections: Column, tokenizer: Tokenizer, rule: Rule = "majority"
 ) -> Column:
-    """A struct of the text's ``n_tokens``, and its ``(name, start, end)`` sections with their ``tokens``.
+    """A struct of ``n_tokens`` and of the ``(name, start, end)`` sections with their ``tokens``.
 
     ``n_crossing`` tokens overlap more than one section. Each goes to the ``"first"`` or ``"last"``
     of those in the list, to the one with the ``"majority"`` of its characters (the first on a tie),
@@ -48,7 +48,7 @@ def count_tokens(
 
 
 def join_fields(names: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
-    """The text of several columns laid end to end, and a section for each; null fields are empty."""
+    """Several columns laid end to end, and a section for each; null fields are empty."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names]
     sections, start = [], F.lit(0)
     for name, field in zip(names, fields):
@@ -78,8 +78,9 @@ def _attribute(texts: list[str], sections: pa.Array, tokenizer: Tokenizer, rule:
     encoded = [tokenizer.encode(text) for text in texts]
     sizes = np.array([len(ids) for ids in encoded])
     ids, text_of_token = np.concatenate(encoded), np.repeat(np.arange(len(texts)), sizes)
-    token_ends = tokenizer.characters_begun[ids].cumsum()
-    token_starts = token_ends - tokenizer.characters_begun[ids] - tokenizer.starts_mid_character[ids]
+    begun = tokenizer.characters_begun[ids]
+    token_ends = begun.cumsum()
+    token_starts = token_ends - begun - tokenizer.starts_mid_character[ids]
 
     owner = np.repeat(np.arange(len(texts)), sections.value_lengths().fill_null(0).to_numpy())
     names, *offsets = sections.flatten().flatten()

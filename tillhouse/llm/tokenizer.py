@@ -40,7 +40,7 @@ class Tokenizer:
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text, in which nothing is taken for a special token.
 
-        The splitter overflows on huge runs of white space, so those are cut every 131,072 characters.
+        The splitter overflows on huge runs of white space, so those are cut every 2**17 characters.
         """
         cuts = [0]
         for blank in _BLANKS.finditer(text) if len(text) > _LONGEST_BLANK else ():

@@ -29,7 +29,7 @@ _FINDING = "struct<score: double, toxic_words: double, spans: array<struct<start
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted tagger. Its size is fixed by the width of its features, and it travels with tasks."""
+    """A fitted tagger. Its size is fixed by ``FEATURE_BITS``, and it travels with the tasks."""
 
     field: ChainModel
     calibration: Calibration
@@ -48,7 +48,7 @@ class ToxicityModel:
         marginals = self.field.marginals(chain)
         is_toxic = marginals > 0.5
         opens = opens_run(is_toxic, words.text_of)
-        first, last = np.flatnonzero(is_toxic & opens), np.flatnonzero(is_toxic & np.roll(opens, -1))
+        first, last = (np.flatnonzero(is_toxic & edge) for edge in (opens, np.roll(opens, -1)))
         return records(
             score=self.calibration(_severity(marginals, words.bounds)),
             toxic_words=np.bincount(words.text_of, marginals, len(texts)).round(6),
@@ -91,7 +91,8 @@ def toxic_forms(sample: Sample) -> np.ndarray:
     sizes = np.bincount(sample.labels, minlength=2)
     if not sizes.all():
         return np.zeros(0, np.uint64)
-    candidates, in_toxic = np.unique(np.concatenate([*_forms_by_text(sample, 1)]), return_counts=True)
+    seen = np.concatenate([*_forms_by_text(sample, 1)])
+    candidates, in_toxic = np.unique(seen, return_counts=True)
     candidates, in_toxic = candidates[in_toxic > 1], in_toxic[in_toxic > 1]
     in_clean = np.zeros_like(in_toxic)
     for forms in map(np.sort, _forms_by_text(sample, 0)):

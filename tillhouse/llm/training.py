@@ -79,7 +79,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sam
     rows = rows.filter(_are_original(rows["text"].combine_chunks()))
     classes = rows["label"].to_numpy().astype(int)
     weights = totals[classes] / np.bincount(classes)[classes]
-    return Sample(rows["text"].combine_chunks(), classes, weights * len(rows) / (weights.sum() or 1))
+    weights *= len(rows) / (weights.sum() or 1)
+    return Sample(rows["text"].combine_chunks(), classes, weights)
 
 
 def _within(candidates: DataFrame, limits: SampleLimits) -> DataFrame:

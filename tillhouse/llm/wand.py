@@ -58,14 +58,16 @@ class BlockMaxIndex:
             entries = self.keys[cursors] - self._key(terms, 0)
             order = np.argsort(self._key(queries, entries))
             order = order[entries[order] < self.exhausted]
-            queries, terms, cursors, entries = (a[order] for a in (queries, terms, cursors, entries))
+            queries, terms, cursors = queries[order], terms[order], cursors[order]
+            entries = entries[order]
             opens = opens_run(queries)
             first, group = np.flatnonzero(opens), opens.cumsum() - 1
 
             bounds = self.list_max[terms]
             reach = bounds.cumsum()
             reach -= (reach - bounds)[first][group]
-            pivots = np.minimum.reduceat(np.where(reach >= threshold, entries, self.exhausted), first)
+            in_reach = np.where(reach >= threshold, entries, self.exhausted)
+            pivots = np.minimum.reduceat(in_reach, first)
             leads = entries <= pivots[group]
 
             blocks = np.searchsorted(self.block_last_keys, self._key(terms, pivots[group]))

@@ -18,7 +18,7 @@ class Words:
     A word is a run of letters, digits and combining marks, or one ideograph. Its hash ignores case.
 
     Attributes:
-        kinds: the class of every character, with the texts laid end to end and a newline after each.
+        kinds: the class of every character of the texts, end to end with a newline after each.
         text_bounds: where each text begins in ``kinds``.
         starts, ends: where each word lies in ``kinds``.
         hashes: each word's unsigned 64-bit hash.
@@ -56,7 +56,7 @@ class Words:
         return scramble(shifted * np.uint64(pow(_BASE, -size, 2**64)))
 
     def gap_ends(self) -> np.ndarray:
-        """Where the spaces and punctuation after each word end: at the next word or the text's end."""
+        """Where the spaces and punctuation after each word end, within its text."""
         next_start = np.append(self.starts, len(self.kinds))[1:]
         return np.minimum(next_start, self.text_bounds[self.text_of + 1] - 1)
 
