@@ -40,7 +40,7 @@ def test_prompt_and_completions_round_trip_and_only_replies_are_trained(
 
     pairs = [(start + talk(4), start + talk(4)) for start in (talk(6) for _ in range(60))]
     turns = [
-        (pair_id, side, number, *turn)
+        (pair_id, side, number * 1_000 * len(side), *turn)
         for pair_id, pair in enumerate(pairs)
         for side, conversation in zip(("chosen", "rejected"), pair)
         for number, turn in enumerate(conversation)

@@ -16,6 +16,9 @@ from pyspark.sql.types import DataType
 
 from tillhouse.llm.frames import text_or_empty, with_lookup
 from tillhouse.llm.tokenizer import Tokenizer
+from tillhouse.operators.execution import materialize
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.ranking import rank_all
 
 SIDES = ("chosen", "rejected")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -36,31 +39,27 @@ def format_preferences(
     """``pair_id``, ``part`` and the fields of ``preference_example`` for each pair.
 
     ``turns`` has a row of ``(pair_id, side, turn, role, text)`` for each turn of each side. A pair
-    is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it continues
-    in further parts, whose prompts and completions are to be concatenated, so no task ever gathers
-    an endless conversation; parts are compared by turn number.
+    is one row, with ``part`` 0, unless a side has over ``turns_per_part`` turns. Then it continues
+    in further parts, whose prompts and completions are to be concatenated, so that no task ever
+    gathers an endless conversation.
 
     Repeated rows count once. Turns are ordered by number, nulls first, and then by role and text.
     A row with a null ``pair_id``, or a ``side`` other than chosen or rejected, is in no pair.
     """
-    number = F.floor(F.greatest(F.col("turn"), F.lit(0)) / turns_per_part)
     usable = turns.filter(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).select(
-        "pair_id", number.alias("part"), "side", "turn", "role", text_or_empty().alias("text")
+        "pair_id", "side", "turn", "role", text_or_empty().alias("text")
     )
-    parts, has_forked = _gather(usable), F.lit(False)
-    long_pairs = usable.filter(F.col("part") > 0).select("pair_id", F.lit(True)).distinct()
+    is_long = F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)) > turns_per_part
+    long_pairs = usable.groupBy("pair_id").agg(is_long.alias("is_long")).filter("is_long")
+    parts = []
     if not long_pairs.isEmpty():
-        long_turns = with_lookup(usable, F.col("pair_id"), long_pairs, "is_long").filter("is_long")
-        forks = (
-            _gather(long_turns)
-            .filter(_normalized(F.col("chosen")) != _normalized(F.col("rejected")))
-            .groupBy("pair_id")
-            .agg(F.min("part"))
-        )
-        parts = with_lookup(parts, F.col("pair_id"), forks, "fork")
-        has_forked = F.col("part") > F.col("fork")
-    example = preference_example(F.col("chosen"), F.col("rejected"), tokenizer, has_forked)
-    return parts.withColumn("example", example).select("pair_id", "part", "example.*")
+        marked = with_lookup(usable, F.col("pair_id"), long_pairs, "is_long")
+        parts.append(_in_parts(marked.filter("is_long").drop("is_long"), turns_per_part))
+        usable = marked.filter(F.col("is_long").isNull())
+    whole = _gather(usable.withColumn("part", F.lit(0).cast("long")))
+    parts.append(whole.withColumn("has_forked", F.lit(False)))
+    example = preference_example(*map(F.col, SIDES), tokenizer, F.col("has_forked"))
+    return union_all(parts).withColumn("example", example).select("pair_id", "part", "example.*")
 
 
 def preference_example(
@@ -101,6 +100,20 @@ def preference_example(
     return render(_normalized(chosen), _normalized(rejected), forked)
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Long pairs cut into parts, with whether each one's sides differ in an earlier part."""
+    pair, side = F.col("pair_id"), F.col("side")
+    ranked = rank_all(turns.distinct(), turns.columns)
+    first_ranks = (F.min(F.when(side == name, F.col("rank"))) for name in SIDES)
+    firsts = ranked.groupBy(pair).agg(F.array(*first_ranks))
+    place = F.col("rank") - F.col("firsts")[(side == SIDES[1]).cast("int")]
+    numbered = with_lookup(ranked, pair, firsts, "firsts")
+    parts = materialize(_gather(numbered.withColumn("part", F.floor(place / turns_per_part))))
+    differing = parts.filter(_normalized(F.col("chosen")) != _normalized(F.col("rejected")))
+    forked = with_lookup(parts, pair, differing.groupBy(pair).min("part"), "fork")
+    return forked.select(*parts.columns, (F.col("part") > F.col("fork")).alias("has_forked"))
+
+
 def _gather(turns: DataFrame) -> DataFrame:
     """One row for each part of a pair, with each side's distinct turns in order."""
     turn = F.struct("turn", "role", "text")
