@@ -35,7 +35,8 @@ class Words:
 
         self._powers = np.full(len(codes) + 1, _BASE, np.uint64).cumprod()
         self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(values[codes] * self._powers[:-1], out=self._sums[1:])
+        np.multiply(values[codes], self._powers[:-1], out=self._sums[1:])
+        self._sums.cumsum(out=self._sums)
 
         in_word, joins = self.kinds >= IDEOGRAPH, self.kinds > IDEOGRAPH
         cut = np.ones(len(codes) + 1, bool)
