@@ -82,18 +82,19 @@ def prorate(amount: str, part: str, whole: str, places: int) -> Column:
 
 
 def _sums(amounts: str) -> tuple[str, str]:
-    """The sum as a decimal, which is null if it is too large for one, and as a double.
+    """The sum as a decimal, which is null if it is too large for one, and to the cent as a double.
 
-    Summing wide decimals is slow. Whole millions and the cents below them add up exactly as machine
-    numbers, which leaves decimals to the few amounts that have a fraction of a cent.
+    Summing wide decimals is slow. Whole millions, the cents below them, and the next 8 and 12
+    places of the few amounts that have any each add up exactly as machine numbers.
     """
     cents = f"rint(({amounts}) * 100D)"
     millions = f"rint({cents} / {_CENTS_PER_MILLION}) * {_CENTS_PER_MILLION}"
     to_the_cent = f"(sum({millions}) + sum(try_cast({cents} - {millions} AS bigint))) / 100D"
     fraction = f"{_decimal(amounts)} - {_decimal(f'{cents} / 100D')}"
-    left_over = f"coalesce(sum(if({_is_whole_cents(amounts)}, NULL, {fraction})), 0BD)"
-    exact = f"{_decimal(to_the_cent)} + {_decimal(left_over)}"
-    return exact, f"{to_the_cent} + double({left_over})"
+    fraction = f"if({_is_whole_cents(amounts)}, NULL, {fraction})"
+    coarse = _decimal(f"sum({fraction} DIV 1e-10BD) * 1e-10BD")
+    fine = _decimal(f"sum(double({fraction} % 1e-10BD DIV 1e-22BD)) / 1e22")
+    return f"{_decimal(to_the_cent)} + coalesce({_decimal(f'{coarse} + {fine}')}, 0BD)", to_the_cent
 
 
 def _divide(numerator: str, denominator: str, places: int, estimate: str) -> str:

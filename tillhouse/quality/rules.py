@@ -137,7 +137,8 @@ class Entity:
         return rows.select(
             F.when(fails, F.col(self.key)).alias("record_key"),
             F.when(fails, F.to_json(F.struct(*evidence))).alias("record_data"),
-            *LINEAGE,
+            F.when(fails, F.col("_source_file")).alias("_source_file"),
+            "_load_timestamp",
             F.posexplode_outer(broken).alias("position", "failure"),
         ).select(
             F.lit(self.clean_table).alias("source_table"),
