@@ -1,15 +1,15 @@
 """Remove repeated paragraphs, lines or sentences from a corpus, keeping the earliest of each.
 
 A unit is normalised to its words, without case, punctuation or spacing, and hashed to 128 bits.
-Only digests and offsets are shuffled. They are first counted by half of the digest, so that just
-the few units that may repeat are ranked and joined.
+Digests are grouped with a map-side minimum, so even the commonest line sends one row from each
+task. Each document then learns which of its units came first, and the rest are its repeats.
 """
 
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand_ranges, opens_run, record_lists, scramble
@@ -24,7 +24,7 @@ Unit = Literal["paragraph", "line", "sentence"]
 # Shorter sentences repeat by chance, and may be abbreviations, so they join the next one.
 MIN_SENTENCE_WORDS = 4
 
-_UNITS = "array<struct<high: long, low: long, start: int, end: int, words: int>>"
+_UNITS = "array<struct<high: long, low: long, start: int, end: int, words_so_far: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -35,12 +35,12 @@ def remove_repeats(
     rank: str = "doc_id",
     into: str = "deduplicated",
 ) -> DataFrame:
-    """Every row with a struct ``into`` of its remaining ``text`` and the ``removed`` offsets in the old.
+    """Every row with a struct ``into`` of its remaining ``text`` and the ``removed`` old offsets.
 
-    A unit is a repeat unless it is the earliest of its kind, by the ``rank`` column (nulls last, ties
-    by a hash of the document) and then by offset. Neighbouring repeats form a run, which is removed
-    with the separators after it if it has at least ``min_words`` words. ``"sentence"`` also cuts
-    lines at sentence ends, which finds passages that were pasted into the middle of a line.
+    A unit is a repeat unless it is the earliest of its kind, by the ``rank`` column (nulls last,
+    ties by a hash of the document) and then by offset. Neighbouring repeats form a run, which is
+    removed with the separators after it if it has at least ``min_words`` words. ``"sentence"`` also
+    cuts lines at sentence ends, which finds passages that were pasted into the middle of a line.
 
     Units without words are never removed, and a null text stays null. Rows that agree in id, rank
     and text are one document and get the same result.
@@ -49,50 +49,55 @@ def remove_repeats(
         raise ValueError(f"Unknown unit {unit!r}")
     tiebreak = F.xxhash64("doc_id", text_or_empty())
     found = per_text(lambda texts: _units(texts, unit), _UNITS)(text_or_empty())
-    units = materialize(
-        spread(docs)
-        .select(F.col(rank).alias("rank"), tiebreak.alias("tiebreak"), found.alias("units"))
-        .select("rank", "tiebreak", F.posexplode_outer("units").alias("place", "unit"))
-        .filter(F.col("place").isNotNull())
-        .select("rank", "tiebreak", "place", "unit.*")
+    described = spread(docs).select(rank, tiebreak, found)
+    hashed = materialize(described.toDF("rank", "tiebreak", "units"))
+    document = F.struct("rank", "tiebreak").alias("document")
+    runs = (
+        hashed.select(document, "units.start", "units.end", "units.words_so_far")
+        .dropDuplicates(["document"])
+        .join(_first_occurrences(hashed), "document", "left")
+        .select("document.*", F.explode(F.array(_long_runs(min_words))).alias("spans"))
+        .filter(F.size("spans") > 0)
+        .select(digest(F.col("rank"), F.col("tiebreak")), "spans")
     )
-    runs = _long_runs(_later_occurrences(units), min_words)
     spans = free_name("spans", docs)
     marked = with_lookup(docs, digest(F.col(rank), tiebreak), runs, spans)
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(F.col(spans)))
     removed = F.coalesce(spans, F.array().cast(_SPANS))
-    return marked.withColumn(into, F.struct(text.alias("text"), removed.alias("removed"))).drop(spans)
+    result = F.struct(text.alias("text"), removed.alias("removed"))
+    return marked.withColumn(into, result).drop(spans)
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Every unit but the earliest with its digest."""
-    counts = units.groupBy("high").count().filter(F.col("count") > 1)
-    shared = materialize(
-        with_lookup(units, F.col("high"), counts, "count").filter(F.col("count").isNotNull())
-    )
+def _first_occurrences(hashed: DataFrame) -> DataFrame:
+    """For each ``document``, the sorted places of its units that are the earliest of their kind."""
     order = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "tiebreak", "place")
-    key = F.concat_ws(":", F.hex("high"), F.hex("low"))
-    earliest = shared.groupBy("high", "low").agg(F.min(order).alias("first")).select(key, "first")
-    return with_lookup(shared, key, earliest, "earliest").filter(order != F.col("earliest"))
-
-
-def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """By a digest of each document, the sorted spans of its runs of at least ``min_words`` words."""
-    document = ["rank", "tiebreak"]
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*document).orderBy("place"))
     return (
-        repeats.select(*document, "place", "start", "end", "words")
-        .distinct()
-        .withColumn("run", run)
-        .groupBy(*document, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= min_words)
-        .groupBy(*document)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        .select(digest(*map(F.col, document)), "spans")
+        hashed.select("rank", "tiebreak", F.posexplode("units").alias("place", "unit"))
+        .groupBy("unit.high", "unit.low")
+        .agg(F.min(order).alias("first"))
+        .groupBy(F.struct("first.rank", "first.tiebreak").alias("document"))
+        .agg(F.sort_array(F.collect_list("first.place")).alias("firsts"))
     )
 
 
+def _long_runs(min_words: int) -> Column:
+    """The spans of the units between a document's ``firsts``, where they have enough words."""
+    starts, ends, words = F.col("start"), F.col("end"), F.col("words_so_far")
+
+    def spans_between(kept: Column, next_kept: Column) -> Column:
+        first, last = kept + 1, next_kept - 1
+        size = F.get(words, last) - F.coalesce(F.get(words, kept), F.lit(0))
+        places = F.sequence(first, last)
+        opens = F.filter(places, lambda at: (at == first) | (starts[at] != F.get(ends, at - 1)))
+        closes = F.filter(places, lambda at: (at == last) | (ends[at] != F.get(starts, at + 1)))
+        spans = F.zip_with(opens, closes, lambda one, other: F.struct(starts[one], ends[other]))
+        return F.when(size >= max(min_words, 1), spans)
+
+    firsts = F.coalesce("firsts", F.array())
+    bounds = F.array_prepend(firsts, -1), F.array_append(firsts, F.size(starts))
+    return F.flatten(F.array_compact(F.zip_with(*bounds, spans_between))).cast(_SPANS)
+
+
 def _without(spans: Column) -> Column:
     """The text before, between and after the sorted spans."""
 
@@ -121,7 +126,7 @@ def _units(texts: list[str], unit: Unit) -> pa.Array:
         low=np.add.reduceat(scramble(~placed), first).view(np.int64),
         start=cuts[filled] - text_start,
         end=np.minimum(cuts[filled + 1], text_end) - text_start,
-        words=end - first,
+        words_so_far=end - words.bounds[text],
     )
 
 
