@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import opens_run
@@ -46,11 +46,31 @@ class Forest:
 
 
 def compare_within_buckets(
-    rows: DataFrame, compare: Callable[[Cells], pa.RecordBatch], schema: str, rows_per_tile: int
+    rows: DataFrame,
+    compare: Callable[[Cells], pa.RecordBatch],
+    schema: str,
+    rows_per_tile: int,
+    have_met: Column | None = None,
 ) -> DataFrame:
-    """What ``compare`` finds among rows that have a ``bucket`` and a ``node`` unique within it."""
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / rows_per_tile).alias("tiles"))
-    tiles, own, other = F.coalesce("tiles", F.lit(1)), F.col("own"), F.col("other")
+    """What ``compare`` finds among rows that have a ``bucket`` and a ``node`` unique within it.
+
+    The rows of a bucket for which ``have_met`` holds needn't be compared with one another. They get
+    the last tiles, and those are paired only with the tiles of strangers.
+    """
+    have_met = F.lit(False) if have_met is None else have_met
+    counts = (F.ceil(F.count_if(test) / rows_per_tile) for test in (~have_met, have_met))
+    sizes = (
+        rows.groupBy("bucket")
+        .agg(F.array(*counts).alias("tiles"), F.count("*").alias("size"))
+        .filter(F.col("size") > rows_per_tile)
+        .drop("size")
+    )
+    strangers = F.coalesce(F.col("tiles")[0], F.lit(1))
+    acquainted = F.coalesce(F.col("tiles")[1], F.lit(0))
+    tiles, dealt = strangers + acquainted, F.xxhash64("node")
+    tile = F.when(have_met & (acquainted > 0), strangers + F.pmod(dealt, acquainted))
+    own, other = F.col("own"), F.col("other")
+    partners = F.when(own < strangers, tiles).otherwise(strangers)
     side = F.when(own < other, _LOWER_TILE).when(own > other, _UPPER_TILE).otherwise(_ONLY_TILE)
     cell = F.least(own, other) * tiles + F.greatest(own, other)
 
@@ -58,9 +78,10 @@ def compare_within_buckets(
         return (compare(_partners(batch)) for batch in _whole_cells(batches))
 
     return (
-        with_lookup(rows, F.col("bucket"), sizes.filter("tiles > 1"), "tiles")
-        .withColumn("own", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        with_lookup(rows, F.col("bucket"), sizes, "tiles")
+        .filter(strangers > 0)
+        .withColumn("own", tile.otherwise(F.pmod(dealt, strangers)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(*rows.columns, cell.alias("cell"), side.alias("side"))
         .repartition(lane_count(rows.sparkSession), "bucket", "cell")
         .sortWithinPartitions("bucket", "cell", "side")

@@ -12,6 +12,8 @@ import numpy as np
 
 from tillhouse.llm.arrays import scramble
 
+SKETCH_BITS = 128
+
 # A polytope spans at most 64 coordinates, so that hashes behave alike in every dimension.
 _MAX_POLYTOPE_BITS = 7
 _MIN_PADDED_SIZE = 64
@@ -29,9 +31,7 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """A row of ``tables * probes`` bucket keys for each vector."""
-        size = vectors.shape[1]
-        padded = np.zeros((max(1 << (size - 1).bit_length(), _MIN_PADDED_SIZE), len(vectors)))
-        padded[:size] = vectors.T
+        size, padded = vectors.shape[1], _padded_columns(vectors)
         keys = [
             scramble(scramble(self._probe(padded, table)) + np.uint64(size << 32 | table))
             for table in range(self.tables)
@@ -70,6 +70,30 @@ class CrossPolytopeHash:
         return best, np.take_along_axis(scores, best, axis=1)
 
 
+def sign_sketches(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, the signs of ``SKETCH_BITS`` rotated coordinates, packed into longs."""
+    padded, random = _padded_columns(vectors), np.random.default_rng(SKETCH_BITS)
+    signs = np.vstack([rotate(padded, random)[:64] > 0 for _ in range(SKETCH_BITS // 64)])
+    return np.ascontiguousarray(np.packbits(signs.T, axis=1)).view(np.int64)
+
+
+def sketch_radius(recall: float, cosine: float) -> int:
+    """The bits by which two sketches may differ, for that share of pairs at ``cosine`` to pass."""
+    flip = math.acos(cosine) / math.pi
+    chances = [
+        math.comb(SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (SKETCH_BITS - bits)
+        for bits in range(SKETCH_BITS)
+    ]
+    return int(np.searchsorted(np.cumsum(chances), recall)) + 1
+
+
+def _padded_columns(vectors: np.ndarray) -> np.ndarray:
+    count, size = vectors.shape
+    padded = np.zeros((max(1 << (size - 1).bit_length(), _MIN_PADDED_SIZE), count))
+    padded[:size] = vectors.T
+    return padded
+
+
 def rotate(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A pseudo-random rotation of each column, in O(d log d); d must be a power of two."""
     size = len(columns)

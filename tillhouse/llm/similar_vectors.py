@@ -1,11 +1,13 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines confirm them.
 
-Equal vectors are merged first. A pair may meet in several buckets and counts only in the lowest, so
-tasks hand on a count and one spanning link for each vector, and no list of pairs is ever made.
+Equal vectors are merged first. The buckets are filled with 128-bit sketches, and a whole vector
+follows only to those where its sketch has a plausible partner. A pair may meet in several buckets
+and counts only in the lowest, so tasks hand on a count and one spanning link for each vector, and
+no list of pairs is ever made.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.vectors import from_matrix
+from tillhouse.llm.arrays import records
 from tillhouse.llm.buckets import Cells, Forest, compare_within_buckets
-from tillhouse.llm.cross_polytope import CrossPolytopeHash
+from tillhouse.llm.cross_polytope import CrossPolytopeHash, sign_sketches, sketch_radius
 from tillhouse.llm.frames import digest, with_lookup
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.execution import materialize
@@ -59,8 +63,20 @@ def embedding_groups(
         )
     )
     bits = max(_MIN_BITS, (distinct.count() * probes // ROWS_PER_BUCKET).bit_length())
-    hasher = CrossPolytopeHash(bits, probes).reaching(recall, min_cosine)
-    found = materialize(_search(distinct.drop("key"), hasher, min_cosine, rows_per_tile))
+    each_step = math.sqrt(recall)
+    hasher = CrossPolytopeHash(bits, probes).reaching(each_step, min_cosine)
+    radius = sketch_radius(each_step, min_cosine)
+    visits = _promising_visits(distinct, hasher, radius, rows_per_tile)
+    suspects = materialize(distinct.drop("key").join(visits, "node"))
+    found = materialize(
+        compare_within_buckets(
+            suspects.select("node", "copies", "embedding", F.inline("visits")),
+            partial(_verify, hasher=hasher, min_cosine=min_cosine),
+            "node long, root long, partners long",
+            rows_per_tile,
+            F.col("have_met"),
+        )
+    )
 
     links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     groups = (
@@ -79,22 +95,63 @@ def embedding_groups(
     )
 
 
-def _search(
-    distinct: DataFrame, hasher: CrossPolytopeHash, min_cosine: float, rows_per_tile: int
+def _promising_visits(
+    distinct: DataFrame, hasher: CrossPolytopeHash, radius: int, rows_per_tile: int
 ) -> DataFrame:
-    """``(node, root, partners)``: spanning links, and counts that add up to each node's links."""
+    """For each ``node`` that has any, the buckets where another sketch is within ``radius``."""
+
+    @F.arrow_udf("buckets array<long>, sketch array<long>")
+    def describe(embeddings: pa.Array) -> pa.Array:
+        keys, sketches = (_for_each(embeddings, how) for how in (hasher.buckets, sign_sketches))
+        return records(buckets=from_matrix(keys), sketch=from_matrix(sketches))
+
+    hashed = materialize(distinct.select("node", describe("embedding").alias("hashes")))
+    filed = hashed.select("node", "hashes.*").withColumn("bucket", F.explode("buckets"))
+    marked = with_lookup(filed, F.col("bucket"), _meeting_places(filed, rows_per_tile), "earlier")
+    have_met = F.array_contains("buckets", F.col("earlier")).eqNullSafe(True)
+    promising = compare_within_buckets(
+        marked.select("node", "bucket", have_met.alias("have_met"), "sketch"),
+        partial(_screen, radius=radius),
+        "node long, bucket long, have_met boolean",
+        rows_per_tile,
+        F.col("have_met"),
+    )
+    visits = F.collect_set(F.struct("bucket", "have_met"))
+    return promising.groupBy("node").agg(visits.alias("visits"))
+
+
+def _meeting_places(filed: DataFrame, rows_per_tile: int) -> DataFrame:
+    """For each crowded bucket, the lower bucket that most of its vectors are in as well.
+
+    A large group of near copies fills a bucket in every table, but need be compared only in one.
+    """
+    crowded = filed.groupBy("bucket").count().filter(F.col("count") > rows_per_tile)
+    return (
+        with_lookup(filed.select("bucket", "buckets"), F.col("bucket"), crowded, "size")
+        .filter(F.col("size").isNotNull())
+        .select("bucket", F.explode("buckets").alias("earlier"))
+        .filter(F.col("earlier") < F.col("bucket"))
+        .groupBy("bucket", "earlier")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("earlier", "count"))
+    )
 
-    @F.arrow_udf("array<long>")
-    def buckets(embeddings: pa.Array) -> pa.Array:
-        keys = _bucket_keys(hasher, embeddings)
-        offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-        return pa.ListArray.from_arrays(offsets, keys.ravel())
 
-    hashed = materialize(distinct.withColumn("buckets", buckets("embedding")))
-    filed = hashed.select(*distinct.columns, F.explode("buckets").alias("bucket"))
-    verify = partial(_verify, hasher=hasher, min_cosine=min_cosine)
-    schema = "node long, root long, partners long"
-    return compare_within_buckets(filed, verify, schema, rows_per_tile)
+def _screen(cells: Cells, radius: int) -> pa.RecordBatch:
+    count = len(cells.rows)
+    sketches = cells.rows["sketch"].flatten().to_numpy().view(np.uint64).reshape(count, -1).T.copy()
+    is_promising = np.zeros(count, bool)
+    for start in cells.starts:
+        end = cells.cell_end[start]
+        for at in range(start, end, _ROWS_PER_STEP):
+            left = slice(at, min(at + _ROWS_PER_STEP, end))
+            right = slice(cells.first_partner[at], end)
+            gaps = sum(np.bitwise_count(bits[left, None] ^ bits[right]) for bits in sketches)
+            is_near = (gaps <= radius) & (np.r_[right] >= cells.first_partner[left, None])
+            is_promising[left] |= is_near.any(axis=1)
+            is_promising[right] |= is_near.any(axis=0)
+    return cells.rows.select(["node", "bucket", "have_met"]).filter(is_promising)
 
 
 def _verify(cells: Cells, hasher: CrossPolytopeHash, min_cosine: float) -> pa.RecordBatch:
@@ -102,12 +159,14 @@ def _verify(cells: Cells, hasher: CrossPolytopeHash, min_cosine: float) -> pa.Re
     partners, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for left, right, is_close in _close_pairs(cells, min_cosine):
         # Hashing the few linked vectors again is cheaper than shuffling every vector's keys.
-        keys = _bucket_keys(hasher, cells.rows["embedding"].take(np.concatenate([left, right])))
+        keys = _for_each(cells.rows["embedding"].take(np.append(left, right)), hasher.buckets)
         owned = is_close & ~_meet_below(bucket[left[0]], keys[: len(left)], keys[len(left) :])
-        one, other = np.nonzero(owned)
-        np.add.at(partners, left[one], copies[right[other]])
-        np.add.at(partners, right[other], copies[left[one]])
-        forest.link(left[one], right[other])
+        partners[left] += owned @ copies[right]
+        partners[right] += copies[left] @ owned
+        while (apart := owned & (forest.root[left][:, None] != forest.root[right])).any():
+            ones, others = apart.any(axis=1), apart.any(axis=0)
+            forest.link(left[ones], right[apart.argmax(axis=1)[ones]])
+            forest.link(left[apart.argmax(axis=0)[others]], right[others])
     linked = np.flatnonzero(partners)
     return pa.record_batch(
         {"node": nodes[linked], "root": nodes[forest.root[linked]], "partners": partners[linked]}
@@ -141,12 +200,14 @@ def _meet_below(bucket: int, left_keys: np.ndarray, right_keys: np.ndarray) -> n
     return meet
 
 
-def _bucket_keys(hasher: CrossPolytopeHash, embeddings: pa.Array) -> np.ndarray:
-    keys = np.zeros((len(embeddings), hasher.tables * hasher.probes), np.int64)
+def _for_each(embeddings: pa.Array, describe: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A row of ``describe`` for each vector, whatever their lengths."""
+    places, described = [], []
     for start in range(0, len(embeddings), _ROWS_PER_STEP):
         for rows, vectors in _by_length(embeddings[start : start + _ROWS_PER_STEP]):
-            keys[start + rows] = hasher.buckets(vectors)
-    return keys
+            places.append(start + rows)
+            described.append(describe(vectors))
+    return np.vstack(described)[np.argsort(np.concatenate(places))]
 
 
 def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
