@@ -68,10 +68,11 @@ def embedding_groups(
     radius = sketch_radius(each_step, min_cosine)
     visits = _promising_visits(distinct, hasher, radius, rows_per_tile)
     suspects = materialize(distinct.drop("key").join(visits, "node"))
+    suspects = suspects.withColumn("visited", F.col("visits.bucket"))
     found = materialize(
         compare_within_buckets(
-            suspects.select("node", "copies", "embedding", F.inline("visits")),
-            partial(_verify, hasher=hasher, min_cosine=min_cosine),
+            suspects.select("node", "copies", "embedding", "visited", F.inline("visits")),
+            partial(_verify, min_cosine=min_cosine),
             "node long, root long, partners long",
             rows_per_tile,
             F.col("have_met"),
@@ -154,13 +155,12 @@ def _screen(cells: Cells, radius: int) -> pa.RecordBatch:
     return cells.rows.select(["node", "bucket", "have_met"]).filter(is_promising)
 
 
-def _verify(cells: Cells, hasher: CrossPolytopeHash, min_cosine: float) -> pa.RecordBatch:
+def _verify(cells: Cells, min_cosine: float) -> pa.RecordBatch:
     nodes, copies, bucket = (cells.rows[name].to_numpy() for name in ("node", "copies", "bucket"))
     partners, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for left, right, is_close in _close_pairs(cells, min_cosine):
-        # Hashing the few linked vectors again is cheaper than shuffling every vector's keys.
-        keys = _for_each(cells.rows["embedding"].take(np.append(left, right)), hasher.buckets)
-        owned = is_close & ~_meet_below(bucket[left[0]], keys[: len(left)], keys[len(left) :])
+        visited = (cells.rows["visited"].take(side) for side in (left, right))
+        owned = is_close & ~_meet_below(bucket[left[0]], *visited)
         partners[left] += owned @ copies[right]
         partners[right] += copies[left] @ owned
         while (apart := owned & (forest.root[left][:, None] != forest.root[right])).any():
@@ -192,11 +192,14 @@ def _close_pairs(cells: Cells, min_cosine: float) -> Iterator[tuple[np.ndarray,
                     yield rows[left][ones], rows[right][others], is_close[ones][:, others]
 
 
-def _meet_below(bucket: int, left_keys: np.ndarray, right_keys: np.ndarray) -> np.ndarray:
-    """Whether each left and right vector also share a lower bucket."""
-    meet = np.zeros((len(left_keys), len(right_keys)), bool)
+def _meet_below(bucket: int, left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Whether each left and each right list of buckets have a lower one in common."""
+    meet = np.zeros((len(left), len(right)), bool)
+    left_keys, right_keys = left.flatten().to_numpy(), right.flatten().to_numpy()
+    left_rows, right_rows = (side.value_parent_indices().to_numpy() for side in (left, right))
     for key in np.intersect1d(left_keys[left_keys < bucket], right_keys):
-        meet[(left_keys == key).any(axis=1)] |= (right_keys == key).any(axis=1)
+        is_there = np.bincount(right_rows[right_keys == key], minlength=len(right)) > 0
+        meet[left_rows[left_keys == key]] |= is_there
     return meet
 
 
