@@ -121,14 +121,15 @@ class Entity:
 
         ``is_first_failure`` marks one of each raw row's failures, so rows can be counted later.
         """
-        return self._by_failure(self.harmonize(raw).filter(~self.passes)).drop("_load_timestamp")
+        failing = self.harmonize(raw).filter(~self.passes)
+        return self._by_failure(failing, F.lit(True)).drop("_load_timestamp")
 
     def verdicts(self, raw: DataFrame) -> DataFrame:
         """The ``quarantine`` with load times, and a row without a field for each that passes."""
-        return self._by_failure(self.harmonize(raw))
+        return self._by_failure(self.harmonize(raw), ~self.passes)
 
-    def _by_failure(self, rows: DataFrame) -> DataFrame:
-        types, fails = dict(rows.dtypes), ~self.passes
+    def _by_failure(self, rows: DataFrame, fails: Column) -> DataFrame:
+        types = dict(rows.dtypes)
         evidence = [_as_text(name, types[name]).alias(name) for name in self.evidence_fields]
         failures = [
             F.when(~rule.holds, F.lit([rule.field, rule.issue_type])) for rule in self.rules
