@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import bag, records, settings
-from tillhouse.llm.repeated_text import remove_repeats
+from tillhouse.llm.repeated_text import WRAP_WORDS, remove_repeats
 
 
 def results(docs, *arguments) -> list[dict]:
@@ -45,18 +45,35 @@ def test_a_paragraph_goes_only_if_all_of_it_repeats(spark):
     assert results(documents(spark, texts), "paragraph")[1]["text"] == "a b\nx y\n \nz"
 
 
-def test_a_passage_pasted_into_a_line_goes_and_a_common_sentence_stays(spark):
+@pytest.mark.parametrize("unit", ["sentence", "passage"])
+def test_a_passage_pasted_into_a_line_goes_and_a_common_sentence_stays(spark, unit):
     passage, common, long = prose(1, 56), prose(2, 8), prose(5, 200_000)
     texts = [
         f"{common} It began {passage} {prose(3, 30)}",
         f"{long} Then {passage} the end",
         f"{prose(4, 40)} {common}",
     ]
-    first, second, third = results(documents(spark, texts), "sentence", 25)
+    first, second, third = results(documents(spark, texts), unit, 25)
     assert first["removed"] == third["removed"] == []
     assert second["text"] == f"{long} Then {passage.split('. ')[0]}. the end"
 
 
+def test_passages_without_usable_sentence_ends_go_but_for_their_edges(spark):
+    def run_on(seed: int, words: int) -> str:
+        return " ".join(words_of(prose(seed, words)))
+
+    passages = [run_on(1, 200), ". ".join(words_of(prose(2, 200))), " ".join(["Go on."] * 100)]
+    hosts = [(run_on(10 + n, 30 + n), passages[n % 3], run_on(50 + n, 40)) for n in range(30)]
+    texts = [" ".join(host) for host in hosts] + [run_on(99, 5_000)]
+    *found, clean = results(documents(spark, texts), "passage", 25)
+    assert [result["removed"] for result in (*found[:2], clean)] == [[]] * 3
+    # The third passage repeats itself, so even its first copy shrinks.
+    for (before, _, after), result in zip(hosts[2:], found[2:], strict=True):
+        left, own = words_of(result["text"]), words_of(f"{before} {after}")
+        assert len(left) <= len(own) + 2 * WRAP_WORDS
+        assert (left[:20], left[-20:]) == (own[:20], own[-20:])
+
+
 def test_rank_decides_and_nulls_ties_and_repeated_rows_have_a_defined_result(spark):
     texts = ["a\nb", "a\nb", "a\nc", "t\nx", "t\ny", "n\nn", None, ""]
     docs = documents(spark, texts, [9, 9, 1, 5, 6, None, 7, 8])

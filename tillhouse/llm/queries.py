@@ -63,7 +63,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and the offsets they had."""
-    docs = remove_repeats(_documents(spark, data_dir), "sentence", MIN_REPEATED_WORDS)
+    docs = remove_repeats(_documents(spark, data_dir), "passage", MIN_REPEATED_WORDS)
     removed = F.col("deduplicated.removed")
     size = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return docs.select(

@@ -5,10 +5,11 @@ Digests are grouped with a map-side minimum, so even the commonest line sends on
 task. Each document then learns which of its units came first, and the rest are its repeats.
 """
 
-from typing import Literal
+from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,15 @@ from tillhouse.llm.words import FULL_STOP, IDEOGRAPH, NEWLINE, Words
 from tillhouse.operators.execution import materialize
 from tillhouse.operators.joins import free_name
 
-Unit = Literal["paragraph", "line", "sentence"]
+Unit = Literal["paragraph", "line", "sentence", "passage"]
 
 # Shorter sentences repeat by chance, and may be abbreviations, so they join the next one.
 MIN_SENTENCE_WORDS = 4
 
+# So many words without a sentence end are wrapped, as a long line would be.
+WRAP_WORDS = 24
+
+_WINDOWS_PER_STEP = 2**16
 _UNITS = "array<struct<high: long, low: long, start: int, end: int, words_so_far: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -39,13 +44,16 @@ def remove_repeats(
 
     A unit is a repeat unless it is the earliest of its kind, by the ``rank`` column (nulls last,
     ties by a hash of the document) and then by offset. Neighbouring repeats form a run, which is
-    removed with the separators after it if it has at least ``min_words`` words. ``"sentence"`` also
-    cuts lines at sentence ends, which finds passages that were pasted into the middle of a line.
+    removed with the separators after it if it has at least ``min_words`` words.
+
+    ``"sentence"`` also cuts lines at sentence ends, which finds text that was pasted into the
+    middle of a line. ``"passage"`` does that and wraps run-on text too, at words that every copy
+    picks alike. Its pieces can be short, so it is meant for a ``min_words`` above ``WRAP_WORDS``.
 
     Units without words are never removed, and a null text stays null. Rows that agree in id, rank
     and text are one document and get the same result.
     """
-    if unit not in ("paragraph", "line", "sentence"):
+    if unit not in get_args(Unit):
         raise ValueError(f"Unknown unit {unit!r}")
     tiebreak = F.xxhash64("doc_id", text_or_empty())
     found = per_text(lambda texts: _units(texts, unit), _UNITS)(text_or_empty())
@@ -142,4 +150,23 @@ def _breaks(words: Words, unit: Unit) -> np.ndarray:
     sentences = (stops + is_spaced)[is_spaced | (words.kinds[stops] == IDEOGRAPH)]
     ends = np.union1d(lines, sentences)
     sizes = np.diff(np.searchsorted(words.starts, ends), prepend=0)
-    return np.union1d(lines, ends[sizes >= MIN_SENTENCE_WORDS])
+    breaks = np.union1d(lines, ends[sizes >= MIN_SENTENCE_WORDS])
+    return breaks if unit == "sentence" else np.union1d(breaks, _wraps(words, breaks))
+
+
+def _wraps(words: Words, breaks: np.ndarray) -> np.ndarray:
+    """The offsets of the words that have the smallest hash of some ``WRAP_WORDS`` unbroken words.
+
+    As in winnowing (Schleimer et al., 2003), the choice depends only on nearby words, so copies are
+    wrapped alike wherever they begin.
+    """
+    bounds = np.append(0, np.searchsorted(words.starts, breaks))
+    _, firsts = expand_ranges(bounds[:-1], bounds[1:] - WRAP_WORDS + 1)
+    if not len(firsts):
+        return firsts
+    is_picked = np.zeros(len(words), bool)
+    for some in np.array_split(firsts, len(firsts) // _WINDOWS_PER_STEP + 1):
+        windows = sliding_window_view(words.hashes, WRAP_WORDS)[some]
+        is_picked[some + windows.argmin(axis=1)] = True
+    is_picked[bounds[bounds < len(words)]] = False
+    return words.starts[is_picked]
