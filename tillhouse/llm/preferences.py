@@ -5,21 +5,27 @@ after the vocabulary, and no text encodes to them, so a message can't forge a tu
 are encoded one by one, so the prompt's ids are the same before either completion.
 """
 
-from collections.abc import Iterator
-from itertools import takewhile
+from collections.abc import Callable
+from functools import cache
+from itertools import pairwise, takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.frames import text_or_empty, with_lookup
 from tillhouse.llm.tokenizer import Tokenizer
 from tillhouse.operators.execution import materialize
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import rank_all
 
+Turn = tuple[str, str]
+"""A role and its text."""
+
 SIDES = ("chosen", "rejected")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -78,23 +84,24 @@ def preference_example(
     spark_type = DataType.fromDDL(_EXAMPLE)
     arrow_type = to_arrow_type(spark_type)
 
-    def examples(*columns: pa.Array) -> Iterator[tuple]:
-        for liked, disliked, forked in zip(*(column.to_pylist() for column in columns)):
-            agreeing = takewhile(lambda pair: pair[0] == pair[1], zip(liked, disliked))
-            shared = 0 if forked else sum(1 for _ in agreeing)
-            yield (
-                shared,
-                *_render(liked[:shared], tokenizer)[:2],
-                *_render(liked[shared:], tokenizer),
-                *_render(disliked[shared:], tokenizer),
-            )
+    def examples(liked: pa.Array, disliked: pa.Array, forked: pa.Array) -> pa.Array:
+        sides, encode = [_conversations(liked), _conversations(disliked)], cache(tokenizer.encode)
+        shared = [
+            0 if is_apart else _common_turns(one, other)
+            for one, other, is_apart in zip(*sides, forked.to_pylist())
+        ]
+        prompts = [turns[:count] for turns, count in zip(sides[0], shared)]
+        fields = [pa.array(shared, pa.int32()), *_render(prompts, tokenizer, encode)[:2]]
+        for side in sides:
+            completions = [turns[count:] for turns, count in zip(side, shared)]
+            fields += _render(completions, tokenizer, encode)
+        return pa.StructArray.from_arrays(fields, spark_type.names).cast(arrow_type)
 
     @F.arrow_udf(spark_type)
     def render(liked: pa.Array, disliked: pa.Array, forked: pa.Array) -> pa.Array:
         starts = range(0, len(liked) or 1, _PAIRS_PER_STEP)
         steps = (slice(start, start + _PAIRS_PER_STEP) for start in starts)
-        done = [pa.array(examples(liked[at], disliked[at], forked[at]), arrow_type) for at in steps]
-        return pa.concat_arrays(done)
+        return pa.concat_arrays([examples(liked[at], disliked[at], forked[at]) for at in steps])
 
     forked = F.lit(False) if has_forked is None else has_forked
     return render(_normalized(chosen), _normalized(rejected), forked)
@@ -130,16 +137,34 @@ def _normalized(turns: Column) -> Column:
     return F.coalesce(F.transform(turns, normalize), F.array())
 
 
-def _render(turns: list[dict], tokenizer: Tokenizer) -> tuple[str, list[int], list[bool]]:
-    """The turns as text, as ids, and whether each id is trained on."""
-    start_id, end_id = len(tokenizer.tokens), len(tokenizer.tokens) + 1
-    pieces, ids, mask = [], [], []
-    for turn in turns:
-        role, text = turn["role"], turn["text"]
-        header = [start_id, *tokenizer.encode(f"{role}\n").tolist()]
-        body = [*tokenizer.encode(text).tolist(), end_id]
-        trailer = tokenizer.encode("\n").tolist()
-        pieces.append(f"{TURN_START}{role}\n{text}{TURN_END}\n")
-        ids += header + body + trailer
-        mask += [False] * len(header) + [role == TRAINED_ROLE] * len(body) + [False] * len(trailer)
-    return "".join(pieces), ids, mask
+def _conversations(column: pa.Array) -> list[list[Turn]]:
+    roles, texts = (
+        [raw.decode(errors="replace") for raw in field.cast(pa.large_binary()).to_numpy(False)]
+        for field in column.flatten().flatten()
+    )
+    turns, bounds = list(zip(roles, texts)), bounds_of(column.value_lengths().to_numpy())
+    return [turns[start:end] for start, end in pairwise(bounds)]
+
+
+def _common_turns(one: list[Turn], other: list[Turn]) -> int:
+    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(one, other)))
+
+
+def _render(
+    conversations: list[list[Turn]], tokenizer: Tokenizer, encode: Callable[[str], np.ndarray]
+) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Each conversation as text, as ids, and whether each id is trained on."""
+    start_id, end_id = np.array([[0], [1]], np.uint32) + len(tokenizer.tokens)
+    texts, pieces, is_trained, piece_bounds = [], [], [], [0]
+    for turns in conversations:
+        texts.append("".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns))
+        for role, text in turns:
+            pieces += start_id, encode(f"{role}\n"), encode(text), end_id, encode("\n")
+            is_trained += False, False, role == TRAINED_ROLE, role == TRAINED_ROLE, False
+        piece_bounds.append(len(pieces))
+    sizes = np.fromiter(map(len, pieces), int)
+    offsets = bounds_of(sizes)[piece_bounds].astype(np.int32)
+    ids = np.concatenate(pieces or [[]]).astype(np.int32)
+    mask = np.array(is_trained, bool).repeat(sizes)
+    lists = (pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (ids, mask))
+    return pa.array(texts, pa.string()), *lists

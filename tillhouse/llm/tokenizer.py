@@ -4,7 +4,7 @@ import base64
 import os
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -34,19 +34,21 @@ class Tokenizer:
             raise ValueError("Give the path of a rank file, or set TOKENIZER_DIR")
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
 
-    def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "pattern": self.pattern}
+    def __reduce__(self) -> tuple:
+        return _shared_tokenizer, (self.ranks, self.pattern)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text, in which nothing is taken for a special token.
 
         The splitter overflows on huge runs of white space, so those are cut every 2**17 characters.
         """
+        encode = self._encoding.encode_to_numpy
+        if len(text) <= _LONGEST_BLANK:
+            return encode(text, disallowed_special=())
         cuts = [0]
-        for blank in _BLANKS.finditer(text) if len(text) > _LONGEST_BLANK else ():
+        for blank in _BLANKS.finditer(text):
             cuts += range(blank.start() + _LONGEST_BLANK, blank.end() - 1, _LONGEST_BLANK)
         pieces = (text[start:end] for start, end in zip(cuts, [*cuts[1:], None]))
-        encode = self._encoding.encode_to_numpy
         return np.concatenate([encode(piece, disallowed_special=()) for piece in pieces])
 
     @cached_property
@@ -77,3 +79,9 @@ class Tokenizer:
         return tiktoken.Encoding(
             "ranks", pat_str=self.pattern, mergeable_ranks=self._ids, special_tokens={}
         )
+
+
+@lru_cache(maxsize=2)
+def _shared_tokenizer(ranks: bytes, pattern: str) -> Tokenizer:
+    """One instance for all the tasks of a worker, which then parses the vocabulary only once."""
+    return Tokenizer(ranks, pattern)
