@@ -122,6 +122,14 @@ def test_a_term_becomes_its_nearest_safe_ancestor_anywhere_even_without_broadcas
     assert {"so  of town: [email].", "town is far."} < set(masked)
 
 
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_terms_are_masked_alike_in_place_and_by_a_join(spark, everywhere):
+    docs, policy = documents(spark, telling_corpus()), Policy(everywhere=everywhere)
+    in_place = records(sanitize(docs, policy).orderBy("doc_id"))
+    with settings(spark, NO_BROADCASTS):
+        assert records(sanitize(docs, policy).orderBy("doc_id")) == in_place
+
+
 def test_overlapping_spans_all_stay_and_the_end_of_a_long_text_is_reached(spark):
     long = prose(0, 200_000)
     texts = ["1.2.3.4@h.example +1 (555) 010-9999", f"{long} 4111-1111-1111-1111"]

@@ -25,10 +25,7 @@ def with_lookup(
     key_name, value_name = free_name(f"{into}_key", rows), free_name(f"{into}_value", rows)
     stored = materialize(table.toDF(key_name, value_name))
     keyed = rows.withColumn(key_name, key)
-    row_limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    size = estimated_bytes(stored)
-    # A unique key takes a byte at least, so a table of few bytes needn't be counted.
-    if size <= BROADCAST_BYTES and (size <= row_limit or stored.count() <= row_limit):
+    if fits_every_task(stored):
         joined = keyed.join(F.broadcast(stored), key_name, "left")
     elif is_even:
         joined = rows.join(stored, key == F.col(key_name), "left")
@@ -37,6 +34,14 @@ def with_lookup(
     return joined.withColumn(into, F.col(value_name)).drop(key_name, value_name)
 
 
+def fits_every_task(stored: DataFrame) -> bool:
+    """Whether a stored table with a unique key is within ``BROADCAST_BYTES`` and the row limit."""
+    row_limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    size = estimated_bytes(stored)
+    # A unique key takes a byte at least, so a table of few bytes needn't be counted.
+    return size <= BROADCAST_BYTES and (size <= row_limit or stored.count() <= row_limit)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table that is too small to give every core a file split over all of the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
