@@ -13,7 +13,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.execution import map_concurrently
 from tillhouse.operators.joins import HotKeys, skew_join
 from tillhouse.operators.percentiles import approximate_percentile, exact_percentile
-from tillhouse.operators.ranking import ascending, best_per_key, rank_all, top
+from tillhouse.operators.ranking import ascending, best_per_key, count_with_smallest, rank_all, top
 
 # Makes a few megabytes behave like a table that is too large to broadcast or to fit one task.
 AS_IF_LARGE = {
@@ -108,6 +108,15 @@ def test_the_best_row_of_a_hot_key_is_picked_before_the_shuffle(skewed):
     assert bag(best) == bag(skewed.groupBy("key").agg(F.min("value")))
 
 
+def test_counts_and_smallest_values_match_sorting_each_group(skewed):
+    rows = skewed.filter("key < 10 OR value % 10 = 0").withColumn("value", F.col("value") % 50)
+    rows = rows.union(skewed.filter("key = 0").withColumn("key", F.lit(-1)))
+    smallest = F.slice(F.sort_array(F.collect_list("value")), 1, 3).alias("smallest")
+    expected = rows.groupBy("key").agg(F.count("*").alias("count"), smallest)
+    found = count_with_smallest(rows, ["key"], F.col("value"), 3)
+    assert records(found.orderBy("key")) == records(expected.orderBy("key"))
+
+
 def test_ranks_are_gapless_across_many_tasks(skewed):
     ranked = rank_all(skewed, [F.desc("key"), "value"])
     rows = sorted(bag(skewed).elements(), key=lambda row: (-row[0], row[1]))

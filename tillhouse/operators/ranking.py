@@ -31,6 +31,29 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
+def count_with_smallest(rows: DataFrame, by: Sequence[str], value: Column, k: int) -> DataFrame:
+    """Each group's ``count`` and its ``k`` ``smallest`` values, repeats included, in one scan.
+
+    A task sorts its rows and deals them round ``k`` lanes, so each of a group's k smallest leads a
+    lane. Only those leaders and the lanes' counts leave the task. Keys and values are never null.
+    """
+    lane = F.struct(F.spark_partition_id(), F.monotonically_increasing_id() % k)
+    leaders = materialize(
+        rows.select(*by, value.alias("_value"))
+        .sortWithinPartitions(*by, "_value")
+        .withColumn("_lane", lane)
+        .groupBy(*by, "_lane")
+        .agg(F.count("*").alias("count"), F.min("_value").alias("_value"))
+        .drop("_lane")
+    )
+    smallest = (
+        top_per_group(leaders, by, ["_value"], k)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("_value")).alias("smallest"))
+    )
+    return leaders.groupBy(*by).agg(F.sum("count").alias("count")).join(smallest, list(by))
+
+
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One whole row for each key: the first in the order."""
     return top_per_group(rows, keys, order, 1).drop("rank")

@@ -138,7 +138,7 @@ def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     raw = raw_tables(spark, data_dir)
     rows = union_all(raw(entity).select(F.lit(entity.name).alias("entity")) for entity in ENTITIES)
     sizes = rows.groupBy("entity").agg(F.count("*").alias("bronze_count"))
-    return materialize(quarantine_all(raw)), sizes
+    return quarantine_all(raw), sizes
 
 
 def _insight_inputs(spark: SparkSession, data_dir: str) -> insights.MetricTables:
