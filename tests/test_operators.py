@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, bag, final_plan, records, settings
 from tillhouse.operators import joins, keys
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.execution import map_concurrently
+from tillhouse.operators.execution import Relay, map_concurrently
 from tillhouse.operators.joins import HotKeys, skew_join
 from tillhouse.operators.percentiles import approximate_percentile, exact_percentile
 from tillhouse.operators.ranking import ascending, best_per_key, count_with_smallest, rank_all, top
+from tillhouse.sources.folders import Folder
 
 # Makes a few megabytes behave like a table that is too large to broadcast or to fit one task.
 AS_IF_LARGE = {
@@ -200,3 +201,14 @@ def test_concurrent_jobs_keep_their_order_and_pass_on_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_a_relay_gives_up_a_step_only_when_the_next_is_written(spark):
+    steps = Relay()
+    first = steps.store(spark.range(5))
+    file = Folder(spark, first.inputFiles()[0])
+    with pytest.raises(Exception, match="broken step"):
+        steps.store(first.select(F.raise_error("broken step").cast("long").alias("id")))
+    assert file.exists()
+    second = steps.store(first.filter("id > 2"))
+    assert not file.exists() and bag(second) == bag([(3,), (4,)])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.execution import materialize
+from tillhouse.operators.execution import Relay
 from tillhouse.operators.joins import HotKeys, skew_join
 
 EDGES_PER_SHORTCUT = 500_000
@@ -26,11 +26,13 @@ def connected_components(
 
     ``edges`` has two columns of the same type, in either direction, with repeats allowed.
     """
-    links = materialize(_links(edges, *edges.columns))
+    steps = Relay()
+    links = steps.store(_links(edges, *edges.columns))
     full_slices = links.coalesce(links.count() // edges_per_shortcut + 1)
-    links = _shortcut(full_slices, edges_per_shortcut)
+    links = steps.store(_shortcut(full_slices, edges_per_shortcut))
     while not _are_stars(links):
-        links = _shortcut(_small_star(materialize(_large_star(links))), edges_per_shortcut)
+        links = steps.store(_large_star(links))
+        links = steps.store(_shortcut(_small_star(links), edges_per_shortcut))
     return links
 
 
@@ -79,7 +81,7 @@ def _shortcut(links: DataFrame, limit: int) -> DataFrame:
         if held:
             yield _collapse(pa.concat_batches(held))
 
-    return materialize(links.mapInArrow(collapse_slices, links.schema))
+    return links.mapInArrow(collapse_slices, links.schema)
 
 
 def _collapse(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -8,13 +8,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import scratch_folder
+from tillhouse.operators.joins import estimated_bytes
+from tillhouse.sources.folders import Folder, TemporaryFolder, scratch_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_BYTES_PER_CORE = 4 * 2**20
+_MIN_BYTES_PER_TASK = 2**19
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
@@ -22,10 +26,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, lets each reader prune columns, and
     gives the planner a measured size when it chooses how to join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage').path}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+class Relay:
+    """Materialises the steps of a chain in turn, keeping only the latest in scratch space."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. Once the rows are written, the step before can't be read again."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        stored = _store(rows, folder)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def split_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a file split. Others don't move."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_CORE else rows
 
 
 @contextmanager

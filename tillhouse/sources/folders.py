@@ -51,15 +51,22 @@ class Folder:
             self._files.delete(draft._location, True)
             raise
 
-    def temporary(self, label: str) -> "Folder":
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._location)
-        self._files.deleteOnExit(folder._location)
-        return folder
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that is removed when the application ends, if not before."""
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made, once nothing will read it again."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -68,4 +75,4 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary(label)
+    return TemporaryFolder(Folder(spark, shared), label)
