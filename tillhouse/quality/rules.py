@@ -131,10 +131,10 @@ class Entity:
     def _by_failure(self, rows: DataFrame, fails: Column) -> DataFrame:
         types = dict(rows.dtypes)
         evidence = [_as_text(name, types[name]).alias(name) for name in self.evidence_fields]
-        failures = [
-            F.when(~rule.holds, F.lit([rule.field, rule.issue_type])) for rule in self.rules
-        ]
-        broken = F.when(fails, F.array_compact(F.array(*failures)))
+        # Unlike filtering with a lambda, removing a marker keeps the step in generated code.
+        numbers = [F.when(rule.holds, -1).otherwise(n) for n, rule in enumerate(self.rules)]
+        broken = F.when(fails, F.array_remove(F.array(*numbers), -1))
+        fields, issues = zip(*((rule.field, rule.issue_type) for rule in self.rules))
         return rows.select(
             F.when(fails, F.col(self.key)).alias("record_key"),
             F.when(fails, F.to_json(F.struct(*evidence))).alias("record_data"),
@@ -144,8 +144,8 @@ class Entity:
         ).select(
             F.lit(self.clean_table).alias("source_table"),
             "record_key",
-            F.col("failure")[0].alias("affected_field"),
-            F.col("failure")[1].alias("issue_type"),
+            F.get(F.lit(list(fields)), "failure").alias("affected_field"),
+            F.get(F.lit(list(issues)), "failure").alias("issue_type"),
             "record_data",
             "_source_file",
             F.coalesce(F.col("position") == 0, F.lit(True)).alias("is_first_failure"),
