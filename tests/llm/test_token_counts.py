@@ -2,10 +2,14 @@
 
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
+import sentencepiece
 import tokenizers
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -15,12 +19,16 @@ from tillhouse.llm.token_counts import count_tokens, join_fields
 from tillhouse.llm.tokenizer import Tokenizer
 
 SCHEMA = "text string, sections array<struct<name: string, start: int, end: int>>"
+VOCABULARIES = ("byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model")
+
+
+def vocabulary(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
 @pytest.fixture(scope="module")
 def other_library() -> tokenizers.Tokenizer:
-    path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    loaded = tokenizers.Tokenizer.from_file(str(path))
+    loaded = tokenizers.Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     loaded.encode_special_tokens, loaded.post_processor = True, None
     return loaded
 
@@ -71,3 +79,43 @@ def test_the_query_attributes_every_token_of_odd_and_long_texts(spark, tmp_path,
     assert parts == ["One. ", "Two\nThree\n", "End"]
     counts = count_tokens(F.col("text"), F.lit(None), Tokenizer.load())
     assert docs.limit(0).select(counts).collect() == []
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_tokenizer_works_in_a_process_that_lacks_the_package(tmp_path, name):
+    tokenizer, text = Tokenizer.load(vocabulary(name)), "Plain <|endoftext|> text </s>"
+    script = (
+        "import pickle, sys; sys.modules['tillhouse'] = None;"
+        "print(pickle.load(sys.stdin.buffer).encode(sys.argv[1]).tolist())"
+    )
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script, text], input=cloudpickle.dumps(tokenizer), cwd=tmp_path
+    )
+    assert printed.decode().strip() == str(tokenizer.encode(text).tolist())
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_every_format_gives_each_field_the_tokens_that_it_adds(spark, name):
+    tokenizer = Tokenizer.load(vocabulary(name))
+    rows = [("🌿 Große İnsel", "山水 é"), ("One", prose(1, 20_000)), (None, None), ("a\n\nb", "c ")]
+    fields = spark.createDataFrame(rows, "title string, body string").coalesce(1)
+    found = fields.select(count_tokens(*join_fields(["title", "body"], " "), tokenizer)).collect()
+    for (title, body), (result,) in zip(rows, found, strict=True):
+        assert result.n_tokens == len(tokenizer.encode(f"{title or ''} {body or ''}"))
+        in_title, in_body = (section.tokens for section in result.sections)
+        assert in_title == len(tokenizer.encode(title or ""))
+        assert in_title + in_body + result.n_unattributed == result.n_tokens
+        assert result.n_unattributed <= 1
+
+
+def test_the_formats_agree_with_their_libraries_and_with_each_other():
+    text = "🌿é a  <|endoftext|>\n山"
+    ranks, json = (Tokenizer.load(vocabulary(f"byte_bpe_50k.{s}")) for s in ("tiktoken", "json"))
+    assert ranks.encode(text).tolist() == json.encode(text).tolist()
+    assert ranks.spans(text).tolist() == json.spans(text).tolist()
+    path = vocabulary("piece_bpe_32k.model")
+    pieces = Tokenizer.load(path)
+    assert pieces.encode(text).tolist() == sentencepiece.SentencePieceProcessor(path).encode(text)
+    assert pieces.spans(text).T.tolist()[:6] == [[0, 1]] * 5 + [[1, 2]]
+    with pytest.raises(ValueError, match="must end in"):
+        Tokenizer.load("vocabulary.txt")

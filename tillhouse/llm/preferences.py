@@ -154,7 +154,7 @@ def _render(
     conversations: list[list[Turn]], tokenizer: Tokenizer, encode: Callable[[str], np.ndarray]
 ) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Each conversation as text, as ids, and whether each id is trained on."""
-    start_id, end_id = np.array([[0], [1]], np.uint32) + len(tokenizer.tokens)
+    start_id, end_id = np.array([[0], [1]], np.uint32) + tokenizer.size
     texts, pieces, is_trained, piece_bounds = [], [], [], [0]
     for turns in conversations:
         texts.append("".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns))

@@ -75,23 +75,21 @@ def _section(name: str, start: Column, end: Column) -> Column:
 
 
 def _attribute(texts: list[str], sections: pa.Array, tokenizer: Tokenizer, rule: Rule) -> pa.Array:
-    encoded = [tokenizer.encode(text) for text in texts]
-    sizes = np.array([len(ids) for ids in encoded])
-    ids, text_of_token = np.concatenate(encoded), np.repeat(np.arange(len(texts)), sizes)
-    begun = tokenizer.characters_begun[ids]
-    token_ends = begun.cumsum()
-    token_starts = token_ends - begun - tokenizer.starts_mid_character[ids]
+    spans = [tokenizer.spans(text) for text in texts]
+    sizes = np.array([own.shape[1] for own in spans])
+    lengths = np.array([len(text) for text in texts])
+    text_of_token = np.repeat(np.arange(len(texts)), sizes)
+    token_starts, token_ends = np.hstack(spans) + bounds_of(lengths)[text_of_token]
 
     owner = np.repeat(np.arange(len(texts)), sections.value_lengths().fill_null(0).to_numpy())
     names, *offsets = sections.flatten().flatten()
-    lengths = np.array([len(text) for text in texts])
     own_start, own_end = (at.fill_null(0).to_numpy().clip(0, lengths[owner]) for at in offsets)
     starts, ends = bounds_of(lengths)[owner] + [own_start, own_end]
 
     first = np.searchsorted(token_ends, starts, "right")
     end = np.where(starts < ends, np.searchsorted(token_starts, ends), first)
     section, token = expand_ranges(first, end)
-    claims = np.bincount(token, minlength=len(ids))
+    claims = np.bincount(token, minlength=len(text_of_token))
     crosses = claims[token] > 1
     undisputed = np.bincount(section[~crosses], minlength=len(owner))
     section, token = section[crosses], token[crosses]

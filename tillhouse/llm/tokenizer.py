@@ -1,10 +1,12 @@
-"""A byte-level BPE tokenizer that travels with the tasks, so executors need no vocabulary file."""
+"""Tokenizers that travel with the tasks, so executors need no vocabulary file.
+
+Text is always ordinary text: no special token is added to it, and none is recognised in it.
+"""
 
 import base64
 import os
 import re
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from abc import ABC, abstractmethod
 from pathlib import Path
 
 import numpy as np
@@ -20,28 +22,56 @@ _LONGEST_BLANK = 2**17
 _BLANKS = re.compile(r"\s{2,}")
 
 
-@dataclass(frozen=True)
-class Tokenizer:
-    """``ranks`` is a tiktoken rank file: a base64 token and its id on each line."""
-
-    ranks: bytes
-    pattern: str = SPLIT_PATTERN
+class Tokenizer(ABC):
+    """A vocabulary of ``size`` ids. Those from ``size`` on are free for a caller's own markers."""
 
-    @classmethod
-    def load(cls, path: str | Path | None = None) -> "Tokenizer":
-        """From a rank file, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("Give the path of a rank file, or set TOKENIZER_DIR")
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
+    size: int
 
-    def __reduce__(self) -> tuple:
-        return _shared_tokenizer, (self.ranks, self.pattern)
+    @staticmethod
+    def load(path: str | Path | None = None) -> "Tokenizer":
+        """From a ``.tiktoken`` rank file, a ``tokenizers`` ``.json`` or a SentencePiece ``.model``.
 
+        The default is ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``.
+        """
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("Give the path of a vocabulary file, or set TOKENIZER_DIR")
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        formats = {".tiktoken": RankTokenizer, ".json": JsonTokenizer, ".model": PieceTokenizer}
+        if file.suffix not in formats:
+            raise ValueError(f"{file.name} must end in one of {', '.join(formats)}")
+        return formats[file.suffix](file.read_bytes())
+
+    @abstractmethod
     def encode(self, text: str) -> np.ndarray:
-        """The ids of the text, in which nothing is taken for a special token.
+        """The ids of the whole text."""
+
+    @abstractmethod
+    def spans(self, text: str) -> np.ndarray:
+        """Each token's start and end, in two rows that never descend.
 
-        The splitter overflows on huge runs of white space, so those are cut every 2**17 characters.
+        A token covers at least one character, and all of a character that it has any byte of.
         """
+
+
+class RankTokenizer(Tokenizer):
+    """Byte-level BPE from a tiktoken rank file, with a base64 token and its id on each line."""
+
+    def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
+        lines = filter(None, map(bytes.split, ranks.splitlines()))
+        ids = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.size = max(ids.values()) + 1
+        self.tokens = [b""] * self.size
+        for token, rank in ids.items():
+            self.tokens[rank] = token
+        begun = [len(token.translate(None, _CONTINUATIONS)) for token in self.tokens]
+        self._characters_begun = np.array(begun, np.int32)
+        self._starts_mid_character = np.array([b"\x80" <= token < b"\xc0" for token in self.tokens])
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ids, special_tokens={}
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """The splitter overflows on huge runs of white space, so they are cut every 2**17."""
         encode = self._encoding.encode_to_numpy
         if len(text) <= _LONGEST_BLANK:
             return encode(text, disallowed_special=())
@@ -51,37 +81,56 @@ class Tokenizer:
         pieces = (text[start:end] for start, end in zip(cuts, [*cuts[1:], None]))
         return np.concatenate([encode(piece, disallowed_special=()) for piece in pieces])
 
-    @cached_property
-    def tokens(self) -> list[bytes]:
-        """The bytes of each id. Ids from ``len(tokens)`` on are free for special tokens."""
-        tokens = [b""] * (max(self._ids.values()) + 1)
-        for token, rank in self._ids.items():
-            tokens[rank] = token
-        return tokens
-
-    @cached_property
-    def characters_begun(self) -> np.ndarray:
-        """For each id, how many characters have their first byte in it."""
-        return np.array([len(token.translate(None, _CONTINUATIONS)) for token in self.tokens])
-
-    @cached_property
-    def starts_mid_character(self) -> np.ndarray:
-        """For each id, whether its first byte continues a character that an earlier token began."""
-        return np.array([bool(token) and token[0] in _CONTINUATIONS for token in self.tokens])
-
-    @cached_property
-    def _ids(self) -> dict[bytes, int]:
-        lines = map(bytes.split, self.ranks.splitlines())
-        return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "ranks", pat_str=self.pattern, mergeable_ranks=self._ids, special_tokens={}
-        )
+    def spans(self, text: str) -> np.ndarray:
+        ids = self.encode(text)
+        begun = self._characters_begun[ids]
+        ends = begun.cumsum()
+        return np.array([ends - begun - self._starts_mid_character[ids], ends])
+
+
+class JsonTokenizer(Tokenizer):
+    """Any model of the ``tokenizers`` library, without the file's truncation and padding."""
+
+    def __init__(self, definition: bytes):
+        import tokenizers
+
+        self._model = tokenizers.Tokenizer.from_buffer(definition)
+        self._model.no_truncation()
+        self._model.no_padding()
+        self._model.post_processor = None
+        self.size = max(self._model.get_vocab().values()) + 1
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._encoded(text).ids, np.uint32)
+
+    def spans(self, text: str) -> np.ndarray:
+        return _covering(self._encoded(text).offsets, len(text))
+
+    def _encoded(self, text: str):
+        # The library doesn't keep this switch when a model is sent to a task.
+        self._model.encode_special_tokens = True
+        return self._model.encode(text, add_special_tokens=False)
+
+
+class PieceTokenizer(Tokenizer):
+    """A SentencePiece model. The space that it puts before a text counts with the first letter."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.size = self._model.vocab_size()
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._model.encode(text), np.uint32)
+
+    def spans(self, text: str) -> np.ndarray:
+        mapping = self._model.encode(text, return_type="offset_mapping")
+        return _covering(mapping["offsets"], len(text))
 
 
-@lru_cache(maxsize=2)
-def _shared_tokenizer(ranks: bytes, pattern: str) -> Tokenizer:
-    """One instance for all the tasks of a worker, which then parses the vocabulary only once."""
-    return Tokenizer(ranks, pattern)
+def _covering(offsets: list[tuple[int, int]], length: int) -> np.ndarray:
+    """The offsets as two rows, with each empty span widened to the character at which it stands."""
+    starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
+    starts = np.minimum(np.maximum.accumulate(starts), length - 1)
+    return np.array([starts, np.maximum.accumulate(np.maximum(ends, starts + 1))])
