@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, mixing, queries, sanitization, simhash
 from tillhouse.llm.frames import spread, text_or_empty
-from tillhouse.operators.execution import materialize
+from tillhouse.operators.execution import Relay
 from tillhouse.operators.joins import free_name
 from tillhouse.sources.tables import read_table
 
@@ -53,8 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def run_stages(
     spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
 ) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in shared scratch space."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply the stages to the folder's documents, storing each result in shared scratch space.
+
+    A result is given up once the next is written, so at most two copies of the corpus lie there.
+    """
+    docs, results = read_table(spark, data_dir, "documents"), Relay()
     for _, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = results.store(stage(spark, docs, data_dir))
     return docs
