@@ -75,3 +75,17 @@ def test_odd_rows_have_a_defined_result(spark):
 def test_a_lone_source_is_repeated_to_the_budget_in_the_given_tokens(spark):
     mixed = mix_sources(documents(spark, "abc"), MixTarget(budget=60), tokens=F.lit(10))
     assert bag(mixed, "doc_id", "epoch") == bag([(n, epoch) for n in range(3) for epoch in (0, 1)])
+
+
+def test_a_row_that_fills_a_third_of_the_corpus_is_spread_over_the_blocks(spark):
+    texts = ["the same"] * 12_000 + [f"text {n}" for n in range(24_000)]
+    docs = documents(spark, texts, [None] * len(texts))
+    docs = with_clashing_columns(docs).withColumn("tags", F.expr("map('kind', 'plain')"))
+    mixed = mix_sources(docs)
+    assert not any(word in final_plan(mixed) for word in ("Python", "Arrow", "SinglePartition"))
+    rows = mixed.toArrow().sort_by("position")
+    assert Counter(rows["text"].to_pylist()) == Counter(texts)
+    assert np.allclose(rows["position"].to_numpy() * len(texts), np.arange(len(texts)))
+    is_repeated = np.array(rows["text"].to_pylist()) == "the same"
+    assert is_repeated.reshape(36, -1).mean(axis=1) == pytest.approx(1 / 3, abs=0.08)
+    assert_clashing_columns_intact(rows.slice(0, 50).to_pylist())

@@ -13,14 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
 from tillhouse.llm.frames import digest, spread, text_or_empty, with_lookup
 from tillhouse.operators.execution import materialize
-from tillhouse.operators.joins import free_name
+from tillhouse.operators.joins import free_name, lane_count
 
 # One job tries all the midpoints of six bisections, and five jobs settle nine digits.
 _MIDPOINTS = 2**6
 _BISECTION_JOBS = 5
 
+# Rows of one id and text may share a block until they would fill this many by themselves.
+_BLOCKS_PER_CROWD = 16
+_COPIES_PER_RUN = 10_000
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -59,7 +64,7 @@ def mix_sources(
 
     A document is drawn while its source's quota isn't used up, so a source overshoots by less than
     one document. Null is a source like any other. Documents and sources without tokens are never
-    drawn. Repeated rows are separate documents, though they share a block.
+    drawn. Repeated rows are separate documents: a few share a block, and many are spread over all.
     """
     size = word_count(text_or_empty()) if tokens is None else tokens
     own = free_name("mix", docs)
@@ -70,6 +75,11 @@ def mix_sources(
     )
     rows = spread(docs).withColumn(own, described)
     narrow = materialize(rows.select(f"{own}.*"))
+    is_crowd = F.col("count") > _BLOCKS_PER_CROWD * target.block_documents
+    crowds = narrow.groupBy("draw").count().filter(is_crowd)
+    if not crowds.isEmpty():
+        rows = _with_own_draws(rows, own, crowds)
+        narrow = materialize(rows.select(f"{own}.*"))
     blocks = F.ceil(F.count("*") / target.block_documents).alias("blocks")
     sources = materialize(narrow.groupBy("source").agg(F.sum("tokens").alias("tokens"), blocks))
     quotas = source_quotas(sources, target)
@@ -81,7 +91,7 @@ def mix_sources(
     block, n_tokens = _block(F.col(plan), F.col(own).draw), F.col(own).tokens
     rows = with_lookup(rows, block, _block_visits(planned, target.seed), visits, is_even=True)
 
-    # A block is shuffled once, however many epochs read them.
+    # A block is shuffled once, however many epochs read it.
     in_block = _sum_before(n_tokens, [block], [F.col(own).draw, n_tokens])
     offset = F.col(visits).offset + F.col(own).before
     added = {
@@ -146,6 +156,30 @@ def _bisect(shares: DataFrame, count: int, mean_epochs: float, target: MixTarget
     return high
 
 
+def _with_own_draws(rows: DataFrame, own: str, crowds: DataFrame) -> DataFrame:
+    """Give each row of a crowd a draw of its own, from all of its values and its copy number.
+
+    Equal rows are counted before the shuffle and dealt out in runs after it, so they never meet.
+    """
+    crowd, copies, first, copy = (
+        free_name(name, rows) for name in ("crowd", "copies", "first", "copy")
+    )
+    columns = [quoted(name) for name in rows.columns]
+    marked = with_lookup(rows, F.col(own).draw, crowds, crowd)
+    content = F.xxhash64(F.to_json(F.struct(*columns), {"timeZone": "UTC"}))
+    run = F.sequence(first, F.least(F.col(first) + (_COPIES_PER_RUN - 1), copies))
+    dealt = (
+        marked.filter(F.col(crowd).isNotNull())
+        .groupBy(*columns)
+        .agg(F.count("*").alias(copies))
+        .withColumn(first, F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RUN))))
+        .repartition(lane_count(rows.sparkSession), content, first)
+        .withColumn(copy, F.explode(run))
+        .withColumn(own, F.col(own).withField("draw", F.xxhash64(content, copy)))
+    )
+    return marked.filter(F.col(crowd).isNull()).select(*columns).union(dealt.select(*columns))
+
+
 def _block(plan: Column, draw: Column) -> Column:
     return F.concat_ws("/", plan.source, F.pmod(draw, plan.blocks).cast("string"))
 
