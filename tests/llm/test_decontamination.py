@@ -53,7 +53,19 @@ def test_a_score_is_the_share_of_the_item_s_own_bm25_score(spark):
     items = spark.createDataFrame([(n, text, None) for n, text in enumerate(texts)], ITEM_SCHEMA)
     ((leak,),) = with_leaks(documents(spark, [" ".join(leaked)]), items).select("leaks").first()
     share = sum(map(weight, set(zip(leaked, leaked[1:])))) / sum(map(weight, pairs[1]))
-    assert tuple(leak) == ("1", pytest.approx(share, abs=1e-5), 23 / 29, None)
+    end = len(" ".join(leaked))
+    assert tuple(leak) == ("1", pytest.approx(share, abs=1e-5), 23 / 29, None, 0, end)
+
+
+def test_a_leak_is_located_in_the_text_as_it_was_written(spark):
+    item = f"Große {prose(1, 30)} Maße"
+    folding = [letter for letter in map(chr, range(0x20000)) if letter.casefold() != letter]
+    openings = ["", " ".join(f"a{letter}a {letter}" for letter in folding), prose(2, 9_000)]
+    docs = documents(spark, [None, *(f"{start} 🌿 {item}! {prose(3, 40)}" for start in openings)])
+    items = spark.createDataFrame([(1, item.upper(), None)], ITEM_SCHEMA)
+    rows = records(with_leaks(docs, items))
+    quotes = [row["text"][leak["start"] : leak["end"]] for row in rows for leak in row["leaks"]]
+    assert quotes == [item] * 3
 
 
 @pytest.mark.parametrize("shard_words", [10**6, 250], ids=["one index", "shards"])

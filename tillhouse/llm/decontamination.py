@@ -32,7 +32,7 @@ FULL_SCORE = 2**30
 
 _LEAKS = (
     "array<struct<item_id: string, score: double,"
-    " question_overlap: double, answer_overlap: double>>"
+    " question_overlap: double, answer_overlap: double, start: int, end: int>>"
 )
 _ANALYSIS = (
     "struct<words: array<long>, question_words: int,"
@@ -81,9 +81,12 @@ def with_leaks(
 ) -> DataFrame:
     """Every row with an array ``into`` of the ``(item_id, question, answer)`` items that it leaks.
 
-    A leak has the item's id as text, its best relative BM25 ``score``, and the shares of the
-    question and the answer that overlap (null for an empty part). Case, punctuation and spacing are
-    ignored. Null and empty texts leak nothing, repeated items count once, and ids play no part.
+    A leak has the item's id as text, its best relative BM25 ``score``, the shares of the question
+    and the answer that overlap (null for an empty part), and the ``start`` and ``end`` of the
+    overlap in the text. Of copies that lie far apart, it describes the fullest, then the last.
+
+    Case, punctuation and spacing are ignored. Null and empty texts leak nothing, repeated items
+    count once, and ids play no part.
     """
     analysed = materialize(_analyse(items, rules))
     shards = math.ceil((analysed.agg(F.sum(F.size("words"))).first()[0] or 0) / rules.shard_words)
@@ -189,14 +192,21 @@ class _LeakFinder:
             high = min(start + 2 * step + len(wanted), words.bounds[text + 1])
             asked = self.items["question_words"][item].as_py()
             if overlap := self._verify(wanted, asked, words.hashes[low:high]):
-                leaks[text][item] = max(leaks[text].get(item, ()), (*overlap, score))
-        return [
-            [
-                (self.items["item_id"][item].as_py(), round(score / FULL_SCORE, 6), *shares)
-                for item, (_, *shares, score) in sorted(found.items())
-            ]
-            for found in leaks
-        ]
+                size, shares, places = overlap
+                leak = size, shares, score, tuple(places + low - words.bounds[text])
+                leaks[text][item] = max(leaks[text].get(item, ()), leak)
+        # Folding can lengthen a word, so offsets are read from the texts as they were written.
+        written = Words([text if found else "" for text, found in zip(texts, leaks)])
+
+        def describe(text: int, item: int) -> tuple:
+            _, shares, score, places = leaks[text][item]
+            first, last = written.bounds[text] + places
+            start = written.within_text(first, written.starts)
+            end = written.within_text(last, written.ends)
+            item_id = self.items["item_id"][item].as_py()
+            return item_id, round(score / FULL_SCORE, 6), *shares, start, end
+
+        return [[describe(text, item) for item in sorted(own)] for text, own in enumerate(leaks)]
 
     def _retrieve(self, words: Words) -> np.ndarray:
         """Rows of (passage, entry, score), where a passage is named by its first word."""
@@ -211,14 +221,19 @@ class _LeakFinder:
         return self.index.search(queries, terms, max(int(self.rules.min_score * FULL_SCORE), 1))
 
     def _verify(self, item: np.ndarray, asked: int, text: np.ndarray) -> tuple | None:
-        """If the item is leaked: its overlapping words, and their shares of question and answer."""
+        """If the item is leaked: its overlapping words, and their shares of question and answer.
+
+        Those are followed by the places in ``text`` of the first and the last word that overlap.
+        """
         run = min(self.rules.run_words, len(item))
-        shared = np.isin(run_hashes(item, run), run_hashes(text, run))
-        overlaps = np.convolve(shared, np.ones(run)) > 0
+        item_runs, text_runs = run_hashes(item, run), run_hashes(text, run)
+        overlaps = np.convolve(np.isin(item_runs, text_runs), np.ones(run)) > 0
         question, answer = overlaps[:asked], overlaps[asked:]
         if not any(
             part.sum() >= max(self.rules.min_words, self.rules.min_overlap * len(part))
             for part in (overlaps, question)
         ):
             return None
-        return overlaps.sum(), *(part.mean() if len(part) else None for part in (question, answer))
+        shares = tuple(part.mean() if len(part) else None for part in (question, answer))
+        copied = np.flatnonzero(np.isin(text_runs, item_runs))
+        return overlaps.sum(), shares, np.array([copied[0], copied[-1] + run - 1])

@@ -49,7 +49,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items that it leaks and how fully."""
+    """For each document, the benchmark items that it leaks, where, and how fully."""
     docs = with_leaks(_documents(spark, data_dir), benchmark_items(spark, data_dir))
     measures = ("score", "question_overlap", "answer_overlap")
     return docs.select(
@@ -57,6 +57,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
         _listed(F.col("leaks"), "item_id").alias("items"),
+        _listed(F.col("leaks"), "start", "end").alias("spans"),
         *[F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures],
     )
 
