@@ -8,16 +8,19 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import records
 from tillhouse.llm import queries
+from tillhouse.llm.arrays import scramble
 from tillhouse.llm.crf import Chain, ChainModel, fit_chain_model
 from tillhouse.llm.quality import fit_quality_model, fit_separator
-from tillhouse.llm.toxicity import fit_toxicity_model
-from tillhouse.llm.training import SampleLimits, draw_sample
+from tillhouse.llm.toxicity import fit_toxicity_model, toxic_forms
+from tillhouse.llm.training import Sample, SampleLimits, draw_sample
+from tillhouse.llm.words import word_hashes
 from tillhouse.sources.tables import read_table
 
 INSULTS = ("grobnak", "snizzle", "vorpwit")
@@ -134,6 +137,32 @@ def test_insults_are_located_even_at_the_end_of_a_long_text(spark):
     assert all(row.score < 0.1 and row.spans == [] for row in clean)
 
 
+def test_an_insult_of_a_few_documents_is_found_once_the_others_are_explained():
+    endings = ["grobnak"] * 37 + ["vorpwit"] * 3 + [""] * 160
+    texts = pa.array(f"{prose(n, 40)} {ending}" for n, ending in enumerate(endings))
+    sample = Sample(texts, np.repeat([1, 0], [40, 160]), np.ones(200), pa.array(range(200)))
+    forms = scramble(word_hashes(["grobnak", "vorpwit", "bababa"]))
+    assert np.isin(forms, toxic_forms(sample)).tolist() == [True, True, False]
+
+
+def test_marked_spans_teach_a_phrase_whose_words_are_harmless_apart(spark):
+    openings = [f"🌿 {prose(n, 10 + n % 7)}" for n in range(120)]
+    texts = [f"{opening} soggy turnip {prose(n, 9)}" for n, opening in enumerate(openings[:40])]
+    texts += [f"Soggy {opening} turnip {prose(n, 9)}" for n, opening in enumerate(openings[40:])]
+    marked = [(n, len(opening) + 2, len(opening) + 13) for n, opening in enumerate(openings[:40])]
+    odd = [marked[0], (0, None, 9), (1, 7, 7), (2, 9_000, 9_005), (None, 0, 9), (100, 0, 50)]
+    spans = spark.createDataFrame(marked + odd, "doc_id long, start int, end int")
+    docs, labels = documents(spark, texts), labels_of(spark, [1] * 40 + [0] * 80)
+    model = fit_toxicity_model(docs, labels, spans=with_clashing_columns(spans))
+    unseen = [f"{prose(300, 50)} soggy turnip!", f"Soggy {prose(301, 50)} turnip"]
+    found = documents(spark, unseen).select(model.assess(F.col("text")))
+    toxic, clean = (row[0] for row in found.collect())
+    assert [unseen[0][start:end] for start, end in toxic.spans] == ["soggy turnip"]
+    assert toxic.score > 0.5 > clean.score and clean.spans == []
+    untaught = fit_toxicity_model(docs.limit(0), labels, spans=spans)
+    assert docs.select(untaught.assess(F.col("text")).score).first()[0] == 0
+
+
 @pytest.mark.parametrize(("labels", "quality", "toxicity"), [([], 0.5, 0), ([1, 1], 0.75, 0.75)])
 def test_labels_that_set_nothing_apart_give_a_constant(spark, labels, quality, toxicity):
     docs, labels = documents(spark, [prose(1, 9), prose(2, 9)]), labels_of(spark, labels)

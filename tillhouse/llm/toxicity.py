@@ -1,16 +1,19 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals.
 
-The field learns from tagged words. Labels usually cover whole documents, so the tags are derived:
-in a toxic document, a word is tagged if it, or its stem, is significantly and many times commoner
-in toxic documents than in clean ones. A document's score rises with the expected number of toxic
-words in its worst stretch, so clean text around an outburst doesn't dilute it.
+The field learns from tagged words. Where annotators have marked spans, those give the tags. Labels
+usually cover whole documents, and then the tags are derived: in a toxic document, a word is tagged
+if it, or its stem, is significantly and many times commoner in toxic documents than in clean ones.
+A document's score rises with the expected number of toxic words in its worst stretch, so clean text
+around an outburst doesn't dilute it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import first_occurrences, opens_run, record_lists, records, scramble
 from tillhouse.llm.batches import per_text, text_slices
@@ -22,6 +25,7 @@ STRETCH_WORDS = 200
 STEM_LENGTHS = (4, 5, 6)
 MIN_RATE_RATIO = 15
 MIN_LOG_LIKELIHOOD_RATIO = 8
+LEXICON_PASSES = 3
 
 _BATCH_BYTES = 2**15
 _FINDING = "struct<score: double, toxic_words: double, spans: array<struct<start: int, end: int>>>"
@@ -62,22 +66,35 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits()
+    docs: DataFrame,
+    labels: DataFrame,
+    limits: SampleLimits = SampleLimits(),
+    spans: DataFrame | None = None,
 ) -> ToxicityModel:
     """Fit on a sample, within ``limits``, of the documents that ``(doc_id, label)`` marks 1 or 0.
 
-    If no word sets the classes apart, nothing is tagged and every text scores the smoothed share of
-    toxic labels. Without any toxic label, every text scores 0.
+    ``spans`` may give ``(doc_id, start, end)`` of the offending text in some or all of the toxic
+    documents. In those, just the words that a span touches are tagged. Spans may overlap or repeat
+    and are clipped to the text; null and empty ones are ignored.
+
+    If no word is tagged, every text scores the smoothed share of toxic labels. Without any toxic
+    label, every text scores 0.
     """
     sample = draw_sample(docs, labels, limits)
     lexicon = toxic_forms(sample)
+    marks = np.zeros((3, 0), int) if spans is None else _sampled_spans(sample, spans)
     batches, bounds = [], []
     for rows, texts in text_slices(sample.texts, _BATCH_BYTES):
         words = Words(texts)
-        tags = np.isin(_forms(words), lexicon).any(axis=0) * sample.labels[rows][words.text_of]
-        batches.append((word_chain(words), tags))
+        row, starts, ends = marks[:, slice(*np.searchsorted(marks[0], [rows.start, rows.stop]))]
+        tags = np.where(
+            np.isin(words.text_of, row - rows.start),
+            _touched(words, row - rows.start, starts, ends),
+            np.isin(_forms(words), lexicon).any(axis=0),
+        )
+        batches.append((word_chain(words), tags * sample.labels[rows][words.text_of]))
         bounds.append(words.bounds)
-    if not len(lexicon):
+    if not any(tags.any() for _, tags in batches):
         never = ChainModel(np.full(2**FEATURE_BITS, -np.inf, np.float32), np.zeros((2, 2)))
         share = calibrate(np.zeros(len(sample.labels)), sample)
         return ToxicityModel(never, share if sample.labels.any() else Calibration(0.0, -np.inf))
@@ -87,21 +104,34 @@ def fit_toxicity_model(
 
 
 def toxic_forms(sample: Sample) -> np.ndarray:
-    """The hashes of the words and stems that mark toxic documents, by a likelihood-ratio test."""
-    sizes = np.bincount(sample.labels, minlength=2)
-    if not sizes.all():
-        return np.zeros(0, np.uint64)
-    seen = np.concatenate([*_forms_by_text(sample, 1)])
-    candidates, in_toxic = np.unique(seen, return_counts=True)
-    candidates, in_toxic = candidates[in_toxic > 1], in_toxic[in_toxic > 1]
-    in_clean = np.zeros_like(in_toxic)
-    for forms in map(np.sort, _forms_by_text(sample, 0)):
-        in_clean += np.searchsorted(forms, candidates, "right") - np.searchsorted(forms, candidates)
+    """The hashes of the words and stems that mark toxic documents, by a likelihood-ratio test.
 
-    apart = _log_likelihood(in_clean, sizes[0]) + _log_likelihood(in_toxic, sizes[1])
-    evidence = apart - _log_likelihood(in_clean + in_toxic, sizes.sum())
-    is_commoner = in_toxic / sizes[1] >= MIN_RATE_RATIO * in_clean / sizes[0]
-    return candidates[is_commoner & (evidence >= MIN_LOG_LIKELIHOOD_RATIO)]
+    The insults of a rare language or topic are in too few toxic documents to stand out among all of
+    them. So the test is repeated on just those that no form found so far explains.
+    """
+    lexicon = np.zeros(0, np.uint64)
+    clean_texts, toxic_texts = np.bincount(sample.labels, minlength=2)
+    if not (clean_texts and toxic_texts):
+        return lexicon
+    owner, seen = map(np.concatenate, zip(*_forms_by_text(sample, 1)))
+    candidates, in_toxic = np.unique(seen, return_counts=True)
+    candidates = candidates[in_toxic > 1]
+    in_clean = np.zeros(len(candidates), int)
+    for _, forms in _forms_by_text(sample, 0):
+        in_clean += _occurrences(candidates, forms)
+
+    is_open = np.ones(toxic_texts, bool)
+    for _ in range(LEXICON_PASSES):
+        in_toxic, open_texts = _occurrences(candidates, seen[is_open[owner]]), is_open.sum()
+        apart = _log_likelihood(in_clean, clean_texts) + _log_likelihood(in_toxic, open_texts)
+        evidence = apart - _log_likelihood(in_clean + in_toxic, clean_texts + open_texts)
+        is_commoner = in_toxic / open_texts >= MIN_RATE_RATIO * in_clean / clean_texts
+        found = candidates[(in_toxic > 1) & is_commoner & (evidence >= MIN_LOG_LIKELIHOOD_RATIO)]
+        lexicon = np.append(lexicon, found)
+        is_open[owner[_occurrences(seen, found) > 0]] = False
+        if not (len(found) and is_open.any()):
+            break
+    return lexicon
 
 
 def word_chain(words: Words) -> Chain:
@@ -122,13 +152,48 @@ def _forms(words: Words) -> list[np.ndarray]:
     return [scramble(words.hashes), *(words.span_hashes(words.starts, ends) for ends in stem_ends)]
 
 
-def _forms_by_text(sample: Sample, label: int):
-    """Slice by slice, the forms in the texts of one class, each once per text."""
-    for _, texts in text_slices(sample.texts.filter(sample.labels == label)):
+def _forms_by_text(sample: Sample, label: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the numbers of one class's texts beside their forms, each once per text."""
+    for rows, texts in text_slices(sample.texts.filter(sample.labels == label)):
         words = Words(texts)
         forms = _forms(words)
         owner, flat = np.tile(words.text_of, len(forms)), np.concatenate(forms)
-        yield flat[first_occurrences(owner, flat)]
+        is_first = first_occurrences(owner, flat)
+        yield (rows.start + owner[is_first]).astype(np.int32), flat[is_first]
+
+
+def _occurrences(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
+    among = np.sort(among)
+    return np.searchsorted(among, wanted, "right") - np.searchsorted(among, wanted)
+
+
+def _sampled_spans(sample: Sample, spans: DataFrame) -> np.ndarray:
+    """Three rows: the ascending places of texts in the sample, and their spans' starts and ends.
+
+    Only the longest span from each character is fetched, so the sample's limits bound them too.
+    """
+    sizes = pa.array(map(len, sample.texts.to_pylist()), pa.int64())
+    drawn = pa.table({"doc_id": sample.ids, "place": np.arange(len(sizes)), "size": sizes})
+    toxic = spans.sparkSession.createDataFrame(drawn.filter(sample.labels == 1))
+    start, end = F.col("start").cast("long"), F.col("end").cast("long")
+    found = (
+        spans.select("doc_id", "start", "end")
+        .dropna()
+        .join(F.broadcast(toxic), "doc_id")
+        .withColumns({"start": F.greatest(start, F.lit(0)), "end": F.least(end, "size")})
+        .filter(start < end)
+        .groupBy("place", "start")
+        .max("end")
+    )
+    return np.array([column.to_numpy() for column in found.toArrow().sort_by("place").columns])
+
+
+def _touched(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word shares a character with any of the spans of its text."""
+    first = np.searchsorted(words.ends, words.text_bounds[text] + starts, "right")
+    after = np.searchsorted(words.starts, words.text_bounds[text] + ends)
+    opened, closed = (np.bincount(at, minlength=len(words) + 1).cumsum() for at in (first, after))
+    return (opened > closed)[:-1]
 
 
 def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:

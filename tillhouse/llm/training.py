@@ -27,11 +27,15 @@ class SampleLimits:
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts with their 0/1 labels, and weights that restore the classes' true proportions."""
+    """Whole texts with their 0/1 labels, and weights that restore the classes' true proportions.
+
+    Of the copies of a text, ``ids`` names the smallest. They serve only to find its annotations.
+    """
 
     texts: pa.Array
     labels: np.ndarray
     weights: np.ndarray
+    ids: pa.Array
 
 
 @dataclass(frozen=True)
@@ -71,29 +75,30 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sam
     candidates = materialize(
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .select("text", "label", F.xxhash64("text", "label"), F.length("text"))
-        .toDF("text", "label", "draw", "size")
+        .select("doc_id", "text", "label", F.xxhash64("text", "label"), F.length("text"))
+        .toDF("doc_id", "text", "label", "draw", "size")
     )
     chosen = union_all(_within(candidates.filter(label == value), limits) for value in (0, 1))
-    rows = candidates.join(F.broadcast(chosen), "draw").distinct().toArrow().sort_by("draw")
+    texts = candidates.join(F.broadcast(chosen), ["draw", "doc_id"]).distinct()
+    rows = texts.toArrow().sort_by("draw")
     rows = rows.filter(_are_original(rows["text"].combine_chunks()))
     classes = rows["label"].to_numpy().astype(int)
     weights = totals[classes] / np.bincount(classes)[classes]
     weights *= len(rows) / (weights.sum() or 1)
-    return Sample(rows["text"].combine_chunks(), classes, weights)
+    return Sample(rows["text"].combine_chunks(), classes, weights, rows["doc_id"].combine_chunks())
 
 
 def _within(candidates: DataFrame, limits: SampleLimits) -> DataFrame:
-    """The ``draw`` of as many different texts as the limits allow."""
+    """The ``draw`` and smallest ``doc_id`` of as many different texts as the limits allow."""
     return (
         candidates.filter(F.col("size").between(1, limits.characters))
-        .select("label", "draw", "size")
-        .distinct()
+        .groupBy("label", "draw", "size")
+        .agg(F.min("doc_id").alias("doc_id"))
         .orderBy("draw")
         .limit(limits.documents)
         .withColumn("so_far", F.sum("size").over(Window.partitionBy("label").orderBy("draw")))
         .filter(F.col("so_far") <= limits.characters)
-        .select("draw")
+        .select("draw", "doc_id")
     )
 
 
