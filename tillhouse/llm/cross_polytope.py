@@ -30,13 +30,13 @@ class CrossPolytopeHash:
     seed: int = 0
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of ``tables * probes`` bucket keys for each vector."""
+        """A row of ``tables * probes`` bucket keys for each vector; none is negative."""
         size, padded = vectors.shape[1], _padded_columns(vectors)
         keys = [
             scramble(scramble(self._probe(padded, table)) + np.uint64(size << 32 | table))
             for table in range(self.tables)
         ]
-        return np.hstack(keys).view(np.int64)
+        return (np.hstack(keys) >> np.uint64(1)).view(np.int64)
 
     def reaching(self, recall: float, cosine: float) -> "CrossPolytopeHash":
         """With enough tables for that share of random pairs at exactly ``cosine`` to meet."""

@@ -4,6 +4,9 @@ Equal vectors are merged first. The buckets are filled with 128-bit sketches, an
 follows only to those where its sketch has a plausible partner. A pair may meet in several buckets
 and counts only in the lowest, so tasks hand on a count and one spanning link for each vector, and
 no list of pairs is ever made.
+
+The near copies at the centre of a crowded bucket form a core, whose links follow from one cosine
+for each vector. A core counts as a bucket below all others, so its pairs are never compared.
 """
 
 import math
@@ -12,22 +15,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import from_matrix
 from tillhouse.llm.arrays import records
 from tillhouse.llm.buckets import Cells, Forest, compare_within_buckets
 from tillhouse.llm.cross_polytope import CrossPolytopeHash, sign_sketches, sketch_radius
+from tillhouse.llm.directions import ROWS_PER_STEP, by_length, core_links, tight_cores
 from tillhouse.llm.frames import digest, with_lookup
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.execution import materialize
+from tillhouse.operators.joins import union_all
 
 ROWS_PER_BUCKET = 256
 ROWS_PER_TILE = 2048
 
 _MIN_BITS = 7
-_ROWS_PER_STEP = 512
 
 
 def embedding_groups(
@@ -66,18 +70,7 @@ def embedding_groups(
     each_step = math.sqrt(recall)
     hasher = CrossPolytopeHash(bits, probes).reaching(each_step, min_cosine)
     radius = sketch_radius(each_step, min_cosine)
-    visits = _promising_visits(distinct, hasher, radius, rows_per_tile)
-    suspects = materialize(distinct.drop("key").join(visits, "node"))
-    suspects = suspects.withColumn("visited", F.col("visits.bucket"))
-    found = materialize(
-        compare_within_buckets(
-            suspects.select("node", "copies", "embedding", "visited", F.inline("visits")),
-            partial(_verify, min_cosine=min_cosine),
-            "node long, root long, partners long",
-            rows_per_tile,
-            F.col("have_met"),
-        )
-    )
+    found = _links(distinct, _hashed(distinct, hasher), min_cosine, radius, rows_per_tile)
 
     links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     groups = (
@@ -96,22 +89,71 @@ def embedding_groups(
     )
 
 
-def _promising_visits(
-    distinct: DataFrame, hasher: CrossPolytopeHash, radius: int, rows_per_tile: int
-) -> DataFrame:
-    """For each ``node`` that has any, the buckets where another sketch is within ``radius``."""
+def _hashed(distinct: DataFrame, hasher: CrossPolytopeHash) -> DataFrame:
+    """The ``buckets`` and the ``sketch`` of each ``node``."""
 
     @F.arrow_udf("buckets array<long>, sketch array<long>")
     def describe(embeddings: pa.Array) -> pa.Array:
         keys, sketches = (_for_each(embeddings, how) for how in (hasher.buckets, sign_sketches))
         return records(buckets=from_matrix(keys), sketch=from_matrix(sketches))
 
-    hashed = materialize(distinct.select("node", describe("embedding").alias("hashes")))
-    filed = hashed.select("node", "hashes.*").withColumn("bucket", F.explode("buckets"))
-    marked = with_lookup(filed, F.col("bucket"), _meeting_places(filed, rows_per_tile), "earlier")
-    have_met = F.array_contains("buckets", F.col("earlier")).eqNullSafe(True)
+    described = distinct.select("node", describe("embedding").alias("hashes"))
+    return materialize(described).select("node", "hashes.*")
+
+
+def _links(
+    distinct: DataFrame, hashed: DataFrame, min_cosine: float, radius: int, rows_per_tile: int
+) -> DataFrame:
+    """``(node, root, partners)`` rows that span the groups and count a node's links once each."""
+    filed = hashed.select("node", F.explode("buckets").alias("bucket"))
+    crowded = materialize(filed.groupBy("bucket").count().filter(F.col("count") > rows_per_tile))
+    proven, meeting_places = [], None
+    core_of = hashed.select("node", F.lit(None).cast("long").alias("core")).limit(0)
+    if not crowded.isEmpty():
+        cores = tight_cores(distinct.join(_largest_crowds(filed, crowded), "node"), min_cosine)
+        proven, core_of = [core_links(cores)], cores.select("node", "core")
+        meeting_places = _meeting_places(hashed.join(core_of, "node", "left"), crowded)
+    placed = hashed.join(core_of, "node", "left")
+    visits = _promising_visits(placed, meeting_places, radius, rows_per_tile)
+    suspects = materialize(distinct.drop("key").join(visits, "node").join(core_of, "node", "left"))
+    visited = _with_core("visits.bucket").alias("visited")
+    compared = compare_within_buckets(
+        suspects.select("node", "copies", "embedding", visited, F.inline("visits")),
+        partial(_verify, min_cosine=min_cosine),
+        "node long, root long, partners long",
+        rows_per_tile,
+        F.col("have_met"),
+    )
+    return materialize(union_all([compared, *proven]))
+
+
+def _largest_crowds(filed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """For each ``node`` in a crowded bucket, the ``core`` of its fullest: a negative key."""
+    return (
+        with_lookup(filed, F.col("bucket"), crowded, "size")
+        .filter(F.col("size").isNotNull())
+        .groupBy("node")
+        .agg(F.bitwise_not(F.max(F.struct("size", "bucket"))["bucket"]).alias("core"))
+    )
+
+
+def _with_core(buckets: str) -> Column:
+    return F.when(F.col("core").isNull(), F.col(buckets)).otherwise(
+        F.array_append(buckets, F.col("core"))
+    )
+
+
+def _promising_visits(
+    hashed: DataFrame, meeting_places: DataFrame | None, radius: int, rows_per_tile: int
+) -> DataFrame:
+    """For each ``node`` that has any, the buckets where another sketch is within ``radius``."""
+    marked, have_met = hashed.withColumn("bucket", F.explode("buckets")), F.lit(False)
+    if meeting_places is not None:
+        marked = with_lookup(marked, F.col("bucket"), meeting_places, "earlier")
+        earlier = F.col("earlier")
+        have_met = (F.col("core") == earlier) | F.array_contains("buckets", earlier)
     promising = compare_within_buckets(
-        marked.select("node", "bucket", have_met.alias("have_met"), "sketch"),
+        marked.select("node", "bucket", have_met.eqNullSafe(True).alias("have_met"), "sketch"),
         partial(_screen, radius=radius),
         "node long, bucket long, have_met boolean",
         rows_per_tile,
@@ -121,16 +163,17 @@ def _promising_visits(
     return promising.groupBy("node").agg(visits.alias("visits"))
 
 
-def _meeting_places(filed: DataFrame, rows_per_tile: int) -> DataFrame:
-    """For each crowded bucket, the lower bucket that most of its vectors are in as well.
+def _meeting_places(hashed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """For each crowded bucket, the core or lower bucket that most of its vectors are in as well.
 
     A large group of near copies fills a bucket in every table, but need be compared only in one.
     """
-    crowded = filed.groupBy("bucket").count().filter(F.col("count") > rows_per_tile)
+    places = _with_core("buckets").alias("places")
+    filed = hashed.select(places, F.explode("buckets").alias("bucket"))
     return (
-        with_lookup(filed.select("bucket", "buckets"), F.col("bucket"), crowded, "size")
+        with_lookup(filed, F.col("bucket"), crowded, "size")
         .filter(F.col("size").isNotNull())
-        .select("bucket", F.explode("buckets").alias("earlier"))
+        .select("bucket", F.explode("places").alias("earlier"))
         .filter(F.col("earlier") < F.col("bucket"))
         .groupBy("bucket", "earlier")
         .count()
@@ -145,8 +188,8 @@ def _screen(cells: Cells, radius: int) -> pa.RecordBatch:
     is_promising = np.zeros(count, bool)
     for start in cells.starts:
         end = cells.cell_end[start]
-        for at in range(start, end, _ROWS_PER_STEP):
-            left = slice(at, min(at + _ROWS_PER_STEP, end))
+        for at in range(start, end, ROWS_PER_STEP):
+            left = slice(at, min(at + ROWS_PER_STEP, end))
             right = slice(cells.first_partner[at], end)
             gaps = sum(np.bitwise_count(bits[left, None] ^ bits[right]) for bits in sketches)
             is_near = (gaps <= radius) & (np.r_[right] >= cells.first_partner[left, None])
@@ -177,11 +220,11 @@ def _close_pairs(cells: Cells, min_cosine: float) -> Iterator[tuple[np.ndarray,
     """In bounded steps: rows with a close partner, those partners, and which pairs are close."""
     for start in cells.starts:
         end = cells.cell_end[start]
-        for rows, vectors in _by_length(cells.rows["embedding"][start:end]):
+        for rows, vectors in by_length(cells.rows["embedding"][start:end]):
             rows, squares = rows + start, np.einsum("ij,ij->i", vectors, vectors)
             askers = np.flatnonzero(cells.first_partner[rows] < end)
-            for at in range(0, len(askers), _ROWS_PER_STEP):
-                left = askers[at : at + _ROWS_PER_STEP]
+            for at in range(0, len(askers), ROWS_PER_STEP):
+                left = askers[at : at + ROWS_PER_STEP]
                 first = cells.first_partner[rows[left]]
                 right = slice(np.searchsorted(rows, first[0]), None)
                 norms = np.sqrt(np.outer(squares[left], squares[right]))
@@ -206,20 +249,8 @@ def _meet_below(bucket: int, left: pa.Array, right: pa.Array) -> np.ndarray:
 def _for_each(embeddings: pa.Array, describe: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """A row of ``describe`` for each vector, whatever their lengths."""
     places, described = [], []
-    for start in range(0, len(embeddings), _ROWS_PER_STEP):
-        for rows, vectors in _by_length(embeddings[start : start + _ROWS_PER_STEP]):
+    for start in range(0, len(embeddings), ROWS_PER_STEP):
+        for rows, vectors in by_length(embeddings[start : start + ROWS_PER_STEP]):
             places.append(start + rows)
             described.append(describe(vectors))
     return np.vstack(described)[np.argsort(np.concatenate(places))]
-
-
-def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the rows that have it and their vectors as doubles.
-
-    Each vector is scaled by a power of two, which is exact and keeps its square from overflowing.
-    """
-    lengths = embeddings.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        vectors = embeddings.take(rows).flatten().to_numpy().astype(float).reshape(-1, length)
-        yield rows, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
