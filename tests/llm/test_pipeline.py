@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import assert_clashing_columns_intact, with_clashing_columns
-from tests.support import records
+from tests.llm.corpus import assert_clashing_columns_intact, documents, with_clashing_columns
+from tests.support import bag, records
 from tillhouse.llm.identifiers import find_identifiers
+from tillhouse.llm.stages import publish_stages
 from tillhouse.operators.execution import materialize
 from tillhouse.sources.tables import read_table
 
@@ -48,3 +49,29 @@ def test_the_whole_pipeline_runs(spark, data_root, tmp_path, is_empty):
     texts, ids = ({row[name] for row in rows} for name in ("text", "doc_id"))
     assert len(texts) == len(ids) >= docs.count() / 2
     assert not any(find_identifiers(row["text"]) for row in rows)
+
+
+def test_a_restart_repeats_only_the_stage_that_failed(spark, tmp_path, warehouse):
+    docs = documents(spark, ["one", "three", None], sources=["web", None, "web"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    ran = []
+
+    def keeping(name: str, condition: str):
+        def stage(spark, docs, data_dir):
+            ran.append(name)
+            return docs.filter(condition)
+
+        return name, stage
+
+    filled, short = keeping("filled", "text != ''"), keeping("short", "length(text) < 4")
+    broken = keeping("short", "assert_true(doc_id = 0, 'lost') IS NULL")
+    with pytest.raises(Exception, match="lost"):
+        publish_stages(warehouse, str(tmp_path), [filled, broken])
+    report = publish_stages(warehouse, str(tmp_path), [filled, short])
+    assert ran == ["filled", "short", "short"]
+    assert bag(report) == bag([
+        (0, "input", "web", 2, 3), (0, "input", None, 1, 5),
+        (1, "filled", "web", 1, 3), (1, "filled", None, 1, 5), (2, "short", "web", 1, 3),
+    ])
+    with pytest.raises(FileExistsError):
+        publish_stages(warehouse, str(tmp_path), [short])

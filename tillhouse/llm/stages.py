@@ -4,6 +4,7 @@
 return the columns that they were given.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm import decontamination, mixing, queries, sanitization, simhash
 from tillhouse.llm.frames import spread, text_or_empty
 from tillhouse.operators.execution import Relay
-from tillhouse.operators.joins import free_name
+from tillhouse.operators.joins import free_name, union_all
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import Warehouse
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -61,3 +63,35 @@ def run_stages(
     for _, stage in stages:
         docs = results.store(stage(spark, docs, data_dir))
     return docs
+
+
+def publish_stages(
+    warehouse: Warehouse, data_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
+    """Store each stage's result as a table of its name, and report what is left after each.
+
+    A table appears only once it is whole, so a run that is started again goes on with the stage
+    that failed. A warehouse that was filled from other files or by other stages is refused.
+
+    The report has the ``documents`` and ``characters`` of each ``source`` at each ``step`` and
+    ``stage``. Step 0 is the input, and a source with nothing left has no row.
+    """
+    docs = read_table(warehouse.spark, data_dir, "documents")
+    origin = hashlib.sha256(repr(sorted(docs.inputFiles())).encode())
+    tallies = [_tally(docs, 0, "input")]
+    for step, (name, stage) in enumerate(stages, 1):
+        origin.update(repr(name).encode())
+        label, stored = origin.hexdigest()[:16], warehouse.parts(name)
+        if not stored:
+            warehouse.append(name, stage(warehouse.spark, docs, data_dir), label)
+        elif stored != [label]:
+            raise FileExistsError(f"The table {name} comes from other files or stages")
+        docs = warehouse.read(name)
+        tallies.append(_tally(docs, step, name))
+    return union_all(tallies)
+
+
+def _tally(docs: DataFrame, step: int, stage: str) -> DataFrame:
+    return docs.groupBy(F.lit(step).alias("step"), F.lit(stage).alias("stage"), "source").agg(
+        F.count("*").alias("documents"), F.sum(F.length(text_or_empty())).alias("characters")
+    )
