@@ -23,13 +23,13 @@ def total(amounts: str) -> Column:
     """Aggregate: the unrounded sum of the non-null amounts, or null if there are none."""
     exact, estimate = _sums(amounts)
     dust = f"sum(if({_is_whole_cents(amounts)}, 0D, {_dust(amounts)}))"
-    return F.expr(f"coalesce(double({exact}) + {dust}, {estimate})")
+    return _unless_whole_cents(amounts, f"double({exact}) + {dust}", estimate)
 
 
 def rounded_total(amounts: str) -> Column:
     """Aggregate: ``total``, rounded to the cent."""
     exact, estimate = _sums(amounts)
-    return F.expr(f"coalesce(double(round({exact}, 2)), {estimate})")
+    return _unless_whole_cents(amounts, f"double(round({exact}, 2))", estimate)
 
 
 def mean(amounts: str, places: int = 2, *, counts: str | None = None) -> Column:
@@ -90,13 +90,28 @@ def _sums(amounts: str) -> tuple[str, str]:
     cents = f"rint(({amounts}) * 100D)"
     millions = f"rint({cents} / {_CENTS_PER_MILLION}) * {_CENTS_PER_MILLION}"
     to_the_cent = f"(sum({millions}) + sum(try_cast({cents} - {millions} AS bigint))) / 100D"
-    fraction = f"{_decimal(amounts)} - {_decimal(f'{cents} / 100D')}"
-    fraction = f"if({_is_whole_cents(amounts)}, NULL, {fraction})"
-    coarse = _decimal(f"sum({fraction} DIV 1e-10BD) * 1e-10BD")
-    fine = _decimal(f"sum(double({fraction} % 1e-10BD DIV 1e-22BD)) / 1e22")
+    coarse = _decimal(f"{_coarse_sum(amounts)} * 1e-10BD")
+    fine = _decimal(f"sum(double({_fraction(amounts)} % 1e-10BD DIV 1e-22BD)) / 1e22")
     return f"{_decimal(to_the_cent)} + coalesce({_decimal(f'{coarse} + {fine}')}, 0BD)", to_the_cent
 
 
+def _unless_whole_cents(amounts: str, precise: str, to_the_cent: str) -> Column:
+    """A sum of whole cents is exact already, so only the other groups pay for decimals."""
+    has_fractions = f"{_coarse_sum(amounts)} IS NOT NULL"
+    return F.expr(f"coalesce(if({has_fractions}, {precise}, NULL), {to_the_cent})")
+
+
+def _coarse_sum(amounts: str) -> str:
+    """The sum of the 8 places after the cents, as a whole number; null if no amount has any."""
+    return f"sum({_fraction(amounts)} DIV 1e-10BD)"
+
+
+def _fraction(amount: str) -> str:
+    """By how much the amount differs from its nearest cent, or null if it is a whole one."""
+    nearest = _decimal(f"rint(({amount}) * 100D) / 100D")
+    return f"if({_is_whole_cents(amount)}, NULL, {_decimal(amount)} - {nearest})"
+
+
 def _divide(numerator: str, denominator: str, places: int, estimate: str) -> str:
     """Round the quotient of two decimals that are scaled to give it one spare digit.
 
