@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import assert_same_rows, bag, final_plan, records, run_sql, write_raw_tables
 from tillhouse.jobs import publishing
-from tillhouse.metrics.revenue import regions_ranked_in_year
-from tillhouse.model.star import StoredModel
+from tillhouse.metrics.revenue import monthly_revenue_by_region, regions_ranked_in_year
+from tillhouse.model.star import ORDER_TOTALS, StoredModel
 from tillhouse.plans import metrics, model
 from tillhouse.plans.inputs import clean_tables
 from tillhouse.plans.statements import statement
@@ -122,6 +122,19 @@ def test_one_year_of_the_stored_facts_is_read_from_its_own_folder(spark, awkward
     assert_same_rows(ranked, run_sql(awkward_dir, statement("revenue_by_region_for_year")))
 
 
+def test_revenue_reads_the_order_totals_or_else_sums_the_lines(published, warehouse):
+    with warehouse.release(publishing.MODEL) as without_totals:
+        for name in ("fact_sales", "dim_customers"):
+            without_totals.write(name, published.read(name))
+    from_totals, from_lines = (
+        monthly_revenue_by_region(StoredModel(each.latest(publishing.MODEL)))
+        for each in (published, warehouse)
+    )
+    tables = {path.split("/")[-2] for path in from_totals.inputFiles()}
+    assert tables == {ORDER_TOTALS, "dim_customers"}
+    assert_same_rows(from_totals, from_lines)
+
+
 def test_publishing_again_leaves_no_stale_rows(spark, tmp_path, warehouse):
     for region in ("East", "West"):
         folder = write_raw_tables(tmp_path / region, customers=[{"region": region}])

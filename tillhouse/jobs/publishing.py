@@ -10,8 +10,8 @@ from tillhouse.metrics import inventory, returns, revenue, vendors
 from tillhouse.model import dimensions, facts
 from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR
-from tillhouse.model.star import StarModel, StoredModel
-from tillhouse.operators.execution import map_concurrently
+from tillhouse.model.star import ORDER_TOTALS, StarModel, StoredModel, order_totals
+from tillhouse.operators.execution import map_concurrently, run_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, VENDORS
 from tillhouse.sources.warehouse import Release, Warehouse
@@ -58,6 +58,7 @@ def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool
     """Replace the dimensions, facts, bridge and their three aggregates, all at once.
 
     Each step reads what the one before has stored, so facts carry the stored dimensions' keys.
+    The lines of each order are summed once, into ``order_totals``, for all metrics by order.
     """
     with warehouse.release(MODEL) as release:
         model = StoredModel(release)
@@ -74,18 +75,25 @@ def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool
             fact_sales=lambda: facts.fact_sales(clean, customers, products, suppliers),
             fact_returns=lambda: facts.fact_returns(clean, customers, suppliers),
         )
-        summaries = {
-            "revenue_by_region": lambda: revenue.revenue_by_region(model),
-            "return_rate_by_vendor": lambda: vendors.return_rate_by_vendor(model),
-            "slow_moving_products": lambda: inventory.slow_moving_products(model),
-        }
-        _write_together(
-            release,
-            bridge_return_products=lambda: facts.bridge_return_products(
-                model.returns(), model.sales(), model.hot_in_sales
-            ),
-            **(summaries if aggregates else {}),
-        )
+
+        def by_order() -> None:
+            release.write(ORDER_TOTALS, order_totals(model.sales()))
+            if aggregates:
+                _write_together(
+                    release,
+                    revenue_by_region=lambda: revenue.revenue_by_region(model),
+                    return_rate_by_vendor=lambda: vendors.return_rate_by_vendor(model),
+                )
+
+        def by_product() -> None:
+            if aggregates:
+                release.write("slow_moving_products", inventory.slow_moving_products(model))
+
+        def bridge() -> None:
+            rows = facts.bridge_return_products(model.returns(), model.sales(), model.hot_in_sales)
+            release.write("bridge_return_products", rows)
+
+        run_concurrently(warehouse.spark, by_order, by_product, bridge)
 
 
 def publish_metrics(warehouse: Warehouse) -> None:

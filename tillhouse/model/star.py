@@ -33,6 +33,8 @@ from tillhouse.sources.warehouse import Release
 
 Dimensions = tuple[Dimension, ...]
 
+ORDER_TOTALS = "order_totals"
+
 _PARTIES = ("order_id", "customer_id", "vendor_id")
 _COUNTS = ("line_count", "quantity")
 _AMOUNTS = ("sales", "profit", "discount")
@@ -100,6 +102,11 @@ def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataF
     return _weigh(lines.withColumn("line_count", F.lit(1))).groupBy(*keys).agg(*measures)
 
 
+def order_totals(fact_sales: DataFrame) -> DataFrame:
+    """The sales fact without its products. It is stored with the model, as many metrics read it."""
+    return sum_lines(fact_sales, *_PARTIES, "order_status", "order_date_key", CUSTOMER.key)
+
+
 def _weigh(
     rows: DataFrame, counts: Sequence[str] = _COUNTS, amounts: Sequence[str] = _AMOUNTS
 ) -> DataFrame:
@@ -114,6 +121,7 @@ class StoredModel(StarModel):
     """One published version of the model."""
 
     def __init__(self, release: Release):
+        self._release = release
         self._table = cache(release.read)
         self._hot = cache(lambda name: HotKeys(self._table(name)))
 
@@ -131,9 +139,9 @@ class StoredModel(StarModel):
         return self._describe(self._table("fact_sales", year=year), (CUSTOMER,), self.hot_in_sales)
 
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
-        keys = [dimension.key for dimension in dimensions]
-        totals = sum_lines(self.sales(), *_PARTIES, "order_status", "order_date_key", *keys)
-        return self._describe(totals, dimensions, self.hot_in_sales)
+        if ORDER_TOTALS not in self._release.names():
+            return self._describe(order_totals(self.sales()), dimensions, self.hot_in_sales)
+        return self._describe(self._table(ORDER_TOTALS), dimensions, self._hot(ORDER_TOTALS))
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
         ids, keys = [d.id for d in dimensions], [d.key for d in dimensions]
