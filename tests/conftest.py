@@ -4,10 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows
 from tests.support import write_raw_tables
+from tillhouse.settings import session_builder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -15,13 +15,12 @@ from tillhouse.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     """The time zone is far from UTC on purpose: no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.refresh import refresh_lakehouse
 from tillhouse.jobs.workflow import run_workflow
 from tillhouse.plans import analysis, metrics, model, quality, reports, retrieval
-from tillhouse.settings import configured_encoder, configured_model
+from tillhouse.settings import configured_encoder, configured_model, session_builder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.customers import update_customers
 from tillhouse.streaming.rejection_alerts import update_rejection_alerts
@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in ready_made_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
-    result = _run(SparkSession.builder.appName("tillhouse").getOrCreate(), arguments)
+    result = _run(session_builder().getOrCreate(), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -1,4 +1,4 @@
-"""Choose the language model and the sentence encoder through Spark settings."""
+"""Start a session, and choose the language model and the sentence encoder by its settings."""
 
 import logging
 
@@ -14,9 +14,24 @@ CHAT_KEY_VARIABLE = "spark.tillhouse.chat.keyVariable"
 ENCODER_DIR = "spark.tillhouse.encoder.dir"
 ENCODER_DIMENSION = "spark.tillhouse.encoder.dimension"
 
+# One refresh generates about a thousand classes. By default Spark keeps a hundred, shares none
+# between the sessions of streams, and records a Python call site for every column expression.
+# It also accepts generated methods of over 8,000 bytes, which the JVM only ever interprets.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _log = logging.getLogger(__name__)
 
 
+def session_builder() -> SparkSession.Builder:
+    """For an application that runs only these jobs. The settings must precede its start."""
+    return SparkSession.builder.appName("tillhouse").config(map=SESSION_SETTINGS)
+
+
 def configured_model(spark: SparkSession) -> TextModel:
     """The hosted model that the session names, or else the offline stand-in."""
     if url := spark.conf.get(CHAT_URL, None):
