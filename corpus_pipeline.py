@@ -1,8 +1,13 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask and mix."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import stages
+from tillhouse.settings import session_builder
+from tillhouse.sources.warehouse import Warehouse
 
 STAGES = [
     ("quality_classifier", stages.drop_low_quality),
@@ -16,3 +21,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix that the stages make of the ``documents`` table in the folder ``sf_dir``."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage's result and a ``stage_report``. After a failure, run it again."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--warehouse", required=True, help="gets one table for each stage")
+    arguments = parser.parse_args(argv)
+    warehouse = Warehouse(session_builder().getOrCreate(), arguments.warehouse)
+    report = stages.publish_stages(warehouse, arguments.data, STAGES)
+    totals = warehouse.replace("stage_report", report).groupBy("step", "stage")
+    totals.sum("documents", "characters").orderBy("step").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
