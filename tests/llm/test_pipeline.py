@@ -1,10 +1,17 @@
 """Each stage removes or masks what was planted for it and nothing else. The address is made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import assert_clashing_columns_intact, documents, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_intact,
+    documents,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import bag, records
 from tillhouse.llm.identifiers import find_identifiers
 from tillhouse.llm.stages import publish_stages
@@ -34,7 +41,9 @@ def test_each_stage_s_decisions_take_effect(spark, data_dir):
         assert sorted((row["doc_id"] for row in kept), key=str) == sorted(expected, key=str), name
         assert docs.dtypes[: len(given.dtypes)] == given.dtypes
         assert_clashing_columns_intact(kept)
-    assert {row["text"] for row in kept} == {a, b, f"{d} [email]"}
+    revealing = set(words_of(d)[-10:]) - set(words_of(f"{a} {b}"))
+    left = re.sub(r"[^\W_]+", lambda word: "" if word[0].lower() in revealing else word[0], d)
+    assert revealing and {row["text"] for row in kept} == {a, b, f"{left} [email]"}
     assert all(row["n_chars"] == len(row["text"]) for row in kept)
 
 

@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     documents,
     prose,
     with_clashing_columns,
+    words_of,
 )
 from tests.support import records, settings
 from tillhouse.llm import queries
@@ -81,7 +82,7 @@ def test_risk_is_the_share_of_an_entity_s_information_that_a_term_discloses(spar
         content = math.log(len(rows) / len(windows))
         for term in terms:
             near = [window for window in windows if term in window]
-            if len(set(near)) >= 3:
+            if near:
                 risk = 1 + math.log(len(near) / sum(term in row for row in rows)) / content
                 expected[term] = max(expected.get(term, -math.inf), risk)
     texts = [" ".join(row) for row in rows]
@@ -107,11 +108,20 @@ def test_revealing_terms_are_removed_or_generalised_and_clean_documents_left_alo
     assert [tuple(span.values())[:3] for span in rows[0]["sanitized"]["spans"]] == [
         ("term", 3, 10), ("term", 14, 22), ("email", 24, 39),
     ]
-    assert masked[6:8] == ["Quellton is far.", "Fluke [ip]"]
+    assert masked[6:8] == ["Quellton is far.", " [ip]"]
     assert masked[12:] == texts[12:]
     assert_clashing_columns_intact(rows)
 
 
+@pytest.mark.parametrize("copies", [1, 2, 40])
+def test_a_name_found_only_beside_its_address_goes_however_rare_or_copied(spark, copies):
+    # The name and the address are made up for the test.
+    texts = ["Write to Vexmoor at vx@mail.example"] * copies
+    others = [f"Write to us at {prose(n, 12)}" for n in range(60)]
+    rows = records(sanitize(documents(spark, texts + others)).orderBy("doc_id"))
+    assert [row["sanitized"]["text"] for row in rows] == ["Write to  at [email]"] * copies + others
+
+
 def test_a_term_becomes_its_nearest_safe_ancestor_anywhere_even_without_broadcasts(spark):
     policy = Policy(taxonomy={"quellton": "zorblax", "zorblax": "town"}, everywhere=True)
     texts = telling_corpus()
@@ -136,7 +146,9 @@ def test_overlapping_spans_all_stay_and_the_end_of_a_long_text_is_reached(spark)
     results = sanitize(documents(spark, texts)).orderBy("doc_id").select("sanitized.*")
     first, second = records(results)
     assert [span["kind"] for span in first["spans"]] == ["email", "ip", "phone"]
-    assert (first["text"], second["text"]) == ("[email] [phone]", f"{long} [card]")
+    # No other document has the ten words before the card, so they disclose it fully.
+    left = re.sub(rf"(?i)\b({'|'.join(words_of(long)[-10:])})\b", "", long)
+    assert (first["text"], second["text"]) == ("[email] [phone]", f"{left} [card]")
     assert sanitize(documents(spark, [])).isEmpty()
 
 
