@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import bag, records, settings
+from tillhouse.llm import queries
 from tillhouse.llm.repeated_text import WRAP_WORDS, remove_repeats
 
 
@@ -74,6 +75,29 @@ def test_passages_without_usable_sentence_ends_go_but_for_their_edges(spark):
         assert (left[:20], left[-20:]) == (own[:20], own[-20:])
 
 
+@pytest.mark.parametrize("overrides", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_the_query_removes_short_repeated_lines_and_lists_them_apart(spark, tmp_path, overrides):
+    passage, line = prose(1, 56), prose(2, 8)
+    texts = [
+        f"Home\n{line}\n{passage}\nThe end",
+        f"{line}\nOwn words come first. {passage} Then more\nHOME!",
+        f"Home\n{passage}\nNew\n--\nNew\nIt only quotes this. {line}",
+        None,
+    ]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    with settings(spark, overrides):
+        rows = records(queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id"))
+    left = ["Own words come first. Then more\n", f"New\n--\nIt only quotes this. {line}"]
+    assert [row["text"] for row in rows] == [texts[0], *left, None]
+    start, end = texts[1].index(passage), len(texts[1])
+    assert rows[1]["removed_spans"] == f"{start}:{start + len(passage) + 1}"
+    assert rows[1]["removed_line_spans"] == f"0:{len(line) + 1},{end - 5}:{end}"
+    assert [row["n_removed_line_spans"] for row in rows] == [0, 2, 1, 0]
+    for text, row in zip(texts, rows, strict=True):
+        lost = len(text or "") - len(row["text"] or "")
+        assert lost == row["removed_chars"] + row["removed_line_chars"]
+
+
 def test_rank_decides_and_nulls_ties_and_repeated_rows_have_a_defined_result(spark):
     texts = ["a\nb", "a\nb", "a\nc", "t\nx", "t\ny", "n\nn", None, ""]
     docs = documents(spark, texts, [9, 9, 1, 5, 6, None, 7, 8])

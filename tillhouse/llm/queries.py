@@ -63,15 +63,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that an earlier one has, and the offsets they had."""
-    docs = remove_repeats(_documents(spark, data_dir), "passage", MIN_REPEATED_WORDS)
-    removed = F.col("deduplicated.removed")
-    size = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    """Each document without the passages and whole lines seen earlier, and the offsets they had.
+
+    Lines are reported apart, as far as no removed passage covers them.
+    """
+    docs = _documents(spark, data_dir)
+    docs = remove_repeats(docs, "passage", MIN_REPEATED_WORDS, whole_lines=True)
+
+    def report(spans: Column, name: str) -> list[Column]:
+        size = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+        return [
+            F.size(spans).cast("long").alias(f"n_{name}_spans"),
+            size.alias(f"{name}_chars"),
+            _listed(spans, "start", "end").alias(f"{name}_spans"),
+        ]
+
     return docs.select(
         "doc_id",
-        F.size(removed).cast("long").alias("n_removed_spans"),
-        size.alias("removed_chars"),
-        _listed(removed, "start", "end").alias("removed_spans"),
+        *report(F.col("deduplicated.removed"), "removed"),
+        *report(F.col("deduplicated.removed_lines"), "removed_line"),
         "deduplicated.text",
     )
 

@@ -39,6 +39,8 @@ def remove_repeats(
     min_words: int = 1,
     rank: str = "doc_id",
     into: str = "deduplicated",
+    *,
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Every row with a struct ``into`` of its remaining ``text`` and the ``removed`` old offsets.
 
@@ -50,17 +52,39 @@ def remove_repeats(
     middle of a line. ``"passage"`` does that and wraps run-on text too, at words that every copy
     picks alike. Its pieces can be short, so it is meant for a ``min_words`` above ``WRAP_WORDS``.
 
+    With ``whole_lines``, a line that repeats an earlier line goes too, however short it is. The
+    struct then has ``removed_lines``: the offsets of what goes for that reason alone.
+
     Units without words are never removed, and a null text stays null. Rows that agree in id, rank
     and text are one document and get the same result.
     """
     if unit not in get_args(Unit):
         raise ValueError(f"Unknown unit {unit!r}")
     tiebreak = F.xxhash64("doc_id", text_or_empty())
+    nothing = F.array().cast(_SPANS)
+    runs = _repeats(docs, unit, min_words, rank, tiebreak).toDF("key", "runs")
+    parts = {"removed": F.coalesce("runs", nothing)}
+    if whole_lines:
+        lines = _repeats(docs, "line", 1, rank, tiebreak).toDF("key", "lines")
+        runs = runs.join(lines, "key", "full")
+        parts["removed_lines"] = _outside(F.coalesce("lines", nothing), parts["removed"])
+    findings = runs.select("key", F.struct(*(part.alias(name) for name, part in parts.items())))
+
+    found, spans = free_name("found", docs), free_name("spans", docs)
+    removed = [F.coalesce(F.col(found)[name], nothing).alias(name) for name in parts]
+    marked = with_lookup(docs, digest(F.col(rank), tiebreak), findings, found)
+    marked = marked.withColumn(spans, F.sort_array(F.concat(*removed)))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(_without(F.col(spans)))
+    return marked.withColumn(into, F.struct(text.alias("text"), *removed)).drop(found, spans)
+
+
+def _repeats(docs: DataFrame, unit: Unit, min_words: int, rank: str, tiebreak: Column) -> DataFrame:
+    """The spans of the long runs of repeats, by the digest of each document's rank and tiebreak."""
     found = per_text(lambda texts: _units(texts, unit), _UNITS)(text_or_empty())
     described = spread(docs).select(rank, tiebreak, found)
     hashed = materialize(described.toDF("rank", "tiebreak", "units"))
     document = F.struct("rank", "tiebreak").alias("document")
-    runs = (
+    return (
         hashed.select(document, "units.start", "units.end", "units.words_so_far")
         .dropDuplicates(["document"])
         .join(_first_occurrences(hashed), "document", "left")
@@ -68,12 +92,17 @@ def remove_repeats(
         .filter(F.size("spans") > 0)
         .select(digest(F.col("rank"), F.col("tiebreak")), "spans")
     )
-    spans = free_name("spans", docs)
-    marked = with_lookup(docs, digest(F.col(rank), tiebreak), runs, spans)
-    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(F.col(spans)))
-    removed = F.coalesce(spans, F.array().cast(_SPANS))
-    result = F.struct(text.alias("text"), removed.alias("removed"))
-    return marked.withColumn(into, result).drop(spans)
+
+
+def _outside(spans: Column, others: Column) -> Column:
+    """The parts of the spans that the others don't cover. Neither list may overlap itself.
+
+    A part opens where a span starts or another ends, and closes where the reverse happens.
+    """
+    opens = F.sort_array(F.concat(spans.start, others.end))
+    closes = F.sort_array(F.concat(spans.end, others.start))
+    parts = F.zip_with(opens, closes, lambda start, end: F.struct(start, end)).cast(_SPANS)
+    return F.filter(parts, lambda part: part.start < part.end)
 
 
 def _first_occurrences(hashed: DataFrame) -> DataFrame:
