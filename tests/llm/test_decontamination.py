@@ -96,6 +96,27 @@ def test_planted_leaks_are_found_and_look_alikes_are_not(spark, shard_words):
     assert_clashing_columns_intact(found)
 
 
+def test_a_long_stretch_leaks_an_item_however_small_a_share_of_it(spark):
+    question = [f"q{n}" for n in range(400)]
+    edited = ["other" if n % 20 == 10 else word for n, word in enumerate(question[:200])]
+    scattered = [word for at in range(40, 400, 20) for word in question[at : at + 4]]
+    cases = [(question[100:300], [200]), (edited, [190]), (question[100:149], [])]
+    cases += [(question[:30] + scattered, [])]
+    cases += [(question[at : at + 50], [50]) for at in range(351)]
+    texts = [f"{prose(n, n)} {' '.join(part)} {prose(1, 30)}" for n, (part, _) in enumerate(cases)]
+    items = spark.createDataFrame([(1, " ".join(question), None)], ITEM_SCHEMA)
+    rows = records(with_leaks(documents(spark, texts), items).orderBy("doc_id"))
+    found = [[round(400 * leak["question_overlap"]) for leak in row["leaks"]] for row in rows]
+    assert found == [sizes for _, sizes in cases]
+
+
+def test_a_long_stretch_is_retrieved_even_if_its_words_weigh_little(spark):
+    question = [*(f"q{n}" for n in range(39)), *["0"] * 50, *(f"r{n}" for n in range(39))]
+    items = spark.createDataFrame([(1, " ".join(question), None)], ITEM_SCHEMA)
+    docs = documents(spark, [f"{prose(1, 40)} {'0 ' * size}" for size in (50, 5)])
+    assert bag(decontaminate(docs, items).select("doc_id")) == bag([(1,)])
+
+
 def test_nothing_leaks_from_an_empty_benchmark_or_an_empty_corpus(spark):
     items = spark.createDataFrame([(1, prose(1, 20), None)], ITEM_SCHEMA)
     assert decontaminate(documents(spark, [prose(1, 20)]), items.limit(0)).count() == 1

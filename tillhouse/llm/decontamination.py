@@ -5,7 +5,8 @@ block-max WAND with all entries that reach ``min_score`` of their own BM25 score
 item is then laid against the text around the passage. Documents are never shuffled.
 
 An entry is a piece of an item, or of its question alone, of at most ``piece_words`` words. Passages
-are twice as long and overlap by half, so any copy of a piece lies wholly inside one of them.
+are twice as long and overlap by half, so any copy of a piece lies wholly inside one of them. An
+item of several pieces is also cut so finely that any ``stretch_words`` of it hold a whole entry.
 """
 
 import math
@@ -51,6 +52,8 @@ class LeakRules:
         min_words: the fewest overlapping words that rule out chance. Shorter items never match.
         piece_words: the longest entry, and the step from one passage to the next.
         shard_words: a task holds the index of about so many item words; more take further passes.
+        stretch_words: so many overlapping words, among twice as many running words of the item,
+            are a leak whatever their share.
     """
 
     min_score: float = 0.35
@@ -59,6 +62,7 @@ class LeakRules:
     min_words: int = 8
     piece_words: int = 64
     shard_words: int = 1_000_000
+    stretch_words: int = 50
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -138,9 +142,10 @@ def bm25_postings(analysed: DataFrame) -> DataFrame:
 
 def _analyse(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each distinct item that is long enough, with its hashed words and its entries' terms."""
+    fine_words = min(math.ceil(rules.stretch_words / 2), rules.piece_words)
 
-    def entries(words: np.ndarray) -> Iterator[dict]:
-        for piece in np.array_split(words, math.ceil(len(words) / rules.piece_words)):
+    def entries(words: np.ndarray, longest: int) -> Iterator[dict]:
+        for piece in np.array_split(words, math.ceil(len(words) / longest)):
             terms, counts = np.unique(run_hashes(piece, TERM_WORDS), return_counts=True)
             yield {"length": len(piece), "terms": terms.view(np.int64), "counts": counts}
 
@@ -151,7 +156,9 @@ def _analyse(items: DataFrame, rules: LeakRules) -> DataFrame:
             words = np.append(question, answer)
             views = [words, question] if len(answer) else [words]
             views = [view for view in views if len(view) >= rules.min_words]
-            pieces = [piece for view in views for piece in entries(view)]
+            pieces = [piece for view in views for piece in entries(view, rules.piece_words)]
+            if views and len(words) > rules.piece_words:
+                pieces += entries(words, fine_words)
             results.append((words.view(np.int64), len(question), pieces))
         return results
 
@@ -229,11 +236,23 @@ class _LeakFinder:
         item_runs, text_runs = run_hashes(item, run), run_hashes(text, run)
         overlaps = np.convolve(np.isin(item_runs, text_runs), np.ones(run)) > 0
         question, answer = overlaps[:asked], overlaps[asked:]
-        if not any(
+        is_copied = np.isin(text_runs, item_runs)
+        has_share = any(
             part.sum() >= max(self.rules.min_words, self.rules.min_overlap * len(part))
             for part in (overlaps, question)
-        ):
+        )
+        if not has_share and not self._has_stretch(overlaps, is_copied, run):
             return None
         shares = tuple(part.mean() if len(part) else None for part in (question, answer))
-        copied = np.flatnonzero(np.isin(text_runs, item_runs))
+        copied = np.flatnonzero(is_copied)
         return overlaps.sum(), shares, np.array([copied[0], copied[-1] + run - 1])
+
+    def _has_stretch(self, overlaps: np.ndarray, is_copied: np.ndarray, run: int) -> bool:
+        """Whether ``stretch_words`` of the item overlap close together, and as many of the text.
+
+        Stock phrases strewn over a long item don't add up to that, nor does one that it repeats.
+        """
+        size = max(self.rules.stretch_words, self.rules.min_words)
+        if overlaps.sum() < size or np.convolve(overlaps, np.ones(2 * size)).max() < size:
+            return False
+        return np.count_nonzero(np.convolve(is_copied, np.ones(run))) >= size
