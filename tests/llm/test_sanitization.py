@@ -23,7 +23,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import records, settings
-from tillhouse.llm import queries
+from tillhouse.llm import queries, stages
 from tillhouse.llm.identifiers import find_identifiers
 from tillhouse.llm.sanitization import Policy, revealing_terms, sanitize
 from tillhouse.llm.words import word_hashes
@@ -161,3 +161,13 @@ def test_the_query_digests_each_sample_document_s_identifiers(spark, data_dir):
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [s for s in row["spans"].split(",") if s and not s.startswith("term")] == spans
         assert all(row[f"n_{k}"] == sum(s.startswith(k) for s in spans) for k in PATTERNS)
+
+
+def test_ready_made_jobs_mask_a_revealing_term_in_a_text_without_identifiers(spark, tmp_path):
+    docs, folder = documents(spark, telling_corpus()), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    found = records(queries.personal_data(spark, folder).orderBy("doc_id"))
+    assert (found[6]["spans"], found[6]["masked_text"]) == ("term:0:8", "[term] is far.")
+    assert not any(row["spans"] for row in found[12:])
+    staged = records(stages.mask_personal_data(spark, docs, folder).orderBy("doc_id"))
+    assert staged[6]["text"] == "[term] is far."

@@ -13,7 +13,7 @@ from tillhouse.llm.identifiers import IDENTIFIER_KINDS
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.quality import QualityModel, fit_quality_model
 from tillhouse.llm.repeated_text import remove_repeats
-from tillhouse.llm.sanitization import sanitize
+from tillhouse.llm.sanitization import Policy, sanitize
 from tillhouse.llm.simhash import simhash_groups
 from tillhouse.llm.similar_vectors import embedding_groups
 from tillhouse.llm.token_counts import count_tokens, outline
@@ -28,10 +28,13 @@ MIN_TOXICITY = 0.5
 # A pasted passage of 50 words still has so many after its first sentence has fused with its host.
 MIN_REPEATED_WORDS = 25
 
+# A name gives its owner away in any text, not only in those that also hold the address.
+PRIVACY_POLICY = Policy(everywhere=True)
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, counts and a digest of its identifiers, and every span that is masked."""
-    docs = sanitize(_documents(spark, data_dir))
+    docs = sanitize(_documents(spark, data_dir), PRIVACY_POLICY)
     spans = F.col("sanitized.spans")
 
     def of_kind(*kinds: str) -> Column:

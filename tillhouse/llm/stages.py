@@ -44,7 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     if "n_chars" in docs.columns:
         length = F.length(result.text).cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(F.size(result.spans) > 0, length).otherwise(F.col("n_chars"))
-    return sanitization.sanitize(docs, into=name).withColumns(changes).drop(name)
+    return sanitization.sanitize(docs, queries.PRIVACY_POLICY, name).withColumns(changes).drop(name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
