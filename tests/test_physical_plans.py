@@ -48,7 +48,7 @@ def test_order_totals_are_shuffled_once(spark, awkward_dir):
 
 
 def test_the_hot_product_is_spread_at_cluster_settings(spark, data_root, monkeypatch):
-    """Some raw ids are null. The lines are scanned once, and keying shuffles the facts once."""
+    """Some raw ids are null. The lines are scanned once, and keying never shuffles the facts."""
     monkeypatch.setattr(joins, "SAMPLE_BYTES", 100_000)
     folder = str(data_root / "sf0.1")
     cluster = {
@@ -63,5 +63,5 @@ def test_the_hot_product_is_spread_at_cluster_settings(spark, data_root, monkeyp
         lines = facts.look_up(clean, clean(TRANSACTIONS), PRODUCT, catalog)
         sizes = lines.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
     assert len(re.findall(r"FileScan parquet \[[^\]]*payment_type", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning", plan.split("SortMergeJoin")[0])) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan.split("SortMergeJoin")[0])) == 0
     assert max(sizes) < 0.02 * sum(sizes)

@@ -72,12 +72,13 @@ def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool
         customers, products, suppliers = map(model.members, (CUSTOMER, PRODUCT, VENDOR))
         _write_together(
             release,
-            fact_sales=lambda: facts.fact_sales(clean, customers, products, suppliers),
+            fact_sales=lambda: facts.fact_sales(clean, customers, products, suppliers, notes=True),
             fact_returns=lambda: facts.fact_returns(clean, customers, suppliers),
         )
+        noted_sales = release.read("fact_sales", notes=True)
 
         def by_order() -> None:
-            release.write(ORDER_TOTALS, order_totals(model.sales()))
+            release.write(ORDER_TOTALS, order_totals(noted_sales))
             if aggregates:
                 _write_together(
                     release,
@@ -90,7 +91,8 @@ def publish_model(warehouse: Warehouse, clean: CleanTables, *, aggregates: bool
                 release.write("slow_moving_products", inventory.slow_moving_products(model))
 
         def bridge() -> None:
-            rows = facts.bridge_return_products(model.returns(), model.sales(), model.hot_in_sales)
+            came_back = noted_sales.filter(facts.RETURNED_NOTE)
+            rows = facts.bridge_return_products(model.returns(), came_back, model.hot_in_sales)
             release.write("bridge_return_products", rows)
 
         run_concurrently(warehouse.spark, by_order, by_product, bridge)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT
-from tillhouse.model.star import StarModel
+from tillhouse.model.star import StarModel, order_count
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import top
 
@@ -109,7 +109,7 @@ def sales_beside_returns(model: StarModel, party: str) -> DataFrame:
 
     def totals(rows: DataFrame, amount: str, count_name: str, sum_name: str) -> DataFrame:
         return rows.dropna(subset=party).groupBy(party).agg(
-            F.count_distinct("order_id").alias(count_name),
+            order_count(rows).alias(count_name),
             exact.rounded_total(amount).alias(sum_name),
         )
 

@@ -8,7 +8,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.sketches import distinct_sketch, merged_estimate
 from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import CUSTOMER, current_customers
-from tillhouse.model.star import DerivedModel, StarModel
+from tillhouse.model.star import DerivedModel, StarModel, order_count
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.operators.ranking import top
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, REGIONS, RETURNS, TRANSACTIONS
@@ -16,11 +16,11 @@ from tillhouse.quality.entities import CUSTOMERS, ORDERS, REGIONS, RETURNS, TRAN
 
 def monthly_revenue_by_region(model: StarModel) -> DataFrame:
     """The revenue audit table. ``avg_order_value`` is the mean of lines, not of orders."""
+    orders = model.order_sales(CUSTOMER)
     return (
-        model.order_sales(CUSTOMER)
-        .groupBy(F.trunc("order_date_key", "month").alias("first_day"), "region")
+        orders.groupBy(F.trunc("order_date_key", "month").alias("first_day"), "region")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
+            order_count(orders).alias("order_count"),
             exact.rounded_total("sales").alias("total_revenue"),
             exact.rounded_total("profit").alias("total_profit"),
             F.sum("quantity").alias("total_quantity"),
@@ -73,11 +73,11 @@ def net_revenue_by_region(clean: CleanTables) -> DataFrame:
 
 def segment_profitability(model: StarModel) -> DataFrame:
     """Revenue, profit, margin and mean discount of each customer segment in each region."""
+    orders = model.order_sales(CUSTOMER)
     return (
-        model.order_sales(CUSTOMER)
-        .groupBy("segment", "region")
+        orders.groupBy("segment", "region")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
+            order_count(orders).alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             exact.total("sales").alias("sales"),
             exact.total("profit").alias("profit"),

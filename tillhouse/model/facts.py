@@ -7,7 +7,7 @@ multiplies orders by their lines.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -15,11 +15,12 @@ from tillhouse.functions.dates import date_sk, utc_date
 from tillhouse.model.clean_tables import CleanTables
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR, Dimension
 from tillhouse.operators.execution import materialize
-from tillhouse.operators.joins import HotKeys, skew_join
-from tillhouse.operators.keys import with_row_key
+from tillhouse.operators.joins import HotKeys, grouped_join, grouping, is_small, skew_join
+from tillhouse.operators.keys import with_row_key, with_row_key_in_place
 from tillhouse.operators.ranking import ascending, best_per_key
 from tillhouse.quality.entities import ORDERS, PRODUCTS, RETURNS, TRANSACTIONS, VENDORS
 from tillhouse.quality.rules import Entity
+from tillhouse.sources.warehouse import NOTE, notes_of
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "vendor_id", "ship_mode", "order_status", "order_purchase_date",
@@ -27,6 +28,10 @@ ORDER_COLUMNS = (
 LINE_COLUMNS = ("order_id", "product_id", "sales", "quantity", "discount", "profit", "payment_type")
 RETURN_COLUMNS = ("order_id", "refund_amount", "return_reason", "return_status", "return_date")
 
+# Notes on the stored sales fact: the customer's region, whether the order came back, and the id of
+# an order that has several rows, or else null. The last is left out where it would take a shuffle.
+REGION_NOTE, RETURNED_NOTE, REPEAT_NOTE = f"{NOTE}region", f"{NOTE}returned", f"{NOTE}repeat"
+
 
 def look_up(
     clean: CleanTables, rows: DataFrame, dimension: Dimension, members: DataFrame, how: str = "left"
@@ -45,19 +50,39 @@ def lines_with_orders(clean: CleanTables, lines: DataFrame, orders: DataFrame) -
 
 
 def fact_sales(
-    clean: CleanTables, dim_customers: DataFrame, dim_products: DataFrame, dim_vendors: DataFrame
+    clean: CleanTables,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    dim_vendors: DataFrame,
+    *,
+    notes: bool = False,
 ) -> DataFrame:
-    """Each clean line with each clean row of its order, and the keys of all four dimensions."""
+    """Each clean line with each clean row of its order, and the keys of all four dimensions.
+
+    The ``notes`` are looked up once per order here; later, each would take a shuffle of the facts.
+    """
+    customers = dim_customers.select(CUSTOMER.id, CUSTOMER.key, F.col("region").alias(REGION_NOTE))
     orders = _with_key(clean, clean(ORDERS).select(*ORDER_COLUMNS), VENDOR, dim_vendors)
-    orders = _with_key(clean, orders, CUSTOMER, dim_customers)
+    orders = look_up(clean, orders, CUSTOMER, customers if notes else customers.drop(REGION_NOTE))
     lines = _with_key(clean, clean(TRANSACTIONS).select(*LINE_COLUMNS), PRODUCT, dim_products)
-    rows = lines_with_orders(clean, lines, orders)
+    is_hot = _is_hot(clean, TRANSACTIONS, ORDERS, PRODUCTS)
+    # Neither a salted join nor a broadcast leaves the facts grouped by order.
+    if is_hot is None and not is_small(clean.raw(ORDERS)):
+        if notes:
+            orders = grouped_join(_with_repeat_note(orders), _returned(clean), "order_id", "left")
+        rows = grouped_join(lines, orders.hint("merge"), "order_id")
+        rows = with_row_key_in_place(rows, "sales_sk", carried=notes_of(rows))
+    else:
+        if notes:
+            orders = skew_join(orders, _returned(clean), "order_id", "left", hot=clean.hot(ORDERS))
+        rows = lines_with_orders(clean, lines, orders)
+        rows = with_row_key(rows, "sales_sk", is_hot=is_hot, carried=notes_of(rows))
     day = utc_date("order_purchase_date")
-    return _keyed(clean, rows, "sales_sk", TRANSACTIONS, ORDERS, PRODUCTS).select(
+    return rows.select(
         "sales_sk", "order_id", "customer_sk", "customer_id", "product_sk", "product_id",
         "vendor_sk", "vendor_id", date_sk(day).alias("order_date_sk"), day.alias("order_date_key"),
         "sales", "quantity", "discount", "profit",
-        "ship_mode", "order_status", "order_purchase_date", "payment_type",
+        "ship_mode", "order_status", "order_purchase_date", "payment_type", *notes_of(rows),
     )
 
 
@@ -75,7 +100,7 @@ def fact_returns(clean: CleanTables, dim_customers: DataFrame, dim_vendors: Data
     rows = _with_key(clean, rows, VENDOR, dim_vendors)
     rows = _with_key(clean, rows, CUSTOMER, dim_customers)
     day = utc_date("return_date")
-    return _keyed(clean, rows, "return_sk", RETURNS, ORDERS).select(
+    return with_row_key(rows, "return_sk", is_hot=_is_hot(clean, RETURNS, ORDERS)).select(
         "return_sk", "order_id", "customer_sk", "customer_id", "vendor_sk", "vendor_id",
         date_sk(day).alias("return_date_sk"), day.alias("return_date_key"),
         "refund_amount", "return_reason", "return_status", "return_date",
@@ -141,10 +166,20 @@ def deduplicated_sales(clean: CleanTables) -> DataFrame:
     )
 
 
-def _keyed(clean: CleanTables, rows: DataFrame, key: str, *sources: Entity) -> DataFrame:
-    """Give each fact row a key. A fact repeats in bulk only if its id is hot in a source."""
+def _is_hot(clean: CleanTables, *sources: Entity) -> Column | None:
+    """Whether a fact may repeat in bulk, which it does only if its id is hot in a source."""
     tests = [test for each in sources if (test := clean.hot(each).matches(each.key)) is not None]
-    return with_row_key(rows, key, is_hot=reduce(or_, tests) if tests else None)
+    return reduce(or_, tests) if tests else None
+
+
+def _returned(clean: CleanTables) -> DataFrame:
+    return clean(RETURNS).select("order_id").distinct().withColumn(RETURNED_NOTE, F.lit(True))
+
+
+def _with_repeat_note(orders: DataFrame) -> DataFrame:
+    by_order = grouping("order_id")
+    repeats = F.count("*").over(Window.partitionBy(*by_order)) > 1
+    return orders.repartition(*by_order).withColumn(REPEAT_NOTE, F.when(repeats, F.col("order_id")))
 
 
 def _with_key(

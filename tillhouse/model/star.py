@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
@@ -104,7 +104,39 @@ def sum_lines(lines: DataFrame, *keys: str, count_orders: bool = False) -> DataF
 
 def order_totals(fact_sales: DataFrame) -> DataFrame:
     """The sales fact without its products. It is stored with the model, as many metrics read it."""
-    return sum_lines(fact_sales, *_PARTIES, "order_status", "order_date_key", CUSTOMER.key)
+    note = [facts.REPEAT_NOTE] if facts.REPEAT_NOTE in fact_sales.columns else []
+    return sum_lines(fact_sales, *_PARTIES, "order_status", "order_date_key", CUSTOMER.key, *note)
+
+
+def order_count(rows: DataFrame) -> Column:
+    """Aggregate: the different orders among returns or among rows of ``order_sales``.
+
+    Where it is noted which orders have several rows, the others are counted without their ids.
+    """
+    if facts.REPEAT_NOTE not in rows.columns:
+        return F.count_distinct("order_id")
+    return F.count_distinct(facts.REPEAT_NOTE) + F.count_if(F.isnull(facts.REPEAT_NOTE))
+
+
+def _sum_by_region(
+    lines: DataFrame, hot: HotKeys, ids: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """``regional_sales`` from stored lines, which repeat for each of the surrogate ``keys``.
+
+    One shuffle brings a group's lines together, both to sum them and to count their orders. Only
+    the lines of hot products are first spread by order, which takes further shuffles.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = sum_lines(rows, *ids, *keys, "region", count_orders=True)
+        # Every row of a repeated id has the same facts, and so the same totals.
+        return totals.drop(*keys).dropDuplicates([*ids, "region"]) if keys else totals
+
+    is_hot = hot.matches(PRODUCT.id)
+    if is_hot is None:
+        return summed(lines.repartition(*ids, "region"))
+    others = lines.filter(~is_hot.eqNullSafe(True)).repartition(*ids, "region")
+    return summed(others).unionByName(summed(lines.filter(is_hot)))
 
 
 def _weigh(
@@ -141,13 +173,17 @@ class StoredModel(StarModel):
     def order_sales(self, *dimensions: Dimension) -> DataFrame:
         if ORDER_TOTALS not in self._release.names():
             return self._describe(order_totals(self.sales()), dimensions, self.hot_in_sales)
-        return self._describe(self._table(ORDER_TOTALS), dimensions, self._hot(ORDER_TOTALS))
+        totals = self._table(ORDER_TOTALS, notes=True)
+        return self._describe(totals, dimensions, self._hot(ORDER_TOTALS))
 
     def regional_sales(self, *dimensions: Dimension) -> DataFrame:
         ids, keys = [d.id for d in dimensions], [d.key for d in dimensions]
-        totals = sum_lines(self.sales(CUSTOMER), *ids, *keys, "region", count_orders=True)
-        # Every row of a repeated id has the same facts, and so the same totals.
-        return totals.drop(*keys).dropDuplicates([*ids, "region"])
+        lines = self._table("fact_sales", notes=True)
+        if facts.REGION_NOTE in lines.columns:
+            lines = lines.dropna(subset=CUSTOMER.key).withColumnRenamed(facts.REGION_NOTE, "region")
+        else:
+            lines = self.sales(CUSTOMER)
+        return _sum_by_region(lines, self.hot_in_sales, ids, keys)
 
     def returns(self, *dimensions: Dimension) -> DataFrame:
         return self._describe(self._table("fact_returns"), dimensions, self._hot("fact_returns"))
@@ -162,8 +198,11 @@ class StoredModel(StarModel):
 
     def _describe(self, rows: DataFrame, dimensions: Dimensions, hot: HotKeys) -> DataFrame:
         for dimension in dimensions:
-            members = self.members(dimension).select(dimension.key, *dimension.attributes)
-            rows = skew_join(rows, members, dimension.key, hot=hot)
+            # The key stands for the id, so the facts are shuffled without it.
+            members = self.members(dimension).select(dimension.key, *dimension.columns)
+            order = dict.fromkeys([dimension.key, *rows.columns, *dimension.attributes])
+            joined = skew_join(rows.drop(dimension.id), members, dimension.key, hot=hot)
+            rows = joined.select(*order)
         return rows
 
 

@@ -5,9 +5,13 @@ sort. Here a key's high bits are a hash bucket, and its low bits are settled amo
 that bucket, so keys never collide and depend on neither row order nor partitioning.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import grouping
+
 _MEMBER_COUNTER_BITS = 16
 _ROW_COUNTER_BITS = 42
 COPIES_PER_RUN = 10_000
@@ -51,18 +55,22 @@ def with_member_key(
     )
 
 
-def with_row_key(rows: DataFrame, key: str, *, is_hot: Column | None = None) -> DataFrame:
+def with_row_key(
+    rows: DataFrame, key: str, *, is_hot: Column | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Add a leading ``key`` column that differs between any two rows, even identical ones.
 
     This takes one shuffle, in which identical rows share a bucket and so a task. Rows that match
     ``is_hot`` are counted before it and dealt out again in runs after it, so that they may be
-    repeated billions of times. The keys are the same either way.
+    repeated billions of times. The keys are the same either way. The ``carried`` columns must
+    follow from the others, and have no part in the keys.
     """
     columns = rows.columns
-    bucket = _bucket(F.xxhash64(*columns), _ROW_COUNTER_BITS)
+    deciding = [name for name in columns if name not in carried]
+    bucket = _bucket(F.xxhash64(*deciding), _ROW_COUNTER_BITS)
     so_far = (
         Window.partitionBy("_bucket")
-        .orderBy(*columns)
+        .orderBy(*deciding)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     if is_hot is None:
@@ -88,6 +96,36 @@ def with_row_key(rows: DataFrame, key: str, *, is_hot: Column | None = None) ->
     return numbered.filter(copies == 1).select(last.alias(key), *columns).union(repeats)
 
 
+def with_row_key_in_place(rows: DataFrame, key: str, *, carried: Sequence[str] = ()) -> DataFrame:
+    """The keys of ``with_row_key`` for the result of a ``grouped_join``, which isn't moved again.
+
+    A bucket is numbered in the order of the first column, the join key, which must not be null. So
+    that column and the bucket settle which keys a group gets, and only they are shuffled. The
+    group's keys come back to it and are handed out in the order of its rows. The join runs twice,
+    over the same shuffle files.
+    """
+    deciding = [name for name in rows.columns if name not in carried]
+    group = deciding[0]
+    hashed, _ = grouping(group)
+    bucket = _bucket(F.xxhash64(*deciding), _ROW_COUNTER_BITS)
+    placed = rows.withColumns({"_hash": hashed, "_bucket": bucket})
+    # Ties may fall either way, but Spark shares shuffle files only among readers of equal columns.
+    in_bucket = Window.partitionBy("_bucket").orderBy(group, F.xxhash64(group, *carried) == 0)
+    number = F.col("_bucket") + F.row_number().over(in_bucket)
+    keys = (
+        placed.select(group, number.alias("_key"))
+        .repartition(*grouping(group))
+        .groupBy(hashed.alias("_hash"), group)
+        .agg(F.sort_array(F.collect_list("_key")).alias("_keys"))
+    )
+    turn = F.row_number().over(Window.partitionBy("_hash", group).orderBy("_bucket", *deciding))
+    return (
+        placed.withColumn("_turn", turn)
+        .join(keys.hint("merge"), ["_hash", group])
+        .select(F.element_at("_keys", F.col("_turn")).alias(key), *rows.columns)
+    )
+
+
 def _bucket(bits: Column, counter_bits: int) -> Column:
     """The bits with the sign and the counter cleared."""
     return bits.bitwiseAND(2**63 - 2**counter_bits)
