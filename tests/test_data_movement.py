@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, bag, final_plan, run_sql, settings
 from tillhouse.jobs import publishing
 from tillhouse.metrics.revenue import monthly_revenue_by_region, segment_profitability
-from tillhouse.metrics.vendors import return_rate_by_vendor
+from tillhouse.metrics.vendors import return_rate_by_vendor, vendor_product_performance
 from tillhouse.model import facts
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR
 from tillhouse.model.star import StoredModel
@@ -90,3 +90,10 @@ def test_regional_sales_shuffle_the_stored_lines_once(spark, awkward_dir, stored
     hot = commonest(stored.sales(), "product_id")
     stored.hot_in_sales.of = lambda key: hot
     assert_same_rows(stored.regional_sales(VENDOR, PRODUCT), expected)
+
+
+def test_one_shuffle_gives_a_product_s_sales_their_returns_and_names(spark, stored):
+    with settings(spark, NO_BROADCASTS):
+        plan = final_plan(vendor_product_performance(stored))
+    after_summing = plan.split("HashAggregate")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*product_id", after_summing)) == 1

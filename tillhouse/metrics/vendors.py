@@ -1,13 +1,13 @@
 """How each vendor's goods sell and how often they come back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
 from tillhouse.metrics.returns import sales_beside_returns
 from tillhouse.model.dimensions import PRODUCT, VENDOR
 from tillhouse.model.star import StarModel
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.operators.ranking import rank_all
 
 
@@ -49,11 +49,18 @@ def vendor_product_performance(model: StarModel) -> DataFrame:
         .groupBy("product_id", "product_name", "brand")
         .agg(F.count("*").alias("product_copies"))
     )
-    # Names are joined last, so they never travel with the lines.
-    figures = model.regional_sales(VENDOR, PRODUCT)
-    figures = skew_join(figures, returns, ["vendor_id", "product_id"], "left")
+    # A product is down to a row for each vendor and region, so one shuffle by product can bring
+    # together its sales, its returns and its names.
+    pair = Window.partitionBy("product_id", "vendor_id")
+    figures = (
+        union_all([model.regional_sales(VENDOR, PRODUCT), returns])
+        .repartition("product_id")
+        .withColumns({name: F.max(name).over(pair) for name in ("lines", "refunded")})
+        .dropna(subset="order_count")
+    )
     copies = F.col("vendor_copies") * F.col("product_copies")
-    named = skew_join(skew_join(figures, vendors, "vendor_id"), products, "product_id")
+    # Names are joined last, so they never travel with the lines.
+    named = skew_join(figures.join(products, "product_id"), vendors, "vendor_id")
     return named.withColumn("copies", copies).select(
         "vendor_id", "vendor_name", "product_id", "product_name", "brand", "region", "order_count",
         F.round(exact.times("sales", "copies"), 2).alias("total_sales"),
