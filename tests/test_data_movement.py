@@ -97,3 +97,13 @@ def test_one_shuffle_gives_a_product_s_sales_their_returns_and_names(spark, stor
         plan = final_plan(vendor_product_performance(stored))
     after_summing = plan.split("HashAggregate")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(.*product_id", after_summing)) == 1
+
+
+def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, published, warehouse):
+    def codecs(rows) -> set[str]:
+        return {path.split(".")[-2] for path in rows.inputFiles()}
+
+    warehouse.append("numbers", spark.range(9), "first")
+    assert codecs(warehouse.read("numbers")) == codecs(published.read("fact_sales")) == {"zstd"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs(warehouse.replace("others", spark.range(9))) == {"snappy"}
