@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, final_plan, run_sql, settings
+from tests.support import assert_same_rows, bag, final_plan, run_sql, settings, write_raw_tables
 from tillhouse.jobs import publishing
 from tillhouse.metrics.revenue import monthly_revenue_by_region, segment_profitability
 from tillhouse.metrics.vendors import return_rate_by_vendor, vendor_product_performance
 from tillhouse.model import facts
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR
-from tillhouse.model.star import StoredModel
-from tillhouse.operators import keys
+from tillhouse.model.star import SharedModel, StoredModel
+from tillhouse.operators import execution, keys
 from tillhouse.operators.joins import grouped_join, skew_join
+from tillhouse.plans import reports
 from tillhouse.plans.inputs import clean_tables, star_model
 from tillhouse.plans.statements import statement
 from tillhouse.quality.entities import TRANSACTIONS
@@ -107,3 +108,28 @@ def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, publi
     assert codecs(warehouse.read("numbers")) == codecs(published.read("fact_sales")) == {"zstd"}
     with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codecs(warehouse.replace("others", spark.range(9))) == {"snappy"}
+
+
+def test_prompts_parse_the_lines_once_for_the_model_and_once_for_the_audit(
+    spark, tmp_path, monkeypatch
+):
+    folder = write_raw_tables(tmp_path)
+    questions = spark.createDataFrame([(1, "Teapot?")], ["question_id", "question"])
+    questions.write.parquet(f"{folder}/questions.parquet")
+    steps, store = [], execution._store
+
+    def recording_store(rows, folder):
+        steps.append(rows)
+        return store(rows, folder)
+
+    monkeypatch.setattr(execution, "_store", recording_store)
+    reports.render_prompts(spark, folder)
+    assert sum("raw_transactions" in "".join(rows.inputFiles()) for rows in steps) == 2
+
+
+def test_a_shared_model_gives_the_sums_of_a_derived_one(spark, awkward_dir):
+    shared, derived = SharedModel(clean_tables(spark, awkward_dir)), star_model(spark, awkward_dir)
+    for dimensions in ((PRODUCT,), (VENDOR, PRODUCT)):
+        assert_same_rows(shared.regional_sales(*dimensions), derived.regional_sales(*dimensions))
+    expected = derived.order_sales(CUSTOMER)
+    assert_same_rows(shared.order_sales(CUSTOMER).select(*expected.columns), expected)

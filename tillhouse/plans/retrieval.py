@@ -36,13 +36,7 @@ def vendor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of all three kinds together."""
-    model = star_model(spark, data_dir)
-    slow_moving, return_rates = run_concurrently(
-        spark,
-        lambda: inventory.slow_moving_products(model),
-        lambda: materialize(vendors.return_rate_by_vendor(model)),
-    )
-    return documents.corpus(model.members(PRODUCT), slow_moving, return_rates)
+    return documents.corpus_of(spark, star_model(spark, data_dir))
 
 
 def embed_documents(
