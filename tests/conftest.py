@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
+        # Some tests read their stages' metrics, and a full store drops skipped stages at once.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
