@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bag, final_plan, run_sql, settings, write_raw_tables
 from tillhouse.jobs import publishing
+from tillhouse.metrics import kpis
 from tillhouse.metrics.revenue import monthly_revenue_by_region, segment_profitability
 from tillhouse.metrics.vendors import return_rate_by_vendor, vendor_product_performance
 from tillhouse.model import facts
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, VENDOR
-from tillhouse.model.star import SharedModel, StoredModel
+from tillhouse.model.star import SharedModel, StoredModel, order_totals
 from tillhouse.operators import execution, keys
 from tillhouse.operators.joins import grouped_join, skew_join
 from tillhouse.plans import reports
-from tillhouse.plans.inputs import clean_tables, star_model
+from tillhouse.plans.inputs import clean_tables, raw_tables, star_model
 from tillhouse.plans.statements import statement
 from tillhouse.quality.entities import TRANSACTIONS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -93,6 +94,61 @@ def test_regional_sales_shuffle_the_stored_lines_once(spark, awkward_dir, stored
     assert_same_rows(stored.regional_sales(VENDOR, PRODUCT), expected)
 
 
+def test_regional_sales_shuffle_keys_and_order_ids_only_for_repeats(stored):
+    plan = final_plan(stored.regional_sales(VENDOR, PRODUCT))
+    assert re.search(r"_note_product_sk#\d+L AS product_sk", plan)
+    assert not re.search(r"count\(distinct order_id", plan)
+
+
+def test_only_orders_with_several_rows_are_summed_again(published):
+    noted = published.latest(publishing.MODEL).read("fact_sales", notes=True)
+    of_repeats = F.when(F.isnotnull(facts.REPEAT_NOTE), F.col("sales"))
+    totals = order_totals(noted.withColumn("sales", of_repeats))
+    assert len(bag(totals.select(F.isnull(facts.REPEAT_NOTE)))) == 2
+    assert_same_rows(totals.drop(facts.REPEAT_NOTE), order_totals(published.read("fact_sales")))
+
+
+def test_metrics_reuse_the_sums_of_the_model_s_aggregates(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    sources, write = {}, Release.write
+
+    def recording_write(release, name, rows, *args):
+        sources[name] = "".join(rows.inputFiles())
+        return write(release, name, rows, *args)
+
+    with settings(spark, NO_BROADCASTS):
+        publishing.publish_model(warehouse, clean_tables(spark, awkward_dir))
+        monkeypatch.setattr(Release, "write", recording_write)
+        publishing.publish_metrics(warehouse)
+    assert "/fact_sales/" not in "".join(sources.values())
+    assert "/order_totals/" not in sources["monthly_revenue_by_region"]
+    for name in ("revenue_by_region", "slow_moving_products", *publishing.METRIC_TABLES):
+        assert_same_rows(warehouse.read(name), run_sql(awkward_dir, statement(name)))
+
+
+def test_products_without_returns_are_summed_before_the_shuffle(spark):
+    rows = spark.range(0, 500, 1, 1).selectExpr(
+        "'V1' AS vendor_id", "'Elm' AS vendor_name", "string(id DIV 2) AS product_id",
+        "0.1D AS total_sales", "if(id < 2, 3L, 0L) AS return_count",
+        "if(id < 2, 1.5D, 0D) AS total_allocated_refund",
+    )
+    totals = kpis.vendor_returns(rows)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*product_id", final_plan(totals))
+    assert bag(totals) == bag([("V1", "Elm", 50.0, 6, 3.0, 12.0, 3, 1.5)])
+
+
+def test_larger_tables_get_more_tasks_in_a_session_of_their_own(spark, awkward_dir, warehouse):
+    partitions, split = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    counts = [execution.task_sizes(spark, size)[partitions] for size in (0, 2**30, 2**33)]
+    assert counts == [8, 256, 2_048]
+    with settings(spark, {split: "1m"}):
+        assert execution.task_sizes(spark, 0)[split] == 2**20
+    with settings(spark, {split: "1g"}):
+        sized = publishing.sized_for(warehouse, raw_tables(spark, awkward_dir))
+        assert (sized.spark.conf.get(split), spark.conf.get(split)) == (str(2**24), "1g")
+
+
 def test_one_shuffle_gives_a_product_s_sales_their_returns_and_names(spark, stored):
     with settings(spark, NO_BROADCASTS):
         plan = final_plan(vendor_product_performance(stored))

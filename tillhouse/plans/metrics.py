@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publishing
 from tillhouse.metrics import inventory, kpis, returns, revenue, vendors
-from tillhouse.plans.inputs import clean_tables, star_model
+from tillhouse.plans.inputs import clean_tables, raw_tables, star_model
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -55,8 +55,8 @@ def product_return_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model, publish the six metric tables from it, and give their control totals."""
-    warehouse = Warehouse.temporary(spark)
-    publishing.publish_model(warehouse, clean_tables(spark, data_dir), aggregates=False)
+    warehouse = publishing.sized_for(Warehouse.temporary(spark), raw_tables(spark, data_dir))
+    publishing.publish_model(warehouse, clean_tables(warehouse.spark, data_dir), aggregates=False)
     publishing.publish_metrics(warehouse)
     return publishing.control_totals(warehouse, publishing.METRIC_CONTROLS)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publishing
 from tillhouse.model import audits, dimensions, facts, history, identity
-from tillhouse.plans.inputs import clean_tables, star_model
+from tillhouse.plans.inputs import clean_tables, raw_tables, star_model
 from tillhouse.quality.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, VENDORS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -64,8 +64,8 @@ def fact_sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten tables of the model to a scratch warehouse, and give their control totals."""
-    warehouse = Warehouse.temporary(spark)
-    publishing.publish_model(warehouse, clean_tables(spark, data_dir))
+    warehouse = publishing.sized_for(Warehouse.temporary(spark), raw_tables(spark, data_dir))
+    publishing.publish_model(warehouse, clean_tables(warehouse.spark, data_dir))
     return publishing.control_totals(warehouse, publishing.MODEL_CONTROLS)
 
 
